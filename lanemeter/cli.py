@@ -3,10 +3,13 @@
 import argparse
 import inspect
 import logging
+import signal
 import sys
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from lanemeter import catalog
 from lanemeter.session import build_session
 from lanemeter.streaming.runner import StreamingJob
@@ -36,12 +39,17 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
     if isinstance(result, StreamingJob):
-        result = result.wait()
+        result = _wait_for(result)
     if rows:
         result.show(rows, truncate=80)
     return 0
 
 
+def _wait_for(job: StreamingJob) -> DataFrame:
+    signal.signal(signal.SIGTERM, lambda *_: job.request_stop())
+    return job.wait()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lanemeter", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")

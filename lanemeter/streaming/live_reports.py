@@ -18,7 +18,7 @@ from lanemeter.session import workspace
 from lanemeter.sinks.tables import UpsertTable
 from lanemeter.sources.feeds import LogFeed, as_log_feed
 from lanemeter.sources.tables import table_path
-from lanemeter.streaming.runner import StreamingJob, computed_once, start
+from lanemeter.streaming.runner import StreamingJob, computed_once
 
 _SLICE_MS = 10 * MINUTE_MS
 _NO_SLICE = -1
@@ -72,8 +72,8 @@ def live_consumer_report_job(
         )
         report.upsert(_report_from(slices.read(matching=retallied.select("run_id"))), batch_id)
 
-    writer = feed.open(spark).writeStream.foreachBatch(handle)
-    return StreamingJob([start(spark, writer, f"{output}/progress", follow)], report.read)
+    job = StreamingJob(spark, output, follow, report.read)
+    return job.for_each_batch("report", feed.open(spark), handle)
 
 
 def _report_from(slices: DataFrame) -> DataFrame:
@@ -111,8 +111,8 @@ def live_subject_report_job(
         touched_runs = tallies.read(matching=arrived.select("run_id"))
         report.upsert(subject_report_from(touched_runs), batch_id)
 
-    writer = feed.open(spark).writeStream.foreachBatch(handle)
-    return StreamingJob([start(spark, writer, f"{output}/progress", follow)], report.read)
+    job = StreamingJob(spark, output, follow, report.read)
+    return job.for_each_batch("report", feed.open(spark), handle)
 
 
 def minute_latency_job(
@@ -124,18 +124,18 @@ def minute_latency_job(
     """
     feed = as_log_feed(log)
     windows = UpsertTable(spark, f"{output}/windows", _WINDOWS, ["window_start_ms", "lane"])
-    writer = (
+    changed_windows = (
         consumer_log.deliveries(feed.lines(feed.open(spark)))
         .groupBy(floor_to("sent_ms", MINUTE_MS).alias("window_start_ms"), "lane")
         .agg(*tally())
-        .writeStream.outputMode("update")
-        .foreachBatch(computed_once(windows.upsert))
-    )
-    return StreamingJob(
-        [start(spark, writer, f"{output}/progress", follow)],
-        lambda: windows.read().select(*windows.keys, "mails", mean_ms(), "max_ms"),
     )
 
+    def result() -> DataFrame:
+        return windows.read().select(*windows.keys, "mails", mean_ms(), "max_ms")
+
+    job = StreamingJob(spark, output, follow, result)
+    return job.for_each_batch("windows", changed_windows, computed_once(windows.upsert))
+
 
 def stream_consumer_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-consumer report live, counting a mail that was sent again only once."""

@@ -11,7 +11,7 @@ from lanemeter.session import checkpointed, workspace
 from lanemeter.sinks.tables import UpsertTable
 from lanemeter.sources.feeds import Feed, as_feed
 from lanemeter.sources.tables import table_path
-from lanemeter.streaming.runner import StreamingJob, computed_once, start
+from lanemeter.streaming.runner import StreamingJob, computed_once
 
 _STATUS = """
     mail_id BIGINT, last_attempt_no BIGINT, run_id BIGINT, outcome STRING, http_status INT,
@@ -42,13 +42,13 @@ def mail_status_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         status.upsert(batch.groupBy("mail_id").agg(*merge), batch_id)
 
-    writer = (
+    answers = (
         decode_attempts(as_feed(attempts, "send_attempts").open(spark))
         .withColumnRenamed("attempt_no", "last_attempt_no")
         .withColumn("first_delivered_ms", F.when(is_delivered(), F.col("finished_ms")))
-        .writeStream.foreachBatch(handle)
     )
-    return StreamingJob([start(spark, writer, f"{output}/progress", follow)], status.read)
+    job = StreamingJob(spark, output, follow, status.read)
+    return job.for_each_batch("status", answers, handle)
 
 
 def overdue_mails_job(
@@ -98,8 +98,8 @@ def overdue_mails_job(
         is_due = F.col("due_ms") < F.unix_millis(F.current_timestamp())
         return alerts.read().where(is_due | F.lit(not follow)).drop("due_ms")
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(computed_once(handle))
-    return StreamingJob([start(spark, writer, f"{output}/progress", follow)], result)
+    job = StreamingJob(spark, output, follow, result)
+    return job.for_each_batch("alerts", changes, computed_once(handle))
 
 
 def failure_bursts_job(
@@ -140,7 +140,7 @@ def failure_bursts_job(
         is_alert = F.col("failures") >= min_failures
         alerts.upsert(merged.where(is_alert), batch_id, remove=touched.where(is_alert))
 
-    writer = (
+    failures = (
         decode_attempts(as_feed(attempts, "send_attempts").open(spark))
         .where(~is_delivered())
         .dropDuplicates(["mail_id", "attempt_no"])
@@ -152,9 +152,9 @@ def failure_bursts_job(
             is_rate_limited().eqNullSafe(True).cast("int").alias("rate_limited"),
             (F.col("outcome") == NETWORK_ERROR).cast("int").alias("network_errors"),
         )
-        .writeStream.foreachBatch(computed_once(handle))
     )
-    return StreamingJob([start(spark, writer, f"{output}/progress", follow)], alerts.read)
+    job = StreamingJob(spark, output, follow, alerts.read)
+    return job.for_each_batch("alerts", failures, computed_once(handle))
 
 
 def stream_mail_status_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The queue workers: send each mail until it is delivered, and log every attempt."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lanemeter.config import QUEUE_LANES, QueueLane
 from lanemeter.functions import log_format
@@ -17,7 +17,7 @@ from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import Feed, as_feed
 from lanemeter.sources.tables import SCHEMAS, table_path
 from lanemeter.streaming.provider import ANSWER, ANSWER_SCHEMA, Provider, as_provider
-from lanemeter.streaming.runner import StreamingJob, computed_once, start
+from lanemeter.streaming.runner import StreamingJob, computed_once
 
 _SENDS = f"{SCHEMAS['queue_mails']}, created_ms BIGINT, {ANSWER_SCHEMA}"
 _MAILS = f"{SCHEMAS['queue_mails']}, status STRING, attempts_used BIGINT, lag_ms BIGINT"
@@ -41,29 +41,29 @@ def queue_consumer_job(
     feed, sender = as_feed(records, "queue_mails"), as_provider(provider)
     mails = {lane: Table(spark, f"{output}/mails/{lane}", _MAILS, ["status"]) for lane in lanes}
 
-    def listen(lane: str, settings: QueueLane) -> StreamingQuery:
-        sends, log = Table(spark, f"{output}/sends/{lane}", _SENDS), f"{output}/log/{lane}"
-        setting = log_format.QUEUE_STARTED.format(lane.capitalize(), settings.concurrency)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # All else is made from the stored sends, so a batch that is redone sends nothing again.
-            stored = sends.append(sender.send_until_delivered(batch), batch_id)
-            mails[lane].append(_mail_status(stored), batch_id)
-            append_log(_log_lines(stored, setting), f"{log}/sends", batch_id, tag_runs=True)
-
-        started = _setting_line(F.unix_millis(F.current_timestamp()), setting)
-        append_log(spark.range(1, numPartitions=1).select(started), f"{log}/launches")
-        queued = feed.open(spark).where(F.col("queue_name") == settings.queue_name)
-        requests = decode_queue_mails(queued.dropDuplicates(["mail_id"]))
-        writer = requests.withColumn("form_body", queue_form_body()).writeStream
-        writer = writer.foreachBatch(computed_once(handle))
-        return start(spark, writer, f"{output}/progress/{lane}", follow, pool=lane)
+    def handle(lane: str, setting: str, batch: DataFrame, batch_id: int) -> None:
+        # All else is made from the stored sends, so a batch that is redone sends nothing again.
+        sends = Table(spark, f"{output}/sends/{lane}", _SENDS)
+        stored = sends.append(sender.send_until_delivered(batch), batch_id)
+        mails[lane].append(_mail_status(stored), batch_id)
+        lines = _log_lines(stored, setting)
+        append_log(lines, f"{output}/log/{lane}/sends", batch_id, tag_runs=True)
 
     def result() -> DataFrame:
         stored = union_all(table.read() for table in mails.values())
         return stored.drop("body", "created_at", "enqueued_at")
 
-    return StreamingJob((listen(lane, settings) for lane, settings in lanes.items()), result)
+    job = StreamingJob(spark, output, follow, result)
+    for lane, settings in lanes.items():
+        setting = log_format.QUEUE_STARTED.format(lane.capitalize(), settings.concurrency)
+        started = _setting_line(F.unix_millis(F.current_timestamp()), setting)
+        append_log(spark.range(1, numPartitions=1).select(started), f"{output}/log/{lane}/launches")
+
+        queued = feed.open(spark).where(F.col("queue_name") == settings.queue_name)
+        requests = decode_queue_mails(queued.dropDuplicates(["mail_id"]))
+        handler = computed_once(partial(handle, lane, setting))
+        job.for_each_batch(lane, requests.withColumn("form_body", queue_form_body()), handler)
+    return job
 
 
 def _mail_status(sends: DataFrame) -> DataFrame:

@@ -4,11 +4,8 @@ Two queries write tables with one folder per status. The intake tries every mail
 worker reads the `status=retry` folders of both, its own included, and tries those mails once more.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lanemeter.functions.sending import DELIVERED, is_delivered, queue_form_body
 from lanemeter.operators.frames import union_all
@@ -17,7 +14,7 @@ from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import FILES_PER_BATCH, Feed, as_feed, file_stream_options
 from lanemeter.sources.tables import table_path
 from lanemeter.streaming.provider import Provider, as_provider
-from lanemeter.streaming.runner import StreamingJob, computed_once, start
+from lanemeter.streaming.runner import BatchHandler, StreamingJob, computed_once
 
 RETRY, AWAITING_RETRY = "retry", "awaiting_retry"
 RECOVERED, DEAD_LETTER = "recovered", "dead_letter"
@@ -45,27 +42,23 @@ def retry_job(
     """
     sender = as_provider(provider)
 
-    def work_off(stage: str, mails: DataFrame, keep_running: bool) -> StreamingQuery:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            _stage(spark, output, stage).append(_try_again(batch, sender, max_attempts), batch_id)
-
-        writer = mails.writeStream.foreachBatch(computed_once(handle))
-        return start(spark, writer, f"{output}/progress/{stage}", keep_running)
-
-    def queries() -> Iterator[StreamingQuery]:
-        new_mails = as_feed(records, "queue_mails").open(spark).dropDuplicates(["mail_id"])
-        yield work_off("intake", _untried(new_mails), follow)
-        lane = spark.readStream.schema(_MAIL).options(**file_stream_options(FILES_PER_BATCH))
-        yield work_off("retries", lane.parquet(f"{output}/mails/*/part=*/status={RETRY}"), True)
-
-    job = StreamingJob(queries(), lambda: failed_mails(spark, output))
+    def handler(stage: str) -> BatchHandler:
+        table = _stage(spark, output, stage)
+        return computed_once(
+            lambda batch, batch_id: table.append(_try_again(batch, sender, max_attempts), batch_id)
+        )
+
+    new_mails = as_feed(records, "queue_mails").open(spark).dropDuplicates(["mail_id"])
+    retry_lane = (
+        spark.readStream.schema(_MAIL)
+        .options(**file_stream_options(FILES_PER_BATCH))
+        .parquet(f"{output}/mails/*/part=*/status={RETRY}")
+    )
+    job = StreamingJob(spark, output, follow, lambda: failed_mails(spark, output))
+    job.for_each_batch("intake", _untried(new_mails), handler("intake"))
+    job.for_each_batch("retries", retry_lane, handler("retries"), always_follow=True)
     if not follow:
-        intake, retries = job.queries
-        try:
-            intake.awaitTermination()
-            _catch_up(retries)
-        finally:
-            job.stop()
+        _drain(job)
     return job
 
 
@@ -93,13 +86,16 @@ def requeue_waiting(spark: SparkSession, output: str) -> None:
     _stage(spark, output, "requeued").append(moved)
 
 
-def _catch_up(query: StreamingQuery) -> None:
-    """Wait for a look at the lane that began after this call and found nothing new.
-
-    The first wait may be answered by a look that began before the intake's last write.
-    """
-    query.processAllAvailable()
-    query.processAllAvailable()
+def _drain(job: StreamingJob) -> None:
+    """Stop once the intake has ended and the retry worker then finds its lane empty."""
+    intake, retries = job.queries
+    try:
+        intake.awaitTermination()
+        # The first wait can be answered by a look at the lane from before the intake's last write.
+        retries.processAllAvailable()
+        retries.processAllAvailable()
+    finally:
+        job.stop()
 
 
 def _stage(spark: SparkSession, output: str, stage: str) -> Table:

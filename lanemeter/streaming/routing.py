@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lanemeter.functions.lanes import LANES, topic_lane
 from lanemeter.operators.frames import union_all
@@ -14,7 +13,7 @@ from lanemeter.session import workspace
 from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import Feed, as_feed
 from lanemeter.sources.tables import SCHEMAS, table_path
-from lanemeter.streaming.runner import StreamingJob, computed_once, start
+from lanemeter.streaming.runner import StreamingJob, computed_once
 
 
 def lane_routing_job(
@@ -33,11 +32,6 @@ def lane_routing_job(
         as_feed(queue_records, "queue_mails").open(spark),
     ).withColumn("lane", topic_lane(F.coalesce("topic", "queue_name")))
 
-    def route(lane: str) -> StreamingQuery:
-        own = mails.where(F.col("lane") == lane).dropDuplicates(["transport", "mail_id"])
-        writer = own.writeStream.format("parquet").option("path", f"{output}/lanes/{lane}")
-        return start(spark, writer, f"{output}/progress/{lane}", follow, pool=lane)
-
     def result() -> DataFrame:
         reader = spark.read.schema(mails.schema)
         arrived_ms = F.unix_millis(F.coalesce("published_at", "enqueued_at"))
@@ -51,7 +45,11 @@ def lane_routing_job(
             )
         )
 
-    return StreamingJob(map(route, LANES), result)
+    job = StreamingJob(spark, output, follow, result)
+    for lane in LANES:
+        own = mails.where(F.col("lane") == lane).dropDuplicates(["transport", "mail_id"])
+        job.to_parquet(lane, own, f"{output}/lanes/{lane}")
+    return job
 
 
 def record_store_job(
@@ -87,8 +85,8 @@ def record_store_job(
         )
 
     mails = as_feed(records, "topic_mails").open(spark).dropDuplicates(["mail_id"])
-    writer = mails.writeStream.foreachBatch(computed_once(handle))
-    return StreamingJob([start(spark, writer, f"{output}/progress", follow)], result)
+    job = StreamingJob(spark, output, follow, result)
+    return job.for_each_batch("records", mails, computed_once(handle))
 
 
 def stream_lane_routing_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Starting, awaiting and stopping the queries of a streaming job."""
 
+import threading
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
 
 # State grows with the mails seen, so it belongs on disk. A session's own choice takes precedence.
 _STATE_ON_DISK = {
@@ -20,56 +22,94 @@ _POOL_PROPERTY = "spark.scheduler.pool"
 _POLL_SECONDS = 0.05
 
 
+class BatchDeclined(Exception):
+    """A batch was offered to a job that is stopping. It is offered again after a restart."""
+
+
 class StreamingJob:
-    """The running queries of a job, and the way to read what they have stored."""
+    """The queries of a job, and the way to read what they have stored.
+
+    Every query has a name. It records its progress under `progress/<name>`, always after a batch's
+    output is written, and runs in the fair scheduler's pool of that name, so that one lane need
+    not queue behind another.
+    """
 
-    def __init__(self, queries: Iterable[StreamingQuery], result: Callable[[], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, output: str, follow: bool, result: Callable[[], DataFrame]
+    ):
         self.result = result
         self.queries: list[StreamingQuery] = []
-        try:
-            for query in queries:
-                self.queries.append(query)
-        except BaseException:
-            self.stop(grace_seconds=0)
-            raise
+        self._spark = spark
+        self._output = output
+        self._follow = follow
+        self._stopping = threading.Event()
+
+    def for_each_batch(
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: BatchHandler,
+        wait_ms: int = 0,
+        always_follow: bool = False,
+    ) -> "StreamingJob":
+        """Start a query that hands each batch's new or changed rows to `handle`.
+
+        A query that follows its stream starts a batch every `wait_ms`.
+        """
+
+        def handle_unless_stopping(batch: DataFrame, batch_id: int) -> None:
+            if self._stopping.is_set():
+                raise BatchDeclined(batch_id)
+            handle(batch, batch_id)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_unless_stopping)
+        return self._start(name, writer, wait_ms, self._follow or always_follow)
+
+    def to_parquet(self, name: str, stream: DataFrame, path: str) -> "StreamingJob":
+        """Start a query that appends the stream's rows to a Parquet table, exactly once."""
+        writer = stream.writeStream.format("parquet").option("path", path)
+        return self._start(name, writer, 0, self._follow)
 
     def wait(self) -> DataFrame:
-        """Wait until all queries have ended and return the result. If one fails, all stop."""
+        """Wait until the job has ended or is asked to stop, and return its result.
+
+        If one query fails, the others are stopped and its error is raised.
+        """
         try:
-            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+            while not self._stopping.is_set() and not all([*map(_has_ended, self.queries)]):
                 continue
         finally:
             self.stop()
+        for query in self.queries:
+            _has_ended(query)
         return self.result()
 
+    def request_stop(self) -> None:
+        """Begin no further batch, and let `wait` return. A signal handler may call this."""
+        self._stopping.set()
+
     def stop(self, grace_seconds: float = 15) -> None:
-        """Give batches in progress time to finish, then stop. One that is cut off is redone later."""
+        """Give the batches in progress time to finish, then stop. One cut off is redone later."""
+        self.request_stop()
         deadline = time.monotonic() + grace_seconds
         for query in self.queries:
             while _is_working(query) and time.monotonic() < deadline:
                 time.sleep(_POLL_SECONDS)
             query.stop()
 
-
-def start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    progress: str,
-    follow: bool,
-    wait_ms: int = 0,
-    pool: str | None = None,
-) -> StreamingQuery:
-    """Start a query.
-
-    Args:
-        progress: Where the query records which batches are done. It does so after their output.
-        follow: Keep running, with a batch every `wait_ms`, instead of ending with today's input.
-        pool: The query's pool under Spark's fair scheduler, so that lanes do not queue behind
-            each other.
-    """
-    trigger = {"processingTime": f"{wait_ms} milliseconds"} if follow else {"availableNow": True}
-    with _start_settings(spark, pool):
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    def _start(
+        self, name: str, writer: DataStreamWriter, wait_ms: int, follow: bool
+    ) -> "StreamingJob":
+        every = {"processingTime": f"{wait_ms} milliseconds"}
+        writer = writer.trigger(**(every if follow else {"availableNow": True}))
+        try:
+            with _start_settings(self._spark, pool=name):
+                progress = f"{self._output}/progress/{name}"
+                self.queries.append(writer.start(checkpointLocation=progress))
+        except Exception:
+            self.stop()
+            raise
+        return self
 
 
 def computed_once(handle: BatchHandler) -> BatchHandler:
@@ -90,18 +130,29 @@ def computed_once(handle: BatchHandler) -> BatchHandler:
     return run
 
 
+def _has_ended(query: StreamingQuery) -> bool:
+    """Wait a moment for the query to end, and raise its error if it failed."""
+    try:
+        return query.awaitTermination(_POLL_SECONDS)
+    except StreamingQueryException as failure:
+        # An error in a handler comes back from the JVM as text only.
+        if f"{__name__}.{BatchDeclined.__name__}" not in str(failure):
+            raise
+        return True
+
+
 def _is_working(query: StreamingQuery) -> bool:
     status = query.status
     return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
 
 
 @contextmanager
-def _start_settings(spark: SparkSession, pool: str | None) -> Iterator[None]:
+def _start_settings(spark: SparkSession, pool: str) -> Iterator[None]:
     """A query copies these settings when it starts, so the session can have its own back."""
     context = spark.sparkContext
     earlier_pool = context.getLocalProperty(_POOL_PROPERTY)
     unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    context.setLocalProperty(_POOL_PROPERTY, pool or earlier_pool)
+    context.setLocalProperty(_POOL_PROPERTY, pool)
     for key in unset:
         spark.conf.set(key, _STATE_ON_DISK[key])
     try:

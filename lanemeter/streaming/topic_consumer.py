@@ -1,10 +1,10 @@
 """The topic consumers: validate each mail, send it once, and log the outcome."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lanemeter.config import TOPIC_LANES, TopicLane
 from lanemeter.functions import log_format
@@ -18,7 +18,7 @@ from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import Feed, as_feed
 from lanemeter.sources.tables import table_path
 from lanemeter.streaming.provider import ANSWER_SCHEMA, Provider, as_provider
-from lanemeter.streaming.runner import StreamingJob, computed_once, start
+from lanemeter.streaming.runner import StreamingJob, computed_once
 
 DEAD_LETTER, UNANSWERED = "dead_letter", "unanswered"
 
@@ -46,15 +46,10 @@ def topic_consumer_job(
     feed, sender = as_feed(records, "topic_mails"), as_provider(provider)
     sends = {lane: Table(spark, f"{output}/sends/{lane}", _SENDS, ["outcome"]) for lane in lanes}
 
-    def consume(lane: str, settings: TopicLane) -> StreamingQuery:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # The log is made from the stored sends, so a batch that is redone sends nothing again.
-            stored = sends[lane].append(_send(batch, sender), batch_id)
-            append_log(_log_lines(stored), f"{output}/log/{lane}", batch_id, tag_runs=True)
-
-        stream = feed.open(spark, settings.records_per_batch).where(topic_lane("topic") == lane)
-        writer = _requests(stream).writeStream.foreachBatch(computed_once(handle))
-        return start(spark, writer, f"{output}/progress/{lane}", follow, settings.wait_ms, lane)
+    def handle(lane: str, batch: DataFrame, batch_id: int) -> None:
+        # The log is made from the stored sends, so a batch that is redone sends nothing again.
+        stored = sends[lane].append(_send(batch, sender), batch_id)
+        append_log(_log_lines(stored), f"{output}/log/{lane}", batch_id, tag_runs=True)
 
     def result() -> DataFrame:
         return union_all(table.read() for table in sends.values()).select(
@@ -67,7 +62,12 @@ def topic_consumer_job(
             delivery_latency().alias("latency_ms"),
         )
 
-    return StreamingJob((consume(lane, settings) for lane, settings in lanes.items()), result)
+    job = StreamingJob(spark, output, follow, result)
+    for lane, settings in lanes.items():
+        stream = feed.open(spark, settings.records_per_batch).where(topic_lane("topic") == lane)
+        handler = computed_once(partial(handle, lane))
+        job.for_each_batch(lane, _requests(stream), handler, settings.wait_ms)
+    return job
 
 
 def _requests(records: DataFrame) -> DataFrame:

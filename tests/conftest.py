@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from lanemeter.session import build_session
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +24,14 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request, data_root, awkward_dir) -> str:
+    """A data folder: once the sample tables, and once those made of edge cases."""
+    return str(data_root / "sf0.01") if request.param == "sample" else awkward_dir

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lanemeter import files
 from lanemeter.sources.tables import SCHEMAS, table_path
 
 
@@ -83,5 +85,31 @@ def settings(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Interrupted(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def dying_after_write(folder_ending: str) -> Iterator[None]:
+    """Within the block, raise `Interrupted` right after a part with that ending is published."""
+    publishing = files.publishing
+
+    @contextmanager
+    def publish_and_die(spark: SparkSession, folder: str) -> Iterator[str]:
+        with publishing(spark, folder) as staging:
+            yield staging
+        if folder.endswith(folder_ending):
+            raise Interrupted(folder)
+
+    with mock.patch.object(files, "publishing", publish_and_die):
+        yield
+
+
+def text_lines(folder: Path, pattern: str = "*.txt") -> list[str]:
+    """The lines of all published files of a kind below a folder."""
+    paths = (path for path in sorted(folder.rglob(pattern)) if "_staging" not in str(path))
+    return [line for path in paths for line in path.read_bytes().decode().split("\n")[:-1]]
+
+
 def _row_order(row: tuple) -> list[tuple]:
     return [(v is None, float(f"{v:.9e}") if isinstance(v, float) else v) for v in row]

@@ -3,12 +3,27 @@
 import pytest
 
 from lanemeter import catalog
-from tests.support import assert_same, run_sql
+from lanemeter.sources.tables import SCHEMAS
+from tests.support import assert_same, run_sql, write_parquet
 
-STATED = [name for name in catalog.queries() if catalog.has_sql(name)]
+QUERIES = catalog.queries()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_same(catalog.queries()[name](spark, data_dir), run_sql(catalog.sql(name), data_dir))
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        write_parquet(folder / f"{table}.parquet", table, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", list(filter(catalog.has_sql, QUERIES)))
+def test_result_equals_that_of_the_sql(spark, data_dir, name):
+    expected = run_sql(catalog.sql(name), data_dir)
+    assert expected.num_rows > 0
+    assert_same(QUERIES[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
