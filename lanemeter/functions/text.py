@@ -22,6 +22,17 @@ def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
+def piece(text: Column | str, delimiter: str, place: int) -> Column:
+    """One piece of a delimited text: 1 is the first and -1 the last. The piece must exist.
+
+    Unlike `split`, this works on the bytes in place and makes none of the other pieces.
+    """
+    up_to_piece = F.substring_index(text, delimiter, place)
+    if abs(place) == 1:
+        return up_to_piece
+    return F.substring_index(up_to_piece, delimiter, -1 if place > 0 else 1)
+
+
 def after_colon(labelled: Column) -> Column:
     """The trimmed value of a `Label: value` field."""
     return trimmed(F.substr(labelled, F.instr(labelled, ":") + 1))

@@ -17,13 +17,12 @@ from lanemeter.functions.text import first_match
 from lanemeter.parsing import consumer_log, queue_log
 from lanemeter.parsing.mails import (
     decode_attempts,
-    decode_payloads,
     decode_queue_mails,
     each_attempt,
     each_mail,
-    is_valid,
     with_mail,
 )
+from lanemeter.parsing.payloads import decode_payloads, is_valid
 from lanemeter.plans.mails.requests import DEAD_LETTER_COLUMNS
 from lanemeter.session import checkpointed, workspace
 from lanemeter.sinks.logs import append_log

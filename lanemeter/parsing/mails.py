@@ -3,60 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanemeter.functions.lanes import topic_lane
 from lanemeter.functions.sending import final_sender, outcome
-from lanemeter.operators.frames import evaluate_once
-
-# The text members that a payload must have, and the columns they become.
-TEXT_MEMBERS = {"to": "recipient", "subject": "subject", "body": "body"}
-TIME_MEMBER = "createdAt"
-_TIME_LIMIT = 10**18
-
-
-def decode_payloads(records: DataFrame) -> DataFrame:
-    """Every topic record, with its `lane` and what its JSON payload says.
-
-    `reason` is null for a valid mail and otherwise names the first thing wrong with it. Only a
-    valid mail's `recipient`, `subject`, `body`, `created_ms` and `time_defaulted` have meaning.
-    A mail without a creation time gets the time at which it was published.
-
-    The payload is read as a variant because, unlike `from_json`, that keeps each member's own
-    type and rejects repeated names.
-    """
-    # The parser ignores whatever follows the first value. Putting the payload into an array with
-    # its own hash behind it exposes that: the hash comes second only if nothing else followed.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = evaluate_once(records, _json=F.try_parse_json(sealed))
-    is_one_object = F.col("payload").rlike(r"\A[ \t\r\n]*+\{") & F.try_variant_get(
-        "_json", "$[1]", "bigint"
-    ).eqNullSafe(seal)
-
-    typed = evaluate_once(parsed, _time_type=_member_type(TIME_MEMBER))
-    time_defaulted = F.col("_time_type").isNull()
-    created_ms = F.when(time_defaulted, F.unix_millis("published_at")).otherwise(_stated_time())
-    timed = evaluate_once(typed, created_ms=created_ms)
-
-    reason = (
-        F.when(F.col("payload").isNull(), "no_payload")
-        .when(~is_one_object, "bad_json")
-        .when(F.col("created_ms").isNull(), "bad_created_at")
-    )
-    for member in TEXT_MEMBERS:
-        reason = reason.when(~_member_type(member).eqNullSafe("STRING"), f"bad_{member}")
-    return evaluate_once(timed, reason=reason).select(
-        *records.columns,
-        topic_lane("topic").alias("lane"),
-        "reason",
-        *(_member(member, "string").alias(column) for member, column in TEXT_MEMBERS.items()),
-        "created_ms",
-        time_defaulted.alias("time_defaulted"),
-    )
-
-
-def is_valid() -> Column:
-    """Whether a row of `decode_payloads` is a mail that can be sent."""
-    return F.col("reason").isNull()
+from lanemeter.parsing.payloads import decode_payloads, is_valid
 
 
 def decode_queue_mails(records: DataFrame) -> DataFrame:
@@ -102,21 +50,3 @@ def with_mail(attempts: DataFrame, mails: DataFrame, *columns: Column | str) ->
     """The attempts that belong to one of the mails, with the given columns of that mail."""
     # Dropping copies by id alone leaves the mails partitioned and sorted as the join needs them.
     return attempts.join(mails.select("mail_id", *columns).dropDuplicates(["mail_id"]), "mail_id")
-
-
-def _member(name: str, as_type: str) -> Column:
-    return F.try_variant_get("_json", f"$[0].{name}", as_type)
-
-
-def _member_type(name: str) -> Column:
-    """A member's type, such as STRING or VOID for a JSON null; null if the member is absent."""
-    return F.schema_of_variant(_member(name, "variant"))
-
-
-def _stated_time() -> Column:
-    """The creation time without its fraction; null unless it is a number, bare or in quotes."""
-    kind = F.col("_time_type")
-    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    is_digits = (kind == "STRING") & _member(TIME_MEMBER, "string").rlike(r"\A-?\d+\z")
-    time = _member(TIME_MEMBER, "bigint")
-    return F.when((is_number | is_digits) & time.between(1 - _TIME_LIMIT, _TIME_LIMIT - 1), time)

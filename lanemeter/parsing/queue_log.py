@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemeter.functions.lanes import subject_lane
-from lanemeter.functions.text import SPACE, after_colon, first_match, trimmed
+from lanemeter.functions.text import SPACE, after_colon, first_match, piece, trimmed
 from lanemeter.operators.frames import evaluate_once
 
 # The messages that carry data. Case does not matter, and the first match in a line counts.
-DELIVERY = rf"(?is)Subject:[^|]++\|.*?Lag:{SPACE}*+\d++(?=ms)"
-SETTING = rf"(?is)Starting{SPACE}++(High|Low)Consumers.*?Concurrency range:{SPACE}*+([\d-]++)"
+DELIVERY = rf"(?is)Subject:[^|]+\|.*?Lag:{SPACE}*\d+(?=ms)"
+SETTING = rf"(?is)Starting{SPACE}+(High|Low)Consumers.*?Concurrency range:{SPACE}*([\d-]+)"
 
 
 def is_error() -> Column:
@@ -19,7 +19,7 @@ def is_error() -> Column:
 
 def labelled_field(label: str) -> Column:
     """The trimmed text between a line's first `label:` and the next bar; null without either."""
-    return after_colon(first_match("line_text", rf"(?i){label}:[^|]*+(?=\|)"))
+    return after_colon(first_match("line_text", rf"(?i){label}:[^|]*(?=\|)"))
 
 
 def with_settings(lines: DataFrame) -> DataFrame:
@@ -42,9 +42,9 @@ def parse(lines: DataFrame) -> DataFrame:
     The first three are null unless the line has a lag that is not negative and fits BIGINT.
     """
     matched = evaluate_once(lines, _match=F.regexp_extract("line_text", DELIVERY, 0))
-    lag = F.when(F.col("_match") != "", trimmed(F.substring_index("_match", ":", -1)))
+    lag = F.when(F.col("_match") != "", trimmed(piece("_match", ":", -1)))
     timed = evaluate_once(matched, latency_ms=lag.try_cast("bigint"))
-    subject = after_colon(F.substring_index("_match", "|", 1))
+    subject = after_colon(piece("_match", "|", 1))
     return timed.select(
         *lines.columns,
         F.when(F.col("latency_ms").isNotNull(), subject).alias("subject"),

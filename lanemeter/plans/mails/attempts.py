@@ -15,7 +15,8 @@ from lanemeter.functions.sending import (
 )
 from lanemeter.functions.settings import SOCKET_BUDGET
 from lanemeter.operators.running import max_of, row_count, running, sum_of
-from lanemeter.parsing.mails import decode_payloads, each_attempt, is_valid, with_mail
+from lanemeter.parsing.mails import each_attempt, with_mail
+from lanemeter.parsing.payloads import decode_payloads, is_valid
 from lanemeter.sources.tables import read_table, read_tables
 
 

@@ -10,7 +10,8 @@ from lanemeter.functions.lanes import PRIORITY_LANES, topic_lane
 from lanemeter.functions.numbers import quotient
 from lanemeter.functions.partitioning import key_hash
 from lanemeter.operators.running import row_count, running
-from lanemeter.parsing.mails import decode_payloads, each_mail, is_valid
+from lanemeter.parsing.mails import each_mail
+from lanemeter.parsing.payloads import decode_payloads, is_valid
 from lanemeter.sources.tables import read_table
 
 PARTITION = ("run_id", "topic", "partition_no")

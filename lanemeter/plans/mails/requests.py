@@ -10,14 +10,13 @@ from lanemeter.functions.log_format import (
 )
 from lanemeter.functions.sending import lacks_sender, queue_form_body, topic_form_body
 from lanemeter.parsing.mails import (
-    decode_payloads,
     decode_queue_mails,
     each_attempt,
     each_mail,
     each_valid_mail,
-    is_valid,
     with_mail,
 )
+from lanemeter.parsing.payloads import decode_payloads, is_valid
 from lanemeter.sources.tables import read_table
 
 DEAD_LETTER_COLUMNS = ("run_id", "topic", "partition_no", "offset_no", "reason", "payload")

@@ -11,7 +11,7 @@ from lanemeter.functions import log_format
 from lanemeter.functions.lanes import topic_lane
 from lanemeter.functions.sending import delivery_latency, is_delivered, topic_form_body
 from lanemeter.operators.frames import union_all
-from lanemeter.parsing.mails import decode_payloads, is_valid
+from lanemeter.parsing.payloads import decode_payloads, is_valid
 from lanemeter.session import workspace
 from lanemeter.sinks.logs import append_log
 from lanemeter.sinks.tables import Table
