@@ -19,10 +19,10 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def absolute_path(spark: SparkSession, location: str) -> str:
-    """The location's path from the root of its file system, without scheme or host."""
+def uri(spark: SparkSession, location: str) -> str:
+    """The location as an escaped URI, spelled as in a scan's `_metadata.file_path`."""
     system, path = _resolve(spark, location)
-    return system.makeQualified(path).toUri().getPath()
+    return _resolve(spark, system.makeQualified(path).toString())[1].toUri().toString()
 
 
 @contextmanager

@@ -33,9 +33,14 @@ def piece(text: Column | str, delimiter: str, place: int) -> Column:
     return F.substring_index(up_to_piece, delimiter, -1 if place > 0 else 1)
 
 
+def without_start(text: Column | str, characters: Column | int) -> Column:
+    """The text without its first characters."""
+    return F.substr(text, F.lit(characters + 1))
+
+
 def after_colon(labelled: Column) -> Column:
     """The trimmed value of a `Label: value` field."""
-    return trimmed(F.substr(labelled, F.instr(labelled, ":") + 1))
+    return trimmed(without_start(labelled, F.instr(labelled, ":")))
 
 
 def one_line(text: Column) -> Column:

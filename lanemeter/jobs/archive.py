@@ -13,9 +13,10 @@ from lanemeter.plans.archive.consumers import REPORT
 from lanemeter.plans.archive.uploads import superseding_rows
 from lanemeter.plans.logs.reports import consumer_report
 from lanemeter.session import checkpointed, workspace
-from lanemeter.sinks.tables import Table, UpsertTable
+from lanemeter.sinks.tables import Table
+from lanemeter.sinks.upserts import UpsertTable
 from lanemeter.sources.logs import read_log
-from lanemeter.sources.report_files import read_report_files
+from lanemeter.sources.report_files import read_report_lines
 from lanemeter.sources.tables import read_as, table_path
 
 # The times are wider than in report files, so that any latency in a log fits.
@@ -48,9 +49,9 @@ class ReportArchive:
         """Copy existing reports into a new archive. One that has contents is left alone."""
         self._rows.upsert(reports.withColumn("origin", F.lit("kept")), batch=0)
 
-    def merge_uploads(self, files: DataFrame) -> None:
-        """Let each uploaded report take the place of the archived one."""
-        uploaded = checkpointed(good_rows(files, CONSUMER.kind))
+    def merge_uploads(self, lines: DataFrame) -> None:
+        """Let each report in the lines of uploaded files take the place of the archived one."""
+        uploaded = checkpointed(good_rows(lines, CONSUMER.kind))
         self._rows.upsert(superseding_rows(uploaded, self.read()))
 
     def append_runs(self, lines: DataFrame, runs: DataFrame) -> DataFrame:
@@ -96,10 +97,10 @@ def report_archive_merge_job(
 
     `start_from` is a `consumer_reports` table to copy if the archive is still empty.
     """
-    files = read_report_files(spark, reports)
+    lines = read_report_lines(spark, reports)
     stored = _open(spark, archive, start_from)
-    quarantine_bad_rows(files, CONSUMER.kind, quarantine)
-    stored.merge_uploads(files)
+    quarantine_bad_rows(lines, CONSUMER.kind, quarantine)
+    stored.merge_uploads(lines)
     rows = stored.read().drop("uploaded_at", "run_id")
     return rows.withColumns({time: F.col(time).try_cast(SECONDS) for time in _TIMES})
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lanemeter.functions.latency import TALLY_SCHEMA, mean_ms, merged_tally, tally
 from lanemeter.functions.numbers import DAY_MS, floor_to
 from lanemeter.parsing import consumer_log
-from lanemeter.sinks.tables import Table, UpsertTable
+from lanemeter.sinks.tables import Table
+from lanemeter.sinks.upserts import UpsertTable
 from lanemeter.sources.logs import read_log
 
 _FILE = ["run_id", "log_file"]

@@ -8,25 +8,25 @@ from lanemeter.parsing.report_rows import CONSUMER, SUBJECT, good_rows
 from lanemeter.plans.archive.charts import concurrency_curves, consumer_panels, subject_bars
 from lanemeter.session import checkpointed, workspace
 from lanemeter.sinks.tables import Table
-from lanemeter.sources.report_files import read_report_files
+from lanemeter.sources.report_files import read_report_lines
 from lanemeter.sources.tables import table_path
 
 
 def consumer_dashboard_job(spark: SparkSession, reports: Sequence[str], output: str) -> DataFrame:
     """Write the data of the three consumer charts, one dataset per panel."""
-    panels = consumer_panels(good_rows(read_report_files(spark, reports), CONSUMER.kind))
+    panels = consumer_panels(good_rows(read_report_lines(spark, reports), CONSUMER.kind))
     return Table.like(panels, output, partition_by=["panel"]).append(panels)
 
 
 def subject_dashboard_job(spark: SparkSession, reports: Sequence[str], output: str) -> DataFrame:
     """Write the data of the subject charts for time, volume and concurrency."""
-    bars = subject_bars(good_rows(read_report_files(spark, reports), SUBJECT.kind))
+    bars = subject_bars(good_rows(read_report_lines(spark, reports), SUBJECT.kind))
     return Table.like(bars, output).append(bars)
 
 
 def concurrency_analysis_job(spark: SparkSession, reports: Sequence[str], output: str) -> DataFrame:
     """Write the latency curves over concurrency of many subject reports, in axis order."""
-    curves = concurrency_curves(good_rows(read_report_files(spark, reports), SUBJECT.kind))
+    curves = concurrency_curves(good_rows(read_report_lines(spark, reports), SUBJECT.kind))
     ordered = checkpointed(curves).orderBy("axis_no", "subject")
     Table.like(ordered, output).append(ordered)
     return ordered

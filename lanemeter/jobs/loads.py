@@ -13,7 +13,7 @@ from lanemeter.plans.tuning.sheet import typed_scenarios
 from lanemeter.session import workspace
 from lanemeter.sinks.tables import Table
 from lanemeter.sources.logs import read_log
-from lanemeter.sources.report_files import read_report_files
+from lanemeter.sources.report_files import read_report_lines
 from lanemeter.sources.tables import read_as, table_path
 
 _LOG_LINE = ["run_id", "log_file", "line_no"]
@@ -55,7 +55,7 @@ def consumer_reports_load_job(
     spark: SparkSession, reports: Sequence[str], table: str, quarantine: str
 ) -> DataFrame:
     """Load consumer report files of both header generations into one table."""
-    return _load_reports(read_report_files(spark, reports), CONSUMER.kind, table, quarantine)
+    return _load_reports(read_report_lines(spark, reports), CONSUMER.kind, table, quarantine)
 
 
 def subject_reports_load_job(
@@ -63,28 +63,28 @@ def subject_reports_load_job(
 ) -> DataFrame:
     """Load subject report files into one table, with the bounds of each concurrency range."""
     bounds = {"min_conc": lower_bound("concurrency"), "max_conc": upper_bound("concurrency")}
-    files = read_report_files(spark, reports)
-    return _load_reports(files, SUBJECT.kind, table, quarantine, **bounds)
+    lines = read_report_lines(spark, reports)
+    return _load_reports(lines, SUBJECT.kind, table, quarantine, **bounds)
 
 
 def priority_reports_load_job(
     spark: SparkSession, reports: Sequence[str], table: str, quarantine: str
 ) -> DataFrame:
     """Load priority report files into one table."""
-    return _load_reports(read_report_files(spark, reports), PRIORITY.kind, table, quarantine)
+    return _load_reports(read_report_lines(spark, reports), PRIORITY.kind, table, quarantine)
 
 
-def quarantine_bad_rows(files: DataFrame, kind: str, quarantine: str) -> DataFrame:
+def quarantine_bad_rows(lines: DataFrame, kind: str, quarantine: str) -> DataFrame:
     """Keep the rows that cannot be loaded, with their file and line, for someone to look at."""
-    rejected = bad_rows(files, kind)
+    rejected = bad_rows(lines, kind)
     return Table.like(rejected, quarantine).append_new(rejected, _FILE_LINE)
 
 
 def _load_reports(
-    files: DataFrame, kind: str, table: str, quarantine: str, **derived: Column
+    lines: DataFrame, kind: str, table: str, quarantine: str, **derived: Column
 ) -> DataFrame:
-    quarantine_bad_rows(files, kind, quarantine)
-    rows = good_rows(files, kind).drop("uploaded_at").withColumns(derived)
+    quarantine_bad_rows(lines, kind, quarantine)
+    rows = good_rows(lines, kind).drop("uploaded_at").withColumns(derived)
     return Table.like(rows, table).append_new(rows, _FILE_LINE)
 
 

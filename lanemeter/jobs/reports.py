@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from lanemeter.parsing.report_rows import CONSUMER, PRIORITY, SUBJECT
 from lanemeter.plans.logs.reports import (
     consumer_report,
+    consumer_report_from,
+    consumer_tallies,
     priority_report,
+    priority_report_from,
     subject_report_from,
     subject_tallies,
 )
@@ -46,6 +49,22 @@ def priority_report_job(
     return rows
 
 
+def topic_reports_job(
+    spark: SparkSession, log: str, consumers: str, priorities: str, run_id: int | None = None
+) -> DataFrame:
+    """Append both reports of a consumer log from one pass over it, and return the priority report.
+
+    The consumer report hands out the run's number and is written last, so a job that is cut off
+    between the two completes the same run when it is started again.
+    """
+    target = CsvReport(spark, consumers, CONSUMER)
+    tallies = checkpointed(consumer_tallies(_lines(spark, log, run_id, target)))
+    by_priority = priority_report_from(tallies)
+    CsvReport(spark, priorities, PRIORITY).append(by_priority, row_order=["priority"])
+    target.append(consumer_report_from(tallies), row_order=["row_no"])
+    return by_priority
+
+
 def subject_report_job(
     spark: SparkSession, log: str, report: str, run_id: int | None = None
 ) -> DataFrame:
@@ -53,7 +72,7 @@ def subject_report_job(
     target = CsvReport(spark, report, SUBJECT)
     tallies = checkpointed(subject_tallies(_lines(spark, log, run_id, target)))
     _warn_of_runs_without_deliveries(tallies, log)
-    rows = subject_report_from(tallies)
+    rows = checkpointed(subject_report_from(tallies))
     target.append(rows, row_order=["row_no"])
     return rows
 

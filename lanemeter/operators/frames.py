@@ -43,7 +43,6 @@ def restrict(rows: DataFrame, wanted: DataFrame, exact: bool = True) -> DataFram
     `exact` is false and too many keys are wanted to broadcast them, that range is the only
     filter, so the rows are never shuffled.
     """
-    wanted = wanted.distinct()
     numeric = [field.name for field in wanted.schema if isinstance(field.dataType, IntegralType)]
     count, *ranges = wanted.agg(
         F.count("*"), *(F.array(F.min(name), F.max(name)) for name in numeric)

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanemeter.functions.numbers import quotient
+
 BLOCK_BITS = 14
 
 
@@ -49,6 +51,7 @@ def running(
     order: Sequence[str],
     measures: Mapping[str, Measure],
     *,
+    position: str | None = None,
     exclusive: bool = False,
     descending: bool = False,
     totals: bool = False,
@@ -59,18 +62,21 @@ def running(
     Args:
         rows: The input. Pass only columns that are needed afterwards; it is then computed once.
         keys: The columns that name a group. They must not be null.
-        order: The order within a group. The first column is a non-null whole number, the
-            position; any others break ties.
+        order: The order within a group.
         measures: The columns to add, by name.
+        position: The column of `order`, by default its first, along which groups are cut. It is
+            a whole number; neither it nor the columns before it may be null.
         exclusive: Leave the current row out of its own result.
         descending: Go from the last row to the first.
         totals: Also add `<name>_total`, the measure over the whole group.
         block_bits: A block spans `2 ** block_bits` positions.
     """
     direction = F.desc if descending else F.asc
-    block = [*keys, "_block"]
+    position = position or order[0]
+    block_order = [*order[: order.index(position)], "_block"]
+    block = [*keys, *block_order]
     spread = (
-        rows.withColumn("_block", F.shiftright(order[0], block_bits))
+        rows.withColumn("_block", quotient(position, 2**block_bits))
         .where(" AND ".join(f"`{name}` IS NOT NULL" for name in block))
         .repartition(*block)
     )
@@ -81,7 +87,7 @@ def running(
         F.max(F.xxhash64(*rows.columns)).alias("_fingerprint"),
         *(m.aggregate(m.value).alias(name) for name, m in measures.items()),
     )
-    blocks = Window.partitionBy(*keys).orderBy(direction("_block"), "_fingerprint")
+    blocks = Window.partitionBy(*keys).orderBy(*map(direction, block_order), "_fingerprint")
     earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = {f"_carried_{n}": m.aggregate(n).over(earlier_blocks) for n, m in measures.items()}

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemeter.functions.lanes import topic_lane
-from lanemeter.functions.text import SPACE, after_colon, piece, trimmed
-from lanemeter.operators.frames import evaluate_once
+from lanemeter.functions.text import SPACE, trimmed
+from lanemeter.parsing.messages import DIGITS, WORD, Message
 
 # The messages that carry data. Case matters, and the first match anywhere in a line counts.
-DELIVERY = (
-    rf"Topic:[^|]+\|{SPACE}*Consumer:[^|]+\|{SPACE}*Sent to:[^|]+\|"
-    rf"{SPACE}*Created:{SPACE}*\d+{SPACE}*\|{SPACE}*Sent:{SPACE}*\d+"
+DELIVERY = Message(
+    pattern=rf"Topic:([^|]+)\|{SPACE}*Consumer:([^|]+)\|{SPACE}*Sent to:([^|]+)\|"
+    rf"{SPACE}*Created:{SPACE}*(\d+){SPACE}*\|{SPACE}*Sent:{SPACE}*(\d+)",
+    usual=rf"Topic: {WORD} \| Consumer: {WORD} \| Sent to: {WORD} \| "
+    rf"Created: {DIGITS} \| Sent: {DIGITS}",
 )
 START = r"Started Consumer (\d+) \| Topic:([^|]+)\| Batch: (\d{1,9}) \| Wait: (\d{1,9})ms"
 SHUTDOWN = "Shutdown complete."
@@ -42,31 +44,23 @@ def parse(lines: DataFrame) -> DataFrame:
     Adds `topic`, `consumer`, `recipient`, `lane`, `created_ms`, `sent_ms`, the signed
     `latency_ms`, and `is_error`. A line whose numbers do not fit BIGINT is no delivery.
     """
-    # No field holds a bar, so one match, cut at its bars, replaces one match per field.
-    matched = evaluate_once(lines, _match=F.regexp_extract("line_text", DELIVERY, 0))
-
-    def number(place: int) -> Column:
-        digits = trimmed(piece(piece("_match", "|", place), ":", -1))
-        return F.when(F.col("_match") != "", digits.try_cast("bigint"))
-
-    latency = F.col("_sent") - F.col("_created")
-    topic, consumer, recipient = (after_colon(piece("_match", "|", place)) for place in (1, 2, 3))
+    topic, consumer, recipient, created, sent = (F.col("fields")[place] for place in range(5))
+    created_ms, sent_ms = created.try_cast("bigint"), sent.try_cast("bigint")
+    latency = sent_ms - created_ms
     fields = {
         "topic": topic,
         "consumer": consumer,
         "recipient": recipient,
-        "created_ms": F.col("_created"),
-        "sent_ms": F.col("_sent"),
+        "lane": topic_lane(topic),
+        "created_ms": created_ms,
+        "sent_ms": sent_ms,
     }
-    return (
-        evaluate_once(matched, _created=number(-2), _sent=number(-1))
-        .select(
-            *lines.columns,
-            *(F.when(latency.isNotNull(), value).alias(name) for name, value in fields.items()),
-            latency.alias("latency_ms"),
-            is_error().alias("is_error"),
-        )
-        .withColumn("lane", F.when(F.col("topic").isNotNull(), topic_lane("topic")))
+    is_delivery = latency.isNotNull()
+    return DELIVERY.extract(lines).select(
+        *lines.columns,
+        *(F.when(is_delivery, value).alias(name) for name, value in fields.items()),
+        latency.alias("latency_ms"),
+        is_error().alias("is_error"),
     )
 
 

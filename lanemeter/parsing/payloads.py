@@ -1,8 +1,8 @@
 """The JSON payloads of topic records, checked strictly.
 
 A payload is read as a variant because, unlike `from_json`, that keeps each member's own type and
-rejects repeated names. Most payloads are in the producers' own layout and have nothing to
-unescape. One regex proves those valid, and their values are cut out without parsing.
+rejects repeated names. Most payloads are in the producers' own layout, though. One regex proves
+those valid, and only the values that a job uses are then cut out of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,13 @@ TEXT_MEMBERS = {"to": "recipient", "subject": "subject", "body": "body"}
 TIME_MEMBER = "createdAt"
 _TIME_LIMIT = 10**18
 
-_PLAIN_TEXTS = "".join(rf'"{member}": ?"[^"\\\x00-\x1f]*", ?' for member in TEXT_MEMBERS)
-_PLAIN = rf'\A\{{ ?{_PLAIN_TEXTS}"{TIME_MEMBER}": ?[1-9]\d{{0,17}} ?\}}\z'
+# Listed one by one, the control characters become a lookup table; as a range they are much slower.
+_UNESCAPED = r'[^"\\{}]*+'.format("".join(rf"\x{code:02x}" for code in range(0x20)))
+_TEXT = rf'{_UNESCAPED}(?:\\["\\/bfnrt]{_UNESCAPED})*+'
+_USUAL = (
+    rf'\A\{{ ?"to": ?"{_UNESCAPED}", ?"subject": ?"{_TEXT}", ?"body": ?"{_TEXT}", ?'
+    r'"createdAt": ?[1-9][0-9]{0,17} ?\}\z'
+)
 _QUOTES_PER_MEMBER = 4
 
 
@@ -29,24 +34,22 @@ def decode_payloads(records: DataFrame) -> DataFrame:
     valid mail's `recipient`, `subject`, `body`, `created_ms` and `time_defaulted` have meaning.
     A mail without a creation time gets the time at which it was published.
     """
-    is_plain = F.col("_plain")
-    time_defaulted = ~is_plain & F.col("_time_type").isNull()
+    is_usual = F.col("_usual")
+    time_defaulted = ~is_usual & F.col("_time_type").isNull()
     created_ms = (
-        F.when(is_plain, F.btrim(piece("payload", ":", -1), F.lit(" }")).try_cast("bigint"))
+        F.when(is_usual, piece(piece("payload", ":", -1), "}", 1).try_cast("bigint"))
         .when(time_defaulted, F.unix_millis("published_at"))
         .otherwise(_stated_time())
     )
     texts = (
-        F.when(is_plain, piece("payload", '"', place * _QUOTES_PER_MEMBER))
-        .otherwise(_member(member, "string"))
-        .alias(column)
-        for place, (member, column) in enumerate(TEXT_MEMBERS.items(), start=1)
+        F.when(is_usual, _usual_text(member)).otherwise(_member(member, "string")).alias(column)
+        for member, column in TEXT_MEMBERS.items()
     )
 
-    decoded = evaluate_once(records, _plain=F.col("payload").rlike(_PLAIN))
-    decoded = evaluate_once(decoded, _json=F.when(~is_plain, _parse_sealed()))
+    decoded = evaluate_once(records, _usual=F.col("payload").rlike(_USUAL))
+    decoded = evaluate_once(decoded, _json=F.when(~is_usual, _parse_sealed()))
     decoded = evaluate_once(decoded, _time_type=_member_type(TIME_MEMBER))
-    decoded = evaluate_once(decoded, reason=F.when(is_plain, None).otherwise(_first_fault()))
+    decoded = evaluate_once(decoded, reason=F.when(is_usual, None).otherwise(_first_fault()))
     return decoded.select(
         *records.columns,
         topic_lane("topic").alias("lane"),
@@ -62,6 +65,16 @@ def is_valid() -> Column:
     return F.col("reason").isNull()
 
 
+def _usual_text(member: str) -> Column:
+    """A text member of a payload in the usual layout, where the recipient has no escapes."""
+    place = list(TEXT_MEMBERS).index(member) + 1
+    as_written = piece("payload", '"', place * _QUOTES_PER_MEMBER)
+    if member == "to":
+        return as_written
+    unescaped = F.get_json_object("payload", f"$.{member}")
+    return F.when(F.col("payload").contains("\\"), unescaped).otherwise(as_written)
+
+
 def _parse_sealed() -> Column:
     """Parse an array of the payload and its hash.
 

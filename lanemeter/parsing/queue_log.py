@@ -4,17 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemeter.functions.lanes import subject_lane
-from lanemeter.functions.text import SPACE, after_colon, first_match, piece, trimmed
+from lanemeter.functions.text import SPACE, after_colon, first_match
 from lanemeter.operators.frames import evaluate_once
+from lanemeter.parsing.messages import DIGITS, WORD, Message
 
 # The messages that carry data. Case does not matter, and the first match in a line counts.
-DELIVERY = rf"(?is)Subject:[^|]+\|.*?Lag:{SPACE}*\d+(?=ms)"
+DELIVERY = Message(
+    pattern=rf"(?is)Subject:([^|]+)\|.*?Lag:{SPACE}*(\d+)ms",
+    usual=rf"(?i:Subject:) {WORD} \| HTTP: 200 OK \| Lag: {DIGITS}(?=ms)",
+)
 SETTING = rf"(?is)Starting{SPACE}+(High|Low)Consumers.*?Concurrency range:{SPACE}*([\d-]+)"
 
 
 def is_error() -> Column:
     """Whether a line is an error line. A delivery can be one too."""
-    return F.lower("line_text").contains("error")
+    return F.col("line_text").rlike("(?i)error")
 
 
 def labelled_field(label: str) -> Column:
@@ -27,7 +31,9 @@ def with_settings(lines: DataFrame) -> DataFrame:
 
     A setting counts only if its lane is spelled exactly `High` or `Low`.
     """
-    spelled = evaluate_once(lines, _spelling=F.regexp_extract("line_text", SETTING, 1))
+    line = F.col("line_text")
+    names_a_lane = line.contains("High") | line.contains("Low")
+    spelled = evaluate_once(lines, _spelling=F.when(names_a_lane, F.regexp_extract(line, SETTING, 1)))
     counts = F.col("_spelling").isin("High", "Low")
     return spelled.select(
         *lines.columns,
@@ -41,16 +47,14 @@ def parse(lines: DataFrame) -> DataFrame:
 
     The first three are null unless the line has a lag that is not negative and fits BIGINT.
     """
-    matched = evaluate_once(lines, _match=F.regexp_extract("line_text", DELIVERY, 0))
-    lag = F.when(F.col("_match") != "", trimmed(piece("_match", ":", -1)))
-    timed = evaluate_once(matched, latency_ms=lag.try_cast("bigint"))
-    subject = after_colon(piece("_match", "|", 1))
-    return timed.select(
+    subject, latency = F.col("fields")[0], F.col("fields")[1].try_cast("bigint")
+    return DELIVERY.extract(lines).select(
         *lines.columns,
-        F.when(F.col("latency_ms").isNotNull(), subject).alias("subject"),
-        "latency_ms",
+        F.when(latency.isNotNull(), subject).alias("subject"),
+        F.when(latency.isNotNull(), subject_lane(subject)).alias("lane"),
+        latency.alias("latency_ms"),
         is_error().alias("is_error"),
-    ).withColumn("lane", F.when(F.col("subject").isNotNull(), subject_lane("subject")))
+    )
 
 
 def deliveries(lines: DataFrame) -> DataFrame:

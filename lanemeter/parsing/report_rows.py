@@ -1,5 +1,6 @@
 """CSV report files: their layouts, and their rows checked and typed."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -85,60 +86,60 @@ PRIORITY = Layout(
 LAYOUTS = (CONSUMER, OLD_CONSUMER, SUBJECT, PRIORITY)
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Every line of every file, with the file's `header` and `kind`, and whether it is a good row.
+def layout_of(header: Column) -> Column:
+    """The place in `LAYOUTS` of a file's first line; null if it is no known header.
 
-    `is_good` is null for the header and for empty lines. An empty file has one empty line.
+    The header decides what a file holds, never the file's name.
     """
-    lines = F.split(F.regexp_replace("file_text", r"\A\x{FEFF}", ""), r"\r?\n")
-    split = evaluate_once(files, _lines=lines).withColumn("header", F.col("_lines")[0])
-    kind = _by_header({layout: F.lit(layout.kind) for layout in LAYOUTS}, F.lit(UNKNOWN_KIND))
-    fits = _by_header(
-        {layout: F.col("line_text").rlike(layout.row_pattern) for layout in LAYOUTS}, F.lit(False)
-    )
-    origin = ["file_id", "test_id", "uploaded_at", "header", "kind"]
-    is_row = (F.col("_index") > 0) & (F.col("line_text") != "")
-    return (
-        split.withColumn("kind", kind)
-        .select(*origin, F.posexplode("_lines").alias("_index", "line_text"))
-        .select(
-            *origin,
-            (F.col("_index").cast("bigint") + 1).alias("line_no"),
-            "line_text",
-            F.when(is_row, fits).alias("is_good"),
-        )
-    )
-
-
-def good_rows(files: DataFrame, kind: str) -> DataFrame:
+    return F.coalesce(*(F.when(header == layout.header, i) for i, layout in enumerate(LAYOUTS)))
+
+
+def has_layout(*layouts: Layout) -> Column:
+    """Whether a line's file has one of these layouts."""
+    return F.coalesce(F.col("layout").isin(*map(LAYOUTS.index, layouts)), F.lit(False))
+
+
+def file_kind() -> Column:
+    """The kind of a line's file."""
+    kinds = (F.when(has_layout(layout), layout.kind) for layout in LAYOUTS)
+    return F.coalesce(*kinds, F.lit(UNKNOWN_KIND))
+
+
+def is_good(layouts: Sequence[Layout] = LAYOUTS) -> Column:
+    """Whether a line is a row that fits its file's layout; null for headers and empty lines."""
+    line = F.col("line_text")
+    fits = (F.when(has_layout(layout), line.rlike(layout.row_pattern)) for layout in layouts)
+    return F.when((F.col("line_no") > 1) & (line != ""), F.coalesce(*fits, F.lit(False)))
+
+
+def good_rows(lines: DataFrame, kind: str) -> DataFrame:
     """The typed good rows of all files of a kind, with their file, test, upload time and line.
 
-    The header decides the kind, never the file's name. A column that an older header lacks is
+    Each row is parsed with the schema of its own header. A column that an older header lacks is
     null.
     """
-    layouts = {f"_row{i}": layout for i, layout in enumerate(LAYOUTS) if layout.kind == kind}
-    fields = dict.fromkeys(field for layout in layouts.values() for field in layout.fields)
-
-    def parsed(layout: Layout) -> Column:
-        row = F.from_csv("line_text", layout.schema, {"escape": '"'})
-        return F.when(F.col("header") == layout.header, row)
+    layouts = _layouts_of(kind)
+    fields = dict.fromkeys(field for layout in layouts for field in layout.fields)
+    parsed = {
+        f"row{i}": F.when(has_layout(lay), F.from_csv("line_text", lay.schema, {"escape": '"'}))
+        for i, lay in enumerate(layouts)
+    }
 
     def value(field: Field) -> Column:
-        found = [F.col(row)[field.name] for row, lay in layouts.items() if field in lay.fields]
+        found = [F.col(row)[field.name] for row, lay in zip(parsed, layouts) if field in lay.fields]
         # The CSV reader turns empty text into null.
         return F.coalesce(*found, F.lit("" if field.type == TEXT else None)).alias(field.name)
 
-    lines = file_lines(files).where((F.col("kind") == kind) & F.col("is_good"))
-    rows = evaluate_once(lines, **{row: parsed(layout) for row, layout in layouts.items()})
+    rows = evaluate_once(lines.where(has_layout(*layouts) & is_good(layouts)), **parsed)
     return rows.select("file_id", "line_no", "test_id", "uploaded_at", *map(value, fields))
 
 
-def bad_rows(files: DataFrame, kind: str) -> DataFrame:
+def bad_rows(lines: DataFrame, kind: str) -> DataFrame:
     """The rows of the files of a kind that cannot be loaded, with their file and line."""
-    lines = file_lines(files).where((F.col("kind") == kind) & ~F.col("is_good"))
-    return lines.select("file_id", "line_no", "test_id", "line_text")
+    layouts = _layouts_of(kind)
+    rejected = lines.where(has_layout(*layouts) & ~is_good(layouts))
+    return rejected.select("file_id", "line_no", "test_id", "line_text")
 
 
-def _by_header(choices: dict[Layout, Column], default: Column) -> Column:
-    chosen = (F.when(F.col("header") == layout.header, value) for layout, value in choices.items())
-    return F.coalesce(*chosen, default)
+def _layouts_of(kind: str) -> list[Layout]:
+    return [layout for layout in LAYOUTS if layout.kind == kind]

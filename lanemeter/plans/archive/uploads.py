@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemeter.functions.text import first_match
-from lanemeter.parsing.report_rows import OLD_CONSUMER, file_lines
+from lanemeter.parsing.report_rows import OLD_CONSUMER, file_kind, has_layout, is_good
 from lanemeter.plans.archive.consumers import REPORT
+from lanemeter.sources.report_files import upload_lines
 from lanemeter.sources.tables import read_table
 
 
-def report_file_audit(files: DataFrame) -> DataFrame:
+def report_file_audit(lines: DataFrame) -> DataFrame:
     """Each file's kind, its good and bad rows, and the number its next report should get."""
-    is_good = F.col("is_good")
-    report_no = F.when(is_good, first_match("line_text", r"\d+").cast("bigint"))
+    good = F.col("good")
     return (
-        file_lines(files)
-        .withColumn("report_no", report_no)
-        .groupBy("file_id", "kind", (F.col("header") == OLD_CONSUMER.header).alias("old_header"))
+        lines.withColumn("good", is_good())
+        .withColumn("report_no", F.when(good, first_match("line_text", r"\d+").cast("bigint")))
+        .groupBy("file_id", file_kind().alias("kind"), has_layout(OLD_CONSUMER).alias("old_header"))
         .agg(
-            F.count_if(is_good).alias("good_rows"),
-            F.count_if(~is_good).alias("bad_rows"),
+            F.count_if(good).alias("good_rows"),
+            F.count_if(~good).alias("bad_rows"),
             F.count_distinct("report_no").alias("reports"),
             F.zeroifnull(F.max("report_no") + 1).alias("next_report_no"),
         )
@@ -34,7 +34,7 @@ def superseding_rows(uploaded: DataFrame, archived: DataFrame) -> DataFrame:
     """
     upload = F.struct("uploaded_at", "file_id")
     offered = uploaded.groupBy(*REPORT).agg(F.max(upload).alias("offered"))
-    held = archived.groupBy(*REPORT).agg(F.max(upload).alias("held"))
+    held = archived.select(*REPORT, upload.alias("held")).distinct()
     is_new = F.col("held").isNull()
     winners = (
         offered.join(held, list(REPORT), "left")
@@ -47,4 +47,4 @@ def superseding_rows(uploaded: DataFrame, archived: DataFrame) -> DataFrame:
 
 def report_file_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every uploaded report file and find the number for its next report."""
-    return report_file_audit(read_table(spark, data_dir, "report_files"))
+    return report_file_audit(upload_lines(read_table(spark, data_dir, "report_files")))

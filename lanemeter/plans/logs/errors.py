@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanemeter.functions.text import first_match
+from lanemeter.functions.text import first_match, without_start
 from lanemeter.operators.frames import evaluate_once
 from lanemeter.operators.running import max_of, running
 from lanemeter.parsing import consumer_log
@@ -48,7 +48,7 @@ def error_entries(consumer_lines: DataFrame, queue_lines: DataFrame) -> DataFram
     """
     file = ["transport", "run_id", "log_file"]
     line, level = F.col("line_text"), F.col("level")
-    cause = F.when(line.startswith(CAUSE_PREFIX), F.substr(line, F.lit(len(CAUSE_PREFIX) + 1)))
+    cause = F.when(line.startswith(CAUSE_PREFIX), without_start(line, len(CAUSE_PREFIX)))
     flags = evaluate_once(by_transport(consumer_lines, queue_lines), level=entry_level()).select(
         *file,
         "line_no",

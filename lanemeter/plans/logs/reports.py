@@ -7,11 +7,11 @@ aggregation, and everything after that works on a few rows per file.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanemeter.functions.lanes import OTHER, PRIORITY_LANES, subject_lane
+from lanemeter.functions.lanes import OTHER, PRIORITY_LANES, subject_lane, topic_lane
 from lanemeter.functions.latency import TALLY_SCHEMA, merged_tally, printed_times, tally
 from lanemeter.functions.numbers import ratio
 from lanemeter.functions.settings import UNKNOWN, lower_bound, upper_bound
-from lanemeter.operators.running import max_of, running
+from lanemeter.operators.running import max_of, running, sum_of
 from lanemeter.parsing import consumer_log, queue_log
 from lanemeter.parsing.transports import by_transport
 from lanemeter.sources.tables import read_table, read_tables
@@ -27,14 +27,35 @@ def consumer_report(lines: DataFrame) -> DataFrame:
 
     `row_no` is the order in which the consumers first appear in the run's log.
     """
-    per_file = (
+    return consumer_report_from(consumer_tallies(lines))
+
+
+def priority_report(lines: DataFrame) -> DataFrame:
+    """Mean and largest latency of each run's high and low lane, over the single deliveries."""
+    deliveries = consumer_log.deliveries(lines)
+    return _priority_rows(deliveries.groupBy("run_id", "lane").agg(*tally()))
+
+
+def consumer_tallies(lines: DataFrame) -> DataFrame:
+    """All that the consumer and the priority report need to know of a consumer log.
+
+    There is one row per run and consumer, and one for the run's lines without a delivery.
+    """
+    return (
         consumer_log.parse(lines)
         .groupBy("run_id", "log_file", "topic", "consumer")
         .agg(*_line_tally())
+        .groupBy("run_id", "topic", "consumer")
+        .agg(*_across_files())
     )
-    per_consumer = per_file.groupBy("run_id", "topic", "consumer").agg(*_across_files())
+
+
+def consumer_report_from(tallies: DataFrame) -> DataFrame:
+    """The consumer report of the runs whose `consumer_tallies` are given."""
     run = Window.partitionBy("run_id")
-    return per_consumer.select(
+    # The group of lines without a delivery goes last, so dropping it leaves no gap.
+    appearance = run.orderBy(F.col("mails") == 0, "first_seen")
+    return tallies.select(
         "run_id",
         "topic",
         "consumer",
@@ -42,19 +63,14 @@ def consumer_report(lines: DataFrame) -> DataFrame:
         *printed_times(),
         F.sum("mails").over(run).alias("grand_total_mails"),
         F.sum("error_lines").over(run).alias("total_errors"),
-        _row_no(),
+        F.row_number().over(appearance).alias("row_no"),
     ).where(F.col("total_mails") > 0)
 
 
-def priority_report(lines: DataFrame) -> DataFrame:
-    """Mean and largest latency of each run's high and low lane, over the single deliveries."""
-    return (
-        consumer_log.deliveries(lines)
-        .groupBy("run_id", F.col("lane").alias("priority"))
-        .agg(*tally())
-        .where(F.col("priority") != OTHER)
-        .select("run_id", "priority", *printed_times())
-    )
+def priority_report_from(tallies: DataFrame) -> DataFrame:
+    """The priority report of the runs whose `consumer_tallies` are given."""
+    lane = topic_lane("topic").alias("lane")
+    return _priority_rows(tallies.groupBy("run_id", lane).agg(*merged_tally()))
 
 
 def subject_report(lines: DataFrame) -> DataFrame:
@@ -82,21 +98,40 @@ def merged_subject_tallies() -> list[Column]:
 
 
 def subject_report_from(tallies: DataFrame) -> DataFrame:
-    """The subject report of the runs whose `subject_tallies` are given in full."""
+    """The subject report of the runs whose `subject_tallies` are given in full.
+
+    Subjects are free text, so a run can have as many as it has mails. It is not sent to one task.
+    """
     per_subject = tallies.groupBy("run_id", "subject").agg(
         *_across_files(), *(_last_setting(lane).alias(lane) for lane in PRIORITY_LANES)
     )
-    run = Window.partitionBy("run_id")
-    last_in_run = per_subject.withColumns({lane: F.max(lane).over(run) for lane in PRIORITY_LANES})
-    return last_in_run.select(
-        "run_id",
-        "subject",
-        _concurrency_of_subject(),
-        *printed_times(),
-        F.col("mails").alias("total_mails"),
-        F.sum("error_lines").over(run).alias("total_errors"),
-        _row_no(),
-    ).where(F.col("total_mails") > 0)
+    in_run = {
+        "row_no": sum_of((F.col("mails") > 0).cast("int")),
+        "errors": sum_of("error_lines"),
+        **{f"last_{lane}": max_of(lane) for lane in PRIORITY_LANES},
+    }
+    numbered = running(
+        per_subject.select("*", "first_seen.*").drop("first_seen"),
+        ["run_id"],
+        ["log_file", "first_line"],
+        in_run,
+        position="first_line",
+        totals=True,
+    )
+    settings = {lane: F.col(f"last_{lane}_total") for lane in PRIORITY_LANES}
+    return (
+        numbered.where(F.col("mails") > 0)
+        .withColumns(settings)
+        .select(
+            "run_id",
+            "subject",
+            _concurrency_of_subject(),
+            *printed_times(),
+            F.col("mails").alias("total_mails"),
+            F.col("errors_total").alias("total_errors"),
+            F.col("row_no").cast("int"),
+        )
+    )
 
 
 def subject_report_asof(lines: DataFrame) -> DataFrame:
@@ -188,10 +223,9 @@ def _across_files() -> list[Column]:
     ]
 
 
-def _row_no() -> Column:
-    """The group of lines without a delivery goes last, so dropping it leaves no gap."""
-    order = Window.partitionBy("run_id").orderBy(F.col("mails") == 0, "first_seen")
-    return F.row_number().over(order).alias("row_no")
+def _priority_rows(per_lane: DataFrame) -> DataFrame:
+    priority = F.col("lane").alias("priority")
+    return per_lane.where(F.col("lane") != OTHER).select("run_id", priority, *printed_times())
 
 
 def _last_setting(lane: str) -> Column:

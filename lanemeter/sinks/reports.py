@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemeter.functions.numbers import two_decimals
-from lanemeter.parsing.report_rows import SECONDS, Layout, good_rows
+from lanemeter.parsing.report_rows import SECONDS, Layout
 from lanemeter.sinks.tables import Parts
-from lanemeter.sources.report_files import read_report_files
 
 _CSV_OPTIONS = {
     "header": True,
@@ -16,8 +15,7 @@ _CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    # A report file is read back as one value, so it has to stay small.
-    "maxRecordsPerFile": 200_000,
+    "multiLine": True,
 }
 
 
@@ -32,7 +30,8 @@ class CsvReport:
         """The typed rows written so far; None before the first report."""
         if not self._parts.numbers():
             return None
-        return good_rows(read_report_files(self._parts.spark, self._parts.path), self._layout.kind)
+        reader = self._parts.spark.read.schema(self._layout.schema).options(**_CSV_OPTIONS)
+        return reader.csv(self._parts.path).drop("part")
 
     def next_report_id(self) -> int:
         """One above the highest report id so far, or 0."""
@@ -51,5 +50,5 @@ class CsvReport:
             (two_decimals(f.name) if f.type == SECONDS else F.col(f.name)).alias(f.heading)
             for f in self._layout.fields
         ]
-        ordered = rows.repartition("report_no").sortWithinPartitions("report_no", *row_order)
+        ordered = rows.orderBy("report_no", *row_order)
         self._parts.write(None, ordered.select(columns).write.options(**_CSV_OPTIONS).csv)

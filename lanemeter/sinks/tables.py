@@ -7,12 +7,11 @@ batch exactly once. A location has one writer at a time.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lanemeter import files
-from lanemeter.operators.frames import no_rows, restrict
+from lanemeter.operators.frames import no_rows
 
 
 class Parts:
@@ -31,11 +30,15 @@ class Parts:
         """Where a part lies."""
         return f"{self.path}/part={part}"
 
+    def has(self, part: int) -> bool:
+        """Whether a part has been written."""
+        return bool(files.matches(self.spark, self.folder(part)))
+
     def write(self, part: int | None, writer: Callable[[str], None]) -> int:
         """Let `writer` fill the part, by default the next one, unless it exists. Returns `part`."""
         if part is None:
             part = max(self.numbers(), default=-1) + 1
-        if not files.matches(self.spark, self.folder(part)):
+        if not self.has(part):
             with files.publishing(self.spark, self.folder(part)) as staging:
                 writer(staging)
         return part
@@ -83,86 +86,3 @@ class Table(Parts):
     def latest(self) -> DataFrame:
         """The newest part, for outputs of which every run writes a complete new edition."""
         return self.read(self.numbers()[-1:])
-
-
-class UpsertTable:
-    """A keyed table for which a batch costs only as much as the keys it changes.
-
-    Batches are stored under `changes` and combined on reading. Every `snapshot_every` batches the
-    combined state is stored under `snapshots`; older parts are no longer needed once the next
-    snapshot exists, and are left to the storage's retention rules.
-
-    Without `merge`, the rows that a batch has for a key replace all earlier rows of that key,
-    which must not be null. With it, a key's rows are aggregated by those expressions.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        merge: Sequence[Column] = (),
-        snapshot_every: int = 64,
-    ):
-        self.keys = list(keys)
-        self._merge = list(merge)
-        self._snapshot_every = snapshot_every
-        stored = StructType.fromDDL(f"{schema}, removed BOOLEAN")
-        self._changes = Table(spark, f"{path}/changes", stored)
-        self._snapshots = Table(spark, f"{path}/snapshots", stored)
-
-    def batches(self) -> list[int]:
-        """The numbers of the stored batches, ascending."""
-        return self._changes.numbers()
-
-    def upsert(
-        self, rows: DataFrame, batch: int | None = None, remove: DataFrame | None = None
-    ) -> DataFrame:
-        """Store a batch of rows, and drop the keys in `remove`. Returns the rows as stored."""
-        change = rows.withColumn("removed", F.lit(False))
-        if remove is not None:
-            if self._merge:
-                raise ValueError("Keys cannot be removed from a table that merges its rows.")
-            removals = remove.select(*self.keys, F.lit(True).alias("removed"))
-            change = change.unionByName(removals, allowMissingColumns=True)
-        stored = self._changes.append(change, batch)
-
-        _, pending = self._live_parts(None)
-        if len(pending) >= self._snapshot_every:
-            state = self.read().withColumn("removed", F.lit(False))
-            self._snapshots.append(state.sortWithinPartitions(*self.keys), pending[-1])
-        return stored.where(~F.col("removed")).drop("removed")
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows.
-
-        Args:
-            before: Leave out this batch and later ones, so that a batch that is processed again
-                sees what it saw the first time.
-            matching: Stored rows of some of the key columns. Only these keys are read.
-        """
-        snapshot, pending = self._live_parts(before)
-        rows = self._changes.read(pending, with_part=True)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot, with_part=True))
-        if matching is not None and (snapshot or pending):
-            rows = restrict(rows, matching)
-        if len(snapshot + pending) > 1:
-            rows = self._combined(rows)
-        return rows.where(~F.col("removed")).select(*self._changes.schema.names).drop("removed")
-
-    def _live_parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the changes that follow it."""
-
-        def visible(table: Table) -> list[int]:
-            return [part for part in table.numbers() if before is None or part < before]
-
-        snapshot = visible(self._snapshots)[-1:]
-        return snapshot, [p for p in visible(self._changes) if not snapshot or p > snapshot[0]]
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        if self._merge:
-            return rows.groupBy(*self.keys, "removed").agg(*self._merge)
-        newest = rows.groupBy(*self.keys).agg(F.max("part").alias("part"))
-        return rows.join(newest, [*self.keys, "part"], "left_semi")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemeter import files
-from lanemeter.sources.logs import text_to_lines, with_origin
-from lanemeter.sources.tables import SCHEMAS
+from lanemeter.sources.logs import text_to_lines
+from lanemeter.sources.tables import SCHEMAS, is_table
+from lanemeter.sources.text import with_origin
 
 FILES_PER_BATCH = 1000
 KAFKA_SCHEME = "kafka://"
@@ -55,18 +56,16 @@ class LogFeed:
 
     def open(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         """The raw stream. Pass it, or each of its batches, through `lines`."""
-        if self._is_table:
+        if is_table(self.path):
             return FileFeed(self.path, "consumer_log", "parquet", self.files_per_batch).open(spark)
         reader = spark.readStream.options(**file_stream_options(self.files_per_batch))
         return with_origin(reader.text(_watchable(spark, self.path)))
 
     def lines(self, raw: DataFrame) -> DataFrame:
         """Log lines. Those of text files have a `line_no` only within a batch."""
-        return raw if self._is_table else text_to_lines(raw, self.path, self.run_id, numbered=False)
-
-    @property
-    def _is_table(self) -> bool:
-        return self.path.rstrip("/").endswith(".parquet")
+        if is_table(self.path):
+            return raw
+        return text_to_lines(raw, self.path, self.run_id, numbered=False)
 
 
 @dataclass(frozen=True)

@@ -10,19 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemeter import files
-from lanemeter.functions.text import fill, first_match
-from lanemeter.operators.frames import broadcast_if_small
-from lanemeter.operators.running import running, sum_of
-from lanemeter.session import checkpointed
-from lanemeter.sources.tables import LOG_LINES
+from lanemeter.functions.text import fill, piece, without_start
+from lanemeter.sources.tables import LOG_LINES, is_table
+from lanemeter.sources.text import with_line_numbers, with_line_order, with_origin
 
-_RUN_TAG = "[run {}] {}"
-_RUN_TAG_PATTERN = r"\A\[run (-?\d+)\] "
-_RUN_FOLDER_PATTERN = r"(?<![^/])run_id=(-?\d+)/"
-
-# monotonically_increasing_id keeps a row's place within its task in this many low bits.
-_PLACE_BITS = 33
-_BYTES_PER_BLOCK_BITS = 40
+_TAG_START, _TAG_END = "[run ", "] "
+_RUN_FOLDER = "/run_id="
 
 
 def read_log(
@@ -42,77 +35,59 @@ def read_log(
     """
     if not files.matches(spark, location):
         raise FileNotFoundError(f"There is no log at {location}.")
-    if location.rstrip("/").endswith(".parquet"):
+    if is_table(location):
         return spark.read.schema(LOG_LINES).parquet(location)
     text = with_origin(spark.read.option("recursiveFileLookup", True).text(location))
     return text_to_lines(text, location, run_id, numbered)
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Keep the file, and the byte offset of the split, that each row of a text scan came from."""
-    return text.select(
-        "value",
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
-
-
 def text_to_lines(text: DataFrame, location: str, run_id: int, numbered: bool) -> DataFrame:
     """Turn the output of `with_origin`, not yet shuffled, into log lines.
 
-    Spark cannot count the rows of a stream, so there `line_no` is null; in its batches it is not.
+    A file is named by its path below its run folder or, without one, below the folder that was
+    read. Paths and tags are taken apart for every line, so this uses no regular expression.
     """
-    place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
-    placed = text.withColumn("place", F.lit(None) if text.isStreaming else place)
-    positioned = _numbered(placed) if numbered else _ordered(placed)
-
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    named_run = F.coalesce(
-        first_match("value", _RUN_TAG_PATTERN, 1), first_match("uri", _RUN_FOLDER_PATTERN, 1)
-    )
-    return positioned.select(
-        F.coalesce(named_run.try_cast("bigint"), F.lit(run_id)).alias("run_id"),
-        _file_name(text.sparkSession, path, location).alias("log_file"),
-        "line_no",
-        F.regexp_replace("value", _RUN_TAG_PATTERN, "").alias("line_text"),
+    root = _root(text.sparkSession, location)
+    value, path, in_run, name = map(F.col, ("value", "path", "in_run", "name"))
+    tag = F.when(value.startswith(_TAG_START), piece(value, _TAG_END, 1))
+    return (
+        (with_line_numbers(text) if numbered else with_line_order(text))
+        .withColumns({"path": without_start("uri", len(root)), "tag": tag})
+        .withColumn("in_run", piece(path, _RUN_FOLDER, -1))
+        .withColumns(
+            {
+                "tag_run": without_start("tag", len(_TAG_START)).try_cast("bigint"),
+                "folder_run": F.when(in_run != path, piece(in_run, "/", 1).try_cast("bigint")),
+            }
+        )
+        .withColumn("name", F.when(F.col("folder_run").isNull(), path).otherwise(in_run))
+        .withColumn("name", without_start(name, F.instr(name, "/")))
+        .select(
+            F.coalesce("tag_run", "folder_run", F.lit(run_id)).alias("run_id"),
+            _unescaped(name).alias("log_file"),
+            "line_no",
+            F.when(F.col("tag_run").isNull(), value)
+            .otherwise(without_start(value, F.length("tag") + len(_TAG_END)))
+            .alias("line_text"),
+        )
     )
 
 
 def tagged_line() -> Column:
     """`line_text` with its `run_id` in front, for a log that many runs share."""
-    return fill(_RUN_TAG, "run_id", "line_text")
-
+    return fill(f"{_TAG_START}{{}}{_TAG_END}{{}}", "run_id", "line_text")
 
-def _ordered(placed: DataFrame) -> DataFrame:
-    split_base = F.col("split_start").cast("decimal(19,0)") * 2**_PLACE_BITS
-    return placed.withColumn("line_no", split_base + F.col("place"))
 
-
-def _numbered(placed: DataFrame) -> DataFrame:
-    """Number the lines by adding up the sizes of a file's earlier splits."""
-    placed = checkpointed(placed)
-    splits = placed.groupBy("uri", "split_start").agg(
-        F.count("*").alias("lines"), F.min("place").alias("first_place")
-    )
-    counted = running(
-        splits,
-        ["uri"],
-        ["split_start"],
-        {"earlier_lines": sum_of("lines")},
-        exclusive=True,
-        block_bits=_BYTES_PER_BLOCK_BITS,
-    )
-    shift = F.col("earlier_lines") - F.col("first_place") + 1
-    shifts = checkpointed(counted.select("uri", "split_start", shift.alias("shift")))
-    shifted = placed.join(broadcast_if_small(shifts, shifts.count()), ["uri", "split_start"])
-    return shifted.withColumn("line_no", F.col("place") + F.col("shift"))
-
-
-def _file_name(spark: SparkSession, path: Column, location: str) -> Column:
-    """A file's path below its run folder; without one, below the folder that was read."""
+def _root(spark: SparkSession, location: str) -> str:
+    """The URI of the deepest folder that holds all of the location and lies in no run folder."""
     fixed_start = re.split(r"[*?\[{]", location)[0]
-    root = files.absolute_path(spark, location if fixed_start == location else f"{fixed_start}*")
+    root = files.uri(spark, location if fixed_start == location else f"{fixed_start}*")
     if fixed_start != location or files.is_file(spark, location):
         root = root.rpartition("/")[0]
-    leading = rf"\A(?:.*{_RUN_FOLDER_PATTERN}|[^/]*(?://[^/]*)?\Q{root}\E/)"
-    return F.regexp_replace(path, leading, "")
+    return root.partition(_RUN_FOLDER)[0]
+
+
+def _unescaped(path: Column) -> Column:
+    """Undo a URI's percent escapes. Unlike in a form, a plus sign stands for itself."""
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(path)

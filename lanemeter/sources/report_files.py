@@ -1,4 +1,8 @@
-"""CSV report files as rows of the `report_files` table."""
+"""CSV report files as lines, whether they lie on disk or were uploaded into a table.
+
+A line has its file's `file_id`, `test_id`, `uploaded_at` and `layout`, and its own `line_no` and
+`line_text`.
+"""
 
 from collections.abc import Sequence
 
@@ -6,33 +10,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemeter.functions.text import first_match
-from lanemeter.operators.frames import union_all
-from lanemeter.sources.tables import read_as
+from lanemeter.operators.frames import broadcast_if_small, evaluate_once, union_all
+from lanemeter.parsing.report_rows import layout_of
+from lanemeter.session import checkpointed
+from lanemeter.sources.tables import is_table, read_as
+from lanemeter.sources.text import with_line_numbers, with_origin
+
+_FILE = ("file_id", "test_id", "uploaded_at", "layout")
 
 
-def read_report_files(
+def read_report_lines(
     spark: SparkSession, locations: str | Sequence[str], test_id: int = 0
 ) -> DataFrame:
-    """Read report files, one row per file, from one or many files, folders or globs.
+    """Read the lines of the report files in one or many files, folders or globs.
 
-    A location that ends in `.parquet` is a table of uploads and is taken as it is. A CSV file
-    gets a `file_id` from its path, its modification time as `uploaded_at`, and its test from a
-    `test_id=7` folder on its path or else from `test_id`.
+    A location that ends in `.parquet` is a `report_files` table. A CSV file gets a `file_id` from
+    its path, its modification time as `uploaded_at`, and its test from a `test_id=7` folder on
+    its path or else from `test_id`.
     """
     paths = [locations] if isinstance(locations, str) else list(locations)
-    tables = [path for path in paths if path.rstrip("/").endswith(".parquet")]
-    loose = [path for path in paths if path not in tables]
-    uploads = [read_as(spark, path, "report_files") for path in tables]
-    return union_all([*uploads, _read_loose(spark, loose, test_id)] if loose else uploads)
+    lines = [upload_lines(read_as(spark, p, "report_files")) for p in paths if is_table(p)]
+    if loose := [path for path in paths if not is_table(path)]:
+        lines.append(_read_loose(spark, loose, test_id))
+    return union_all(lines)
+
+
+def upload_lines(uploads: DataFrame) -> DataFrame:
+    """The lines of the files in a `report_files` table. An empty file has one empty line."""
+    lines = F.split(F.regexp_replace("file_text", r"\A\x{FEFF}", ""), r"\r?\n")
+    split = evaluate_once(uploads, lines=lines)
+    return (
+        evaluate_once(split, layout=layout_of(F.col("lines")[0]))
+        .select(*_FILE, F.posexplode("lines").alias("index", "line_text"))
+        .select(*_FILE, (F.col("index").cast("bigint") + 1).alias("line_no"), "line_text")
+    )
 
 
 def _read_loose(spark: SparkSession, paths: list[str], test_id: int) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    named_test = first_match(path, r"/test_id=(-?\d+)/", 1).try_cast("bigint")
-    return spark.read.text(paths, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64(path).alias("file_id"),
-        F.coalesce(named_test, F.lit(test_id)).alias("test_id"),
-        path.alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        F.col("value").alias("file_text"),
+    """A report that is appended to for years can be large, so no file is read as one value."""
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    lines = with_line_numbers(with_origin(text)).withColumns(
+        {"file_id": F.xxhash64("uri"), "line_text": F.regexp_replace("value", r"\r\z", "")}
+    )
+    named_test = first_match("uri", r"/test_id=(-?\d+)/", 1).try_cast("bigint")
+    headers = checkpointed(
+        lines.where(F.col("line_no") == 1).select(
+            "file_id",
+            F.coalesce(named_test, F.lit(test_id)).alias("test_id"),
+            F.col("modified_at").alias("uploaded_at"),
+            layout_of(F.col("line_text")).alias("layout"),
+        )
     )
+    described = lines.join(broadcast_if_small(headers, headers.count()), "file_id")
+    return described.select(*_FILE, "line_no", "line_text")

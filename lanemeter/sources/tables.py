@@ -45,6 +45,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def is_table(location: str) -> bool:
+    """Whether a location that could also hold loose text files names a Parquet table."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet from any location with the schema of the named table."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)

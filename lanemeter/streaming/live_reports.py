@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lanemeter.functions.latency import TALLY_SCHEMA, mean_ms, merged_tally, printed_times, tally
 from lanemeter.functions.numbers import MINUTE_MS, floor_to
 from lanemeter.parsing import consumer_log
-from lanemeter.plans.logs.guarantees import MAIL_IDENTITY
 from lanemeter.plans.logs.reports import (
     SUBJECT_TALLY_KEYS,
     SUBJECT_TALLY_SCHEMA,
@@ -15,14 +14,18 @@ from lanemeter.plans.logs.reports import (
     subject_tallies,
 )
 from lanemeter.session import workspace
-from lanemeter.sinks.tables import UpsertTable
+from lanemeter.sinks.upserts import UpsertTable
 from lanemeter.sources.feeds import LogFeed, as_log_feed
 from lanemeter.sources.tables import table_path
-from lanemeter.streaming.runner import StreamingJob, computed_once
+from lanemeter.streaming.runner import StreamingJob
+from lanemeter.streaming.state import computed_once
 
 _SLICE_MS = 10 * MINUTE_MS
 _NO_SLICE = -1
 
+# Mails are merged by sorting, which is fastest if the first key column seldom repeats.
+_MAIL_KEY = ("created_ms", "run_id", "slice", "topic", "recipient")
+
 _MAILS = """
     run_id BIGINT, slice BIGINT, topic STRING, recipient STRING, created_ms BIGINT,
     first_send STRUCT<sent_ms: BIGINT, consumer: STRING>, error_lines BIGINT"""
@@ -49,8 +52,8 @@ def live_consumer_report_job(
     """
     feed = as_log_feed(log)
     errors = F.sum("error_lines").alias("error_lines")
-    mail_key, per_mail = ["slice", *MAIL_IDENTITY], [F.min("first_send").alias("first_send"), errors]
-    mails = UpsertTable(spark, f"{output}/mails", _MAILS, mail_key, merge=per_mail)
+    per_mail = [F.min("first_send").alias("first_send"), errors]
+    mails = UpsertTable(spark, f"{output}/mails", _MAILS, _MAIL_KEY, merge=per_mail)
     slices = UpsertTable(spark, f"{output}/slices", _SLICES, ["run_id", "slice"])
     report = UpsertTable(spark, f"{output}/report", _CONSUMER_REPORT, ["run_id"])
 
@@ -62,15 +65,15 @@ def live_consumer_report_job(
                 "error_lines": F.col("is_error").cast("int"),
             }
         )
-        arrived = mails.upsert(sends.groupBy(*mail_key).agg(*per_mail), batch_id)
-        retallied = slices.upsert(
-            mails.read(matching=arrived.select(*slices.keys))
+        mails.upsert(sends.groupBy(*_MAIL_KEY).agg(*per_mail), batch_id)
+        slices.upsert(
+            mails.touched_by(batch_id, *slices.keys)
             .withColumn("latency_ms", F.col("first_send.sent_ms") - F.col("created_ms"))
             .groupBy(*slices.keys, "topic", "first_send.consumer")
             .agg(*tally(), errors),
             batch_id,
         )
-        report.upsert(_report_from(slices.read(matching=retallied.select("run_id"))), batch_id)
+        report.upsert(_report_from(slices.touched_by(batch_id, "run_id")), batch_id)
 
     job = StreamingJob(spark, output, follow, report.read)
     return job.for_each_batch("report", feed.open(spark), handle)
@@ -107,9 +110,8 @@ def live_subject_report_job(
     report = UpsertTable(spark, f"{output}/report", _SUBJECT_REPORT, ["run_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = tallies.upsert(subject_tallies(feed.lines(batch)), batch_id)
-        touched_runs = tallies.read(matching=arrived.select("run_id"))
-        report.upsert(subject_report_from(touched_runs), batch_id)
+        tallies.upsert(subject_tallies(feed.lines(batch)), batch_id)
+        report.upsert(subject_report_from(tallies.touched_by(batch_id, "run_id")), batch_id)
 
     job = StreamingJob(spark, output, follow, report.read)
     return job.for_each_batch("report", feed.open(spark), handle)

@@ -8,10 +8,11 @@ from lanemeter.operators.frames import union_all
 from lanemeter.operators.sessions import number_sessions, session_cell
 from lanemeter.parsing.mails import decode_attempts
 from lanemeter.session import checkpointed, workspace
-from lanemeter.sinks.tables import UpsertTable
+from lanemeter.sinks.upserts import UpsertTable
 from lanemeter.sources.feeds import Feed, as_feed
 from lanemeter.sources.tables import table_path
-from lanemeter.streaming.runner import StreamingJob, computed_once
+from lanemeter.streaming.runner import StreamingJob
+from lanemeter.streaming.state import computed_once, each_once
 
 _STATUS = """
     mail_id BIGINT, last_attempt_no BIGINT, run_id BIGINT, outcome STRING, http_status INT,
@@ -107,6 +108,7 @@ def failure_bursts_job(
     attempts: str | Feed,
     output: str,
     follow: bool = False,
+    horizon: str | None = None,
     quiet_ms: int = 1000,
     min_failures: int = 5,
 ) -> StreamingJob:
@@ -140,18 +142,14 @@ def failure_bursts_job(
         is_alert = F.col("failures") >= min_failures
         alerts.upsert(merged.where(is_alert), batch_id, remove=touched.where(is_alert))
 
-    failures = (
-        decode_attempts(as_feed(attempts, "send_attempts").open(spark))
-        .where(~is_delivered())
-        .dropDuplicates(["mail_id", "attempt_no"])
-        .select(
-            "run_id",
-            F.col("finished_ms").alias("start_ms"),
-            F.col("finished_ms").alias("end_ms"),
-            F.lit(1).alias("failures"),
-            is_rate_limited().eqNullSafe(True).cast("int").alias("rate_limited"),
-            (F.col("outcome") == NETWORK_ERROR).cast("int").alias("network_errors"),
-        )
+    failed = decode_attempts(as_feed(attempts, "send_attempts").open(spark)).where(~is_delivered())
+    failures = each_once(failed, ["mail_id", "attempt_no"], "finished_at", horizon).select(
+        "run_id",
+        F.col("finished_ms").alias("start_ms"),
+        F.col("finished_ms").alias("end_ms"),
+        F.lit(1).alias("failures"),
+        is_rate_limited().eqNullSafe(True).cast("int").alias("rate_limited"),
+        (F.col("outcome") == NETWORK_ERROR).cast("int").alias("network_errors"),
     )
     job = StreamingJob(spark, output, follow, alerts.read)
     return job.for_each_batch("alerts", failures, computed_once(handle))

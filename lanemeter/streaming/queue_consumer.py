@@ -17,7 +17,8 @@ from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import Feed, as_feed
 from lanemeter.sources.tables import SCHEMAS, table_path
 from lanemeter.streaming.provider import ANSWER, ANSWER_SCHEMA, Provider, as_provider
-from lanemeter.streaming.runner import StreamingJob, computed_once
+from lanemeter.streaming.runner import StreamingJob
+from lanemeter.streaming.state import computed_once, each_once
 
 _SENDS = f"{SCHEMAS['queue_mails']}, created_ms BIGINT, {ANSWER_SCHEMA}"
 _MAILS = f"{SCHEMAS['queue_mails']}, status STRING, attempts_used BIGINT, lag_ms BIGINT"
@@ -29,6 +30,7 @@ def queue_consumer_job(
     provider: str | Provider,
     output: str,
     follow: bool = False,
+    horizon: str | None = None,
     *,
     lanes: Mapping[str, QueueLane] = QUEUE_LANES,
 ) -> StreamingJob:
@@ -60,7 +62,7 @@ def queue_consumer_job(
         append_log(spark.range(1, numPartitions=1).select(started), f"{output}/log/{lane}/launches")
 
         queued = feed.open(spark).where(F.col("queue_name") == settings.queue_name)
-        requests = decode_queue_mails(queued.dropDuplicates(["mail_id"]))
+        requests = decode_queue_mails(each_once(queued, ["mail_id"], "enqueued_at", horizon))
         handler = computed_once(partial(handle, lane, setting))
         job.for_each_batch(lane, requests.withColumn("form_body", queue_form_body()), handler)
     return job

@@ -14,7 +14,8 @@ from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import FILES_PER_BATCH, Feed, as_feed, file_stream_options
 from lanemeter.sources.tables import table_path
 from lanemeter.streaming.provider import Provider, as_provider
-from lanemeter.streaming.runner import BatchHandler, StreamingJob, computed_once
+from lanemeter.streaming.runner import BatchHandler, StreamingJob
+from lanemeter.streaming.state import computed_once, each_once
 
 RETRY, AWAITING_RETRY = "retry", "awaiting_retry"
 RECOVERED, DEAD_LETTER = "recovered", "dead_letter"
@@ -33,6 +34,7 @@ def retry_job(
     provider: str | Provider,
     output: str,
     follow: bool = False,
+    horizon: str | None = None,
     max_attempts: int = 3,
 ) -> StreamingJob:
     """Send queue mails, feed failures back through a retry lane, and give up at the limit.
@@ -48,7 +50,8 @@ def retry_job(
             lambda batch, batch_id: table.append(_try_again(batch, sender, max_attempts), batch_id)
         )
 
-    new_mails = as_feed(records, "queue_mails").open(spark).dropDuplicates(["mail_id"])
+    queued = as_feed(records, "queue_mails").open(spark)
+    new_mails = each_once(queued, ["mail_id"], "enqueued_at", horizon)
     retry_lane = (
         spark.readStream.schema(_MAIL)
         .options(**file_stream_options(FILES_PER_BATCH))

@@ -13,7 +13,8 @@ from lanemeter.session import workspace
 from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import Feed, as_feed
 from lanemeter.sources.tables import SCHEMAS, table_path
-from lanemeter.streaming.runner import StreamingJob, computed_once
+from lanemeter.streaming.runner import StreamingJob
+from lanemeter.streaming.state import each_once, store_batch
 
 
 def lane_routing_job(
@@ -22,6 +23,7 @@ def lane_routing_job(
     queue_records: str | Feed,
     output: str,
     follow: bool = False,
+    horizon: str | None = None,
 ) -> StreamingJob:
     """Route the whole records of both transports to `lanes/<lane>`, each lane at its own pace.
 
@@ -30,11 +32,16 @@ def lane_routing_job(
     mails = by_transport(
         as_feed(topic_records, "topic_mails").open(spark),
         as_feed(queue_records, "queue_mails").open(spark),
-    ).withColumn("lane", topic_lane(F.coalesce("topic", "queue_name")))
+    ).withColumns(
+        {
+            "lane": topic_lane(F.coalesce("topic", "queue_name")),
+            "arrived_at": F.coalesce("published_at", "enqueued_at"),
+        }
+    )
 
     def result() -> DataFrame:
         reader = spark.read.schema(mails.schema)
-        arrived_ms = F.unix_millis(F.coalesce("published_at", "enqueued_at"))
+        arrived_ms = F.unix_millis("arrived_at")
         return (
             union_all(reader.parquet(f"{output}/lanes/{lane}") for lane in LANES)
             .groupBy("transport", "run_id", "lane")
@@ -47,8 +54,9 @@ def lane_routing_job(
 
     job = StreamingJob(spark, output, follow, result)
     for lane in LANES:
-        own = mails.where(F.col("lane") == lane).dropDuplicates(["transport", "mail_id"])
-        job.to_parquet(lane, own, f"{output}/lanes/{lane}")
+        own = mails.where(F.col("lane") == lane)
+        routed = each_once(own, ["transport", "mail_id"], "arrived_at", horizon)
+        job.to_parquet(lane, routed, f"{output}/lanes/{lane}")
     return job
 
 
@@ -57,6 +65,7 @@ def record_store_job(
     records: str | Feed,
     output: str,
     follow: bool = False,
+    horizon: str | None = None,
     *,
     on_stored: Callable[[int], None] | None = None,
 ) -> StreamingJob:
@@ -69,7 +78,7 @@ def record_store_job(
     table = Table(spark, f"{output}/records", SCHEMAS["topic_mails"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
+        store_batch(table, batch, batch_id)
         if on_stored:
             on_stored(batch_id)
 
@@ -84,9 +93,10 @@ def record_store_job(
             )
         )
 
-    mails = as_feed(records, "topic_mails").open(spark).dropDuplicates(["mail_id"])
+    stream = as_feed(records, "topic_mails").open(spark)
+    mails = each_once(stream, ["mail_id"], "published_at", horizon)
     job = StreamingJob(spark, output, follow, result)
-    return job.for_each_batch("records", mails, computed_once(handle))
+    return job.for_each_batch("records", mails, handle)
 
 
 def stream_lane_routing_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lanemeter.session import settings
+
 BatchHandler = Callable[[DataFrame, int], object]
 
 # State grows with the mails seen, so it belongs on disk. A session's own choice takes precedence.
@@ -17,6 +19,13 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Spark turns adaptive execution off for a stateful stream. What a handler does with a batch are
+# ordinary jobs, though, which need it against skew; and a batch is cached too briefly to compress.
+_WITHIN_BATCH = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _POOL_PROPERTY = "spark.scheduler.pool"
 _POLL_SECONDS = 0.05
@@ -60,7 +69,8 @@ class StreamingJob:
         def handle_unless_stopping(batch: DataFrame, batch_id: int) -> None:
             if self._stopping.is_set():
                 raise BatchDeclined(batch_id)
-            handle(batch, batch_id)
+            with settings(batch.sparkSession, _WITHIN_BATCH):
+                handle(batch, batch_id)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_unless_stopping)
         return self._start(name, writer, wait_ms, self._follow or always_follow)
@@ -112,24 +122,6 @@ class StreamingJob:
         return self
 
 
-def computed_once(handle: BatchHandler) -> BatchHandler:
-    """Wrap the handler of a stateful stream so that each batch is computed once, and in full.
-
-    Spark saves a batch's state only when the batch is computed. That must also happen when the
-    handler finds its output already written and never looks at the rows.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.count()
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return run
-
-
 def _has_ended(query: StreamingQuery) -> bool:
     """Wait a moment for the query to end, and raise its error if it failed."""
     try:
@@ -151,13 +143,10 @@ def _start_settings(spark: SparkSession, pool: str) -> Iterator[None]:
     """A query copies these settings when it starts, so the session can have its own back."""
     context = spark.sparkContext
     earlier_pool = context.getLocalProperty(_POOL_PROPERTY)
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    unset = {key: v for key, v in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
     context.setLocalProperty(_POOL_PROPERTY, pool)
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
-        yield
+        with settings(spark, unset):
+            yield
     finally:
         context.setLocalProperty(_POOL_PROPERTY, earlier_pool)
-        for key in unset:
-            spark.conf.unset(key)

@@ -18,7 +18,8 @@ from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import Feed, as_feed
 from lanemeter.sources.tables import table_path
 from lanemeter.streaming.provider import ANSWER_SCHEMA, Provider, as_provider
-from lanemeter.streaming.runner import StreamingJob, computed_once
+from lanemeter.streaming.runner import StreamingJob
+from lanemeter.streaming.state import computed_once, each_once
 
 DEAD_LETTER, UNANSWERED = "dead_letter", "unanswered"
 
@@ -34,6 +35,7 @@ def topic_consumer_job(
     provider: str | Provider,
     output: str,
     follow: bool = False,
+    horizon: str | None = None,
     *,
     lanes: Mapping[str, TopicLane] = TOPIC_LANES,
 ) -> StreamingJob:
@@ -65,18 +67,19 @@ def topic_consumer_job(
     job = StreamingJob(spark, output, follow, result)
     for lane, settings in lanes.items():
         stream = feed.open(spark, settings.records_per_batch).where(topic_lane("topic") == lane)
+        mails = each_once(stream, ["mail_id"], "published_at", horizon)
         handler = computed_once(partial(handle, lane))
-        job.for_each_batch(lane, _requests(stream), handler, settings.wait_ms)
+        job.for_each_batch(lane, _requests(mails), handler, settings.wait_ms)
     return job
 
 
-def _requests(records: DataFrame) -> DataFrame:
-    """Each mail once, with its request if it is valid and with its payload if it is not."""
+def _requests(mails: DataFrame) -> DataFrame:
+    """Each mail with its request if it is valid and with its payload if it is not."""
     kept = {
         "form_body": F.when(is_valid(), topic_form_body()),
         "payload": F.when(~is_valid(), F.col("payload")),
     }
-    decoded = decode_payloads(records.dropDuplicates(["mail_id"]))
+    decoded = decode_payloads(mails)
     return decoded.withColumns(kept).drop("mail_key", "subject", "body", "time_defaulted")
 
 

@@ -70,21 +70,6 @@ def assert_close(got: list[tuple], wanted: list[tuple], tolerance: float = 1e-9)
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-@contextmanager
-def settings(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.unset(key)
-            if value is not None:
-                spark.conf.set(key, value)
-
-
 class Interrupted(Exception):
     """Stands for a process that dies."""
 

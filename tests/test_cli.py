@@ -4,8 +4,9 @@ import pytest
 
 from lanemeter import catalog
 from lanemeter.cli import main
+from lanemeter.session import settings
 from lanemeter.sources.tables import table_path
-from tests.support import settings, text_lines
+from tests.support import text_lines
 
 
 @pytest.fixture(autouse=True)

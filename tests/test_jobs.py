@@ -24,6 +24,7 @@ from lanemeter.jobs.loads import (
 from lanemeter.jobs.producers import topic_producer_job
 from lanemeter.jobs.reports import consumer_report_job, priority_report_job, subject_report_job
 from lanemeter.parsing.report_rows import CONSUMER, PRIORITY, SUBJECT
+from lanemeter.sources.report_files import upload_lines
 from lanemeter.sources.tables import table_path
 from tests.awkward_tables import at
 from tests.brute_force import grouped
@@ -221,7 +222,8 @@ def test_an_older_upload_that_comes_later_does_not_replace_a_newer_one(spark, tm
     archive = ReportArchive(spark, str(tmp_path))
     for file_id, uploaded_ms, origin, seconds in [(1, 5, "added", 1), (2, 4, "added", 1), (3, 6, "replaced", 3)]:
         text = f"{CONSUMER.header}\n0,high,0,1,{file_id},9,1,0"
-        archive.merge_uploads(frame(spark, "report_files", [(file_id, 1, "", at(uploaded_ms), text)]))
+        upload = frame(spark, "report_files", [(file_id, 1, "", at(uploaded_ms), text)])
+        archive.merge_uploads(upload_lines(upload))
         assert rows_of(archive.read(), "origin", "avg_s") == [(origin, Decimal(seconds))]
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lanemeter import catalog
-from tests.support import settings
+from lanemeter.session import settings
 
 QUERIES = catalog.queries()
 

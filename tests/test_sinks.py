@@ -5,8 +5,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lanemeter.sinks.logs import append_log
-from lanemeter.sinks.tables import Table, UpsertTable
+from lanemeter.sinks.tables import Table
 from lanemeter.sinks.topics import kafka_records
+from lanemeter.sinks.upserts import UpsertTable
 from tests.support import frame, rows_of, text_lines
 
 SCHEMA = "key BIGINT, value BIGINT"
@@ -32,9 +33,9 @@ def test_a_write_that_fails_halfway_shows_nothing_and_can_be_repeated(spark, tmp
     assert table.append(rows.withColumn("value", F.lit(0)), part=0).count() == 8
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 64])
-def test_a_batch_replaces_or_removes_all_rows_of_its_keys(spark, tmp_path, snapshot_every):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=snapshot_every)
+@pytest.mark.parametrize("fan_in", [2, 64])
+def test_a_batch_replaces_or_removes_all_rows_of_its_keys(spark, tmp_path, fan_in):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in=fan_in)
     batches = [
         ([(1, 1), (1, 1), (2, 2), (3, 3), (3, 4)], []),
         ([(3, 5)], [(2, None)]),
@@ -49,9 +50,9 @@ def test_a_batch_replaces_or_removes_all_rows_of_its_keys(spark, tmp_path, snaps
     assert rows_of(table.read(matching=spark.range(2, 4).toDF("key"))) == [(2, 6)]
 
 
-def test_merging_counts_each_batch_once_across_snapshots(spark, tmp_path):
+def test_merging_counts_each_batch_once_across_merged_parts(spark, tmp_path):
     merge = [F.sum("value").alias("value")]
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], merge, snapshot_every=2)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], merge, fan_in=2)
     for batch in (0, 1, 1, 2, 3, 3, 4):
         table.upsert(frame(spark, SCHEMA, [(None, 1), (batch % 2, 10)]), batch)
     assert rows_of(table.read()) == [(0, 30), (1, 20), (None, 5)]

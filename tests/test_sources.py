@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from lanemeter.parsing.report_rows import CONSUMER, OLD_CONSUMER, bad_rows, good_rows
-from lanemeter.session import shared_folder, workspace
+from lanemeter.session import settings, shared_folder, workspace
 from lanemeter.sources.feeds import KafkaFeed, as_feed
 from lanemeter.sources.logs import read_log
-from lanemeter.sources.report_files import read_report_files
+from lanemeter.sources.report_files import read_report_lines
 from lanemeter.sources.tables import SCHEMAS
 from tests.awkward_tables import at
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
 
@@ -73,13 +73,13 @@ def test_report_files_of_both_generations_are_combined(spark, tmp_path):
     new = f'{CONSUMER.header}\n0,"a,""b""",,5,-0.04,2.5,5,3'
     locations = [write(tmp_path / "test_id=4" / "a.csv", old.encode()), str(tmp_path / "more")]
     write(tmp_path / "more" / "notes.txt", new.encode())
-    files = read_report_files(spark, locations, test_id=8)
-    rows = good_rows(files, CONSUMER.kind)
+    lines = read_report_lines(spark, locations, test_id=8)
+    rows = good_rows(lines, CONSUMER.kind)
     assert rows_of(rows, "test_id", "line_no", "topic", "consumer", "total_errors") == [
         (4, 2, "high", "1", None),
         (8, 2, 'a,"b"', "", 3),
     ]
-    assert rows_of(bad_rows(files, CONSUMER.kind).drop("file_id")) == [(4, 4, "0,high,1,5,n/a,2,5")]
+    assert rows_of(bad_rows(lines, CONSUMER.kind).drop("file_id")) == [(4, 4, "0,high,1,5,n/a,2,5")]
 
 
 def test_kafka_is_read_from_the_start_in_bounded_batches():

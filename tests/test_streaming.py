@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lanemeter import catalog
 from lanemeter.config import TopicLane
 from lanemeter.jobs.reports import subject_report_job
+from lanemeter.session import settings
 from lanemeter.sources.feeds import FileFeed, LogFeed
 from lanemeter.sources.tables import read_table, table_path
 from lanemeter.streaming.live_reports import (
@@ -32,7 +33,6 @@ from tests.support import (
     dying_after_write,
     rows_of,
     run_sql,
-    settings,
     text_lines,
     write_parquet,
 )
