@@ -6,7 +6,7 @@ import logging
 import signal
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -81,6 +81,8 @@ def _option(parameter: inspect.Parameter) -> dict:
     kind = parameter.annotation
     if kind is bool:
         return {"action": "store_true"}
+    if typing.get_origin(kind) is Mapping:
+        return _mapping_option(typing.get_args(kind)[1].parse) | {"default": parameter.default}
     return {
         "type": int if int in (kind, *typing.get_args(kind)) else str,
         "nargs": "+" if kind == Sequence[str] else None,
@@ -89,5 +91,18 @@ def _option(parameter: inspect.Parameter) -> dict:
     }
 
 
+def _mapping_option(parse_value: Callable[[str], object]) -> dict:
+    def entry(text: str) -> tuple[str, object]:
+        name, value = text.split("=", 1)
+        return name, parse_value(value)
+
+    return {"type": entry, "nargs": "+", "action": _StoreDict, "metavar": "NAME=VALUE"}
+
+
+class _StoreDict(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        setattr(namespace, self.dest, dict(values))
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

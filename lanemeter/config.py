@@ -13,6 +13,11 @@ class TopicLane:
     batch: int
     wait_ms: int
 
+    @classmethod
+    def parse(cls, text: str) -> "TopicLane":
+        """The settings in a text such as `6/50/5`."""
+        return cls(*map(int, text.split("/")))
+
     @property
     def records_per_batch(self) -> int:
         """A micro-batch stands for one poll by every consumer of the lane."""
@@ -26,6 +31,11 @@ class QueueLane:
     queue_name: str
     concurrency: str
 
+    @classmethod
+    def parse(cls, text: str) -> "QueueLane":
+        """The settings in a text such as `high-priority-mails/5-10`."""
+        return cls(*text.rsplit("/", 1))
+
 
 TOPIC_LANES = {
     HIGH: TopicLane(consumers=6, batch=50, wait_ms=5),

@@ -12,7 +12,6 @@ from lanemeter.functions.text import fill, one_line
 CONSUMER_LAYOUT = "{} {} {} - {}"
 SENDER_LOGGER = "mail.relay.Sender"
 POLLER_LOGGER = "mail.relay.Poller"
-CONSUMER_STARTED = "Started Consumer {} | Topic: {} | Batch: {} | Wait: {}ms"
 CONSUMER_DELIVERED = "Topic: {} | Consumer: {} | Sent to: {} | Created: {} | Sent: {}"
 CONSUMER_FAILED = "Failed: {} | Status: {}"
 CONSUMER_NETWORK_ERROR = "Error sending to {}: {}"
@@ -66,8 +65,9 @@ def queue_attempt_kinds() -> Column:
     )
 
 
-def queue_attempt_line(kind: Column) -> Column:
-    """The queue log line of that kind for a row that holds a queue mail and one of its attempts."""
+def queue_attempt_line() -> Column:
+    """The queue log line for a row that holds a queue mail, one of its attempts and a `kind`."""
+    kind = F.col("kind")
     audience = F.when(topic_lane("queue_name") == HIGH, "VIP").otherwise("STD")
     delivered = fill(QUEUE_DELIVERED, "sender", "recipient", "subject", delivery_latency())
     message = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanemeter.parsing.report_rows import CONSUMER, SUBJECT, good_rows
 from lanemeter.plans.archive.charts import concurrency_curves, consumer_panels, subject_bars
-from lanemeter.session import checkpointed, workspace
+from lanemeter.session import workspace
 from lanemeter.sinks.tables import Table
 from lanemeter.sources.report_files import read_report_lines
 from lanemeter.sources.tables import table_path
@@ -27,9 +27,8 @@ def subject_dashboard_job(spark: SparkSession, reports: Sequence[str], output: s
 def concurrency_analysis_job(spark: SparkSession, reports: Sequence[str], output: str) -> DataFrame:
     """Write the latency curves over concurrency of many subject reports, in axis order."""
     curves = concurrency_curves(good_rows(read_report_lines(spark, reports), SUBJECT.kind))
-    ordered = checkpointed(curves).orderBy("axis_no", "subject")
-    Table.like(ordered, output).append(ordered)
-    return ordered
+    along_axis = ["axis_no", "subject"]
+    return Table.like(curves, output).append(curves.orderBy(along_axis)).orderBy(along_axis)
 
 
 def consumer_dashboard_job_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from lanemeter.functions.lanes import OTHER
 from lanemeter.functions.latency import printed_times, tally
 from lanemeter.functions.log_format import queue_attempt_line, topic_attempt_line
 from lanemeter.functions.sending import is_delivered
-from lanemeter.functions.text import first_match
+from lanemeter.functions.text import piece
 from lanemeter.parsing import consumer_log, queue_log
 from lanemeter.parsing.mails import (
     decode_attempts,
@@ -54,7 +54,7 @@ def topic_benchmark_job(spark: SparkSession, records: str, attempts: str, output
 
     logged = (
         consumer_log.parse(read_log(spark, log, numbered=False))
-        .groupBy("run_id", first_match("log_file", r"lane=(\w+)/[^/]+\z", 1).alias("lane"))
+        .groupBy("run_id", piece(piece("log_file", "lane=", -1), "/", 1).alias("lane"))
         .agg(F.count("*").alias("logged"), *tally())
     )
     report = (
@@ -96,7 +96,7 @@ def queue_benchmark_job(spark: SparkSession, records: str, attempts: str, output
         "subject",
         "created_ms",
     )
-    lines = sends.withColumn("line_text", queue_attempt_line(F.lit("sent")))
+    lines = sends.withColumn("kind", F.lit("sent")).withColumn("line_text", queue_attempt_line())
     log = append_log(lines, f"{output}/log", tag_runs=True)
 
     report = (

@@ -24,7 +24,8 @@ def consumer_deliveries_job(
     spark: SparkSession, log: str, table: str, run_id: int = 0
 ) -> DataFrame:
     """Parse a consumer log once into a table of deliveries. A grown file adds its new lines."""
-    rows = consumer_log.deliveries(read_log(spark, log, run_id)).select(
+    lines = read_log(spark, log, run_id)
+    rows = consumer_log.deliveries(lines).select(
         *_LOG_LINE,
         "topic",
         "consumer",
@@ -34,12 +35,13 @@ def consumer_deliveries_job(
         "latency_ms",
         "is_error",
     )
-    return Table.like(rows, table).append_new(rows, _LOG_LINE)
+    return Table.like(rows, table).append_new(rows, _LOG_LINE, scope=lines.select("run_id"))
 
 
 def queue_deliveries_job(spark: SparkSession, log: str, table: str, run_id: int = 0) -> DataFrame:
     """Parse a queue log once into a table of deliveries. A grown file adds its new lines."""
-    rows = queue_log.deliveries(read_log(spark, log, run_id)).select(
+    lines = read_log(spark, log, run_id)
+    rows = queue_log.deliveries(lines).select(
         *_LOG_LINE,
         queue_log.labelled_field("From").alias("sender"),
         queue_log.labelled_field("To").alias("recipient"),
@@ -48,7 +50,7 @@ def queue_deliveries_job(spark: SparkSession, log: str, table: str, run_id: int
         F.col("latency_ms").alias("lag_ms"),
         "is_error",
     )
-    return Table.like(rows, table).append_new(rows, _LOG_LINE)
+    return Table.like(rows, table).append_new(rows, _LOG_LINE, scope=lines.select("run_id"))
 
 
 def consumer_reports_load_job(
@@ -85,7 +87,7 @@ def _load_reports(
 ) -> DataFrame:
     quarantine_bad_rows(lines, kind, quarantine)
     rows = good_rows(lines, kind).drop("uploaded_at").withColumns(derived)
-    return Table.like(rows, table).append_new(rows, _FILE_LINE)
+    return Table.like(rows, table).append_new(rows, _FILE_LINE, scope=lines.select("file_id"))
 
 
 def scenarios_load_job(spark: SparkSession, scenarios: str, table: str, unusable: str) -> DataFrame:

@@ -20,6 +20,7 @@ from lanemeter.plans.logs.reports import (
     priority_report_from,
     subject_report_from,
     subject_tallies,
+    subject_totals,
 )
 from lanemeter.session import checkpointed, workspace
 from lanemeter.sinks.reports import CsvReport
@@ -70,9 +71,9 @@ def subject_report_job(
 ) -> DataFrame:
     """Append the per-subject lag report of a queue log's runs, and warn of runs without any."""
     target = CsvReport(spark, report, SUBJECT)
-    tallies = checkpointed(subject_tallies(_lines(spark, log, run_id, target)))
-    _warn_of_runs_without_deliveries(tallies, log)
-    rows = checkpointed(subject_report_from(tallies))
+    totals = subject_totals(subject_tallies(_lines(spark, log, run_id, target)))
+    _warn_of_runs_without_deliveries(totals, log)
+    rows = checkpointed(subject_report_from(totals))
     target.append(rows, row_order=["row_no"])
     return rows
 
@@ -82,8 +83,8 @@ def _lines(spark: SparkSession, log: str, run_id: int | None, target: CsvReport)
     return read_log(spark, log, run_id, numbered=False)
 
 
-def _warn_of_runs_without_deliveries(tallies: DataFrame, log: str) -> None:
-    per_run = tallies.groupBy("run_id").agg(F.sum("mails").alias("mails"))
+def _warn_of_runs_without_deliveries(totals: DataFrame, log: str) -> None:
+    per_run = totals.groupBy("run_id").agg(F.sum("mails").alias("mails"))
     runs, silent = per_run.agg(F.count("*"), F.count_if(F.col("mails") == 0)).first()
     if silent == runs:
         logger.warning("There are no deliveries in %s.", log)

@@ -26,7 +26,7 @@ def fit_latency_model(measured: DataFrame) -> DataFrame:
 
 def predict_latency(scenarios: DataFrame, model: DataFrame) -> DataFrame:
     """The scenario rows with positive sizes, and their `predicted_s` under a stored model."""
-    scored = _with_features(scenarios).join(broadcast_if_small(model, model.count()), "lane", "left")
+    scored = _with_features(scenarios).join(broadcast_if_small(model), "lane", "left")
     return scored.select(*scenarios.columns, F.exp(linear_score(FEATURES)).alias("predicted_s"))
 
 

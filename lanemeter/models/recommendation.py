@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lanemeter.functions.lanes import HIGH, LOW, PRIORITY_LANES
 from lanemeter.functions.settings import FIVE_SETTINGS, SOCKET_BUDGET, all_positive
-from lanemeter.operators.frames import broadcast_if_small
+from lanemeter.operators.frames import broadcast_if_small, join_totals
 from lanemeter.operators.regression import least_squares
 from lanemeter.plans.tuning.results import both_lanes, measured_rows, read_tests
 from lanemeter.session import checkpointed
@@ -33,13 +33,14 @@ def fit_response(measured: DataFrame) -> DataFrame:
         "test_id", "lane", *columns
     )
     test_means = rows.groupBy("test_id", "lane").agg(*(F.avg(c).alias(f"m{c}") for c in columns))
-    differences = rows.join(test_means, ["test_id", "lane"]).selectExpr(
+    differences = join_totals(rows, test_means, ["test_id", "lane"]).selectExpr(
         "lane", *(f"{c} - m{c} AS {c}" for c in columns)
     )
     averages = rows.groupBy("lane").agg(
         F.array(*map(F.avg, features)).alias("centre"), F.avg("y").alias("level")
     )
-    return least_squares(differences, ["lane"], features, "y", _RIDGE_PENALTY).join(averages, "lane")
+    surfaces = least_squares(differences, ["lane"], features, "y", _RIDGE_PENALTY)
+    return surfaces.join(averages, "lane")
 
 
 def expected_seconds(response: DataFrame, lane: str, settings: Column) -> Column:
@@ -118,7 +119,7 @@ def _neighbours(tried: DataFrame, measured: DataFrame) -> DataFrame:
     moves = (
         tried.select("*", F.explode(by_lane).alias("lane", "settings"))
         .select("*", F.posexplode("settings").alias("index", "value"))
-        .join(broadcast_if_small(steps, steps.count()), ["lane", "index", "value"])
+        .join(broadcast_if_small(steps), ["lane", "index", "value"])
     )
 
     def after_move(lane: str) -> Column:

@@ -8,7 +8,7 @@ Everything after the first aggregation works on at most 24 rows per lane and day
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanemeter.functions.numbers import DAY_MS, HOUR_MS, floor_to
@@ -18,13 +18,17 @@ from lanemeter.sources.deliveries import read_queue_deliveries, read_topic_deliv
 _SERIES = ["transport", "run_id", "lane"]
 _SIGMAS_PER_MEDIAN_DEVIATION = 1.4826
 _SMOOTHING_REACH = 2
+_STEPS_PER_LOG_UNIT = 50
+
+NORMAL, SLOWER, FASTER = "normal", "slower", "faster"
 
 
 def timed_latencies(topic_deliveries: DataFrame, queue_deliveries: DataFrame) -> DataFrame:
     """The deliveries of both logs with their `sent_ms`; a queue line has only its printed time."""
     in_utc = F.concat(entry_time(), F.lit("Z")).try_cast("timestamp")
     queue_deliveries = queue_deliveries.withColumn("sent_ms", F.unix_millis(in_utc))
-    return by_transport(topic_deliveries, queue_deliveries).select(*_SERIES, "sent_ms", "latency_ms")
+    both = by_transport(topic_deliveries, queue_deliveries)
+    return both.select(*_SERIES, "sent_ms", "latency_ms")
 
 
 def latency_shifts(
@@ -34,7 +38,7 @@ def latency_shifts(
     min_factor: float = 1.3,
     sigmas: float = 1.5,
 ) -> DataFrame:
-    """The periods in which a lane of a long run stayed slower or faster than it normally is.
+    """Cut each lane of a long run into periods that were normal, lastingly slower or faster.
 
     Args:
         latencies: Rows of `timed_latencies`. Negative ones come from skewed clocks; they are
@@ -45,26 +49,16 @@ def latency_shifts(
         sigmas: How far the smoothed level must leave the normal one, in units of hourly noise.
 
     Returns:
-        One row per period: its `direction`, `start_ms` and `end_ms`, the `hours` and `mails` in
-        it, the lane's `normal_ms`, the period's `shifted_ms`, and their quotient `factor`.
+        One row per `period`: its `direction`, `start_ms` and `end_ms`, the `hours` and `mails` in
+        it, the lane's `normal_ms`, the period's `typical_ms`, and their quotient `factor`.
     """
-    hours = (
-        latencies.where(F.col("sent_ms").isNotNull() & (F.col("latency_ms") >= 0))
-        .groupBy(*_SERIES, floor_to("sent_ms", HOUR_MS).alias("hour"))
-        .agg(
-            F.count("*").alias("mails"),
-            F.min("sent_ms").alias("start_ms"),
-            F.max("sent_ms").alias("end_ms"),
-            F.ln(F.greatest(F.percentile_approx("latency_ms", 0.5, 1000), F.lit(1))).alias("level"),
-        )
-    )
     series = Window.partitionBy(*_SERIES)
-    in_order = series.orderBy("hour")
     level, normal, nearby = F.col("level"), F.col("normal"), F.col("nearby")
     noise = _SIGMAS_PER_MEDIAN_DEVIATION * F.median(F.abs(level - normal)).over(series)
-    around = in_order.rowsBetween(-_SMOOTHING_REACH, _SMOOTHING_REACH)
+    around = series.orderBy("hour").rowsBetween(-_SMOOTHING_REACH, _SMOOTHING_REACH)
     learned = (
-        hours.withColumn("span_ms", F.max("end_ms").over(series) - F.min("start_ms").over(series))
+        _hourly_levels(latencies)
+        .withColumn("span_ms", F.max("end_ms").over(series) - F.min("start_ms").over(series))
         .where(F.col("span_ms") >= min_run_ms)
         .withColumn("normal", F.median(level).over(series))
         .withColumn("margin", F.greatest(sigmas * noise, F.lit(math.log(min_factor))))
@@ -74,14 +68,17 @@ def latency_shifts(
     # Of an even number of neighbours, both middle ones must lie beyond the margin.
     lower_middle = F.get(nearby, F.shiftright(F.size(nearby) - 1, 1))
     upper_middle = F.get(nearby, F.shiftright(F.size(nearby), 1))
-    direction = F.when(lower_middle - normal > F.col("margin"), "slower").when(
-        normal - upper_middle > F.col("margin"), "faster"
+    leaning = (
+        F.when(lower_middle - normal > F.col("margin"), SLOWER)
+        .when(normal - upper_middle > F.col("margin"), FASTER)
+        .otherwise(NORMAL)
     )
-    turns = ~F.col("direction").eqNullSafe(F.lag("direction").over(in_order))
+    lasts = F.count("*").over(Window.partitionBy(*_SERIES, "stretch")) >= min_hours
     return (
-        learned.withColumn("direction", direction)
-        .withColumn("period", F.count_if(turns).over(in_order))
-        .where(F.col("direction").isNotNull())
+        learned.withColumn("leaning", leaning)
+        .withColumn("stretch", _changes_so_far("leaning"))
+        .withColumn("direction", F.when(lasts, F.col("leaning")).otherwise(NORMAL))
+        .withColumn("period", _changes_so_far("direction"))
         .groupBy(*_SERIES, "period", "direction")
         .agg(
             F.min("start_ms").alias("start_ms"),
@@ -89,15 +86,41 @@ def latency_shifts(
             F.count("*").alias("hours"),
             F.sum("mails").alias("mails"),
             F.exp(F.max(normal)).alias("normal_ms"),
-            F.exp(F.median(level)).alias("shifted_ms"),
+            F.exp(F.median(level)).alias("typical_ms"),
         )
-        .where(F.col("hours") >= min_hours)
-        .withColumn("factor", F.col("shifted_ms") / F.col("normal_ms"))
-        .drop("period")
+        .withColumn("factor", F.col("typical_ms") / F.col("normal_ms"))
     )
 
 
+def _hourly_levels(latencies: DataFrame) -> DataFrame:
+    """Each hour's median logarithm of latency, from a histogram with steps of two percent."""
+    step = F.rint(F.ln(F.greatest("latency_ms", F.lit(1))) * _STEPS_PER_LOG_UNIT).alias("step")
+    return (
+        latencies.where(F.col("latency_ms") >= 0)
+        .groupBy(*_SERIES, floor_to("sent_ms", HOUR_MS).alias("hour"), step)
+        .agg(
+            F.count("*").alias("mails"),
+            F.min("sent_ms").alias("start_ms"),
+            F.max("sent_ms").alias("end_ms"),
+        )
+        .groupBy(*_SERIES, "hour")
+        .agg(
+            F.sum("mails").alias("mails"),
+            F.min("start_ms").alias("start_ms"),
+            F.max("end_ms").alias("end_ms"),
+            (F.percentile("step", 0.5, F.col("mails")) / _STEPS_PER_LOG_UNIT).alias("level"),
+        )
+        .where(F.col("start_ms").isNotNull())
+    )
+
+
+def _changes_so_far(column: str) -> Column:
+    """Numbers a lane's stretches of equal values from 1, in time order."""
+    in_order = Window.partitionBy(*_SERIES).orderBy("hour")
+    return F.count_if(~F.col(column).eqNullSafe(F.lag(column).over(in_order))).over(in_order)
+
+
 def latency_shift_detection_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which a long run's latency shifted for a lasting time."""
+    """Learn each long run's normal latency, and mark the periods in which it shifted."""
     deliveries = read_topic_deliveries(spark, data_dir), read_queue_deliveries(spark, data_dir)
     return latency_shifts(timed_latencies(*deliveries))

@@ -47,6 +47,8 @@ def bootstrap_mean(
         ]
         return pd.Series(sums)
 
+    # Spark would size the tasks by their few input bytes, not by the resampling that follows.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     slices = checkpointed(
         rows.groupBy(*keys, F.col(value).alias("value"))
         .agg(F.count("*").alias("times"))
@@ -73,6 +75,7 @@ def bootstrap_mean(
     sums = draw("bars.value", "bars.times", "hand", F.xxhash64(*keys, "slice", F.lit(seed)))
     means = (
         slices.join(hands, [*keys, "slice"])
+        .repartition(tasks, "slice", *keys)
         .select(*keys, "draws", F.posexplode(sums).alias("resample", "sum"))
         .groupBy(*keys, "resample")
         .agg((F.sum("sum") / F.max("draws")).alias("mean"))

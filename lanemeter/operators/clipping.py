@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemeter.functions.numbers import ratio
-from lanemeter.operators.frames import broadcast_if_small, union_all
+from lanemeter.operators.frames import broadcast_if_small, split_by_group_size, union_all
 from lanemeter.session import checkpointed
 
 VALUES_PER_TASK = 200_000
@@ -42,20 +42,11 @@ def sigma_clip(
     histogram = checkpointed(
         rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("times"))
     )
-    wide = checkpointed(
-        histogram.groupBy(*keys)
-        .agg(F.count("*").alias("values"), F.sum("times").alias("size"))
-        .where(F.col("values") > values_per_task)
-        .drop("values")
-    )
-    wide_count = wide.count()
-    if not wide_count:
-        return _clip_within_tasks(histogram, keys, sigmas, max_passes)
-
-    wide = broadcast_if_small(wide, wide_count)
-    narrow = _clip_within_tasks(histogram.join(wide, keys, "left_anti"), keys, sigmas, max_passes)
-    spread = _clip_across_tasks(checkpointed(histogram.join(wide, keys)), keys, sigmas, max_passes)
-    return narrow.unionByName(spread)
+    narrow, wide = split_by_group_size(histogram, keys, values_per_task)
+    clipped = _clip_within_tasks(narrow, keys, sigmas, max_passes)
+    if wide is None:
+        return clipped
+    return clipped.unionByName(_clip_across_tasks(checkpointed(wide), keys, sigmas, max_passes))
 
 
 def _kept_interval(count: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
@@ -115,14 +106,14 @@ def _clip_across_tasks(
     finished, remaining = [], histogram
     for passes in range(max_passes + 1):
         state = checkpointed(
-            remaining.groupBy(*keys, "size")
+            remaining.groupBy(*keys)
             .agg(_moments().alias("moments"))
-            .select(*keys, "size", "moments.*", narrowed("moments").alias("next"))
+            .select(*keys, "moments.*", narrowed("moments").alias("next"))
             .withColumns({"passes": F.lit(passes), "mean": ratio("total", "kept")})
         )
         drops = (F.col("next.low") > F.col("lowest")) | (F.col("next.high") < F.col("highest"))
         goes_on = drops & F.lit(passes < max_passes)
-        finished.append(state.where(~goes_on).select(*keys, *_RESULT_COLUMNS))
+        finished.append(state.where(~goes_on))
         intervals = state.where(goes_on).select(*keys, "next.*")
         interval_count = intervals.count()
         if not interval_count:
@@ -130,7 +121,8 @@ def _clip_across_tasks(
         remaining = histogram.join(broadcast_if_small(intervals, interval_count), keys).where(
             F.col("value").between(F.col("low"), F.col("high"))
         )
-    return union_all(finished)
+    sizes = histogram.groupBy(*keys).agg(F.sum("times").alias("size"))
+    return union_all(finished).join(sizes, keys).select(*keys, *_RESULT_COLUMNS)
 
 
 def _moments() -> Column:

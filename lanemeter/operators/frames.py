@@ -1,12 +1,14 @@
 """Small helpers for shaping DataFrames and their plans."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from lanemeter.session import checkpointed
+
 BROADCAST_ROWS = 200_000
 
 
@@ -31,11 +33,36 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow join side of known size for broadcast; a larger one is left to be shuffled."""
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark a narrow, stored join side for broadcast if its rows are few; else it is shuffled."""
+    row_count = rows.count() if row_count is None else row_count
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same keys, even if one key has a great share of the rows.
+
+    Adaptive execution splits a hot key only if both sides come straight from the join's own
+    shuffles. An aggregate is already partitioned by its keys and would get none, so it is dealt
+    out anew first.
+    """
+    return rows.join(totals.hint("rebalance"), list(keys), how)
+
+
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Part stored rows into the groups of at most `limit` rows and the larger ones, if any."""
+    large = checkpointed(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
+    large_count = large.count()
+    if not large_count:
+        return rows, None
+    large = broadcast_if_small(large, large_count)
+    return tuple(rows.join(large, list(keys), how) for how in ("left_anti", "left_semi"))
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, exact: bool = True) -> DataFrame:
     """Keep the rows that agree with a row of `wanted`, which is read twice, in all its columns.
 

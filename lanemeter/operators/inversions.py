@@ -1,9 +1,10 @@
 """Count, for every point, what lies after it in one order and before it in another.
 
-No pairs are formed. The plane is cut into columns and rows of about equal population. What lies
-to the lower right of a point is then in its own column, or in its own row and a later column, or
-in a whole cell further down and right. The first two are counted within a task, and the third is
-the same problem on the much smaller table of cells.
+No pairs are formed. A small group is counted within a task. For the large ones, the plane is cut
+into columns and rows of about equal population. What lies to the lower right of a point is then in
+its own column, or in its own row and a later column, or in a whole cell further down and right.
+The first two are counted within a task, and the third is the same problem on the much smaller
+table of cells.
 """
 
 import math
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanemeter.operators.frames import broadcast_if_small
+from lanemeter.operators.frames import broadcast_if_small, split_by_group_size
 from lanemeter.session import checkpointed
 
 POINTS_PER_TASK = 500_000
@@ -33,6 +34,20 @@ def count_inversions(
     All columns are non-null numbers, and equal points have been merged into one row.
     """
     points = checkpointed(points.withColumn("inversions", F.lit(0).cast("bigint")))
+    small, large = split_by_group_size(points, keys, points_per_task)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(points.count() / points_per_task))
+    counted = _count_within_tasks(
+        small.repartition(tasks, *keys), [*keys, x, y], [*keys, y, x], weight
+    )
+    if large is None:
+        return counted
+    return counted.unionByName(_count_on_grid(large, keys, x, y, weight, points_per_task))
+
+
+def _count_on_grid(
+    points: DataFrame, keys: Sequence[str], x: str, y: str, weight: str, points_per_task: int
+) -> DataFrame:
     size = points.count()
     # The second bound leaves at most a quarter as many cells as points, so the recursion ends.
     strips = max(1, min(math.ceil(size / points_per_task), math.isqrt(size) // 2))
@@ -50,15 +65,15 @@ def count_inversions(
     placed = checkpointed(rows.withColumn("_row", F.spark_partition_id()))
 
     cells = placed.groupBy(F.col("_column").alias("x"), F.col("_row").alias("y")).agg(
-        F.sum(weight).alias("weight")
+        F.sum(weight).alias("weight"), F.lit(0).cast("bigint").alias("inversions")
     )
     beyond = checkpointed(
-        count_inversions(cells, [], "x", "y", "weight", points_per_task)
+        _count_on_grid(checkpointed(cells), [], "x", "y", "weight", points_per_task)
         .select("x", "y", "inversions")
         .toDF("_column", "_row", "_beyond")
     )
     return (
-        placed.join(broadcast_if_small(beyond, beyond.count()), ["_column", "_row"])
+        placed.join(broadcast_if_small(beyond), ["_column", "_row"])
         .withColumn("inversions", F.col("inversions") + F.col("_beyond"))
         .select(*points.columns)
     )

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanemeter.operators.frames import join_totals
 from lanemeter.session import checkpointed
 
 CELLS_PER_TASK = 1_000_000
@@ -141,7 +142,7 @@ def _normal_equations(
     unknowns = (
         entries.groupBy(*keys, "here")
         .agg(F.sum("observations").alias("observations"), F.sum("total").alias("total"))
-        .join(means, keys)
+        .transform(join_totals, means, keys)
         .withColumn("residual", F.col("total") - F.col("fitted") * F.col("observations"))
         .select("here", "observations", "fitted", "residual")
     )

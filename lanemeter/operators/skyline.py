@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanemeter.operators.running import min_of, running
+from lanemeter.session import checkpointed
 
 _SIGN_BIT = 63
 
@@ -31,10 +32,11 @@ def skyline(
     """
     point = [*keys, *first, second, third]
     distinct = points.select(*point).distinct()
+    contenders = checkpointed(_thinned(distinct, [*keys, third], first, second))
     cost = F.col(third)
-    highest_bit = distinct.agg(F.max(F.length(F.bin(cost)) - 1)).scalar()
+    highest_bit = contenders.agg(F.max(F.length(F.bin(cost)) - 1)).scalar()
     entries = (
-        distinct.withColumn("_highest_bit", highest_bit)
+        contenders.withColumn("_highest_bit", highest_bit)
         .select(*point, F.explode(F.sequence(F.lit(-1), "_highest_bit")).alias("_bit"))
         .withColumn("_prefix", _prefix(cost, F.col("_bit")))
     )
@@ -55,6 +57,18 @@ def skyline(
     return defeats.where(F.col("_defeats") == 0).drop("_defeats")
 
 
+def _thinned(
+    points: DataFrame, equal_in: Sequence[str], first: Sequence[str], second: str
+) -> DataFrame:
+    """Drop the points that are beaten within a random share of their equals, which most are."""
+    shares = points.sparkSession.sparkContext.defaultParallelism
+    share = F.pmod(F.hash(*points.columns), F.lit(shares))
+    rivals = Window.partitionBy(*equal_in, share).orderBy(*first, second)
+    best = F.min(second).over(rivals.rowsBetween(Window.unboundedPreceding, -1))
+    unbeaten = F.coalesce(F.col(second) < best, F.lit(True))
+    return points.withColumn("_unbeaten", unbeaten).where("_unbeaten").drop("_unbeaten")
+
+
 def _prefix(value: Column, bit: Column) -> Column:
     """The bits of the value above `bit`."""
     return F.when(bit == _SIGN_BIT, 0).otherwise(F.call_function("shiftright", value, bit + 1))

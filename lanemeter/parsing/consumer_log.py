@@ -28,7 +28,7 @@ def consumer_start() -> Column:
     line = F.col("line_text")
     consumer, topic, batch, wait = (F.regexp_extract(line, START, group) for group in (1, 2, 3, 4))
     return F.when(
-        line.rlike(START),
+        line.contains("Started Consumer ") & line.rlike(START),
         F.struct(
             consumer.alias("consumer"),
             trimmed(topic).alias("topic"),

@@ -48,5 +48,4 @@ def each_attempt(attempts: DataFrame, *columns: Column | str) -> DataFrame:
 
 def with_mail(attempts: DataFrame, mails: DataFrame, *columns: Column | str) -> DataFrame:
     """The attempts that belong to one of the mails, with the given columns of that mail."""
-    # Dropping copies by id alone leaves the mails partitioned and sorted as the join needs them.
-    return attempts.join(mails.select("mail_id", *columns).dropDuplicates(["mail_id"]), "mail_id")
+    return attempts.join(each_mail(mails, *columns), "mail_id")

@@ -47,7 +47,9 @@ def decode_payloads(records: DataFrame) -> DataFrame:
     )
 
     decoded = evaluate_once(records, _usual=F.col("payload").rlike(_USUAL))
-    decoded = evaluate_once(decoded, _json=F.when(~is_usual, _parse_sealed()))
+    # Spark takes a variant for 2 KB. Were it added by a generator and dropped by a projection, the
+    # mails' estimated size would shrink twentyfold and large tables would be broadcast.
+    decoded = decoded.withColumn("_json", F.when(~is_usual, _parse_sealed()))
     decoded = evaluate_once(decoded, _time_type=_member_type(TIME_MEMBER))
     decoded = evaluate_once(decoded, reason=F.when(is_usual, None).otherwise(_first_fault()))
     return decoded.select(

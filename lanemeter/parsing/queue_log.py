@@ -33,7 +33,8 @@ def with_settings(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     names_a_lane = line.contains("High") | line.contains("Low")
-    spelled = evaluate_once(lines, _spelling=F.when(names_a_lane, F.regexp_extract(line, SETTING, 1)))
+    spelling = F.when(names_a_lane, F.regexp_extract(line, SETTING, 1))
+    spelled = evaluate_once(lines, _spelling=spelling)
     counts = F.col("_spelling").isin("High", "Low")
     return spelled.select(
         *lines.columns,

@@ -1,12 +1,13 @@
 """The data behind the report charts, from the typed rows of report files."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemeter.functions.lanes import chart_subject, consumer_label
 from lanemeter.functions.report_times import unweighted_mean
 from lanemeter.functions.settings import lower_bound, upper_bound
-from lanemeter.operators.running import running, sum_of
+from lanemeter.operators.running import row_count, running
+from lanemeter.session import checkpointed
 
 _ABOVE_ANY_BOUND = 10**9
 
@@ -47,21 +48,18 @@ def concurrency_curves(rows: DataFrame) -> DataFrame:
 
     `axis_no` places the concurrency ranges on one axis for all subjects, by their lower bound.
     """
-    points = rows.groupBy("concurrency", "subject").agg(
-        F.count("*").alias("points"),
-        F.count_distinct("file_id").alias("source_files"),
-        unweighted_mean("avg_s").alias("mean_avg_s"),
-        unweighted_mean("max_s").alias("mean_max_s"),
+    points = checkpointed(
+        rows.groupBy("concurrency", "subject").agg(
+            F.count("*").alias("points"),
+            F.count_distinct("file_id").alias("source_files"),
+            unweighted_mean("avg_s").alias("mean_avg_s"),
+            unweighted_mean("max_s").alias("mean_max_s"),
+        )
     )
-    opens_tick = F.row_number().over(Window.partitionBy("concurrency").orderBy("subject")) == 1
     position = F.coalesce(lower_bound("concurrency"), F.lit(_ABOVE_ANY_BOUND))
-    on_axis = running(
-        points.withColumns({"position": position, "tick": opens_tick.cast("int")}),
-        [],
-        ["position", "concurrency", "subject"],
-        {"axis_no": sum_of("tick")},
-    )
-    return on_axis.select(
+    ticks = points.select("concurrency", position.alias("position")).distinct()
+    axis = running(ticks, [], ["position", "concurrency"], {"axis_no": row_count()})
+    return points.join(axis, "concurrency").select(
         "concurrency",
         "subject",
         lower_bound("concurrency").alias("sort_key"),

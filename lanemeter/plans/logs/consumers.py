@@ -1,17 +1,22 @@
 """The lives of the topic consumers: when they ran, and with which settings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanemeter.functions.lanes import DESTINATION_SUFFIX
 from lanemeter.operators.frames import evaluate_once
-from lanemeter.operators.running import min_of, running
+from lanemeter.operators.running import BLOCK_BITS, min_of, running
 from lanemeter.parsing import consumer_log
+from lanemeter.session import checkpointed
 from lanemeter.sources.tables import read_table, read_tables
 
 _FILE = ["run_id", "log_file"]
 _CONSUMER = [*_FILE, "topic", "consumer"]
 
+# The kinds of event in their order within a line. A session thus neither counts a delivery on its
+# own start line nor ends at a shutdown on it.
+_DELIVERY, _SHUTDOWN, _START = range(3)
+
 
 def consumer_sessions(lines: DataFrame) -> DataFrame:
     """Each consumer's time from a start line to a restart, a shutdown or the end of the file.
@@ -19,40 +24,33 @@ def consumer_sessions(lines: DataFrame) -> DataFrame:
     Every start and delivery looks ahead for the line that ends its consumer's session. Those
     that find the same line belong together, so no ranges have to be joined.
     """
-    line_no, is_start = F.col("line_no"), F.col("is_start")
-    next_shutdown = min_of(F.when(F.col("is_shutdown"), line_no))
+    line_no, is_start = F.col("line_no"), F.col("kind") == _START
+    next_shutdown = min_of(F.when(F.col("kind") == _SHUTDOWN, line_no))
     next_start = min_of(F.when(is_start, line_no))
-    lookahead = {"order": ["line_no", "tie"], "exclusive": True, "descending": True}
-    events = running(_events(lines), _FILE, measures={"shutdown": next_shutdown}, **lookahead)
-    events = running(
-        events.drop("is_shutdown"), _CONSUMER, measures={"restart": next_start}, **lookahead
-    )
+    lookahead = {"order": ["line_no", "kind"], "exclusive": True, "descending": True}
+    events = checkpointed(_merge_deliveries(_events(lines)))
+    events = running(events, _FILE, measures={"shutdown": next_shutdown}, **lookahead)
+    events = running(events, _CONSUMER, measures={"restart": next_start}, **lookahead)
 
     end = F.least("restart", "shutdown")
-    ending = (
-        F.when(end.isNull(), "open").when(end == F.col("restart"), "restarted").otherwise("graceful")
-    )
-    latency = F.when(end.isNull() | (line_no < end), F.col("latency_ms"))
+    ending = F.when(end.isNull(), "open").when(end == F.col("restart"), "restarted")
+    is_inside = end.isNull() | (line_no < end)
+    session = ["ending", "end_line_no"]
     return (
-        events.groupBy(*_CONSUMER, ending.alias("ending"), end.alias("end_line_no"))
+        events.withColumns({"ending": ending.otherwise("graceful"), "end_line_no": end})
+        .groupBy(*_CONSUMER, *session)
         .agg(
             F.max(F.when(is_start, line_no)).alias("line_no"),
-            F.count(latency).alias("mails"),
-            F.max(latency).alias("max_latency_ms"),
+            F.sum(F.when(is_inside, F.col("mails"))).alias("mails"),
+            F.max(F.when(is_inside, F.col("max_ms"))).alias("max_latency_ms"),
         )
         .where(line_no.isNotNull())
-        .select(
-            *_FILE, "line_no", "topic", "consumer", "ending", "end_line_no", "mails", "max_latency_ms"
-        )
+        .select(*_FILE, "line_no", "topic", "consumer", *session, "mails", "max_latency_ms")
     )
 
 
 def _events(lines: DataFrame) -> DataFrame:
-    """One row for each delivery, shutdown and start; a glued line can hold all three.
-
-    `tie` orders them within a line, such that a session neither counts a delivery on its own
-    start line nor ends at a shutdown on it.
-    """
+    """One row for each delivery, shutdown and start; a glued line can hold all three."""
     parsed = evaluate_once(consumer_log.parse(lines), start=consumer_log.consumer_start())
     nobody = F.lit("")
     delivery = F.when(F.col("latency_ms").isNotNull(), F.struct("topic", "consumer"))
@@ -61,29 +59,41 @@ def _events(lines: DataFrame) -> DataFrame:
         F.struct(nobody.alias("topic"), nobody.alias("consumer")),
     )
     start = F.when(F.col("start").isNotNull(), F.struct("start.topic", "start.consumer"))
-    kinds = F.posexplode(F.array(delivery, shutdown, start)).alias("tie", "who")
+    kinds = F.posexplode(F.array(delivery, shutdown, start)).alias("kind", "who")
+    latency = F.when(F.col("kind") == _DELIVERY, F.col("latency_ms"))
     return (
         parsed.select(*_FILE, "line_no", "latency_ms", kinds)
         .where(F.col("who").isNotNull())
-        .select(
-            *_FILE,
-            "line_no",
-            "tie",
-            "who.*",
-            F.when(F.col("tie") == 0, F.col("latency_ms")).alias("latency_ms"),
-            (F.col("tie") == 1).alias("is_shutdown"),
-            (F.col("tie") == 2).alias("is_start"),
+        .select(*_FILE, "line_no", "kind", "who.*", latency.alias("latency_ms"))
+    )
+
+
+def _merge_deliveries(events: DataFrame) -> DataFrame:
+    """Merge each consumer's deliveries between two starts or shutdowns into `mails` and `max_ms`.
+
+    This is done within blocks of lines, and leaves few rows for the look-ahead across blocks.
+    """
+    block = [*_FILE, "block"]
+    backwards = Window.partitionBy(*block).orderBy(F.desc("line_no"))
+    boundary = F.min(F.when(F.col("kind") != _DELIVERY, F.col("line_no"))).over(backwards)
+    return (
+        events.withColumn("block", F.shiftright("line_no", BLOCK_BITS))
+        .withColumn("boundary", boundary)
+        .withColumn("on_boundary", F.col("boundary") == F.col("line_no"))
+        .groupBy(*block, "boundary", "on_boundary", "kind", "topic", "consumer")
+        .agg(
+            F.max("line_no").alias("line_no"),
+            F.count("latency_ms").alias("mails"),
+            F.max("latency_ms").alias("max_ms"),
         )
+        .select(*_CONSUMER, "line_no", "kind", "mails", "max_ms")
     )
 
 
 def settings_drift(lines: DataFrame, runs: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Whether each run's consumers started as the run's scenario says, lane by lane."""
     started = (
-        evaluate_once(
-            lines.where(F.col("line_text").contains("Started Consumer ")),
-            start=consumer_log.consumer_start(),
-        )
+        evaluate_once(lines, start=consumer_log.consumer_start())
         .where(F.col("start").isNotNull())
         .select("run_id", "start.*")
         .groupBy("run_id", "topic")

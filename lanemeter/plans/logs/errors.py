@@ -1,22 +1,26 @@
 """What went wrong in a run, as its log tells it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanemeter.functions.text import first_match, without_start
 from lanemeter.operators.frames import evaluate_once
 from lanemeter.operators.running import max_of, running
-from lanemeter.parsing import consumer_log
+from lanemeter.parsing import consumer_log, queue_log
 from lanemeter.parsing.transports import by_transport, entry_level, entry_time
 from lanemeter.sources.tables import read_table, read_tables
 
 # The messages that give away an error's cause, in the order in which they are tried.
-REFUSAL = r"(?s)Failed: .*?\| Status: (\d+)"
-CAUSE_MARKERS = {
+TOPIC_REFUSAL = r"(?s)Failed: .*?\| Status: (\d+)"
+TOPIC_MARKERS = {
     "network": "Error sending to ",
     "bad_json": "Skipping bad JSON",
     "crash": "Consumer Error",
 }
+QUEUE_REFUSAL = r"Mail Provider failed\. Status: (\w+)"
+QUEUE_MARKERS = {"retry": "Could not send email to "}
 
 # How the lines of a Java stack trace begin.
 FRAME_PREFIX = "\tat "
@@ -25,16 +29,34 @@ CAUSE_PREFIX = "Caused by: "
 
 def error_breakdown(lines: DataFrame) -> DataFrame:
     """The error lines of each topic run, counted by cause."""
+    errors = consumer_log.parse(lines.where(consumer_log.is_error()))
+    return _count_causes(errors, _known_cause(TOPIC_REFUSAL, TOPIC_MARKERS))
+
+
+def queue_error_breakdown(lines: DataFrame) -> DataFrame:
+    """The error lines of each queue run, counted by cause.
+
+    A queue report's error count overstates the failures. One failed send logs its refusal, a
+    `retry` notice and a stack trace, and a delivery counts as well if its subject says "error".
+    The number of failed sends is that of the `retry` lines.
+    """
+    errors = queue_log.parse(lines.where(queue_log.is_error()))
+    in_trace = F.when(entry_level().isNull(), "stack_trace")
+    return _count_causes(errors, F.coalesce(_known_cause(QUEUE_REFUSAL, QUEUE_MARKERS), in_trace))
+
+
+def _known_cause(refusal: str, markers: Mapping[str, str]) -> Column:
     line = F.col("line_text")
-    cause = F.coalesce(
-        F.concat(F.lit("status_"), first_match(line, REFUSAL, 1)),
-        *(F.when(line.contains(marker), name) for name, marker in CAUSE_MARKERS.items()),
-        F.when(F.col("latency_ms").isNotNull(), "delivered").otherwise("other"),
+    return F.coalesce(
+        F.concat(F.lit("status_"), first_match(line, refusal, 1)),
+        *(F.when(line.contains(marker), name) for name, marker in markers.items()),
+        F.when(F.col("latency_ms").isNotNull(), "delivered"),
     )
-    counts = (
-        consumer_log.parse(lines.where(consumer_log.is_error()))
-        .groupBy("run_id", cause.alias("cause"))
-        .agg(F.count("*").alias("error_lines"))
+
+
+def _count_causes(errors: DataFrame, cause: Column) -> DataFrame:
+    counts = errors.groupBy("run_id", F.coalesce(cause, F.lit("other")).alias("cause")).agg(
+        F.count("*").alias("error_lines")
     )
     in_run = F.sum("error_lines").over(Window.partitionBy("run_id"))
     return counts.withColumn("share", F.col("error_lines") / in_run)
@@ -81,6 +103,11 @@ def error_breakdown_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_breakdown(read_table(spark, data_dir, "consumer_log"))
 
 
+def queue_error_breakdown_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each queue run's error count into failed sends, their echoes and false alarms."""
+    return queue_error_breakdown(read_table(spark, data_dir, "queue_log"))
+
+
 def error_entries_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold error entries and their stack traces into one record each."""
     return error_entries(*read_tables(spark, data_dir, "consumer_log", "queue_log"))

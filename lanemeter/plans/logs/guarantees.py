@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lanemeter.functions.numbers import not_below_zero
 from lanemeter.functions.text import trimmed
-from lanemeter.operators.frames import union_all
+from lanemeter.operators.frames import broadcast_if_small, union_all
 from lanemeter.parsing import consumer_log
 from lanemeter.parsing.mails import each_valid_mail
+from lanemeter.session import checkpointed
 from lanemeter.sources.deliveries import read_topic_deliveries
 from lanemeter.sources.tables import read_tables
 
@@ -16,9 +17,17 @@ MAIL_IDENTITY = ("run_id", "topic", "recipient", "created_ms")
 
 
 def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Mails with several delivery lines. A single send time means only the line was doubled."""
+    """Mails with several delivery lines. A single send time means only the line was doubled.
+
+    Few mails have copies, and counting distinct values triples the rows that are shuffled. So the
+    lines are first counted by a hash of their mail, and only those that share one are grouped.
+    """
+    sends = checkpointed(deliveries.select(*MAIL_IDENTITY, "sent_ms", "consumer"))
+    hashed = sends.withColumn("hash", F.xxhash64(*MAIL_IDENTITY))
+    shared = checkpointed(hashed.groupBy("hash").count().where(F.col("count") > 1))
     return (
-        deliveries.groupBy(*MAIL_IDENTITY)
+        hashed.join(broadcast_if_small(shared), "hash", "left_semi")
+        .groupBy(*MAIL_IDENTITY)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("sent_ms").alias("send_times"),

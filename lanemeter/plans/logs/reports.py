@@ -14,6 +14,7 @@ from lanemeter.functions.settings import UNKNOWN, lower_bound, upper_bound
 from lanemeter.operators.running import max_of, running, sum_of
 from lanemeter.parsing import consumer_log, queue_log
 from lanemeter.parsing.transports import by_transport
+from lanemeter.session import checkpointed
 from lanemeter.sources.tables import read_table, read_tables
 
 SUBJECT_TALLY_KEYS = ("run_id", "log_file", "subject", "setting_lane", "concurrency")
@@ -78,7 +79,7 @@ def subject_report(lines: DataFrame) -> DataFrame:
 
     `row_no` is the order in which the subjects first appear in the run's log.
     """
-    return subject_report_from(subject_tallies(lines))
+    return subject_report_from(subject_totals(subject_tallies(lines)))
 
 
 def subject_tallies(lines: DataFrame) -> DataFrame:
@@ -97,27 +98,29 @@ def merged_subject_tallies() -> list[Column]:
     ]
 
 
-def subject_report_from(tallies: DataFrame) -> DataFrame:
-    """The subject report of the runs whose `subject_tallies` are given in full.
+def subject_totals(tallies: DataFrame) -> DataFrame:
+    """Merge and store the `subject_tallies` of whole runs.
 
-    Subjects are free text, so a run can have as many as it has mails. It is not sent to one task.
+    There is one row per run and subject, and one for the run's lines without a delivery.
     """
     per_subject = tallies.groupBy("run_id", "subject").agg(
         *_across_files(), *(_last_setting(lane).alias(lane) for lane in PRIORITY_LANES)
     )
+    return checkpointed(per_subject.select("*", "first_seen.*").drop("first_seen"))
+
+
+def subject_report_from(totals: DataFrame) -> DataFrame:
+    """The subject report of the runs whose `subject_totals` are given.
+
+    Subjects are free text, so a run can have as many as it has mails. It is not sent to one task.
+    """
     in_run = {
         "row_no": sum_of((F.col("mails") > 0).cast("int")),
         "errors": sum_of("error_lines"),
         **{f"last_{lane}": max_of(lane) for lane in PRIORITY_LANES},
     }
-    numbered = running(
-        per_subject.select("*", "first_seen.*").drop("first_seen"),
-        ["run_id"],
-        ["log_file", "first_line"],
-        in_run,
-        position="first_line",
-        totals=True,
-    )
+    appearance = ["log_file", "first_line"]
+    numbered = running(totals, ["run_id"], appearance, in_run, position="first_line", totals=True)
     settings = {lane: F.col(f"last_{lane}_total") for lane in PRIORITY_LANES}
     return (
         numbered.where(F.col("mails") > 0)

@@ -74,7 +74,7 @@ def batch_latency(records: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def retry_funnel(records: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Per queue and try: how many mails got through, went on or were left, and how long they paused.
+    """Per queue and try: the mails that got through, went on or were left, and their pause.
 
     Attempts after a mail's first delivery are ignored.
     """

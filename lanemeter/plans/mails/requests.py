@@ -61,7 +61,9 @@ def queue_form_bodies(records: DataFrame) -> DataFrame:
 def consumer_log_lines(records: DataFrame, attempts: DataFrame) -> DataFrame:
     """One consumer log line for each attempt to send a valid topic mail."""
     sends = with_mail(
-        each_attempt(attempts, "consumer_no", "outcome", "finished_ms", "http_status", "error_text"),
+        each_attempt(
+            attempts, "consumer_no", "outcome", "finished_ms", "http_status", "error_text"
+        ),
         decode_payloads(records).where(is_valid()),
         "run_id",
         "topic",
@@ -83,7 +85,7 @@ def queue_log_lines(records: DataFrame, attempts: DataFrame) -> DataFrame:
         "subject",
         "created_ms",
     )
-    line = queue_attempt_line(F.col("kind")).alias("line_text")
+    line = queue_attempt_line().alias("line_text")
     kinds = sends.withColumn("kind", F.explode(queue_attempt_kinds()))
     return kinds.select("mail_id", "attempt_no", "run_id", "kind", line)
 

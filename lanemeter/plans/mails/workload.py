@@ -24,7 +24,9 @@ _MAILS_PER_TASK = (100_000, 4_000_000)
 def topic_load(requests: DataFrame) -> DataFrame:
     """The keyed JSON mails that the topic requests ask for."""
     kind = F.when(F.col("topic").contains("high"), "VIP").otherwise("Standard")
-    payload = fill(TOPIC_PAYLOAD, "mail_no", F.lower(kind), kind, "mail_no", F.lit(BODY), "created_ms")
+    payload = fill(
+        TOPIC_PAYLOAD, "mail_no", F.lower(kind), kind, "mail_no", F.lit(BODY), "created_ms"
+    )
     return _numbered_mails(requests, TOPIC).select(
         "request_id",
         "mail_no",
@@ -52,7 +54,8 @@ def _numbered_mails(requests: DataFrame, transport: str) -> DataFrame:
     """One row per mail. A large request is dealt out in chunks, so no task makes it alone."""
     wanted = requests.where((F.col("transport") == transport) & (F.col("mail_count") > 0))
     last = F.col("mail_count").cast("bigint") - 1
-    chunks = wanted.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_MAILS_PER_CHUNK))))
+    chunk_starts = F.sequence(F.lit(0), last, F.lit(_MAILS_PER_CHUNK))
+    chunks = wanted.withColumn("first", F.explode(chunk_starts))
     in_chunk = F.sequence("first", F.least(F.col("first") + _MAILS_PER_CHUNK - 1, last))
     return (
         chunks.repartition(_task_count(wanted), "request_id", "first")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lanemeter.functions.numbers import ratio
 from lanemeter.functions.report_times import order_of
 from lanemeter.functions.settings import FIVE_SETTINGS, all_known, single_settings
+from lanemeter.operators.frames import join_totals
 from lanemeter.operators.running import running, sum_of
 from lanemeter.plans.tuning.results import LOAD, measured_rows, read_tests
 from lanemeter.session import checkpointed
@@ -34,7 +35,7 @@ def burst_versus_sequential(scenarios: DataFrame, reports: DataFrame) -> DataFra
     )
     salted = bursts.withColumn("salt", F.pmod(F.hash("burst_no"), F.lit(_SALTS)))
     salts_in_use = salted.groupBy(*setup).agg(F.collect_set("salt").alias("salts"))
-    partners = sequentials.join(salts_in_use, setup).withColumn("salt", F.explode("salts"))
+    partners = join_totals(sequentials, salts_in_use, setup).withColumn("salt", F.explode("salts"))
     return salted.join(partners, [*setup, "salt"]).select(
         "test_id",
         "lane",

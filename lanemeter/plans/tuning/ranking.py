@@ -12,6 +12,7 @@ from lanemeter.functions.settings import (
     single_settings,
 )
 from lanemeter.operators.chains import follow_to_end
+from lanemeter.operators.frames import join_totals
 from lanemeter.operators.skyline import skyline
 from lanemeter.plans.tuning.results import LOAD, both_lanes, measured_rows, read_tests
 from lanemeter.plans.tuning.sheet import SCENARIO
@@ -21,7 +22,7 @@ _MICROSECONDS_PER_BLOCK_BITS = 16
 
 
 def best_scenarios(scenarios: DataFrame, reports: DataFrame, places: int = 3) -> DataFrame:
-    """Each test's best scenarios: by the high lane's mean, its maximum, then the low lane's mean."""
+    """Each test's best scenarios, by the high lane's mean and maximum, then the low lane's mean."""
     contenders = both_lanes(
         measured_rows(scenarios, reports),
         avg_s=F.col("mean_avg_s"),
@@ -101,7 +102,7 @@ def tuning_descent(scenarios: DataFrame, reports: DataFrame) -> DataFrame:
     leaders = on_axes.groupBy(*axis).agg(F.min(F.struct("score", "settings")).alias("leader"))
     best = F.min("leader")
     moves = (
-        on_axes.join(leaders, axis)
+        join_totals(on_axes, leaders, axis)
         .groupBy(*setup, "settings", "score_s", "score")
         .agg(F.when(best["score"] < F.col("score"), best["settings"]).alias("better"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lanemeter import files
-from lanemeter.operators.frames import no_rows
+from lanemeter.operators.frames import no_rows, restrict
 
 
 class Parts:
@@ -68,9 +68,18 @@ class Table(Parts):
         writer = rows.to(self.schema).write.partitionBy(self.partition_by)
         return self.read([self.write(part, writer.parquet)])
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Store the rows whose key is not stored yet, and return the whole table."""
-        self.append(rows.join(self.read(), list(keys), "left_anti"))
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None
+    ) -> DataFrame:
+        """Store the rows whose key is not stored yet, and return the whole table.
+
+        `scope` holds all values that the rows have in some key columns, and is cheap to read.
+        Only that part of the table is then searched, so a load does not cost more as it grows.
+        """
+        stored = self.read()
+        if scope is not None and self.numbers():
+            stored = restrict(stored, scope.distinct(), exact=False)
+        self.append(rows.join(stored, list(keys), "left_anti"))
         return self.read()
 
     def read(self, parts: Sequence[int] | None = None, with_part: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keyed Parquet tables that take inserts, replacements and removals batch by batch."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanemeter import files
-from lanemeter.operators.frames import restrict, union_all
+from lanemeter.operators.frames import join_totals, restrict, union_all
 from lanemeter.sinks.tables import Table
 
 # The numbers of some parts by their level, oldest first.
@@ -62,7 +63,7 @@ class UpsertTable:
         self._merge_full_levels()
         return self._visible(stored)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows.
 
         Args:
@@ -82,7 +83,7 @@ class UpsertTable:
         folder = f"merged-{level}" if level else "changes"
         return Table(self._spark, f"{self._path}/{folder}", self._schema)
 
-    def _live_parts(self, before: int | None = None) -> _PartsByLevel:
+    def _live_parts(self, before: float = math.inf) -> _PartsByLevel:
         """The parts that no merged part covers."""
         stored = defaultdict(list)
         for path in files.matches(self._spark, f"{self._path}/*/part=*"):
@@ -91,7 +92,7 @@ class UpsertTable:
 
         live, covered = {}, -1
         for level in sorted(stored, reverse=True):
-            parts = sorted(p for p in stored[level] if covered < p and (before is None or p < before))
+            parts = sorted(part for part in stored[level] if covered < part < before)
             if parts:
                 live[level], covered = parts, parts[-1]
         return live
@@ -122,7 +123,8 @@ class UpsertTable:
         # The oldest part is usually by far the largest, and need not be shuffled for a few changes.
         part = F.col("part")
         changed = rows.where(part > oldest).groupBy(*self.keys).agg(F.max(part).alias("newest"))
-        return rows.join(changed, self.keys, "left").where(part == F.coalesce("newest", part))
+        dated = join_totals(rows, changed, self.keys, "left")
+        return dated.where(part == F.coalesce("newest", part))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("removed")).select(*self._schema.names).drop("removed")

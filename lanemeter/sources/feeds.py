@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanemeter import files
 from lanemeter.sources.logs import text_to_lines
@@ -15,6 +16,13 @@ from lanemeter.sources.text import with_origin
 
 FILES_PER_BATCH = 1000
 KAFKA_SCHEME = "kafka://"
+PRODUCED_PREFIX = "produced:"
+
+# The columns that the two producer jobs write, together.
+_PRODUCED = """
+    request_id BIGINT, mail_no BIGINT, topic STRING, mail_key STRING, payload STRING,
+    queue_name STRING, sender STRING, recipient STRING, subject STRING, body STRING,
+    created_ms BIGINT"""
 
 
 class Feed(Protocol):
@@ -46,6 +54,35 @@ class FileFeed:
         )
 
 
+@dataclass(frozen=True)
+class ProducedFeed:
+    """The folder of a producer job as rows of `topic_mails` or `queue_mails`.
+
+    A `mail_id` packs the request and the mail's number together, and serves as its offset in the
+    only partition. A mail counts as published when its file was written.
+    """
+
+    path: str
+    table: str
+    run_id: int = 0
+
+    def open(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
+        options = file_stream_options(min(FILES_PER_BATCH, max_records or FILES_PER_BATCH))
+        produced = spark.readStream.schema(_PRODUCED).options(**options).parquet(self.path)
+        mail_id = F.col("request_id") * 2**31 + F.col("mail_no")
+        written_at = F.col("_metadata.file_modification_time")
+        columns = {
+            "mail_id": mail_id,
+            "run_id": F.lit(self.run_id),
+            "partition_no": F.lit(0),
+            "offset_no": mail_id,
+            "created_at": F.timestamp_millis("created_ms"),
+            "published_at": written_at,
+            "enqueued_at": written_at,
+        }
+        return produced.withColumns(columns).to(StructType.fromDDL(SCHEMAS[self.table]))
+
+
 @dataclass(frozen=True)
 class LogFeed:
     """Log files picked up as they are rolled into a location, in either form `read_log` takes."""
@@ -108,9 +145,15 @@ class KafkaFeed:
 
 
 def as_feed(source: str | Feed, table: str) -> Feed:
-    """A feed, or its location: Parquet files of that table, or `kafka://host:port/topic,topic`."""
+    """A feed, or its location.
+
+    That is a folder of Parquet files of the table, `produced:` and a producer job's destination,
+    or `kafka://host:port/topic,topic`.
+    """
     if not isinstance(source, str):
         return source
+    if source.startswith(PRODUCED_PREFIX):
+        return ProducedFeed(source.removeprefix(PRODUCED_PREFIX), table)
     if source.startswith(KAFKA_SCHEME):
         servers, _, topics = source.removeprefix(KAFKA_SCHEME).partition("/")
         return KafkaFeed(servers, topics.split(","))
@@ -123,7 +166,7 @@ def as_log_feed(log: str | LogFeed) -> LogFeed:
 
 
 def file_stream_options(files_per_batch: int) -> dict[str, object]:
-    """Options for watching a folder tree. By default Spark would skip files that are a week late."""
+    """Options for watching a folder tree. By default Spark skips files that are a week late."""
     return {
         "maxFileAge": "36500d",
         "maxFilesPerTrigger": files_per_batch,

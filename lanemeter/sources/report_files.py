@@ -61,5 +61,5 @@ def _read_loose(spark: SparkSession, paths: list[str], test_id: int) -> DataFram
             layout_of(F.col("line_text")).alias("layout"),
         )
     )
-    described = lines.join(broadcast_if_small(headers, headers.count()), "file_id")
+    described = lines.join(broadcast_if_small(headers), "file_id")
     return described.select(*_FILE, "line_no", "line_text")

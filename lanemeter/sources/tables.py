@@ -51,8 +51,15 @@ def is_table(location: str) -> bool:
 
 
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read Parquet from any location with the schema of the named table."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    """Read any location with the schema of the named table.
+
+    It holds Parquet unless it ends in `.csv`, as hand-kept sheets do. A CSV file must have the
+    table's columns as its header; a field that does not fit its type is null.
+    """
+    reader = spark.read.schema(SCHEMAS[table])
+    if path.rstrip("/").endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, escape='"')
+    return reader.parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

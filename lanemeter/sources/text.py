@@ -17,9 +17,12 @@ _BYTES_PER_BLOCK_BITS = 40
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Add the file's `uri` and `modified_at`, and the split's offset, to the rows of a text scan."""
+    """The rows of a text scan with their file's `uri` and `modified_at`, and their split's offset.
+
+    Bytes that are not UTF-8 become replacement characters.
+    """
     return text.select(
-        "value",
+        F.make_valid_utf8("value").alias("value"),
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -54,7 +57,7 @@ def with_line_numbers(text: DataFrame) -> DataFrame:
     )
     shift = F.col("earlier_lines") - F.col("first_place") + 1
     shifts = checkpointed(counted.select("uri", "split_start", shift.alias("shift")))
-    shifted = placed.join(broadcast_if_small(shifts, shifts.count()), ["uri", "split_start"])
+    shifted = placed.join(broadcast_if_small(shifts), ["uri", "split_start"])
     return shifted.withColumn("line_no", F.col("place") + F.col("shift"))
 
 

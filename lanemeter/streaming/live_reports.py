@@ -12,6 +12,7 @@ from lanemeter.plans.logs.reports import (
     merged_subject_tallies,
     subject_report_from,
     subject_tallies,
+    subject_totals,
 )
 from lanemeter.session import workspace
 from lanemeter.sinks.upserts import UpsertTable
@@ -111,7 +112,8 @@ def live_subject_report_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tallies.upsert(subject_tallies(feed.lines(batch)), batch_id)
-        report.upsert(subject_report_from(tallies.touched_by(batch_id, "run_id")), batch_id)
+        touched_runs = subject_totals(tallies.touched_by(batch_id, "run_id"))
+        report.upsert(subject_report_from(touched_runs), batch_id)
 
     job = StreamingJob(spark, output, follow, report.read)
     return job.for_each_batch("report", feed.open(spark), handle)

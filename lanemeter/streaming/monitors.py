@@ -128,7 +128,8 @@ def failure_bursts_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reach = batch.groupBy("run_id").agg(
-            (F.min("start_ms") - max_gap).alias("from_ms"), (F.max("end_ms") + max_gap).alias("to_ms")
+            (F.min("start_ms") - max_gap).alias("from_ms"),
+            (F.max("end_ms") + max_gap).alias("to_ms"),
         )
         touched = checkpointed(
             bursts.read(before=batch_id, matching=batch.select("run_id"))
@@ -137,7 +138,8 @@ def failure_bursts_job(
             .drop("from_ms", "to_ms")
         )
         fresh = batch.groupBy("run_id", session_cell("start_ms", max_gap)).agg(*merge).drop("cell")
-        spans = number_sessions(fresh.unionByName(touched), ["run_id"], "start_ms", "end_ms", max_gap)
+        spans = fresh.unionByName(touched)
+        spans = number_sessions(spans, ["run_id"], "start_ms", "end_ms", max_gap)
         merged = bursts.upsert(spans.groupBy("run_id", "session_no").agg(*merge), batch_id, touched)
         is_alert = F.col("failures") >= min_failures
         alerts.upsert(merged.where(is_alert), batch_id, remove=touched.where(is_alert))

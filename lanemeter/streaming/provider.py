@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemeter.functions.sending import is_delivered
-from lanemeter.operators.frames import restrict
+from lanemeter.operators.frames import join_totals, restrict, union_all
 from lanemeter.parsing.mails import decode_attempts
 from lanemeter.sources.tables import read_as
 
@@ -51,8 +51,9 @@ class RecordedProvider:
         last_used = answers.groupBy("mail_id").agg(
             F.coalesce(first_delivery, F.max("attempt_no")).alias("last_used")
         )
-        used = answers.distinct().join(last_used, "mail_id").where("attempt_no <= last_used")
-        return used.drop("last_used").join(requests, "mail_id", "right")
+        used = join_totals(answers, last_used, ["mail_id"]).where("attempt_no <= last_used")
+        sent = used.drop("last_used").distinct().join(requests, "mail_id")
+        return union_all([sent, requests.join(last_used, "mail_id", "left_anti")])
 
     def _recorded_for(self, requests: DataFrame) -> DataFrame:
         attempts = read_as(requests.sparkSession, self.attempts, "send_attempts")

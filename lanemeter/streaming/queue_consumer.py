@@ -31,11 +31,13 @@ def queue_consumer_job(
     output: str,
     follow: bool = False,
     horizon: str | None = None,
-    *,
     lanes: Mapping[str, QueueLane] = QUEUE_LANES,
 ) -> StreamingJob:
     """Work off the queues with one listener, and one record of progress, per lane.
 
+    `lanes` gives each lane its queue and concurrency, on the command line as in
+    `high=high-priority-mails/5-10`.
+
     `sends/<lane>` holds every attempt and `log/<lane>` the delivery log. `mails/<lane>` has a
     folder for each status, so whole mails that are `retrying` or `waiting` can be fed in again.
     The result has one row per mail.
@@ -87,7 +89,7 @@ def _log_lines(sends: DataFrame, setting: str) -> DataFrame:
     attempts = sends.where(F.col("attempt_no").isNotNull())
     settings = attempts.groupBy("run_id").agg(_setting_line(F.min("finished_ms"), setting))
     lines = attempts.withColumn("kind", F.explode(log_format.queue_attempt_kinds())).select(
-        "run_id", log_format.queue_attempt_line(F.col("kind")).alias("line_text")
+        "run_id", log_format.queue_attempt_line().alias("line_text")
     )
     return settings.unionByName(lines)
 

@@ -73,7 +73,9 @@ def failed_mails(spark: SparkSession, output: str) -> DataFrame:
         .where(F.col("attempts_used") > 0)
         .where(F.col("status") != DELIVERED)
         .withColumn("status", status)
-        .select("mail_id", "queue_name", "attempts_used", "status", "last_outcome", "last_http_status")
+        .select(
+            "mail_id", "queue_name", "attempts_used", "status", "last_outcome", "last_http_status"
+        )
     )
 
 

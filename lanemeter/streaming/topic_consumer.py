@@ -36,11 +36,13 @@ def topic_consumer_job(
     output: str,
     follow: bool = False,
     horizon: str | None = None,
-    *,
     lanes: Mapping[str, TopicLane] = TOPIC_LANES,
 ) -> StreamingJob:
     """Consume the topics with one query per lane, each with its own batch, wait and progress.
 
+    `lanes` gives each lane to consume its consumers, batch per consumer and wait, on the command
+    line as in `high=6/50/5 low=1/200/10000`.
+
     A failed send is recorded and not retried. `sends/<lane>` has a folder for each outcome: dead
     letters keep their payload and reason there, and undelivered mails their request. The
     delivery log goes to `log/<lane>`. The result has one row per mail.

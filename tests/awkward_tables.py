@@ -23,7 +23,7 @@ TOPICS = [HIGH_TOPIC, LOW_TOPIC] * 4 + ["HIGH-x", "Low x-y", "bulk-highlights",
 RECIPIENTS = ["a@x.test", "A@x.test", " a@x.test\u3000", "a|b", "", "two\r\nlines", "~*é 📬%20"]
 SUBJECTS = ["VIP", "STANDARD"] * 3 + ["vip STANDARD", "STD", "ſtandard", " ", 'Error, "x"', "a|b"]
 RANGES = ["1-2", "5-10", "5-8", "10-20"] * 2 + ["Unknown", "8", "-4", "5-", "2-4-6", "1-1234567890"]
-TIMES = [Decimal(text) for text in ("0.00", "0.10", "0.20", "0.30", "0.30", "1.15", "99.99", "-0.10")]
+TIMES = [*map(Decimal, ("0.00", "0.10", "0.20", "0.30", "0.30", "1.15", "99.99", "-0.10"))]
 
 BROKEN_PAYLOADS = [
     None,
@@ -93,7 +93,8 @@ def at(milliseconds: float) -> datetime:
 
 
 def _offset_ms(dice: random.Random) -> int:
-    return dice.choice([0, 0, 16_384, 8_388_000, 90_000_000]) + 500 * dice.randrange(12) + dice.randrange(2)
+    period = dice.choice([0, 0, 16_384, 8_388_000, 90_000_000])
+    return period + 500 * dice.randrange(12) + dice.randrange(2)
 
 
 def _with_copies(dice: random.Random, rows: list[tuple]) -> list[tuple]:
@@ -262,7 +263,8 @@ def _subject_reports(dice: random.Random) -> list[tuple]:
 def _report_files(dice: random.Random) -> list[tuple]:
     texts = ["", "\n", "\ufeff", "x;y\n1;2", LAYOUTS[0].header, "\n" + LAYOUTS[0].header]
     for layout in LAYOUTS * 6:
-        rows = [",".join(dice.choice(_CSV_FIELDS[f.type]) for f in layout.fields) for _ in range(14)]
+        pools = [_CSV_FIELDS[field.type] for field in layout.fields]
+        rows = [",".join(map(dice.choice, pools)) for _ in range(14)]
         rows += ["", " ", layout.header, rows[0], rows[0] + ",1", rows[0].rpartition(",")[0]]
         dice.shuffle(rows)
         ending = dice.choice(["\n", "\r\n"])
@@ -290,7 +292,7 @@ def _scenarios(dice: random.Random) -> list[tuple]:
             reports = dice.choice([(first, first), (first, first + 2)] * 6 + wide)
             for lane in dice.choice([["high", "low"]] * 9 + [["high"]]):
                 load = (mostly(100, 100, 200), dice.choice(["burst", "sequential"] * 5 + [None]))
-                five = (mostly(4, 4, 10), mostly(2, 2, 4), mostly(2), mostly(50, 200, 250), mostly(5))
+                five = mostly(4, 4, 10), mostly(2, 2, 4), mostly(2), mostly(50, 200, 250), mostly(5)
                 notes = (free_form("sec"), free_form("sec"), 1, free_form("%"), free_form("%"))
                 rows.append((test_id, scenario_no, lane, *reports, *load, *five, *notes))
     return rows

@@ -46,6 +46,15 @@ def test_a_streaming_job_runs_until_its_input_is_worked_off(awkward_dir, tmp_pat
     assert "first_delivered_ms" in capsys.readouterr().out
 
 
+def test_lane_settings_can_be_given(awkward_dir, tmp_path):
+    records, provider = (table_path(awkward_dir, t) for t in ("topic_mails", "send_attempts"))
+    locations = ["--records", records, "--provider", provider, "--output", str(tmp_path)]
+    assert main(["topic-consumer", *locations, "--lanes", "low=2/100/50"]) == 0
+    assert [path.name for path in (tmp_path / "progress").iterdir()] == ["low"]
+    with pytest.raises(SystemExit, match="2"):
+        main(["topic-consumer", *locations, "--lanes", "low=2/100"])
+
+
 def test_a_query_writes_its_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "capacity_check", "--data", awkward_dir, "--output", output]) == 0

@@ -40,15 +40,17 @@ def by_lane_and_day(columns: str, data_dir: str) -> dict[tuple, list]:
 
 
 def test_steady_latency(spark, data_dir):
-    groups = brute_force.grouped(select("run_id, lane, latency_ms", "topic_deliveries", data_dir), 2)
+    latencies = select("run_id, lane, latency_ms", "topic_deliveries", data_dir)
+    groups = brute_force.grouped(latencies, 2)
     expected = sorted((*key, *brute_force.clipped(values)) for key, values in groups.items())
     assert_close(query(spark, "steady_latency", data_dir), expected)
 
 
 def test_partition_load_predicted(spark, data_dir):
-    mails = select("DISTINCT topic, mail_key, mail_id", "topic_mails", data_dir, "mail_key NOT NULL")
+    columns = "DISTINCT topic, mail_key, mail_id"
+    topics = brute_force.grouped(select(columns, "topic_mails", data_dir, "mail_key NOT NULL"), 1)
     expected = []
-    for ((topic,), keys), count in itertools.product(brute_force.grouped(mails, 1).items(), (4, 6, 8)):
+    for ((topic,), keys), count in itertools.product(topics.items(), (4, 6, 8)):
         loads = Counter(brute_force.murmur2(key.encode()) % count for key, _ in keys)
         expected += [(topic, count, p, loads[p], loads[p] / len(keys)) for p in range(count)]
     assert_close(query(spark, "partition_load_predicted", data_dir), sorted(expected))
@@ -123,7 +125,8 @@ def test_setting_ratings(spark, data_dir):
 
 def test_latency_model_and_its_saved_copy(spark, data_dir, tmp_path):
     key, sizes = "lane, test_id, scenario_no", ("num_mail", *FIVE_SETTINGS)
-    features = ", ".join(f"ln({name})" for name in sizes) + ", load_mode IS NOT DISTINCT FROM 'burst'"
+    is_burst = "load_mode IS NOT DISTINCT FROM 'burst'"
+    features = ", ".join([*(f"ln({name})" for name in sizes), is_burst])
     positive = " AND ".join(f"{name} > 0" for name in sizes)
     rows = select(f"{key}, 1, {features}", "scenarios", data_dir, positive)
     measured = {row[:3]: row[3] for row in select(f"{key}, mean_avg_s", "measured_rows", data_dir)}
@@ -133,7 +136,8 @@ def test_latency_model_and_its_saved_copy(spark, data_dir, tmp_path):
         training = [row for row in own if measured.get(row[:3], 0) > 0]
         targets = np.log([measured[row[:3]] for row in training])
         fit = np.linalg.lstsq(np.array([row[3:] for row in training], float), targets)[0]
-        expected += [(*row[1:3], lane, measured.get(row[:3]), math.exp(fit @ row[3:])) for row in own]
+        for row in own:
+            expected.append((*row[1:3], lane, measured.get(row[:3]), math.exp(fit @ row[3:])))
 
     inputs = (table_path(data_dir, table) for table in ("scenarios", "consumer_reports"))
     result = latency_model_job(spark, *inputs, str(tmp_path))
@@ -154,7 +158,8 @@ def test_rate_limit_model_and_its_saved_copy(spark, data_dir, tmp_path):
             attempts[in_flight] += 1
             limited[in_flight] += int(status == 429)
 
-    result = rows_of(rate_limit_model_job(spark, table_path(data_dir, "send_attempts"), str(tmp_path)))
+    table = table_path(data_dir, "send_attempts")
+    result = rows_of(rate_limit_model_job(spark, table, str(tmp_path)))
     assert [row[:3] for row in result] == [(x, attempts[x], limited[x]) for x in sorted(attempts)]
 
     # The likelihood is highest where the residuals cancel, both plainly and weighted by the load.
@@ -182,7 +187,8 @@ def test_recommendations_are_untried_affordable_and_really_fast(spark):
             pair = tuple(tuple(map(dice.choice, choices)) for _ in range(2))
             tried.add(pair)
             for lane, settings in zip(("high", "low"), pair):
-                seconds = Decimal(f"{machine * true_latency(settings) * dice.uniform(0.9, 1.1):.2f}")
+                measured = machine * true_latency(settings) * dice.uniform(0.9, 1.1)
+                seconds = Decimal(f"{measured:.2f}")
                 scenarios.append((test_id, number, lane, number, number, 1000, "burst", *settings))
                 reports.append((test_id, number, lane, "0", 10, seconds, seconds, 20))
 
@@ -205,8 +211,9 @@ def test_lasting_shifts_are_found_and_passing_ones_are_not(spark):
 
     def run(run_id: int, hours: int, factors: dict[int, float]) -> list[tuple]:
         levels = [200 * dice.lognormvariate(0, 0.1) * factors.get(h, 1) for h in range(hours)]
+        delays = [1] * 20 + [900]
         return [
-            ("topic", run_id, "low", hour * HOUR_MS + i, round(level * dice.choice([1] * 20 + [900])))
+            ("topic", run_id, "low", hour * HOUR_MS + i, round(level * dice.choice(delays)))
             for hour, level in enumerate(levels)
             for i in range(15)
         ]
@@ -218,12 +225,16 @@ def test_lasting_shifts_are_found_and_passing_ones_are_not(spark):
         ("queue", 4, "low", None, 5),
     ]
     schema = "transport STRING, run_id BIGINT, lane STRING, sent_ms BIGINT, latency_ms BIGINT"
-    shifts = latency_shifts(frame(spark, schema, latencies))
-    assert rows_of(shifts, "run_id", "direction", "start_ms", "hours") == [
-        (1, "faster", 290 * HOUR_MS, 10),
-        (1, "slower", 100 * HOUR_MS, 30),
+    periods = latency_shifts(frame(spark, schema, latencies))
+    assert rows_of(periods, "run_id", "period", "direction", "start_ms", "hours") == [
+        (1, 1, "normal", 0, 100),
+        (1, 2, "slower", 100 * HOUR_MS, 30),
+        (1, 3, "normal", 130 * HOUR_MS, 160),
+        (1, 4, "faster", 290 * HOUR_MS, 10),
+        (2, 1, "normal", 0, 280),
     ]
-    assert [factor for (factor,) in rows_of(shifts, "factor")] == pytest.approx([0.4, 2], rel=0.1)
+    factors = [factor for *_, factor in rows_of(periods, "run_id", "period", "factor")]
+    assert factors == pytest.approx([1, 2, 1, 0.4, 1], rel=0.1)
 
 
 def test_queue_deliveries_are_timed_by_their_printed_time_in_utc(spark):

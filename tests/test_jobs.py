@@ -10,7 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanemeter import catalog
-from lanemeter.jobs.archive import ReportArchive, report_archive_merge_job, report_history_append_job
+from lanemeter.jobs.archive import (
+    ReportArchive,
+    report_archive_merge_job,
+    report_history_append_job,
+)
 from lanemeter.jobs.daily import daily_latency_job
 from lanemeter.jobs.dashboards import concurrency_analysis_job, consumer_dashboard_job
 from lanemeter.jobs.delivery_logs import consumer_log_job, queue_log_job
@@ -22,10 +26,17 @@ from lanemeter.jobs.loads import (
     scenarios_load_job,
 )
 from lanemeter.jobs.producers import topic_producer_job
-from lanemeter.jobs.reports import consumer_report_job, priority_report_job, subject_report_job
+from lanemeter.jobs.reports import (
+    consumer_report_job,
+    priority_report_job,
+    subject_report_job,
+    topic_reports_job,
+)
 from lanemeter.parsing.report_rows import CONSUMER, PRIORITY, SUBJECT
+from lanemeter.plans.logs.reports import subject_report
+from lanemeter.plans.tuning.comparison import compare_reports
 from lanemeter.sources.report_files import upload_lines
-from lanemeter.sources.tables import table_path
+from lanemeter.sources.tables import read_table, table_path
 from tests.awkward_tables import at
 from tests.brute_force import grouped
 from tests.support import (
@@ -69,7 +80,8 @@ def subfolders(folder: Path) -> list[str]:
 )
 def test_text_files_give_the_same_result_as_the_table(spark, data_root, tmp_path, job, table, name):
     data_dir = data_root / "sf0.001"
-    for (run_id, log_file), lines in grouped(rows_of(run_sql(f"FROM {table}", data_dir)), 2).items():
+    files = grouped(rows_of(run_sql(f"FROM {table}", data_dir)), 2)
+    for (run_id, log_file), lines in files.items():
         by_number = dict(lines)
         text = [by_number.get(number, "") for number in range(1, max(by_number) + 1)]
         write_log(tmp_path / "logs" / f"run_id={run_id}" / log_file, text)
@@ -103,6 +115,26 @@ def test_the_priority_report_weights_by_mail_and_puts_high_first(spark, tmp_path
     assert written == [PRIORITY.header, "4,high,2.00,5.00", "4,low,0.01,0.01"]
 
 
+def test_both_topic_reports_keep_one_number_across_a_stop(spark, tmp_path):
+    lines = [*[delivery("high", 0, 1000)] * 3, delivery("HIGH-x", 1, 5000), "ERROR"]
+    arguments = write_log(tmp_path / "mail.log", lines), str(tmp_path / "a"), str(tmp_path / "b")
+    with dying_after_write("b/part=0"), pytest.raises(Interrupted):
+        topic_reports_job(spark, *arguments)
+    assert rows_of(topic_reports_job(spark, *arguments)) == [(0, "high", 2.0, 5.0)]
+    assert text_lines(tmp_path, "*.csv") == [
+        CONSUMER.header,
+        "0,high,0,3,1.00,1.00,4,1",
+        "0,HIGH-x,1,1,5.00,5.00,4,1",
+        PRIORITY.header,
+        "0,high,2.00,5.00",
+    ]
+
+
+def test_the_subject_report_needs_no_output_location(spark, awkward_dir):
+    report = subject_report(read_table(spark, awkward_dir, "queue_log"))
+    assert_same(report, run_sql(catalog.sql("subject_report_job"), awkward_dir))
+
+
 def test_the_subject_report_takes_the_last_setting_in_line_order(spark, tmp_path):
     lines = [
         "2026-03-01 10:00:09 INFO  - Starting HighConsumers. Concurrency range: 9-9",
@@ -159,9 +191,10 @@ def test_unusable_scenarios_are_listed_apart(spark, awkward_dir, tmp_path):
 
 def test_concurrency_curves_are_written_in_axis_order(spark, tmp_path):
     rows = ["0,VIP,10-20,0.45,0.60,9,0", "0,VIP,Unknown,1,1,9,0", "0,VIP,5-10,1.19,1.96,9,0"]
+    more_rows = ["0,VIP,5-10,1.09,1.77,9,0", "0,X,5-8,2,2,9,0"]
     reports = [
         write_log(tmp_path / "a.csv", [SUBJECT.header, *rows]),
-        write_log(tmp_path / "b.csv", [SUBJECT.header, "0,VIP,5-10,1.09,1.77,9,0", "0,X,5-8,2,2,9,0"]),
+        write_log(tmp_path / "b.csv", [SUBJECT.header, *more_rows]),
     ]
     concurrency_analysis_job(spark, reports, str(tmp_path / "curves"))
     written = pq.read_table(tmp_path / "curves" / "part=0").to_pydict()
@@ -220,7 +253,8 @@ def test_an_interrupted_or_repeated_merge_ends_in_the_same_archive(spark, awkwar
 
 def test_an_older_upload_that_comes_later_does_not_replace_a_newer_one(spark, tmp_path):
     archive = ReportArchive(spark, str(tmp_path))
-    for file_id, uploaded_ms, origin, seconds in [(1, 5, "added", 1), (2, 4, "added", 1), (3, 6, "replaced", 3)]:
+    steps = [(1, 5, "added", 1), (2, 4, "added", 1), (3, 6, "replaced", 3)]
+    for file_id, uploaded_ms, origin, seconds in steps:
         text = f"{CONSUMER.header}\n0,high,0,1,{file_id},9,1,0"
         upload = frame(spark, "report_files", [(file_id, 1, "", at(uploaded_ms), text)])
         archive.merge_uploads(upload_lines(upload))
@@ -258,3 +292,11 @@ def test_the_daily_summary_counts_each_file_once(spark, tmp_path):
         daily_latency_job(spark, first, summary)
     assert rows_of(daily_latency_job(spark, second, summary)) == expected
     assert rows_of(daily_latency_job(spark, str(tmp_path / "logs"), summary)) == expected
+
+
+def test_two_lists_of_reports_are_compared_by_their_unweighted_means(spark):
+    times = {0: (900, "2", "4"), 1: (1, "4", "6"), 2: (5, "1.5", "5"), 3: (5, "9", "9")}
+    rows = [(1, n, "high", "0", m, Decimal(a), Decimal(b), m) for n, (m, a, b) in times.items()]
+    rows.append((1, 0, "only in the baseline", "0", 1, Decimal(1), Decimal(1), 1))
+    result = compare_reports(frame(spark, "consumer_reports", rows), baseline=[0, 1], candidate=[2])
+    assert rows_of(result) == [(1, "high", 3.0, 1.5, -50.0, 5.0, 5.0, 0.0)]

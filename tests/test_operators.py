@@ -20,6 +20,7 @@ from lanemeter.operators.ridge import two_way_effects
 from lanemeter.operators.running import max_of, row_count, running, sum_of
 from lanemeter.operators.sessions import number_sessions
 from lanemeter.operators.skyline import skyline
+from lanemeter.session import settings
 from tests import brute_force
 from tests.support import assert_close, frame, rows_of
 
@@ -57,10 +58,40 @@ def test_running_aggregates_carry_across_blocks(spark, dice, exclusive, descendi
     assert rows_of(result, "tie", "rows", "sum", "max", "rows_total") == sorted(expected)
 
 
+def test_running_aggregates_can_be_ordered_by_text_first(spark, dice):
+    data = sorted({(dice.choice("aBé"), dice.randrange(-20, 20)) for _ in range(80)})
+    rows = frame(spark, "file STRING, line BIGINT", data)
+    result = running(rows, [], ["file", "line"], {"n": row_count()}, position="line", block_bits=2)
+    assert rows_of(result) == [(*row, place) for place, row in enumerate(data, start=1)]
+
+
+def test_one_large_group_is_spread_over_the_tasks(spark):
+    rows = spark.range(40_000).withColumn("key", F.lit("hot"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = running(rows, ["key"], ["id"], {"n": row_count()}, block_bits=8)
+        sizes = rows_of(numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") > 0)))
+    assert max(size for _, size in sizes) < 10_000
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_totals(spark):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    joined = frames.join_totals(rows, rows.groupBy("key").count(), ["key"])
+    low_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 20_000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 20_000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with settings(spark, low_limits):
+        assert len(joined.collect()) == 30_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sessions_merge_overlapping_spans_across_blocks(spark, dice):
     starts = list(accumulate(dice.choice([0, 1, 3, 4, 9000]) for _ in range(200)))
     spans = [(1, start, start + dice.choice([0, 0, 0, 2, 20_000])) for start in starts]
-    result = number_sessions(frame(spark, "key INT, a BIGINT, b BIGINT", spans), ["key"], "a", "b", 3)
+    rows = frame(spark, "key INT, a BIGINT, b BIGINT", spans)
+    result = number_sessions(rows, ["key"], "a", "b", 3)
     expected, reach, session = [], -math.inf, 0
     for key, start, end in spans:
         session, reach = session + (start - reach > 3), max(reach, end)
@@ -95,7 +126,9 @@ def test_range_join_handles_ranges_of_every_width(spark, dice):
 
 @pytest.mark.parametrize("points_per_task", [10_000, 40])
 def test_inversions_equal_the_count_over_all_pairs(spark, dice, points_per_task):
-    places = {(dice.choice([0, 0, 0, 1, 2]), dice.randrange(25), dice.randrange(25)) for _ in range(600)}
+    keys = [0, 0, 0, 1, 2]
+    places = {(dice.choice(keys), dice.randrange(25), dice.randrange(25)) for _ in range(600)}
+    places |= {(4, 0, 1), (4, 1, 0), (4, 1, 1)}
     places |= {(0, LONGEST, LONGEST - 1), (0, LONGEST - 1, LONGEST), (3, 0, 0)}
     points = [(*place, dice.randrange(4)) for place in sorted(places)]
     rows = frame(spark, "key INT, x BIGINT, y BIGINT, weight BIGINT", points)
@@ -124,7 +157,8 @@ def test_skyline_keeps_exactly_the_unbeaten_points(spark, dice):
 def test_chains_are_followed_to_their_ends(spark):
     links = [("long", n, n - 1 if n else None) for n in range(40)]
     links += [("star", n, 0 if n else None) for n in range(5)]
-    result = follow_to_end(frame(spark, "key STRING, node INT, next INT", links), ["key"], "node", "next")
+    rows = frame(spark, "key STRING, node INT, next INT", links)
+    result = follow_to_end(rows, ["key"], "node", "next")
     assert rows_of(result, "key", "node", "end", "steps") == [
         (key, node, 0, node if key == "long" else min(node, 1)) for key, node, _ in links
     ]
@@ -194,7 +228,13 @@ def test_logistic_curve_converges_despite_a_far_outlier(spark):
 
 @pytest.mark.parametrize(
     "counts",
-    [[], [(1, 5, 0), (2, 5, 0)], [(1, 5, 2)], [(1, 5, 0), (2, 5, 5)], [(1, 5, 5), (2, 5, 3), (3, 5, 0)]],
+    [
+        [],
+        [(1, 5, 0), (2, 5, 0)],
+        [(1, 5, 2)],
+        [(1, 5, 0), (2, 5, 5)],
+        [(1, 5, 5), (2, 5, 3), (3, 5, 0)],
+    ],
 )
 def test_logistic_curve_has_no_fit_without_overlap(spark, counts):
     assert fit_logistic(spark, counts) is None
@@ -205,10 +245,13 @@ def test_bootstrap_bands_do_not_depend_on_partitioning(spark, dice):
     rows = frame(spark, "key STRING, v BIGINT", data)
     bands = rows_of(bootstrap_mean(rows.coalesce(1), ["key"], "v"))
     assert bands[0] == ("flat", 7.0, 7.0)
-    assert bands == rows_of(bootstrap_mean(rows.repartition(7).sortWithinPartitions("v"), ["key"], "v"))
+    scattered = rows.repartition(7).sortWithinPartitions("v")
+    assert bands == rows_of(bootstrap_mean(scattered, ["key"], "v"))
 
 
-@pytest.mark.parametrize(("limit", "exact", "kept"), [(9, False, [2, 5]), (1, True, [2, 5]), (1, False, [2, 3, 4, 5])])
+@pytest.mark.parametrize(
+    ("limit", "exact", "kept"), [(9, False, [2, 5]), (1, True, [2, 5]), (1, False, [2, 3, 4, 5])]
+)
 def test_restrict_falls_back_when_the_keys_are_too_many(spark, monkeypatch, limit, exact, kept):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", limit)
     wanted = spark.range(9).where(F.col("id").isin(2, 5))

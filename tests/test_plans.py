@@ -5,7 +5,9 @@ import re
 import pytest
 
 from lanemeter import catalog
+from lanemeter.parsing.payloads import decode_payloads
 from lanemeter.session import settings
+from lanemeter.sources.tables import read_table
 
 QUERIES = catalog.queries()
 
@@ -33,12 +35,17 @@ def final_plan(spark, name: str, data_dir: str) -> str:
 
 @pytest.mark.parametrize("name", SCANS)
 def test_running_aggregates_read_their_tables_once(spark, awkward_dir, name):
-    assert final_plan(spark, name, awkward_dir).count("FileScan") == SCANS[name]
+    scans = re.findall("FileScan|Scan ExistingRDD", final_plan(spark, name, awkward_dir))
+    assert len(scans) == SCANS[name]
 
 
 @pytest.mark.parametrize(
     ("name", "costly_call"),
-    [("consumer_throughput", "regexp_extract("), ("mail_payload_parse", "parseJson(")],
+    [
+        ("consumer_throughput", "split(regexp_extract("),
+        ("consumer_throughput", "RLIKE("),
+        ("mail_payload_parse", "parseJson("),
+    ],
 )
 def test_parsing_runs_once_per_row_and_in_the_jvm(spark, awkward_dir, name, costly_call):
     plan = final_plan(spark, name, awkward_dir)
@@ -51,5 +58,14 @@ def test_range_and_dominance_conditions_need_no_nested_loop(spark, awkward_dir,
     assert not re.search("Cartesian|NestedLoop|Broadcast", final_plan(spark, name, awkward_dir))
 
 
+def test_decoding_does_not_make_the_mails_look_small_enough_to_broadcast(spark, awkward_dir):
+    def estimated_bytes(rows) -> int:
+        return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+    records = read_table(spark, awkward_dir, "topic_mails")
+    assert estimated_bytes(decode_payloads(records)) >= estimated_bytes(records)
+
+
 def test_the_slowest_deliveries_are_picked_before_the_shuffle(spark, awkward_dir):
-    assert re.search("WindowGroupLimit .*Partial", final_plan(spark, "slowest_deliveries", awkward_dir))
+    plan = final_plan(spark, "slowest_deliveries", awkward_dir)
+    assert re.search("WindowGroupLimit .*Partial", plan)

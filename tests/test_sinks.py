@@ -1,5 +1,7 @@
 """Stored tables and logs take every batch once and show only finished writes."""
 
+import random
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -59,6 +61,20 @@ def test_merging_counts_each_batch_once_across_merged_parts(spark, tmp_path):
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"part=3", "part=4"}
 
 
+def test_removals_outlive_merging_and_few_parts_are_read(spark, tmp_path):
+    table, expected = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in=2), {}
+    dice = random.Random(2)
+    for batch in range(11):
+        *written, gone = dice.sample(range(7), 3)
+        rows = frame(spark, SCHEMA, [(key, batch) for key in written])
+        table.upsert(rows, batch, remove=frame(spark, SCHEMA, [(gone, None)]))
+        expected |= dict.fromkeys(written, batch)
+        expected.pop(gone, None)
+        assert dict(rows_of(table.read())) == expected
+    read = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert read == {"merged-3/part=7", "merged-1/part=9", "changes/part=10"}
+
+
 def test_a_log_takes_each_batch_once(spark, tmp_path):
     for batch, text in [(0, "größer"), (0, "größer"), (1, "next")]:
         append_log(frame(spark, "line_text STRING", [(text,)]), str(tmp_path), batch)

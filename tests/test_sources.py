@@ -10,7 +10,7 @@ from lanemeter.session import settings, shared_folder, workspace
 from lanemeter.sources.feeds import KafkaFeed, as_feed
 from lanemeter.sources.logs import read_log
 from lanemeter.sources.report_files import read_report_lines
-from lanemeter.sources.tables import SCHEMAS
+from lanemeter.sources.tables import SCHEMAS, read_as
 from tests.awkward_tables import at
 from tests.support import frame, rows_of
 
@@ -68,6 +68,13 @@ def test_files_are_named_from_the_location_that_was_read(spark, tmp_path, locati
     assert rows_of(read_log(spark, f"{tmp_path}/{location}"), "log_file") == [(name,)]
 
 
+def test_a_run_folder_counts_above_the_location_but_not_without_a_number(spark, tmp_path):
+    inside = write(tmp_path / "run_id=5" / "host" / "mail.log", b"[run x] a")
+    write(tmp_path / "other" / "run_id=old" / "mail.log", b"b")
+    assert rows_of(read_log(spark, inside)) == [(5, "host/mail.log", 1, "[run x] a")]
+    assert rows_of(read_log(spark, str(tmp_path / "other"))) == [(0, "run_id=old/mail.log", 1, "b")]
+
+
 def test_report_files_of_both_generations_are_combined(spark, tmp_path):
     old = f"\ufeff{OLD_CONSUMER.header}\r\n0,high,1,5,0.1,2,5\r\n\r\n0,high,1,5,n/a,2,5\r\n"
     new = f'{CONSUMER.header}\n0,"a,""b""",,5,-0.04,2.5,5,3'
@@ -82,6 +89,22 @@ def test_report_files_of_both_generations_are_combined(spark, tmp_path):
     assert rows_of(bad_rows(lines, CONSUMER.kind).drop("file_id")) == [(4, 4, "0,high,1,5,n/a,2,5")]
 
 
+def test_a_large_report_file_is_read_in_splits(spark, tmp_path):
+    text = "\r\n".join([CONSUMER.header, *(f"{n},high,0,1,1,1,1,0" for n in range(2, 400))])
+    with settings(spark, TINY_SPLITS):
+        lines = read_report_lines(spark, write(tmp_path / "report.csv", text.encode()))
+    found = rows_of(good_rows(lines, CONSUMER.kind), "line_no", "report_no")
+    assert found == [(n, n) for n in range(2, 400)]
+
+
+def test_a_sheet_can_be_kept_as_csv(spark, tmp_path):
+    header = ",".join(frame(spark, "scenarios", []).columns)
+    text = f"{header}\n1,2,high,,,1000,burst,6,six,6,50,5,15 sec,,1,31%,\n"
+    sheet = read_as(spark, write(tmp_path / "sheet.csv", text.encode()), "scenarios")
+    columns = ("lane", "partition_count", "consumer_count", "cpu_load")
+    assert rows_of(sheet, *columns) == [("high", 6, None, "31%")]
+
+
 def test_kafka_is_read_from_the_start_in_bounded_batches():
     assert as_feed("kafka://broker:9092/high,low", "topic_mails").options(300) == {
         "kafka.bootstrap.servers": "broker:9092",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanemeter import catalog
 from lanemeter.config import TopicLane
+from lanemeter.jobs.producers import queue_producer_job, topic_producer_job
 from lanemeter.jobs.reports import subject_report_job
 from lanemeter.session import settings
 from lanemeter.sources.feeds import FileFeed, LogFeed
@@ -49,15 +50,30 @@ JOBS = {
         False,
         "alerts/changes/part=1",
     ),
-    "stream_failure_bursts": (failure_bursts_job, ["send_attempts"], False, "bursts/changes/part=1"),
+    "stream_failure_bursts": (
+        failure_bursts_job,
+        ["send_attempts"],
+        False,
+        "bursts/changes/part=1",
+    ),
     "stream_consumer_report": (
         live_consumer_report_job,
         ["consumer_log"],
         False,
         "slices/changes/part=1",
     ),
-    "stream_subject_report": (live_subject_report_job, ["queue_log"], False, "tallies/changes/part=1"),
-    "stream_minute_latency": (minute_latency_job, ["consumer_log"], False, "windows/changes/part=1"),
+    "stream_subject_report": (
+        live_subject_report_job,
+        ["queue_log"],
+        False,
+        "tallies/changes/part=1",
+    ),
+    "stream_minute_latency": (
+        minute_latency_job,
+        ["consumer_log"],
+        False,
+        "windows/changes/part=1",
+    ),
 }
 PAYLOAD = '{"to": "a@x.test", "subject": "s", "body": "b c"}'
 
@@ -132,10 +148,12 @@ def test_the_record_store_resumes_at_the_unrecorded_batch(spark, awkward_dir, tm
 
 def test_the_topic_consumer_survives_a_wholly_bad_batch_and_logs_every_outcome(spark, tmp_path):
     write_parquet(tmp_path / "in" / "0.parquet", "topic_mails", [topic_mail(0, "{")])
-    write_parquet(tmp_path / "in" / "1.parquet", "topic_mails", [topic_mail(i, PAYLOAD) for i in (1, 2, 3)])
+    good_mails = [topic_mail(i, PAYLOAD) for i in (1, 2, 3)]
+    write_parquet(tmp_path / "in" / "1.parquet", "topic_mails", good_mails)
     answers = [attempt(1, 1, 200, finished_ms=345), attempt(2, 1, 500), attempt(2, 2, 200)]
     provider = write_parquet(tmp_path / "attempts.parquet", "send_attempts", answers)
-    feed, output = FileFeed(str(tmp_path / "in"), "topic_mails", files_per_batch=1), tmp_path / "out"
+    feed = FileFeed(str(tmp_path / "in"), "topic_mails", files_per_batch=1)
+    output = tmp_path / "out"
     with dying_after_write("log/high/part=1"), pytest.raises(StreamingQueryException):
         topic_consumer_job(spark, feed, provider, str(output)).wait()
     topic_consumer_job(spark, feed, provider, str(output)).wait()
@@ -161,7 +179,8 @@ def test_a_graceful_stop_finishes_the_batch_in_progress(spark, tmp_path):
 
     class SlowProvider(RecordedProvider):
         def send_once(self, requests, after=None):
-            calls.append(requests.sparkSession.sparkContext.getLocalProperty("spark.scheduler.pool"))
+            context = requests.sparkSession.sparkContext
+            calls.append(context.getLocalProperty("spark.scheduler.pool"))
             time.sleep(1)
             return super().send_once(requests, after)
 
@@ -190,6 +209,36 @@ def test_each_lane_has_its_own_progress(spark, tmp_path):
     assert rows_of(topic_consumer_job(*arguments).wait(), "lane") == [("high",), ("low",)]
 
 
+@pytest.mark.parametrize(
+    ("transport", "produce", "consume"),
+    [
+        ("topic", topic_producer_job, topic_consumer_job),
+        ("queue", queue_producer_job, queue_consumer_job),
+    ],
+)
+def test_consumers_take_what_the_producers_wrote(spark, tmp_path, transport, produce, consume):
+    orders = [(request_id, transport, HIGH_TOPIC, "VIP", 2, at(0)) for request_id in (0, 1)]
+    requests = write_parquet(tmp_path / "requests.parquet", "publish_requests", orders)
+    answers = write_parquet(tmp_path / "sends.parquet", "send_attempts", [attempt(1, 1, 200, 345)])
+    produce(spark, requests, str(tmp_path / "mails"))
+    result = consume(spark, f"produced:{tmp_path}/mails", answers, str(tmp_path / "out")).wait()
+    latencies = dict(rows_of(result, "mail_id", result.columns[-1]))
+    assert latencies == {0: None, 1: 345, 2**31: None, 2**31 + 1: None}
+
+
+def test_a_horizon_bounds_the_ids_that_are_remembered(spark, tmp_path):
+    def stored_after(day: int, mail_ids: list[int]):
+        mails = [(*topic_mail(i, PAYLOAD)[:-1], at(day * 86_400_000)) for i in mail_ids]
+        write_parquet(tmp_path / "in" / f"{day}.parquet", "topic_mails", mails)
+        job = record_store_job(spark, str(tmp_path / "in"), str(tmp_path / "out"), horizon="7 days")
+        return job.wait().first().stored_rows
+
+    assert stored_after(0, [1, 1, 2]) == 2
+    assert stored_after(3, [1, 3]) == 3
+    assert stored_after(30, [4]) == 4
+    assert stored_after(31, [1, 4]) == 5
+
+
 def test_the_queue_workers_log_feeds_the_subject_report(spark, tmp_path):
     records = write_parquet(tmp_path / "mails.parquet", "queue_mails", map(queue_mail, (1, 2, 3)))
     answers = [attempt(1, 1, 500), attempt(1, 3, 200, 345), attempt(1, 4, 200), attempt(2, 1, 429)]
@@ -200,7 +249,8 @@ def test_the_queue_workers_log_feeds_the_subject_report(spark, tmp_path):
     assert rows_of(report) == [(1, "VIP", "5-10", 0.34, 0.34, 1, 4, 1)]
     (launch,) = text_lines(tmp_path / "out" / "log" / "low")
     assert launch.endswith(" INFO  - Starting LowConsumers. Concurrency range: 1-2")
-    kept = spark.read.parquet(str(tmp_path / "out" / "mails" / "high")).where("status != 'delivered'")
+    mails = spark.read.parquet(str(tmp_path / "out" / "mails" / "high"))
+    kept = mails.where("status != 'delivered'")
     assert rows_of(kept, "mail_id", "status") == [(2, "retrying"), (3, "waiting")]
 
 
