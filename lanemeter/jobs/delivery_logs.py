@@ -1,6 +1,7 @@
 """Write the outcome of recorded sends as text logs.
 
-Lines start with a run tag, so the report jobs can read the written logs as they are.
+A `batch` number is written only once. With `tag_runs`, each line starts with its run, so that the
+report jobs can tell apart the runs that share a log.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +13,32 @@ from lanemeter.sources.tables import read_as, table_path
 
 
 def consumer_log_job(
-    spark: SparkSession, records: str, attempts: str, log: str, batch: int = 0
+    spark: SparkSession,
+    records: str,
+    attempts: str,
+    log: str,
+    batch: int = 0,
+    tag_runs: bool = False,
 ) -> DataFrame:
-    """Append a line for each topic send to a consumer log. A batch number is written only once."""
+    """Append a line for each topic send to a consumer log."""
     sends = read_as(spark, records, "topic_mails"), read_as(spark, attempts, "send_attempts")
     lines = checkpointed(consumer_log_lines(*sends))
-    append_log(lines, log, batch, tag_runs=True)
+    append_log(lines, log, batch, tag_runs)
     return lines
 
 
 def queue_log_job(
-    spark: SparkSession, records: str, attempts: str, log: str, batch: int = 0
+    spark: SparkSession,
+    records: str,
+    attempts: str,
+    log: str,
+    batch: int = 0,
+    tag_runs: bool = False,
 ) -> DataFrame:
-    """Append the lines of each queue send to a queue log. A batch number is written only once."""
+    """Append the lines of each queue send to a queue log."""
     sends = read_as(spark, records, "queue_mails"), read_as(spark, attempts, "send_attempts")
     lines = checkpointed(queue_log_lines(*sends))
-    append_log(lines, log, batch, tag_runs=True)
+    append_log(lines, log, batch, tag_runs)
     return lines.drop("run_id")
 
 

@@ -48,13 +48,13 @@ def settings(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset. It then gets a temporary folder that lasts as long
-    as the process.
+    Only a session on a single machine may leave it unset. It then gets a temporary folder that
+    lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lanemeter-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)

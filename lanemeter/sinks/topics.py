@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from lanemeter.sinks.tables import Table
 
+_LONGEST_FOLDER_NAME = 80
+
 
 def publish_to_folders(mails: DataFrame, path: str, name: str, batch: int | None) -> DataFrame:
     """Write the mails to one folder per value of the column `name`, and return them as stored.
 
-    The column itself stays in the files, as a folder name cannot hold every text.
+    A folder name cannot hold every text. It is escaped, or hashed if it would be too long, and the
+    column itself stays in the files.
     """
-    routed = mails.withColumn("destination", F.url_encode(name))
+    escaped = F.url_encode(name)
+    folder = F.when(F.length(escaped) <= _LONGEST_FOLDER_NAME, escaped).otherwise(F.sha2(name, 256))
+    routed = mails.withColumn("destination", folder)
     return Table.like(routed, path, ["destination"]).append(routed, batch).drop("destination")
 
 

@@ -19,7 +19,6 @@ from lanemeter.sinks.upserts import UpsertTable
 from lanemeter.sources.feeds import LogFeed, as_log_feed
 from lanemeter.sources.tables import table_path
 from lanemeter.streaming.runner import StreamingJob
-from lanemeter.streaming.state import computed_once
 
 _SLICE_MS = 10 * MINUTE_MS
 _NO_SLICE = -1
@@ -138,7 +137,7 @@ def minute_latency_job(
         return windows.read().select(*windows.keys, "mails", mean_ms(), "max_ms")
 
     job = StreamingJob(spark, output, follow, result)
-    return job.for_each_batch("windows", changed_windows, computed_once(windows.upsert))
+    return job.for_each_batch("windows", changed_windows, windows.upsert)
 
 
 def stream_consumer_report_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemeter.functions.sending import is_delivered
-from lanemeter.operators.frames import join_totals, restrict, union_all
+from lanemeter.operators.frames import join_totals, restrict
 from lanemeter.parsing.mails import decode_attempts
 from lanemeter.sources.tables import read_as
 
@@ -20,12 +20,13 @@ ANSWER = tuple(field.split()[0] for field in ANSWER_SCHEMA.split(","))
 class Provider(Protocol):
     """Something that sends mails.
 
-    Requests have one row per `mail_id`, with a `form_body`. Answers add the `ANSWER` columns to a
-    request's own; they are null for a request that got no answer.
+    Requests have one row per `mail_id`, with a `form_body` and, if some of them have been tried
+    before, a `last_attempt_no`. Answers add the `ANSWER` columns to a request's own; they are null
+    for a request that got no answer. The jobs compute the answers once and store them.
     """
 
-    def send_once(self, requests: DataFrame, after: str | None = None) -> DataFrame:
-        """One attempt per request. The column `after` holds the number of its previous attempt."""
+    def send_once(self, requests: DataFrame) -> DataFrame:
+        """One attempt per request."""
 
     def send_until_delivered(self, requests: DataFrame) -> DataFrame:
         """One row for each attempt of a request, up to and including its first delivery."""
@@ -37,27 +38,31 @@ class RecordedProvider:
 
     attempts: str
 
-    def send_once(self, requests: DataFrame, after: str | None = None) -> DataFrame:
-        answers = self._recorded_for(requests)
-        if after:
-            is_later = F.col(after).isNull() | (F.col("attempt_no") > F.col(after))
-            answers = answers.join(requests.select("mail_id", after), "mail_id").where(is_later)
+    def send_once(self, requests: DataFrame) -> DataFrame:
+        answers = self._unused_answers(requests)
         earliest = answers.groupBy("mail_id").agg(F.min(F.struct(*ANSWER)).alias("answer"))
         return requests.join(earliest.select("mail_id", "answer.*"), "mail_id", "left")
 
     def send_until_delivered(self, requests: DataFrame) -> DataFrame:
-        answers = self._recorded_for(requests)
-        first_delivery = F.min(F.when(is_delivered(), F.col("attempt_no")))
-        last_used = answers.groupBy("mail_id").agg(
-            F.coalesce(first_delivery, F.max("attempt_no")).alias("last_used")
+        answers = self._unused_answers(requests)
+        deliveries = answers.where(is_delivered()).groupBy("mail_id")
+        first_deliveries = deliveries.agg(F.min("attempt_no").alias("delivery_no"))
+        return (
+            join_totals(answers, first_deliveries, ["mail_id"], "left")
+            .where(F.col("attempt_no") <= F.coalesce("delivery_no", "attempt_no"))
+            .drop("delivery_no")
+            .distinct()
+            .join(requests, "mail_id", "right")
         )
-        used = join_totals(answers, last_used, ["mail_id"]).where("attempt_no <= last_used")
-        sent = used.drop("last_used").distinct().join(requests, "mail_id")
-        return union_all([sent, requests.join(last_used, "mail_id", "left_anti")])
 
-    def _recorded_for(self, requests: DataFrame) -> DataFrame:
+    def _unused_answers(self, requests: DataFrame) -> DataFrame:
         attempts = read_as(requests.sparkSession, self.attempts, "send_attempts")
         nearby = restrict(attempts, requests.select("mail_id"), exact=False)
+        if "last_attempt_no" in requests.columns:
+            last = F.col("last_attempt_no")
+            nearby = nearby.join(requests.select("mail_id", last), "mail_id").where(
+                last.isNull() | (F.col("attempt_no") > last)
+            )
         return decode_attempts(nearby).select("mail_id", *ANSWER)
 
 

@@ -1,7 +1,6 @@
 """The queue workers: send each mail until it is delivered, and log every attempt."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +14,64 @@ from lanemeter.session import workspace
 from lanemeter.sinks.logs import append_log
 from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import Feed, as_feed
-from lanemeter.sources.tables import SCHEMAS, table_path
+from lanemeter.sources.tables import table_path
 from lanemeter.streaming.provider import ANSWER, ANSWER_SCHEMA, Provider, as_provider
 from lanemeter.streaming.runner import StreamingJob
 from lanemeter.streaming.state import computed_once, each_once
 
-_SENDS = f"{SCHEMAS['queue_mails']}, created_ms BIGINT, {ANSWER_SCHEMA}"
-_MAILS = f"{SCHEMAS['queue_mails']}, status STRING, attempts_used BIGINT, lag_ms BIGINT"
+RETRYING, WAITING = "retrying", "waiting"
+
+_MAIL = """
+    mail_id BIGINT, run_id BIGINT, queue_name STRING, sender STRING, recipient STRING,
+    subject STRING, created_ms BIGINT, attempts_used BIGINT, last_attempt_no BIGINT"""
+
+
+class _Listener:
+    """The stored work of one lane. Each batch holds the new mails and all undelivered ones."""
+
+    def __init__(
+        self, spark: SparkSession, provider: Provider, output: str, lane: str, concurrency: str
+    ):
+        self._spark = spark
+        self._provider = provider
+        self._setting = log_format.QUEUE_STARTED.format(lane.capitalize(), concurrency)
+        self._log = f"{output}/log/{lane}"
+        self._sends = Table(spark, f"{output}/sends/{lane}", f"{_MAIL}, {ANSWER_SCHEMA}")
+        self._mails = Table(
+            spark, f"{output}/mails/{lane}", f"{_MAIL}, lag_ms BIGINT, status STRING", ["status"]
+        )
+
+    def log_launch(self) -> None:
+        line = self._setting_line(F.unix_millis(F.current_timestamp()))
+        append_log(self._spark.range(1, numPartitions=1).select(line), f"{self._log}/launches")
+
+    def work_off(self, new_mails: DataFrame, batch_id: int) -> None:
+        due = new_mails.withColumn("attempts_used", F.lit(0))
+        if self._mails.has(batch_id - 1):
+            undelivered = self._mails.read([batch_id - 1]).where(F.col("status") != DELIVERED)
+            due = union_all([due, undelivered])
+        requests = due.withColumn("form_body", queue_form_body())
+        # All else is made from the stored sends, so a batch that is redone sends nothing again.
+        sends = self._sends.append(self._provider.send_until_delivered(requests), batch_id)
+        self._mails.append(_mail_status(sends), batch_id)
+        append_log(self._log_lines(sends), f"{self._log}/sends", batch_id, tag_runs=True)
+
+    def current(self) -> DataFrame:
+        is_done = F.col("status") == DELIVERED
+        return union_all([self._mails.read().where(is_done), self._mails.latest().where(~is_done)])
+
+    def _log_lines(self, sends: DataFrame) -> DataFrame:
+        """The attempts' lines, and the setting again for each run, whose report needs it."""
+        attempts = sends.where(F.col("attempt_no").isNotNull())
+        settings = attempts.groupBy("run_id").agg(self._setting_line(F.min("finished_ms")))
+        lines = attempts.withColumn("kind", F.explode(log_format.queue_attempt_kinds())).select(
+            "run_id", log_format.queue_attempt_line().alias("line_text")
+        )
+        return settings.unionByName(lines)
+
+    def _setting_line(self, epoch_ms: Column) -> Column:
+        line = log_format.queue_line(epoch_ms, log_format.INFO, F.lit(self._setting))
+        return line.alias("line_text")
 
 
 def queue_consumer_job(
@@ -38,64 +88,45 @@ def queue_consumer_job(
     `lanes` gives each lane its queue and concurrency, on the command line as in
     `high=high-priority-mails/5-10`.
 
-    `sends/<lane>` holds every attempt and `log/<lane>` the delivery log. `mails/<lane>` has a
-    folder for each status, so whole mails that are `retrying` or `waiting` can be fed in again.
-    The result has one row per mail.
+    A mail that is still `retrying`, or `waiting` for its first answer, is kept and sent again with
+    the lane's next batch. `sends/<lane>` holds every attempt, `mails/<lane>` the status of each
+    batch's mails, and `log/<lane>` the delivery log. The result has one row per mail.
     """
     feed, sender = as_feed(records, "queue_mails"), as_provider(provider)
-    mails = {lane: Table(spark, f"{output}/mails/{lane}", _MAILS, ["status"]) for lane in lanes}
-
-    def handle(lane: str, setting: str, batch: DataFrame, batch_id: int) -> None:
-        # All else is made from the stored sends, so a batch that is redone sends nothing again.
-        sends = Table(spark, f"{output}/sends/{lane}", _SENDS)
-        stored = sends.append(sender.send_until_delivered(batch), batch_id)
-        mails[lane].append(_mail_status(stored), batch_id)
-        lines = _log_lines(stored, setting)
-        append_log(lines, f"{output}/log/{lane}/sends", batch_id, tag_runs=True)
+    listeners = {
+        lane: _Listener(spark, sender, output, lane, settings.concurrency)
+        for lane, settings in lanes.items()
+    }
 
     def result() -> DataFrame:
-        stored = union_all(table.read() for table in mails.values())
-        return stored.drop("body", "created_at", "enqueued_at")
+        mail = ("mail_id", "run_id", "queue_name", "sender", "recipient", "subject")
+        mails = union_all(listener.current() for listener in listeners.values())
+        return mails.select(*mail, "status", "attempts_used", "lag_ms")
 
     job = StreamingJob(spark, output, follow, result)
-    for lane, settings in lanes.items():
-        setting = log_format.QUEUE_STARTED.format(lane.capitalize(), settings.concurrency)
-        started = _setting_line(F.unix_millis(F.current_timestamp()), setting)
-        append_log(spark.range(1, numPartitions=1).select(started), f"{output}/log/{lane}/launches")
-
-        queued = feed.open(spark).where(F.col("queue_name") == settings.queue_name)
-        requests = decode_queue_mails(each_once(queued, ["mail_id"], "enqueued_at", horizon))
-        handler = computed_once(partial(handle, lane, setting))
-        job.for_each_batch(lane, requests.withColumn("form_body", queue_form_body()), handler)
+    for lane, listener in listeners.items():
+        listener.log_launch()
+        queued = feed.open(spark).where(F.col("queue_name") == lanes[lane].queue_name)
+        # Queue workers send a fixed text, so the mail's own body need not be shuffled.
+        mails = each_once(queued.drop("body"), ["mail_id"], "enqueued_at", horizon)
+        job.for_each_batch(lane, decode_queue_mails(mails), computed_once(listener.work_off))
     return job
 
 
 def _mail_status(sends: DataFrame) -> DataFrame:
-    attempts = F.count("attempt_no")
-    status = (
-        F.when(F.bool_or(is_delivered()), DELIVERED)
-        .when(attempts > 0, "retrying")
-        .otherwise("waiting")
+    used = F.col("attempts_used") + F.col("new_attempts")
+    status = F.when(F.col("got_through"), DELIVERED).when(used > 0, RETRYING).otherwise(WAITING)
+    last_no = F.coalesce("newest_no", "last_attempt_no")
+    return (
+        sends.groupBy(*sends.drop(*ANSWER).columns)
+        .agg(
+            F.count("attempt_no").alias("new_attempts"),
+            F.max("attempt_no").alias("newest_no"),
+            F.bool_or(is_delivered()).alias("got_through"),
+            F.max(delivery_latency()).alias("lag_ms"),
+        )
+        .withColumns({"status": status, "attempts_used": used, "last_attempt_no": last_no})
     )
-    return sends.groupBy(*sends.drop(*ANSWER).columns).agg(
-        status.alias("status"),
-        attempts.alias("attempts_used"),
-        F.max(delivery_latency()).alias("lag_ms"),
-    )
-
-
-def _log_lines(sends: DataFrame, setting: str) -> DataFrame:
-    """The attempts' lines, and the setting again for each run, whose report needs it."""
-    attempts = sends.where(F.col("attempt_no").isNotNull())
-    settings = attempts.groupBy("run_id").agg(_setting_line(F.min("finished_ms"), setting))
-    lines = attempts.withColumn("kind", F.explode(log_format.queue_attempt_kinds())).select(
-        "run_id", log_format.queue_attempt_line().alias("line_text")
-    )
-    return settings.unionByName(lines)
-
-
-def _setting_line(epoch_ms: Column, setting: str) -> Column:
-    return log_format.queue_line(epoch_ms, log_format.INFO, F.lit(setting)).alias("line_text")
 
 
 def queue_consumer_job_query(spark: SparkSession, data_dir: str) -> DataFrame:

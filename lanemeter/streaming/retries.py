@@ -143,7 +143,7 @@ def _try_again(mails: DataFrame, provider: Provider, max_attempts: int) -> DataF
         f"last_{name}": F.when(answered, F.col(name)).otherwise(F.col(f"last_{name}"))
         for name in ("attempt_no", "outcome", "http_status")
     }
-    return provider.send_once(mails, after="last_attempt_no").withColumns(
+    return provider.send_once(mails).withColumns(
         {"moves": F.col("moves") + 1, "attempts_used": used, "status": status, **last_answer}
     )
 

@@ -14,7 +14,7 @@ from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import Feed, as_feed
 from lanemeter.sources.tables import SCHEMAS, table_path
 from lanemeter.streaming.runner import StreamingJob
-from lanemeter.streaming.state import each_once, store_batch
+from lanemeter.streaming.state import each_once
 
 
 def lane_routing_job(
@@ -78,7 +78,7 @@ def record_store_job(
     table = Table(spark, f"{output}/records", SCHEMAS["topic_mails"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_batch(table, batch, batch_id)
+        table.append(batch, batch_id)
         if on_stored:
             on_stored(batch_id)
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lanemeter import files
 from lanemeter.session import settings
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -65,10 +66,17 @@ class StreamingJob:
 
         A query that follows its stream starts a batch every `wait_ms`.
         """
+        may_be_stored = bool(files.matches(self._spark, self._progress(name)))
 
         def handle_unless_stopping(batch: DataFrame, batch_id: int) -> None:
+            nonlocal may_be_stored
             if self._stopping.is_set():
                 raise BatchDeclined(batch_id)
+            if may_be_stored:
+                # Spark saves a batch's state only if the batch is computed. After a restart, the
+                # handler may find its output already written and never look at the rows.
+                batch.count()
+                may_be_stored = False
             with settings(batch.sparkSession, _WITHIN_BATCH):
                 handle(batch, batch_id)
 
@@ -107,6 +115,9 @@ class StreamingJob:
                 time.sleep(_POLL_SECONDS)
             query.stop()
 
+    def _progress(self, name: str) -> str:
+        return f"{self._output}/progress/{name}"
+
     def _start(
         self, name: str, writer: DataStreamWriter, wait_ms: int, follow: bool
     ) -> "StreamingJob":
@@ -114,8 +125,7 @@ class StreamingJob:
         writer = writer.trigger(**(every if follow else {"availableNow": True}))
         try:
             with _start_settings(self._spark, pool=name):
-                progress = f"{self._output}/progress/{name}"
-                self.queries.append(writer.start(checkpointLocation=progress))
+                self.queries.append(writer.start(checkpointLocation=self._progress(name)))
         except Exception:
             self.stop()
             raise

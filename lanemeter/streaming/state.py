@@ -1,10 +1,9 @@
-"""Stream state: remembering which records have been seen, and saving that with every batch."""
+"""Helpers for streams that keep state."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lanemeter.sinks.tables import Table
 from lanemeter.streaming.runner import BatchHandler
 
 
@@ -22,24 +21,12 @@ def each_once(
     return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(list(keys))
 
 
-def store_batch(table: Table, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Append a batch of a stateful stream to a table, and return it as stored.
-
-    Spark saves a batch's state only when the batch is computed. That must also happen when a
-    restarted job finds the batch already stored.
-    """
-    if table.has(batch_id):
-        batch.count()
-    return table.append(batch, batch_id)
-
-
 def computed_once(handle: BatchHandler) -> BatchHandler:
-    """Wrap a handler that reads a stateful stream's batch several times, or perhaps not at all."""
+    """Wrap a handler that reads its batch several times, so that the state is updated once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.count()
             handle(batch, batch_id)
         finally:
             batch.unpersist()

@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 
 from lanemeter.config import TOPIC_LANES, TopicLane
 from lanemeter.functions import log_format
-from lanemeter.functions.lanes import topic_lane
-from lanemeter.functions.sending import delivery_latency, is_delivered, topic_form_body
+from lanemeter.functions.lanes import LANES, topic_lane
+from lanemeter.functions.sending import (
+    FAILED,
+    NETWORK_ERROR,
+    delivery_latency,
+    is_delivered,
+    topic_form_body,
+)
 from lanemeter.operators.frames import union_all
 from lanemeter.parsing.payloads import decode_payloads, is_valid
+from lanemeter.plans.mails.requests import DEAD_LETTER_COLUMNS
 from lanemeter.session import workspace
 from lanemeter.sinks.logs import append_log
 from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import Feed, as_feed
 from lanemeter.sources.tables import table_path
-from lanemeter.streaming.provider import ANSWER_SCHEMA, Provider, as_provider
+from lanemeter.streaming.provider import ANSWER, ANSWER_SCHEMA, Provider, as_provider
 from lanemeter.streaming.runner import StreamingJob
 from lanemeter.streaming.state import computed_once, each_once
 
@@ -48,15 +55,14 @@ def topic_consumer_job(
     delivery log goes to `log/<lane>`. The result has one row per mail.
     """
     feed, sender = as_feed(records, "topic_mails"), as_provider(provider)
-    sends = {lane: Table(spark, f"{output}/sends/{lane}", _SENDS, ["outcome"]) for lane in lanes}
 
     def handle(lane: str, batch: DataFrame, batch_id: int) -> None:
         # The log is made from the stored sends, so a batch that is redone sends nothing again.
-        stored = sends[lane].append(_send(batch, sender), batch_id)
+        stored = _sends(spark, output, lane).append(_send(batch, sender), batch_id)
         append_log(_log_lines(stored), f"{output}/log/{lane}", batch_id, tag_runs=True)
 
     def result() -> DataFrame:
-        return union_all(table.read() for table in sends.values()).select(
+        return _all_sends(spark, output).select(
             "mail_id",
             "run_id",
             "lane",
@@ -75,6 +81,26 @@ def topic_consumer_job(
     return job
 
 
+def quarantined_mails(spark: SparkSession, output: str) -> DataFrame:
+    """The mails that a consumer job could not send, each with its position, reason and payload."""
+    rejected = _all_sends(spark, output).where(F.col("outcome") == DEAD_LETTER)
+    return rejected.select("mail_id", *DEAD_LETTER_COLUMNS)
+
+
+def failed_sends(spark: SparkSession, output: str) -> DataFrame:
+    """The sends of a consumer job that did not get through, each with its request and answer."""
+    failed = _all_sends(spark, output).where(F.col("outcome").isin(FAILED, NETWORK_ERROR))
+    return failed.select("mail_id", "run_id", "topic", "form_body", *ANSWER)
+
+
+def _sends(spark: SparkSession, output: str, lane: str) -> Table:
+    return Table(spark, f"{output}/sends/{lane}", _SENDS, ["outcome"])
+
+
+def _all_sends(spark: SparkSession, output: str) -> DataFrame:
+    return union_all(_sends(spark, output, lane).read() for lane in LANES)
+
+
 def _requests(mails: DataFrame) -> DataFrame:
     """Each mail with its request if it is valid and with its payload if it is not."""
     kept = {

@@ -205,6 +205,7 @@ def test_concurrency_curves_are_written_in_axis_order(spark, tmp_path):
 
 def test_a_large_request_is_produced_by_several_tasks_into_its_own_topic(spark, tmp_path):
     orders = [(1, "topic", "high-mails", None, 250_001, at(0)), (2, "topic", "a/b", None, 1, at(0))]
+    orders.append((3, "topic", "é" * 300, None, 1, at(0)))
     requests = write_parquet(tmp_path / "requests.parquet", "publish_requests", orders)
     for _ in range(2):
         mails = topic_producer_job(spark, requests, str(tmp_path / "topics"), batch=0)
@@ -213,19 +214,20 @@ def test_a_large_request_is_produced_by_several_tasks_into_its_own_topic(spark,
         F.count_distinct("mail_key"), F.count("*"), F.count_distinct("file")
     ).first()
     assert keys == rows == 250_001 and files > 1
-    assert len(subfolders(tmp_path / "topics" / "part=0")) == 2
+    assert len(subfolders(tmp_path / "topics" / "part=0")) == 3
     assert json.loads(large.where("mail_no = 7").first().payload)["subject"] == "VIP Alert #7"
 
 
 @pytest.mark.parametrize(
     ("job", "table"), [(consumer_log_job, "topic_mails"), (queue_log_job, "queue_mails")]
 )
-def test_written_logs_hold_each_line_once(spark, awkward_dir, tmp_path, job, table):
+@pytest.mark.parametrize("tag_runs", [False, True])
+def test_written_logs_hold_each_line_once(spark, awkward_dir, tmp_path, job, table, tag_runs):
     inputs = [table_path(awkward_dir, name) for name in (table, "send_attempts")]
     for _ in range(2):
-        lines = job(spark, *inputs, str(tmp_path), batch=3)
-    untagged = Counter((line.partition("] ")[2],) for line in text_lines(tmp_path))
-    assert untagged == Counter(rows_of(lines, "line_text"))
+        lines = job(spark, *inputs, str(tmp_path), batch=3, tag_runs=tag_runs)
+    written = [line.partition("] ")[2] if tag_runs else line for line in text_lines(tmp_path)]
+    assert Counter(written) == Counter(text for (text,) in rows_of(lines, "line_text"))
 
 
 def test_a_topic_load_test_keeps_its_dead_letters(spark, awkward_dir, tmp_path):

@@ -27,7 +27,7 @@ from lanemeter.streaming.provider import RecordedProvider
 from lanemeter.streaming.queue_consumer import queue_consumer_job
 from lanemeter.streaming.retries import exhausted_mails, requeue_waiting, retry_job
 from lanemeter.streaming.routing import lane_routing_job, record_store_job
-from lanemeter.streaming.topic_consumer import topic_consumer_job
+from lanemeter.streaming.topic_consumer import failed_sends, quarantined_mails, topic_consumer_job
 from tests.awkward_tables import HIGH_TOPIC, LOW_TOPIC, at
 from tests.support import (
     assert_same,
@@ -172,17 +172,19 @@ def test_the_topic_consumer_survives_a_wholly_bad_batch_and_logs_every_outcome(s
         (2, "failed", None, None, request),
         (3, "unanswered", None, None, request),
     ]
+    assert rows_of(quarantined_mails(spark, str(output)), "mail_id", "payload") == [(0, "{")]
+    assert rows_of(failed_sends(spark, str(output)), "mail_id", "http_status") == [(2, 500)]
 
 
 def test_a_graceful_stop_finishes_the_batch_in_progress(spark, tmp_path):
     calls = []
 
     class SlowProvider(RecordedProvider):
-        def send_once(self, requests, after=None):
+        def send_once(self, requests):
             context = requests.sparkSession.sparkContext
             calls.append(context.getLocalProperty("spark.scheduler.pool"))
             time.sleep(1)
-            return super().send_once(requests, after)
+            return super().send_once(requests)
 
     for i in range(4):
         write_parquet(tmp_path / "in" / f"{i}.parquet", "topic_mails", [topic_mail(i, PAYLOAD)])
@@ -254,6 +256,20 @@ def test_the_queue_workers_log_feeds_the_subject_report(spark, tmp_path):
     assert rows_of(kept, "mail_id", "status") == [(2, "retrying"), (3, "waiting")]
 
 
+def test_undelivered_queue_mails_go_out_again_with_the_next_batch(spark, tmp_path):
+    def statuses_after(name: str, mail_ids: list[int], answers: list[tuple]):
+        write_parquet(tmp_path / "in" / name, "queue_mails", map(queue_mail, mail_ids))
+        write_parquet(tmp_path / "answers" / name, "send_attempts", answers)
+        job = queue_consumer_job(spark, *(str(tmp_path / f) for f in ("in", "answers", "out")))
+        return rows_of(job.wait(), "mail_id", "status", "attempts_used")
+
+    first = statuses_after("0.parquet", [1, 2, 3], [attempt(1, 1, 500), attempt(3, 1, 429)])
+    assert first == [(1, "retrying", 1), (2, "waiting", 0), (3, "retrying", 1)]
+    later = statuses_after("1.parquet", [1], [attempt(1, 2, 200), attempt(2, 1, 200)])
+    assert later == [(1, "delivered", 2), (2, "delivered", 1), (3, "retrying", 1)]
+    assert sum("Will retry" in line for line in text_lines(tmp_path / "out" / "log")) == 2
+
+
 def test_mails_without_an_answer_can_be_put_back_on_the_retry_lane(spark, tmp_path):
     records = write_parquet(tmp_path / "mails.parquet", "queue_mails", map(queue_mail, (1, 2)))
     first = [attempt(1, 1, 500), *(attempt(2, n, 500) for n in (1, 2, 7)), attempt(2, 8, 200)]
