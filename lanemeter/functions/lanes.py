@@ -17,6 +17,25 @@ def topic_lane(name: Column | str) -> Column:
     return F.when(folded.startswith(HIGH), HIGH).when(folded.startswith(LOW), LOW).otherwise(OTHER)
 
 
+def lane_of(name: str) -> str:
+    """`topic_lane` for a name that is known in advance."""
+    return next((lane for lane in PRIORITY_LANES if name.lower().startswith(lane)), OTHER)
+
+
+def is_in_lane(name: str, lane: str) -> Column:
+    """Whether the topic or queue in a column belongs to the lane.
+
+    The first condition follows from the second, but Parquet can check it against its statistics
+    and skip the files of other lanes.
+    """
+    starts_with = F.col(name).startswith
+    if lane == OTHER:
+        possible = ~starts_with(HIGH) & ~starts_with(LOW)
+    else:
+        possible = starts_with(lane[0]) | starts_with(lane[0].upper())
+    return possible & (topic_lane(name) == lane)
+
+
 def subject_lane(subject: Column | str) -> Column:
     """The lane of a subject: VIP is high and STANDARD is low, anywhere and in any case."""
     folded = F.lower(subject)

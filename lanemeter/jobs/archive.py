@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemeter.jobs.loads import quarantine_bad_rows
-from lanemeter.operators.frames import join_totals, restrict
+from lanemeter.operators.joins import join_totals, restrict
 from lanemeter.operators.running import row_count, running
 from lanemeter.parsing.report_rows import CONSUMER, SECONDS, good_rows
 from lanemeter.plans.archive.consumers import REPORT

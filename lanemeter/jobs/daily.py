@@ -35,7 +35,7 @@ class DailyLatency:
             .agg(F.min("latency_ms").alias("min_ms"), *tally())
         )
         self._ledger.append_new(per_file, _FILE)
-        for load in sorted(set(self._ledger.numbers()) - set(self._summary.batches())):
+        for load in range(self._summary.next_batch(), self._ledger.numbers()[-1] + 1):
             self._summary.upsert(self._ledger.read([load]).groupBy(*_DAY).agg(*_merged()), load)
 
     def read(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemeter.functions.settings import FIVE_SETTINGS, all_known, all_positive, settings_text
-from lanemeter.operators.frames import broadcast_if_small
+from lanemeter.operators.joins import broadcast_if_small
 from lanemeter.operators.regression import least_squares, linear_score
 from lanemeter.operators.ridge import two_way_effects
 from lanemeter.plans.tuning.results import measured_rows, read_tests

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lanemeter.functions.lanes import HIGH, LOW, PRIORITY_LANES
 from lanemeter.functions.settings import FIVE_SETTINGS, SOCKET_BUDGET, all_positive
-from lanemeter.operators.frames import broadcast_if_small, join_totals
+from lanemeter.operators.joins import broadcast_if_small, join_totals
 from lanemeter.operators.regression import least_squares
 from lanemeter.plans.tuning.results import both_lanes, measured_rows, read_tests
 from lanemeter.session import checkpointed

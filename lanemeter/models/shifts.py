@@ -3,7 +3,7 @@
 Deliveries are reduced to one median per lane and hour, which stuck mails cannot move. A lane's
 normal level is the median of its hours and its noise is their median deviation, both on a
 logarithmic scale. A rolling median then removes single bad hours but keeps the edges of a step.
-Everything after the first aggregation works on at most 24 rows per lane and day.
+Everything after the hourly medians works on at most 24 rows per lane and day.
 """
 
 import math

@@ -47,8 +47,6 @@ def bootstrap_mean(
         ]
         return pd.Series(sums)
 
-    # Spark would size the tasks by their few input bytes, not by the resampling that follows.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
     slices = checkpointed(
         rows.groupBy(*keys, F.col(value).alias("value"))
         .agg(F.count("*").alias("times"))
@@ -73,16 +71,26 @@ def bootstrap_mean(
         .select(*keys, "draws", F.inline(F.arrays_zip("slice", "hand")))
     )
     sums = draw("bars.value", "bars.times", "hand", F.xxhash64(*keys, "slice", F.lit(seed)))
-    means = (
-        slices.join(hands, [*keys, "slice"])
-        .repartition(tasks, "slice", *keys)
-        .select(*keys, "draws", F.posexplode(sums).alias("resample", "sum"))
-        .groupBy(*keys, "resample")
-        .agg((F.sum("sum") / F.max("draws")).alias("mean"))
+    totals = F.aggregate(
+        F.collect_list("sums"),
+        F.array_repeat(F.lit(0.0), resamples),
+        lambda so_far, more: F.zip_with(so_far, more, lambda a, b: a + b),
+    )
+    # Spark would size the join and its tasks by the few input bytes, not by the resamples.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tail = max(1, round(resamples * (1 - confidence) / 2))
+    return (
+        slices.repartition(tasks, *keys, "slice")
+        .join(hands.hint("merge"), [*keys, "slice"])
+        .select(*keys, "draws", sums.alias("sums"))
+        .groupBy(*keys, "draws")
+        .agg(F.sort_array(totals).alias("totals"))
+        .select(
+            *keys,
+            (F.element_at("totals", tail) / F.col("draws")).alias("low"),
+            (F.element_at("totals", -tail) / F.col("draws")).alias("high"),
+        )
     )
-    tail = (1 - confidence) / 2
-    band = means.groupBy(*keys).agg(F.percentile("mean", [tail, 1 - tail]).alias("band"))
-    return band.select(*keys, F.col("band")[0].alias("low"), F.col("band")[1].alias("high"))
 
 
 def _generator(seed: int) -> np.random.Generator:

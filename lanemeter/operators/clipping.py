@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemeter.functions.numbers import ratio
-from lanemeter.operators.frames import broadcast_if_small, split_by_group_size, union_all
+from lanemeter.operators.frames import union_all
+from lanemeter.operators.joins import broadcast_if_small, split_by_group_size
 from lanemeter.session import checkpointed
 
 VALUES_PER_TASK = 200_000

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanemeter.operators.frames import broadcast_if_small, split_by_group_size
+from lanemeter.operators.joins import broadcast_if_small, split_by_group_size
 from lanemeter.session import checkpointed
 
 POINTS_PER_TASK = 500_000
@@ -31,7 +31,8 @@ def count_inversions(
 ) -> DataFrame:
     """Add `inversions`: the weight of the group's points with a greater `x` and a smaller `y`.
 
-    All columns are non-null numbers, and equal points have been merged into one row.
+    All columns are non-null numbers, there is at least one key, and equal points have been merged
+    into one row.
     """
     points = checkpointed(points.withColumn("inversions", F.lit(0).cast("bigint")))
     small, large = split_by_group_size(points, keys, points_per_task)

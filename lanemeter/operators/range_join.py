@@ -27,8 +27,10 @@ def range_join(
         .withColumn("_level", F.explode_outer("_levels"))
         .withColumn("_cell", _cell(point))
     )
+    # Spark's size estimates leave out the exploding, so it must not broadcast by them.
     return (
-        covers.join(lookups, [*keys, "_level", "_cell"])
+        covers.hint("merge")
+        .join(lookups, [*keys, "_level", "_cell"])
         .where(F.col(point).between(F.col(low), F.col(high)))
         .drop("_levels", "_level", "_cell")
     )

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanemeter.operators.frames import join_totals
+from lanemeter.operators.joins import join_totals
 from lanemeter.session import checkpointed
 
 CELLS_PER_TASK = 1_000_000

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lanemeter.functions.numbers import not_below_zero
 from lanemeter.functions.text import trimmed
-from lanemeter.operators.frames import broadcast_if_small, union_all
+from lanemeter.operators.frames import union_all
+from lanemeter.operators.joins import broadcast_if_small
 from lanemeter.parsing import consumer_log
 from lanemeter.parsing.mails import each_valid_mail
 from lanemeter.session import checkpointed

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanemeter.functions.numbers import ratio
 from lanemeter.functions.report_times import order_of
 from lanemeter.functions.settings import FIVE_SETTINGS, all_known, single_settings
-from lanemeter.operators.frames import join_totals
+from lanemeter.operators.joins import join_totals
 from lanemeter.operators.running import running, sum_of
 from lanemeter.plans.tuning.results import LOAD, measured_rows, read_tests
 from lanemeter.session import checkpointed

@@ -12,7 +12,7 @@ from lanemeter.functions.settings import (
     single_settings,
 )
 from lanemeter.operators.chains import follow_to_end
-from lanemeter.operators.frames import join_totals
+from lanemeter.operators.joins import join_totals
 from lanemeter.operators.skyline import skyline
 from lanemeter.plans.tuning.results import LOAD, both_lanes, measured_rows, read_tests
 from lanemeter.plans.tuning.sheet import SCENARIO

@@ -30,7 +30,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 @contextmanager
-def settings(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
+def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     earlier = {key: spark.conf.get(key, None) for key in conf}
     for key, value in conf.items():

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lanemeter import files
-from lanemeter.operators.frames import no_rows, restrict
+from lanemeter.operators.frames import no_rows
+from lanemeter.operators.joins import restrict
 
 
 class Parts:

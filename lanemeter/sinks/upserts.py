@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanemeter import files
-from lanemeter.operators.frames import join_totals, restrict, union_all
+from lanemeter.operators.frames import union_all
+from lanemeter.operators.joins import join_totals, restrict
 from lanemeter.sinks.tables import Table
 
 # The numbers of some parts by their level, oldest first.
@@ -45,9 +46,9 @@ class UpsertTable:
         self._merge = list(merge)
         self._fan_in = fan_in
 
-    def batches(self) -> list[int]:
-        """The numbers of the stored batches, ascending."""
-        return self._level(0).numbers()
+    def next_batch(self) -> int:
+        """One above the number of the newest stored batch, or 0."""
+        return max((parts[-1] + 1 for parts in self._live_parts().values()), default=0)
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, remove: DataFrame | None = None
@@ -59,7 +60,7 @@ class UpsertTable:
                 raise ValueError("Keys cannot be removed from a table that merges its rows.")
             removals = remove.select(*self.keys, F.lit(True).alias("removed"))
             change = union_all([change, removals])
-        stored = self._level(0).append(change, batch)
+        stored = self._level(0).append(change, self.next_batch() if batch is None else batch)
         self._merge_full_levels()
         return self._visible(stored)
 

@@ -1,8 +1,8 @@
 """Feeds: the streams that the streaming jobs read, always from the earliest record."""
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanemeter import files
+from lanemeter.functions.lanes import lane_of
 from lanemeter.sources.logs import text_to_lines
 from lanemeter.sources.tables import SCHEMAS, is_table
 from lanemeter.sources.text import with_origin
@@ -107,11 +108,15 @@ class LogFeed:
 
 @dataclass(frozen=True)
 class KafkaFeed:
-    """Kafka topics as rows of `topic_mails`. It needs Spark's Kafka connector on the class path."""
+    """Kafka topics as rows of `topic_mails`, or with `lane` only the topics of that lane.
+
+    It needs Spark's Kafka connector on the class path.
+    """
 
     servers: str
     topics: Sequence[str]
     run_id: int = 0
+    lane: str | None = None
 
     def open(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         records = spark.readStream.format("kafka").options(**self.options(max_records)).load()
@@ -122,7 +127,7 @@ class KafkaFeed:
         limit = {"maxOffsetsPerTrigger": str(max_records)} if max_records else {}
         return {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": ",".join(self.topics),
+            "subscribe": ",".join(t for t in self.topics if self.lane in (None, lane_of(t))),
             "startingOffsets": "earliest",
             **limit,
         }
@@ -160,6 +165,17 @@ def as_feed(source: str | Feed, table: str) -> Feed:
     return FileFeed(source, table)
 
 
+def feeds_by_lane(feed: Feed, lanes: Iterable[str]) -> dict[str, Feed]:
+    """For each lane that the feed can have records of, a feed with at least those records.
+
+    A broker's lanes get subscriptions of their own, or one lane's backlog would fill the batches
+    of the others.
+    """
+    if not isinstance(feed, KafkaFeed):
+        return dict.fromkeys(lanes, feed)
+    return {lane: replace(feed, lane=lane) for lane in lanes if lane in map(lane_of, feed.topics)}
+
+
 def as_log_feed(log: str | LogFeed) -> LogFeed:
     """A log feed, or its location."""
     return LogFeed(log) if isinstance(log, str) else log

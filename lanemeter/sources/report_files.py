@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemeter.functions.text import first_match
-from lanemeter.operators.frames import broadcast_if_small, evaluate_once, union_all
+from lanemeter.operators.frames import evaluate_once, union_all
+from lanemeter.operators.joins import broadcast_if_small
 from lanemeter.parsing.report_rows import layout_of
 from lanemeter.session import checkpointed
 from lanemeter.sources.tables import is_table, read_as

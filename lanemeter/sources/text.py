@@ -7,7 +7,7 @@ place is therefore made of its split's byte offset and its position within the t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanemeter.operators.frames import broadcast_if_small
+from lanemeter.operators.joins import broadcast_if_small
 from lanemeter.operators.running import running, sum_of
 from lanemeter.session import checkpointed
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemeter.functions.sending import is_delivered
-from lanemeter.operators.frames import join_totals, restrict
+from lanemeter.operators.joins import join_totals, restrict
 from lanemeter.parsing.mails import decode_attempts
 from lanemeter.sources.tables import read_as
 

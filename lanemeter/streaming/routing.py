@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanemeter.functions.lanes import LANES, topic_lane
+from lanemeter.functions.lanes import LANES, is_in_lane
 from lanemeter.operators.frames import union_all
 from lanemeter.parsing.transports import by_transport
 from lanemeter.plans.mails.partitions import PARTITION
@@ -29,34 +29,36 @@ def lane_routing_job(
 
     The result counts what the lanes hold, per transport and run.
     """
-    mails = by_transport(
-        as_feed(topic_records, "topic_mails").open(spark),
-        as_feed(queue_records, "queue_mails").open(spark),
-    ).withColumns(
-        {
-            "lane": topic_lane(F.coalesce("topic", "queue_name")),
-            "arrived_at": F.coalesce("published_at", "enqueued_at"),
-        }
-    )
+    topic_mails = as_feed(topic_records, "topic_mails").open(spark)
+    queue_mails = as_feed(queue_records, "queue_mails").open(spark)
+
+    def own_mails(lane: str) -> DataFrame:
+        mails = by_transport(
+            topic_mails.where(is_in_lane("topic", lane)),
+            queue_mails.where(is_in_lane("queue_name", lane)),
+        ).withColumn("arrived_at", F.coalesce("published_at", "enqueued_at"))
+        new_mails = each_once(mails, ["transport", "mail_id"], "arrived_at", horizon)
+        return new_mails.withColumn("lane", F.lit(lane))
+
+    streams = {lane: own_mails(lane) for lane in LANES}
+
+    def stored(lane: str) -> DataFrame:
+        return spark.read.schema(streams[lane].schema).parquet(f"{output}/lanes/{lane}")
 
     def result() -> DataFrame:
-        reader = spark.read.schema(mails.schema)
-        arrived_ms = F.unix_millis("arrived_at")
         return (
-            union_all(reader.parquet(f"{output}/lanes/{lane}") for lane in LANES)
+            union_all(map(stored, LANES))
             .groupBy("transport", "run_id", "lane")
             .agg(
                 F.count("*").alias("mails"),
-                F.min(arrived_ms).alias("first_ms"),
-                F.max(arrived_ms).alias("last_ms"),
+                F.unix_millis(F.min("arrived_at")).alias("first_ms"),
+                F.unix_millis(F.max("arrived_at")).alias("last_ms"),
             )
         )
 
     job = StreamingJob(spark, output, follow, result)
-    for lane in LANES:
-        own = mails.where(F.col("lane") == lane)
-        routed = each_once(own, ["transport", "mail_id"], "arrived_at", horizon)
-        job.to_parquet(lane, routed, f"{output}/lanes/{lane}")
+    for lane, stream in streams.items():
+        job.to_parquet(lane, stream, f"{output}/lanes/{lane}")
     return job
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lanemeter import files
-from lanemeter.session import settings
+from lanemeter.session import configured
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -77,7 +77,7 @@ class StreamingJob:
                 # handler may find its output already written and never look at the rows.
                 batch.count()
                 may_be_stored = False
-            with settings(batch.sparkSession, _WITHIN_BATCH):
+            with configured(batch.sparkSession, _WITHIN_BATCH):
                 handle(batch, batch_id)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_unless_stopping)
@@ -156,7 +156,7 @@ def _start_settings(spark: SparkSession, pool: str) -> Iterator[None]:
     unset = {key: v for key, v in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
     context.setLocalProperty(_POOL_PROPERTY, pool)
     try:
-        with settings(spark, unset):
+        with configured(spark, unset):
             yield
     finally:
         context.setLocalProperty(_POOL_PROPERTY, earlier_pool)

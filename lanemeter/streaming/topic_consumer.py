@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanemeter.config import TOPIC_LANES, TopicLane
 from lanemeter.functions import log_format
-from lanemeter.functions.lanes import LANES, topic_lane
+from lanemeter.functions.lanes import LANES, is_in_lane
 from lanemeter.functions.sending import (
     FAILED,
     NETWORK_ERROR,
@@ -22,7 +22,7 @@ from lanemeter.plans.mails.requests import DEAD_LETTER_COLUMNS
 from lanemeter.session import workspace
 from lanemeter.sinks.logs import append_log
 from lanemeter.sinks.tables import Table
-from lanemeter.sources.feeds import Feed, as_feed
+from lanemeter.sources.feeds import Feed, as_feed, feeds_by_lane
 from lanemeter.sources.tables import table_path
 from lanemeter.streaming.provider import ANSWER, ANSWER_SCHEMA, Provider, as_provider
 from lanemeter.streaming.runner import StreamingJob
@@ -54,7 +54,7 @@ def topic_consumer_job(
     letters keep their payload and reason there, and undelivered mails their request. The
     delivery log goes to `log/<lane>`. The result has one row per mail.
     """
-    feed, sender = as_feed(records, "topic_mails"), as_provider(provider)
+    sender = as_provider(provider)
 
     def handle(lane: str, batch: DataFrame, batch_id: int) -> None:
         # The log is made from the stored sends, so a batch that is redone sends nothing again.
@@ -73,11 +73,11 @@ def topic_consumer_job(
         )
 
     job = StreamingJob(spark, output, follow, result)
-    for lane, settings in lanes.items():
-        stream = feed.open(spark, settings.records_per_batch).where(topic_lane("topic") == lane)
+    for lane, feed in feeds_by_lane(as_feed(records, "topic_mails"), lanes).items():
+        stream = feed.open(spark, lanes[lane].records_per_batch).where(is_in_lane("topic", lane))
         mails = each_once(stream, ["mail_id"], "published_at", horizon)
         handler = computed_once(partial(handle, lane))
-        job.for_each_batch(lane, _requests(mails), handler, settings.wait_ms)
+        job.for_each_batch(lane, _requests(mails), handler, lanes[lane].wait_ms)
     return job
 
 

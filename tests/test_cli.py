@@ -4,14 +4,14 @@ import pytest
 
 from lanemeter import catalog
 from lanemeter.cli import main
-from lanemeter.session import settings
+from lanemeter.session import configured
 from lanemeter.sources.tables import table_path
 from tests.support import text_lines
 
 
 @pytest.fixture(autouse=True)
 def keep_time_zone(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+    with configured(spark, {"spark.sql.session.timeZone": "UTC"}):
         yield
 
 

@@ -70,9 +70,17 @@ def test_lanes_fold_only_ascii_letters(apply):
     topics = {"HIGH-x": "high", "Low": "low", "a-high": "other", "hİgh": "other", "": "other"}
     subjects = {"a vip STANDARD": "high", "Standard": "low", "vıp": "other", "ſtandard": "other"}
     assert apply(lanes.topic_lane, topics) == list(topics.values())
+    assert list(map(lanes.lane_of, topics)) == list(topics.values())
     assert apply(lanes.subject_lane, subjects) == list(subjects.values())
 
 
+@pytest.mark.parametrize("lane", lanes.LANES)
+def test_the_lane_filter_keeps_all_spellings(apply, lane):
+    topics = ["high", "hIGH", "High", "hot", "low-x", "lOw", "LOW", "late", "a-low", ""]
+    kept = apply(lambda _: lanes.is_in_lane("value", lane), topics)
+    assert kept == [lanes.lane_of(topic) == lane for topic in topics]
+
+
 def test_consumer_labels_capitalise_only_the_first_letter(apply):
     labels = {"HIGH-canary": "High: 0", "high volume-trial": "High volume: 0", "": ": 0"}
     assert apply(lambda c: lanes.consumer_label(c, F.lit("0")), labels) == list(labels.values())

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lanemeter.operators import frames
+from lanemeter.operators import joins
 from lanemeter.operators.bootstrap import bootstrap_mean
 from lanemeter.operators.chains import follow_to_end
 from lanemeter.operators.clipping import sigma_clip
@@ -20,7 +20,7 @@ from lanemeter.operators.ridge import two_way_effects
 from lanemeter.operators.running import max_of, row_count, running, sum_of
 from lanemeter.operators.sessions import number_sessions
 from lanemeter.operators.skyline import skyline
-from lanemeter.session import settings
+from lanemeter.session import configured
 from tests import brute_force
 from tests.support import assert_close, frame, rows_of
 
@@ -67,7 +67,7 @@ def test_running_aggregates_can_be_ordered_by_text_first(spark, dice):
 
 def test_one_large_group_is_spread_over_the_tasks(spark):
     rows = spark.range(40_000).withColumn("key", F.lit("hot"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = running(rows, ["key"], ["id"], {"n": row_count()}, block_bits=8)
         sizes = rows_of(numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") > 0)))
     assert max(size for _, size in sizes) < 10_000
@@ -75,14 +75,14 @@ def test_one_large_group_is_spread_over_the_tasks(spark):
 
 def test_a_hot_key_is_split_when_rows_meet_their_totals(spark):
     rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
-    joined = frames.join_totals(rows, rows.groupBy("key").count(), ["key"])
+    joined = joins.join_totals(rows, rows.groupBy("key").count(), ["key"])
     low_limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": 20_000,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 20_000,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     }
-    with settings(spark, low_limits):
+    with configured(spark, low_limits):
         assert len(joined.collect()) == 30_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
@@ -253,6 +253,6 @@ def test_bootstrap_bands_do_not_depend_on_partitioning(spark, dice):
     ("limit", "exact", "kept"), [(9, False, [2, 5]), (1, True, [2, 5]), (1, False, [2, 3, 4, 5])]
 )
 def test_restrict_falls_back_when_the_keys_are_too_many(spark, monkeypatch, limit, exact, kept):
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
     wanted = spark.range(9).where(F.col("id").isin(2, 5))
-    assert rows_of(frames.restrict(spark.range(9), wanted, exact)) == [(n,) for n in kept]
+    assert rows_of(joins.restrict(spark.range(9), wanted, exact)) == [(n,) for n in kept]

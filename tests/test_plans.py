@@ -6,7 +6,7 @@ import pytest
 
 from lanemeter import catalog
 from lanemeter.parsing.payloads import decode_payloads
-from lanemeter.session import settings
+from lanemeter.session import configured
 from lanemeter.sources.tables import read_table
 
 QUERIES = catalog.queries()
@@ -27,7 +27,7 @@ SCANS = {
 
 def final_plan(spark, name: str, data_dir: str) -> str:
     """The plan as it was run, with no table counting as small."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         result = QUERIES[name](spark, data_dir)
         result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -1,6 +1,7 @@
 """Stored tables and logs take every batch once and show only finished writes."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -75,6 +76,16 @@ def test_removals_outlive_merging_and_few_parts_are_read(spark, tmp_path):
     assert read == {"merged-3/part=7", "merged-1/part=9", "changes/part=10"}
 
 
+def test_merged_parts_make_their_batches_dispensable(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path / "whole"), SCHEMA, ["key"], fan_in=2)
+    for row in [(1, 1), (2, 2)]:
+        table.upsert(frame(spark, SCHEMA, [row]))
+    shutil.copytree(tmp_path / "whole" / "merged-1", tmp_path / "kept" / "merged-1")
+    kept = UpsertTable(spark, str(tmp_path / "kept"), SCHEMA, ["key"], fan_in=2)
+    kept.upsert(frame(spark, SCHEMA, [(2, 3)]))
+    assert rows_of(kept.read()) == [(1, 1), (2, 3)]
+
+
 def test_a_log_takes_each_batch_once(spark, tmp_path):
     for batch, text in [(0, "größer"), (0, "größer"), (1, "next")]:
         append_log(frame(spark, "line_text STRING", [(text,)]), str(tmp_path), batch)

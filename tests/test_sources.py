@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from lanemeter.parsing.report_rows import CONSUMER, OLD_CONSUMER, bad_rows, good_rows
-from lanemeter.session import settings, shared_folder, workspace
-from lanemeter.sources.feeds import KafkaFeed, as_feed
+from lanemeter.session import configured, shared_folder, workspace
+from lanemeter.sources.feeds import KafkaFeed, as_feed, feeds_by_lane
 from lanemeter.sources.logs import read_log
 from lanemeter.sources.report_files import read_report_lines
 from lanemeter.sources.tables import SCHEMAS, read_as
@@ -32,7 +32,7 @@ def long_logs(tmp_path):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, long_logs):
-    with settings(spark, TINY_SPLITS):
+    with configured(spark, TINY_SPLITS):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
         found = rows_of(read_log(spark, str(tmp_path), run_id=7))
     assert found == [
@@ -43,7 +43,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, long_lo
 
 
 def test_unnumbered_lines_still_keep_their_order(spark, tmp_path, long_logs):
-    with settings(spark, TINY_SPLITS):
+    with configured(spark, TINY_SPLITS):
         found = rows_of(read_log(spark, str(tmp_path), numbered=False))
     assert [row[3] for row in found] == long_logs["a.log"] + long_logs["b.log"]
 
@@ -91,7 +91,7 @@ def test_report_files_of_both_generations_are_combined(spark, tmp_path):
 
 def test_a_large_report_file_is_read_in_splits(spark, tmp_path):
     text = "\r\n".join([CONSUMER.header, *(f"{n},high,0,1,1,1,1,0" for n in range(2, 400))])
-    with settings(spark, TINY_SPLITS):
+    with configured(spark, TINY_SPLITS):
         lines = read_report_lines(spark, write(tmp_path / "report.csv", text.encode()))
     found = rows_of(good_rows(lines, CONSUMER.kind), "line_no", "report_no")
     assert found == [(n, n) for n in range(2, 400)]
@@ -114,6 +114,13 @@ def test_kafka_is_read_from_the_start_in_bounded_batches():
     }
 
 
+def test_each_lane_subscribes_to_its_own_topics_only():
+    feed = KafkaFeed("broker:9092", ["high-a", "bulk", "HIGH-b"])
+    feeds = feeds_by_lane(feed, ["high", "low", "other"])
+    subscriptions = {lane: own.options(None)["subscribe"] for lane, own in feeds.items()}
+    assert subscriptions == {"high": "high-a,HIGH-b", "other": "bulk"}
+
+
 def test_kafka_records_become_mails_with_distinct_ids(spark):
     places = [(topic, p, offset) for topic in ("high", "low") for p in (0, 1) for offset in (0, 1)]
     records = frame(

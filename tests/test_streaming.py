@@ -14,7 +14,7 @@ from lanemeter import catalog
 from lanemeter.config import TopicLane
 from lanemeter.jobs.producers import queue_producer_job, topic_producer_job
 from lanemeter.jobs.reports import subject_report_job
-from lanemeter.session import settings
+from lanemeter.session import configured
 from lanemeter.sources.feeds import FileFeed, LogFeed
 from lanemeter.sources.tables import read_table, table_path
 from lanemeter.streaming.live_reports import (
@@ -80,7 +80,7 @@ PAYLOAD = '{"to": "a@x.test", "subject": "s", "body": "b c"}'
 
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+    with configured(spark, {"spark.sql.shuffle.partitions": 3}):
         yield
     assert spark.streams.active == []
 
