@@ -30,6 +30,7 @@ _WITHIN_BATCH = {
 }
 _POOL_PROPERTY = "spark.scheduler.pool"
 _POLL_SECONDS = 0.05
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 class BatchDeclined(Exception):
@@ -124,7 +125,7 @@ class StreamingJob:
         every = {"processingTime": f"{wait_ms} milliseconds"}
         writer = writer.trigger(**(every if follow else {"availableNow": True}))
         try:
-            with _start_settings(self._spark, pool=name):
+            with _ONE_START_AT_A_TIME, _start_settings(self._spark, pool=name):
                 self.queries.append(writer.start(checkpointLocation=self._progress(name)))
         except Exception:
             self.stop()

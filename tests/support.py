@@ -36,7 +36,7 @@ def write_parquet(path: Path, schema: str, rows: Iterable[tuple | Mapping]) -> s
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows, or some of its columns, as sorted tuples."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_arrow(result)
     values = (table[name].to_pylist() for name in columns or table.column_names)
     return sorted(zip(*values), key=_row_order)
 
@@ -50,10 +50,9 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
-    got = actual.toArrow()
-    wanted = expected if isinstance(expected, pa.Table) else expected.toArrow()
+    got, wanted = _as_arrow(actual), _as_arrow(expected)
     assert got.column_names == wanted.column_names
     assert got.schema.types == wanted.schema.types
     assert_close(rows_of(got), rows_of(wanted))
@@ -96,5 +95,9 @@ def text_lines(folder: Path, pattern: str = "*.txt") -> list[str]:
     return [line for path in paths for line in path.read_bytes().decode().split("\n")[:-1]]
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _row_order(row: tuple) -> list[tuple]:
     return [(v is None, float(f"{v:.9e}") if isinstance(v, float) else v) for v in row]

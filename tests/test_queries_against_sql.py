@@ -1,5 +1,9 @@
 """Every query that SQL can state returns what its SQL does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from lanemeter import catalog
@@ -9,21 +13,39 @@ from tests.support import assert_same, run_sql, write_parquet
 QUERIES = catalog.queries()
 
 
+def run_ahead(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Start the queries of the selected tests, several at a time, as small ones mostly wait."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    yield from run_ahead(request, spark, data_dir)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
+def results_without_rows(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for table in SCHEMAS:
         write_parquet(folder / f"{table}.parquet", table, [])
-    return str(folder)
+    yield from run_ahead(request, spark, str(folder))
 
 
 @pytest.mark.parametrize("name", list(filter(catalog.has_sql, QUERIES)))
-def test_result_equals_that_of_the_sql(spark, data_dir, name):
+def test_result_equals_that_of_the_sql(results, data_dir, name):
     expected = run_sql(catalog.sql(name), data_dir)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, data_dir), expected)
+    assert_same(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(results_without_rows, name):
+    assert results_without_rows[name].result().num_rows == 0
