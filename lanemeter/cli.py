@@ -8,12 +8,15 @@ import sys
 import typing
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from lanemeter import catalog
 from lanemeter.session import build_session
 from lanemeter.streaming.runner import StreamingJob
 
+_LOCATION_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -37,6 +40,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except FileNotFoundError as missing:
         print(missing, file=sys.stderr)
         return 1
+    except AnalysisException as failure:
+        if failure.getCondition() not in _LOCATION_ERRORS:
+            raise
+        print(failure.getMessage(), file=sys.stderr)
+        return 1
 
     if isinstance(result, StreamingJob):
         result = _wait_for(result)

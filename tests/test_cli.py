@@ -59,3 +59,11 @@ def test_a_query_writes_its_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "capacity_check", "--data", awkward_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 96
+
+
+def test_a_missing_input_or_an_occupied_output_is_reported(awkward_dir, tmp_path, capsys):
+    query = ["query", "capacity_check", "--output", str(tmp_path), "--data"]
+    assert main([*query, str(tmp_path / "nowhere")]) == 1
+    assert "nowhere" in capsys.readouterr().err
+    assert main([*query, awkward_dir]) == 1
+    assert "already exists" in capsys.readouterr().err
