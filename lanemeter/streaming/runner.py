@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lanemeter import files
-from lanemeter.session import configured
+from lanemeter.session import configured, on_one_machine
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -28,6 +28,7 @@ _WITHIN_BATCH = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
+_FEWEST_CLUSTER_PARTITIONS = 200
 _POOL_PROPERTY = "spark.scheduler.pool"
 _POLL_SECONDS = 0.05
 _ONE_START_AT_A_TIME = threading.Lock()
@@ -154,10 +155,17 @@ def _start_settings(spark: SparkSession, pool: str) -> Iterator[None]:
     """A query copies these settings when it starts, so the session can have its own back."""
     context = spark.sparkContext
     earlier_pool = context.getLocalProperty(_POOL_PROPERTY)
-    unset = {key: v for key, v in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": _state_partitions(spark)}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     context.setLocalProperty(_POOL_PROPERTY, pool)
     try:
         with configured(spark, unset):
             yield
     finally:
         context.setLocalProperty(_POOL_PROPERTY, earlier_pool)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core, as every batch saves each. A cluster may still grow, so it has a floor."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if on_one_machine(spark) else max(cores, _FEWEST_CLUSTER_PARTITIONS)

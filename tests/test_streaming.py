@@ -241,6 +241,18 @@ def test_a_horizon_bounds_the_ids_that_are_remembered(spark, tmp_path):
     assert stored_after(31, [1, 4]) == 5
 
 
+@pytest.mark.parametrize("chosen", [2, None])
+def test_state_is_split_by_the_cores_unless_the_session_chooses(spark, tmp_path, chosen):
+    records = write_parquet(tmp_path / "mails.parquet", "topic_mails", [topic_mail(1, PAYLOAD)])
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    with configured(spark, {"spark.sql.shuffle.partitions": chosen} if chosen else {}):
+        job = record_store_job(spark, records, str(tmp_path / "out"))
+        job.wait()
+    (state,) = job.queries[0].lastProgress.stateOperators
+    assert state.numShufflePartitions == (chosen or spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_the_queue_workers_log_feeds_the_subject_report(spark, tmp_path):
     records = write_parquet(tmp_path / "mails.parquet", "queue_mails", map(queue_mail, (1, 2, 3)))
     answers = [attempt(1, 1, 500), attempt(1, 3, 200, 345), attempt(1, 4, 200), attempt(2, 1, 429)]
