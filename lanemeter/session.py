@@ -47,7 +47,7 @@ def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,3 +77,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table: smaller, and later reads can skip columns."""
+    location = workspace(rows.sparkSession, "staged")
+    rows.write.parquet(location, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
