@@ -1,10 +1,14 @@
 """The corpus tables, and the steps with which every operator takes and returns documents."""
 
+import pickle
 from collections.abc import Callable
+from dataclasses import dataclass
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanemeter.operators.joins import broadcast_if_small
 from lanemeter.session import configured, staged
 from lanemeter.sources.tables import table_path
 
@@ -46,6 +50,13 @@ def text_or_empty(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not in `unwanted`."""
+    ids = broadcast_if_small(staged(unwanted.select("doc_id")))
+    unique = one_row_per_id(documents)
+    return unique.join(ids, unique["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Pair each document with its row of `findings`, as the structs `document` and `found`.
 
@@ -75,3 +86,16 @@ def settled(rows: DataFrame) -> DataFrame:
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with configured(rows.sparkSession, cleanup):
         return staged(rows)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package along with its class, which plain pickling omits."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+@dataclass
+class _Pickled:
+    data: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.data,)
