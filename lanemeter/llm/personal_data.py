@@ -176,7 +176,7 @@ def _spans(texts: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> D
     """One row per span: `doc_id`, `kind`, `start` and `end`."""
     mentions = staged(_mentions(texts))
     candidates = mentions.where(F.col("kind") == DISCOVERED)
-    graph = candidates.select(F.explode("patterns").alias("pattern"), "instance", "prior")
+    graph = candidates.select(F.explode_outer("patterns").alias("pattern"), "instance", "prior")
     if seeds is not None:
         given = seeds.select(_instance(F.col("value")), F.lit(1.0).alias("given")).distinct()
         graph = join_totals(graph, given, ["instance"], "left").select(
