@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lanemeter.operators.frames import evaluate_once
 
-_BLANK_LINE = b"\r\n\r\n"
+_BLANK_LINE = "\r\n\r\n"
 _BATCH_BYTES = 1 << 24
 
 
@@ -85,7 +85,7 @@ def header(headers: Column, name: str) -> Column:
 
 def _split_head(message: Column, head: str, body: str) -> dict[str, Column]:
     """The text before the first blank line, and the bytes after it, whatever they are."""
-    raw_head = F.split_part(message.cast("string"), F.lit(_BLANK_LINE.decode()), F.lit(1))
+    raw_head = F.substring_index(message.cast("string"), _BLANK_LINE, 1)
     return {
         head: F.make_valid_utf8(raw_head),
         body: F.substr(message, F.octet_length(raw_head) + len(_BLANK_LINE) + 1),
