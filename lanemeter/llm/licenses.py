@@ -28,6 +28,7 @@ EQUIVALENT_SPELLINGS = {
     "cancelled": "canceled",
     "catalogue": "catalog",
     "centre": "center",
+    "copyright owner": "copyright holder",
     "favour": "favor",
     "fulfilment": "fulfillment",
     "https": "http",
@@ -35,12 +36,15 @@ EQUIVALENT_SPELLINGS = {
     "labelled": "labeled",
     "labour": "labor",
     "licence": "license",
+    "non commercial": "noncommercial",
+    "non infringement": "noninfringement",
     "offence": "offense",
     "organisation": "organization",
-    "owner": "holder",
+    "per cent": "percent",
     "practise": "practice",
     "programme": "program",
     "recognise": "recognize",
+    "sub license": "sublicense",
     "utilise": "utilize",
     "whilst": "while",
 }
@@ -109,25 +113,27 @@ def _digests(texts: DataFrame) -> DataFrame:
 
 
 def _canonical_lines(text: Column) -> Column:
-    """Only the lower-case letters and digits of the licence's own words, and the line breaks."""
-    lower = F.replace(F.lower(text), F.lit("&"), F.lit("and"))
+    """The licence's own words in lower case, with one blank or the line breaks between them."""
+    lower = F.regexp_replace(F.lower(text), "&", " and ")
     own_words = F.regexp_replace(lower, f"{_COPYRIGHT_LINE}|{_LIST_NUMBER}", "")
-    return F.regexp_replace(let(own_words, _respelled), r"[^\n\p{L}\p{N}]+", "")
+    spaced = F.regexp_replace(own_words, r"(?! [a-z])[^\n\p{L}\p{N}]+", " ")
+    lines = F.transform(F.split(spaced, "\n"), lambda line: F.trim(line))
+    return let(F.array_join(lines, "\n"), _respelled)
 
 
 def _respelled(words: Column) -> Column:
     """Few texts have any variant, so one search spares most of them a pass per spelling."""
     replaced = words
     for variant, usual in EQUIVALENT_SPELLINGS.items():
-        replaced = F.replace(replaced, F.lit(variant), F.lit(usual))
+        replaced = F.regexp_replace(replaced, variant.replace(" ", r"\s+"), usual)
     return F.when(words.rlike(_any_of(EQUIVALENT_SPELLINGS)), replaced).otherwise(words)
 
 
 def _any_of(words: Collection[str]) -> str:
     """A pattern for the words that rules most places out by their first letters."""
-    beginning = "".join(f"[{''.join(sorted({word[n] for word in words}))}]" for n in range(4))
-    return f"(?={beginning})(?:{'|'.join(words)})"
+    beginning = "".join(f"[{''.join(sorted({word[n] for word in words}))}]" for n in range(3))
+    return f"(?={beginning})(?:{'|'.join(words)})".replace(" ", r"\s+")
 
 
 def _unbroken(lines: Column) -> Column:
-    return F.replace(lines, F.lit("\n"), F.lit(""))
+    return F.array_join(F.array_remove(F.split(lines, "\n"), ""), " ")
