@@ -62,7 +62,7 @@ class ReportArchive:
         self._number(runs.join(lines.select("run_id").distinct(), "run_id", "left_semi"))
         archived = self.read().select(*REPORT).distinct()
         due = checkpointed(self._run_numbers.read().join(archived, list(REPORT), "left_anti"))
-        reports = consumer_report(restrict(lines, due.select("run_id"), exact=False))
+        reports = consumer_report(restrict(lines, due.select("run_id")))
         return self._rows.upsert(reports.join(due, "run_id").withColumn("origin", F.lit("logged")))
 
     def _number(self, runs: DataFrame) -> None:

@@ -1,14 +1,11 @@
 """Sigma clipping: drop the values far from the mean, again and again, in exact arithmetic.
 
-What a group keeps is always an interval of its values, so the work is done on a histogram. A
-group with few distinct values is finished inside one task. The others stay spread over the
-cluster and take one aggregation per pass.
+What a group keeps is always an interval of its values, so the work is done on a histogram. It stays
+spread over the cluster, and each pass is one map-side aggregation of the groups that still change.
 """
 
 import math
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,22 +13,12 @@ from pyspark.sql import functions as F
 
 from lanemeter.functions.numbers import ratio
 from lanemeter.operators.frames import union_all
-from lanemeter.operators.joins import broadcast_if_small, split_by_group_size
+from lanemeter.operators.joins import broadcast_if_small
 from lanemeter.session import checkpointed
 
-VALUES_PER_TASK = 200_000
-
-_RESULT = "size BIGINT, passes INT, kept BIGINT, mean DOUBLE, highest BIGINT"
-_RESULT_COLUMNS = ["size", "passes", "kept", "mean", "highest"]
-
 
 def sigma_clip(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    sigmas: int,
-    max_passes: int,
-    values_per_task: int = VALUES_PER_TASK,
+    rows: DataFrame, keys: Sequence[str], value: str, sigmas: int, max_passes: int
 ) -> DataFrame:
     """Clip each group of a BIGINT column until a pass drops nothing, `max_passes` times at most.
 
@@ -43,58 +30,7 @@ def sigma_clip(
     histogram = checkpointed(
         rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("times"))
     )
-    narrow, wide = split_by_group_size(histogram, keys, values_per_task)
-    clipped = _clip_within_tasks(narrow, keys, sigmas, max_passes)
-    if wide is None:
-        return clipped
-    return clipped.unionByName(_clip_across_tasks(checkpointed(wide), keys, sigmas, max_passes))
-
-
-def _kept_interval(count: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
-    """The whole numbers v with (count * v - total)^2 <= sigmas^2 * (count * squares - total^2)."""
-    reach = math.isqrt(sigmas**2 * (count * squares - total**2))
-    return -((reach - total) // count), (total + reach) // count
-
-
-def _clip_histogram(values: list[int], times: list[int], sigmas: int, max_passes: int) -> tuple:
-    counts = [0, *accumulate(times)]
-    totals = [0, *accumulate(v * t for v, t in zip(values, times))]
-    squares = [0, *accumulate(v * v * t for v, t in zip(values, times))]
-    start, stop, passes = 0, len(values), 0
-    while passes < max_passes:
-        moments = (sums[stop] - sums[start] for sums in (counts, totals, squares))
-        low, high = _kept_interval(*moments, sigmas)
-        kept = bisect_left(values, low, start, stop), bisect_right(values, high, start, stop)
-        if kept == (start, stop):
-            break
-        (start, stop), passes = kept, passes + 1
-    count = counts[stop] - counts[start]
-    return counts[-1], passes, count, (totals[stop] - totals[start]) / count, values[stop - 1]
-
-
-def _clip_within_tasks(
-    histogram: DataFrame, keys: list[str], sigmas: int, max_passes: int
-) -> DataFrame:
-    @F.pandas_udf(_RESULT)
-    def clip(values: pd.Series, times: pd.Series) -> pd.DataFrame:
-        results = [
-            _clip_histogram(v.tolist(), t.tolist(), sigmas, max_passes)
-            for v, t in zip(values, times)
-        ]
-        return pd.DataFrame(results, columns=_RESULT_COLUMNS)
-
-    bars = F.sort_array(F.collect_list(F.struct("value", "times")))
-    return (
-        histogram.groupBy(*keys)
-        .agg(bars.alias("bars"))
-        .select(*keys, clip("bars.value", "bars.times").alias("result"))
-        .select(*keys, "result.*")
-    )
-
 
-def _clip_across_tasks(
-    histogram: DataFrame, keys: list[str], sigmas: int, max_passes: int
-) -> DataFrame:
     @F.pandas_udf("low BIGINT, high BIGINT")
     def narrowed(moments: pd.DataFrame) -> pd.DataFrame:
         intervals = []
@@ -123,7 +59,14 @@ def _clip_across_tasks(
             F.col("value").between(F.col("low"), F.col("high"))
         )
     sizes = histogram.groupBy(*keys).agg(F.sum("times").alias("size"))
-    return union_all(finished).join(sizes, keys).select(*keys, *_RESULT_COLUMNS)
+    clipped = union_all(finished).join(sizes, keys)
+    return clipped.select(*keys, "size", "passes", "kept", "mean", "highest")
+
+
+def _kept_interval(count: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
+    """The whole numbers v with (count * v - total)^2 <= sigmas^2 * (count * squares - total^2)."""
+    reach = math.isqrt(sigmas**2 * (count * squares - total**2))
+    return -((reach - total) // count), (total + reach) // count
 
 
 def _moments() -> Column:

@@ -1,10 +1,9 @@
 """Count, for every point, what lies after it in one order and before it in another.
 
-No pairs are formed. A small group is counted within a task. For the large ones, the plane is cut
-into columns and rows of about equal population. What lies to the lower right of a point is then in
-its own column, or in its own row and a later column, or in a whole cell further down and right.
-The first two are counted within a task, and the third is the same problem on the much smaller
-table of cells.
+No pairs are formed. The plane is cut into columns and rows of about equal population. What lies to
+the lower right of a point is then in its own column, or in its own row and a later column, or in a
+whole cell further down and right. The first two are counted within a task, and the third is the
+same problem on the much smaller table of cells.
 """
 
 import math
@@ -15,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanemeter.operators.joins import broadcast_if_small, split_by_group_size
+from lanemeter.operators.joins import broadcast_if_small
 from lanemeter.session import checkpointed
 
 POINTS_PER_TASK = 500_000
@@ -35,23 +34,23 @@ def count_inversions(
     into one row.
     """
     points = checkpointed(points.withColumn("inversions", F.lit(0).cast("bigint")))
-    small, large = split_by_group_size(points, keys, points_per_task)
     cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(points.count() / points_per_task))
-    counted = _count_within_tasks(
-        small.repartition(tasks, *keys), [*keys, x, y], [*keys, y, x], weight
-    )
-    if large is None:
-        return counted
-    return counted.unionByName(_count_on_grid(large, keys, x, y, weight, points_per_task))
+    return _count_on_grid(points, keys, x, y, weight, points_per_task, fewest_strips=cores)
 
 
 def _count_on_grid(
-    points: DataFrame, keys: Sequence[str], x: str, y: str, weight: str, points_per_task: int
+    points: DataFrame,
+    keys: Sequence[str],
+    x: str,
+    y: str,
+    weight: str,
+    points_per_task: int,
+    fewest_strips: int = 1,
 ) -> DataFrame:
     size = points.count()
+    wanted = max(fewest_strips, math.ceil(size / points_per_task))
     # The second bound leaves at most a quarter as many cells as points, so the recursion ends.
-    strips = max(1, min(math.ceil(size / points_per_task), math.isqrt(size) // 2))
+    strips = max(1, min(wanted, math.isqrt(size) // 2))
 
     by_x, by_y = [*keys, x, y], [*keys, y, x]
     columns = _count_within_tasks(points.repartitionByRange(strips, *by_x), by_x, by_y, weight)

@@ -1,14 +1,18 @@
 """Joins that choose their way by counted sizes, and that let a hot key be split."""
 
+import heapq
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lanemeter.session import checkpointed
-
 BROADCAST_ROWS = 200_000
+_BUCKETS = 1024
+_RANGES = 8
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -29,32 +33,31 @@ def join_totals(
     return rows.join(totals.hint("rebalance"), list(keys), how)
 
 
-def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Part stored rows into the groups of at most `limit` rows and the larger ones, if any."""
-    large = checkpointed(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-    large_count = large.count()
-    if not large_count:
-        return rows, None
-    large = broadcast_if_small(large, large_count)
-    return tuple(rows.join(large, list(keys), how) for how in ("left_anti", "left_semi"))
-
-
-def restrict(rows: DataFrame, wanted: DataFrame, exact: bool = True) -> DataFrame:
-    """Keep the rows that agree with a row of `wanted`, which is read twice, in all its columns.
+def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows that agree with a row of `wanted`, which is cheap to read, in all its columns.
 
-    The range of the wanted numbers is pushed into the scan, which can then skip most files. If
-    `exact` is false and too many keys are wanted to broadcast them, that range is the only
-    filter, so the rows are never shuffled.
+    A few ranges that cover the wanted numbers are pushed into the scan, which can then skip most
+    files even if one number lies far from the others.
     """
     numeric = [field.name for field in wanted.schema if isinstance(field.dataType, IntegralType)]
-    count, *ranges = wanted.agg(
+    count, *spans = wanted.agg(
         F.count("*"), *(F.array(F.min(name), F.max(name)) for name in numeric)
     ).first()
-    for name, (low, high) in zip(numeric, ranges):
-        rows = rows.where(F.col(name).between(F.lit(low), F.lit(high)))
-    if count > BROADCAST_ROWS and not exact:
-        return rows
+    if not count:
+        return rows.where(F.lit(False))
+    for name, span in zip(numeric, spans):
+        ranges = _covering_ranges(wanted, name, *span)
+        rows = rows.where(reduce(or_, (F.col(name).between(low, high) for low, high in ranges)))
     kept = rows.join(broadcast_if_small(wanted, count), wanted.columns, "left_semi")
     return kept.select(*rows.columns)
+
+
+def _covering_ranges(wanted: DataFrame, name: str, low: int, high: int) -> list[tuple[int, int]]:
+    """The span of a column's values, cut at its widest gaps."""
+    if low == high:
+        return [(low, high)]
+    bucket = F.shiftright(F.col(name).cast("bigint"), ((high - low) // _BUCKETS).bit_length())
+    filled = wanted.groupBy(bucket.alias("_bucket")).agg(F.min(name), F.max(name)).dropna()
+    _, lows, highs = zip(*sorted(filled.take(_BUCKETS + 1)))
+    widest = heapq.nlargest(_RANGES - 1, range(1, len(lows)), lambda n: lows[n] - highs[n - 1])
+    return [(lows[a], highs[b - 1]) for a, b in pairwise([0, *sorted(widest), len(lows)])]

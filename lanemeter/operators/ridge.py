@@ -1,24 +1,22 @@
 """Ridge regression on two categorical factors, either of which may have billions of levels.
 
-The normal equations have one unknown per level and one pair of entries per observed combination
-of levels. They are solved by conjugate gradients, preconditioned with their diagonal. A system
-that is counted and found small is iterated inside a task; otherwise the vectors are DataFrames
-and each step is a join and an aggregation.
+Given the effects, each nuisance offset is a shrunken mean, so the offsets are eliminated in closed
+form. The equations that remain for the effects are solved by conjugate gradients, preconditioned
+with their diagonal. The observed cells are stored once, and a step sums over them twice on the map
+side: by nuisance level, and then by factor level.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanemeter.operators.joins import join_totals
+from lanemeter.operators.frames import union_all
+from lanemeter.operators.joins import broadcast_if_small, join_totals
 from lanemeter.session import checkpointed
 
-CELLS_PER_TASK = 1_000_000
 _MAX_STEPS = 2_000
-_NOT_CONVERGED = f"The ridge fit has not converged after {_MAX_STEPS} steps."
+_STATE = ("observations", "diagonal", "fitted", "residual", "direction", "product")
 
 
 def two_way_effects(
@@ -28,122 +26,78 @@ def two_way_effects(
     factor: str,
     target: str,
     tolerance: float = 1e-11,
-    cells_per_task: int = CELLS_PER_TASK,
 ) -> DataFrame:
     """Fit `target = mean + offset[nuisance] + effect[factor]` in each group, with a penalty of 1.
 
     Returns, for each level of `factor`, its `observations` and `fitted`: the group's mean plus
-    the level's effect. `tolerance` is the fraction of the first residual at which to stop.
+    the level's effect. It stops when no effect would move by more than `tolerance` on its own.
     """
-    keys = list(keys)
-    cells = checkpointed(
-        rows.groupBy(*keys, nuisance, factor).agg(
-            F.count("*").alias("observations"), F.sum(target).alias("total")
+    by_offset, by_effect = [*keys, nuisance], [*keys, factor]
+    cells = checkpointed(_centred_cells(rows, keys, nuisance, factor, target))
+    weight, share = F.col("weight"), F.col("share")
+    residual, direction = F.col("residual"), F.col("direction")
+    product, diagonal = F.col("product"), F.col("diagonal")
+    effects = checkpointed(
+        cells.groupBy(*by_effect)
+        .agg(
+            F.sum(weight).alias("observations"),
+            (1 + F.sum(weight * (1 - share))).alias("diagonal"),
+            F.max("mean").alias("fitted"),
+            F.sum("unexplained").alias("residual"),
         )
+        .withColumn("direction", residual / diagonal)
     )
-    if cells.count() > cells_per_task:
-        return _solve_across_tasks(cells, keys, nuisance, factor, tolerance)
-
-    def solve(group: pd.DataFrame) -> pd.DataFrame:
-        return _solve_within_task(group, keys, nuisance, factor, tolerance)
-
-    schema = cells.select(*keys, factor, "observations", F.col("total").alias("fitted")).schema
-    return cells.groupBy(*keys).applyInPandas(solve, schema)
-
+    effect_count, offset_count = effects.count(), cells.select(*by_offset).distinct().count()
 
-def _solve_within_task(
-    cells: pd.DataFrame, keys: list[str], nuisance: str, factor: str, tolerance: float
-) -> pd.DataFrame:
-    effect_at, levels = pd.factorize(cells[factor])
-    offset_at = pd.factorize(cells[nuisance])[0] + len(levels)
-    here, there = np.concatenate([effect_at, offset_at]), np.concatenate([offset_at, effect_at])
-    mean = cells["total"].sum() / cells["observations"].sum()
-    weights = np.tile(cells["observations"].to_numpy(float), 2)
-    diagonal = 1 + np.bincount(here, weights)
-
-    solution = np.zeros(len(diagonal))
-    residual = np.bincount(here, np.tile(cells["total"].to_numpy(), 2) - mean * weights)
-    direction = residual / diagonal
-    error = residual @ direction
-    goal = error * tolerance**2
     for _ in range(_MAX_STEPS):
-        if error <= goal:
-            fitted = cells.assign(fitted=mean + solution[effect_at])
-            by_level = fitted.groupby([*keys, factor], as_index=False)
-            return by_level.agg({"observations": "sum", "fitted": "first"})
-        product = diagonal * direction + np.bincount(here, weights * direction[there])
-        step = error / (direction @ product)
-        solution += step * direction
-        residual -= step * product
-        previous, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous * direction
-    raise ArithmeticError(_NOT_CONVERGED)
-
-
-def _solve_across_tasks(
-    cells: DataFrame, keys: list[str], nuisance: str, factor: str, tolerance: float
-) -> DataFrame:
-    entries, unknowns = _normal_equations(cells, keys, nuisance, factor)
-    residual, direction = F.col("residual"), F.col("direction")
-    product, diagonal = F.col("product"), F.col("observations") + 1
-    unknowns = checkpointed(unknowns.withColumn("direction", residual / diagonal))
-
-    goal = None
-    for _ in range(_MAX_STEPS):
-        coupling = (
-            entries.join(unknowns.select(F.col("here").alias("there"), "direction"), "there")
-            .groupBy("here")
-            .agg(F.sum(F.col("observations") * direction).alias("product"))
-        )
-        unknowns = checkpointed(
-            unknowns.join(coupling, "here", "left").withColumn(
-                "product", product + diagonal * direction
-            )
+        directions = broadcast_if_small(effects.select(*by_effect, "direction"), effect_count)
+        offsets = cells.join(directions, by_effect).groupBy(*by_offset)
+        offsets = offsets.agg(F.sum(share * direction).alias("offset"))
+        absorbed = cells.join(broadcast_if_small(offsets, offset_count), by_offset).select(
+            *by_effect, (-weight * F.col("offset")).alias("product")
         )
-        error, curvature, cross, square = unknowns.agg(
+        own = effects.withColumn("product", (F.col("observations") + 1) * direction)
+        summed = union_all([own, absorbed]).groupBy(*by_effect)
+        effects = checkpointed(summed.agg(*(F.sum(name).alias(name) for name in _STATE)))
+        largest_move, error, curvature, cross, square = effects.agg(
+            F.zeroifnull(F.max(F.abs(residual) / diagonal)),
             F.sum(residual * residual / diagonal),
             F.sum(direction * product),
             F.sum(residual * product / diagonal),
             F.sum(product * product / diagonal),
         ).first()
-        goal = error * tolerance**2 if goal is None else goal
-        if error <= goal:
-            effects = unknowns.select("here.*", "observations", "fitted")
-            return effects.where(F.col(factor).isNotNull()).drop(nuisance)
+        if largest_move <= tolerance:
+            return effects.select(*by_effect, "observations", "fitted")
 
         step = error / curvature
         shrinkage = (error - 2 * step * cross + step**2 * square) / error
         next_residual = residual - step * product
-        unknowns = unknowns.withColumns(
+        effects = effects.withColumns(
             {
                 "fitted": F.col("fitted") + step * direction,
                 "residual": next_residual,
                 "direction": next_residual / diagonal + shrinkage * direction,
             }
-        ).drop("product")
-    raise ArithmeticError(_NOT_CONVERGED)
-
-
-def _normal_equations(
-    cells: DataFrame, keys: list[str], nuisance: str, factor: str
-) -> tuple[DataFrame, DataFrame]:
-    """The entries off the diagonal, and the unknowns with their starting residuals."""
-
-    def unknown(of: str) -> Column:
-        levels = (F.when(F.lit(n == of), F.col(n)).alias(n) for n in (nuisance, factor))
-        return F.struct(*keys, *levels)
+        )
+    raise ArithmeticError(f"The ridge fit has not converged after {_MAX_STEPS} steps.")
 
-    def entry(here: str, there: str) -> Column:
-        return F.struct(unknown(here).alias("here"), unknown(there).alias("there"))
 
-    both_ways = F.array(entry(nuisance, factor), entry(factor, nuisance))
-    entries = cells.select(*keys, F.inline(both_ways), "observations", "total")
-    means = cells.groupBy(*keys).agg((F.sum("total") / F.sum("observations")).alias("fitted"))
-    unknowns = (
-        entries.groupBy(*keys, "here")
-        .agg(F.sum("observations").alias("observations"), F.sum("total").alias("total"))
-        .transform(join_totals, means, keys)
-        .withColumn("residual", F.col("total") - F.col("fitted") * F.col("observations"))
-        .select("here", "observations", "fitted", "residual")
+def _centred_cells(
+    rows: DataFrame, keys: Sequence[str], nuisance: str, factor: str, target: str
+) -> DataFrame:
+    """Each cell's `weight`, its `share` in its offset, and what mean and offset leave unexplained."""
+    cells = checkpointed(
+        rows.groupBy(*keys, nuisance, factor).agg(
+            F.count("*").alias("weight"), F.sum(target).alias("total")
+        )
+    )
+    weight = F.col("weight")
+    means = cells.groupBy(*keys).agg((F.sum("total") / F.sum(weight)).alias("mean"))
+    offsets = cells.groupBy(*keys, nuisance).agg(F.sum(weight).alias("n"), F.sum("total").alias("t"))
+    joined = join_totals(join_totals(cells, means, keys), offsets, [*keys, nuisance])
+    return joined.selectExpr(
+        *cells.drop("total").columns,
+        "mean",
+        "weight / (n + 1) AS share",
+        "total - weight * (mean + (t - n * mean) / (n + 1)) AS unexplained",
     )
-    return entries.select("here", "there", "observations"), unknowns

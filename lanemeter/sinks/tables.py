@@ -79,7 +79,7 @@ class Table(Parts):
         """
         stored = self.read()
         if scope is not None and self.numbers():
-            stored = restrict(stored, scope.distinct(), exact=False)
+            stored = restrict(stored, scope.distinct())
         self.append(rows.join(stored, list(keys), "left_anti"))
         return self.read()
 

@@ -57,13 +57,13 @@ class RecordedProvider:
 
     def _unused_answers(self, requests: DataFrame) -> DataFrame:
         attempts = read_as(requests.sparkSession, self.attempts, "send_attempts")
-        nearby = restrict(attempts, requests.select("mail_id"), exact=False)
+        own = restrict(attempts, requests.select("mail_id"))
         if "last_attempt_no" in requests.columns:
             last = F.col("last_attempt_no")
-            nearby = nearby.join(requests.select("mail_id", last), "mail_id").where(
+            own = own.join(requests.select("mail_id", last), "mail_id").where(
                 last.isNull() | (F.col("attempt_no") > last)
             )
-        return decode_attempts(nearby).select("mail_id", *ANSWER)
+        return decode_attempts(own).select("mail_id", *ANSWER)
 
 
 def as_provider(provider: str | Provider) -> Provider:

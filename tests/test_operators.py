@@ -164,8 +164,7 @@ def test_chains_are_followed_to_their_ends(spark):
     ]
 
 
-@pytest.mark.parametrize("values_per_task", [10_000, 2])
-def test_sigma_clipping_is_exact(spark, dice, values_per_task):
+def test_sigma_clipping_is_exact(spark, dice):
     groups = {
         "equal": [5] * 30,
         "exactly three sigmas": [0] * 9 + [10],
@@ -178,17 +177,16 @@ def test_sigma_clipping_is_exact(spark, dice, values_per_task):
     }
     rows = frame(spark, "key STRING, v BIGINT", [(k, v) for k, vs in groups.items() for v in vs])
     assert_close(
-        rows_of(sigma_clip(rows, ["key"], "v", 3, 10, values_per_task)),
+        rows_of(sigma_clip(rows, ["key"], "v", 3, 10)),
         sorted((key, *brute_force.clipped(values)) for key, values in groups.items()),
     )
 
 
-@pytest.mark.parametrize("cells_per_task", [10_000, 1])
-def test_two_way_effects_equal_the_dense_solution(spark, dice, cells_per_task):
+def test_two_way_effects_equal_the_dense_solution(spark, dice):
     data = [("a", dice.randrange(5), dice.choice("pqrs"), dice.gauss(1, 2)) for _ in range(30)]
     data += [("a", 9, "apart", 4.0), ("single", 1, "p", 2.5)]
     rows = frame(spark, "lane STRING, test BIGINT, setting STRING, y DOUBLE", data)
-    result = two_way_effects(rows, ["lane"], "test", "setting", "y", cells_per_task=cells_per_task)
+    result = two_way_effects(rows, ["lane"], "test", "setting", "y")
     counts = Counter((lane, setting) for lane, _, setting, _ in data)
     expected = [
         (lane, setting, counts[lane, setting], float(fit))
@@ -249,10 +247,11 @@ def test_bootstrap_bands_do_not_depend_on_partitioning(spark, dice):
     assert bands == rows_of(bootstrap_mean(scattered, ["key"], "v"))
 
 
-@pytest.mark.parametrize(
-    ("limit", "exact", "kept"), [(9, False, [2, 5]), (1, True, [2, 5]), (1, False, [2, 3, 4, 5])]
-)
-def test_restrict_falls_back_when_the_keys_are_too_many(spark, monkeypatch, limit, exact, kept):
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_restrict_is_exact_whether_or_not_the_keys_are_broadcast(spark, dice, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
-    wanted = spark.range(9).where(F.col("id").isin(2, 5))
-    assert rows_of(joins.restrict(spark.range(9), wanted, exact)) == [(n,) for n in kept]
+    values = [SHORTEST, LONGEST, *range(-300, 300)]
+    rows = frame(spark, "id BIGINT", [(value,) for value in [None, *values]])
+    for chosen in ([], [2, 5], dice.sample(values, 40), values[:50]):
+        wanted = frame(spark, "id BIGINT", [(value,) for value in [None, *chosen]])
+        assert rows_of(joins.restrict(rows, wanted)) == [(value,) for value in sorted(chosen)]
