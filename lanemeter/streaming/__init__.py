@@ -3,6 +3,5 @@
 Each keeps its progress and its results under one `output` folder and resumes from there. By
 default a job works off what has arrived and ends; with `follow` it keeps running.
 
-Rows count however late they arrive, and copies are recognised for ever. Jobs that keep the ids
-they have seen also take a `horizon`, such as `7 days`, that trades this for bounded state.
+Rows count however late they arrive, and copies are recognised for ever.
 """

@@ -108,7 +108,6 @@ def failure_bursts_job(
     attempts: str | Feed,
     output: str,
     follow: bool = False,
-    horizon: str | None = None,
     quiet_ms: int = 1000,
     min_failures: int = 5,
 ) -> StreamingJob:
@@ -145,7 +144,7 @@ def failure_bursts_job(
         alerts.upsert(merged.where(is_alert), batch_id, remove=touched.where(is_alert))
 
     failed = decode_attempts(as_feed(attempts, "send_attempts").open(spark)).where(~is_delivered())
-    failures = each_once(failed, ["mail_id", "attempt_no"], "finished_at", horizon).select(
+    failures = each_once(failed, ["mail_id", "attempt_no"]).select(
         "run_id",
         F.col("finished_ms").alias("start_ms"),
         F.col("finished_ms").alias("end_ms"),

@@ -80,7 +80,6 @@ def queue_consumer_job(
     provider: str | Provider,
     output: str,
     follow: bool = False,
-    horizon: str | None = None,
     lanes: Mapping[str, QueueLane] = QUEUE_LANES,
 ) -> StreamingJob:
     """Work off the queues with one listener, and one record of progress, per lane.
@@ -108,7 +107,7 @@ def queue_consumer_job(
         listener.log_launch()
         queued = feed.open(spark).where(F.col("queue_name") == lanes[lane].queue_name)
         # Queue workers send a fixed text, so the mail's own body need not be shuffled.
-        mails = each_once(queued.drop("body"), ["mail_id"], "enqueued_at", horizon)
+        mails = each_once(queued.drop("body"), ["mail_id"])
         job.for_each_batch(lane, decode_queue_mails(mails), computed_once(listener.work_off))
     return job
 

@@ -34,7 +34,6 @@ def retry_job(
     provider: str | Provider,
     output: str,
     follow: bool = False,
-    horizon: str | None = None,
     max_attempts: int = 3,
 ) -> StreamingJob:
     """Send queue mails, feed failures back through a retry lane, and give up at the limit.
@@ -51,7 +50,7 @@ def retry_job(
         )
 
     queued = as_feed(records, "queue_mails").open(spark)
-    new_mails = each_once(queued, ["mail_id"], "enqueued_at", horizon)
+    new_mails = each_once(queued, ["mail_id"])
     retry_lane = (
         spark.readStream.schema(_MAIL)
         .options(**file_stream_options(FILES_PER_BATCH))

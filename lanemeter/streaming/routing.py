@@ -23,7 +23,6 @@ def lane_routing_job(
     queue_records: str | Feed,
     output: str,
     follow: bool = False,
-    horizon: str | None = None,
 ) -> StreamingJob:
     """Route the whole records of both transports to `lanes/<lane>`, each lane at its own pace.
 
@@ -37,7 +36,7 @@ def lane_routing_job(
             topic_mails.where(is_in_lane("topic", lane)),
             queue_mails.where(is_in_lane("queue_name", lane)),
         ).withColumn("arrived_at", F.coalesce("published_at", "enqueued_at"))
-        new_mails = each_once(mails, ["transport", "mail_id"], "arrived_at", horizon)
+        new_mails = each_once(mails, ["transport", "mail_id"])
         return new_mails.withColumn("lane", F.lit(lane))
 
     streams = {lane: own_mails(lane) for lane in LANES}
@@ -67,7 +66,6 @@ def record_store_job(
     records: str | Feed,
     output: str,
     follow: bool = False,
-    horizon: str | None = None,
     *,
     on_stored: Callable[[int], None] | None = None,
 ) -> StreamingJob:
@@ -96,7 +94,7 @@ def record_store_job(
         )
 
     stream = as_feed(records, "topic_mails").open(spark)
-    mails = each_once(stream, ["mail_id"], "published_at", horizon)
+    mails = each_once(stream, ["mail_id"])
     job = StreamingJob(spark, output, follow, result)
     return job.for_each_batch("records", mails, handle)
 

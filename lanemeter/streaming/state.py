@@ -4,21 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lanemeter.operators.copies import thin_out_copies
 from lanemeter.streaming.runner import BatchHandler
 
 
-def each_once(
-    stream: DataFrame, keys: Sequence[str], event_time: str, horizon: str | None
-) -> DataFrame:
-    """The stream without the rows whose keys it has had before.
+def each_once(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream without the rows whose keys it has had before, however late they come.
 
-    Without a `horizon` every key is remembered, so a copy is recognised however late it comes.
-    With one, such as `7 days`, the state stays bounded: older keys are forgotten, and a row that
-    lags the newest `event_time` by more than that is taken for a copy.
+    Spark's stateful step sends all rows of a key to one task, so they are thinned out first.
     """
-    if horizon is None:
-        return stream.dropDuplicates(list(keys))
-    return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(list(keys))
+    return thin_out_copies(stream, keys).dropDuplicates(list(keys))
 
 
 def computed_once(handle: BatchHandler) -> BatchHandler:

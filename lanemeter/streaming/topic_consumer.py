@@ -42,7 +42,6 @@ def topic_consumer_job(
     provider: str | Provider,
     output: str,
     follow: bool = False,
-    horizon: str | None = None,
     lanes: Mapping[str, TopicLane] = TOPIC_LANES,
 ) -> StreamingJob:
     """Consume the topics with one query per lane, each with its own batch, wait and progress.
@@ -75,7 +74,7 @@ def topic_consumer_job(
     job = StreamingJob(spark, output, follow, result)
     for lane, feed in feeds_by_lane(as_feed(records, "topic_mails"), lanes).items():
         stream = feed.open(spark, lanes[lane].records_per_batch).where(is_in_lane("topic", lane))
-        mails = each_once(stream, ["mail_id"], "published_at", horizon)
+        mails = each_once(stream, ["mail_id"])
         handler = computed_once(partial(handle, lane))
         job.for_each_batch(lane, _requests(mails), handler, lanes[lane].wait_ms)
     return job

@@ -228,17 +228,24 @@ def test_consumers_take_what_the_producers_wrote(spark, tmp_path, transport, pro
     assert latencies == {0: None, 1: 345, 2**31: None, 2**31 + 1: None}
 
 
-def test_a_horizon_bounds_the_ids_that_are_remembered(spark, tmp_path):
-    def stored_after(day: int, mail_ids: list[int]):
-        mails = [(*topic_mail(i, PAYLOAD)[:-1], at(day * 86_400_000)) for i in mail_ids]
-        write_parquet(tmp_path / "in" / f"{day}.parquet", "topic_mails", mails)
-        job = record_store_job(spark, str(tmp_path / "in"), str(tmp_path / "out"), horizon="7 days")
+def test_a_late_mail_is_kept_and_a_late_copy_is_not(spark, tmp_path):
+    def stored_after(name: str, days: dict[int, int]):
+        mails = [(*topic_mail(i, PAYLOAD)[:-1], at(day * 86_400_000)) for i, day in days.items()]
+        write_parquet(tmp_path / "in" / f"{name}.parquet", "topic_mails", mails)
+        job = record_store_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
         return job.wait().first().stored_rows
 
-    assert stored_after(0, [1, 1, 2]) == 2
-    assert stored_after(3, [1, 3]) == 3
-    assert stored_after(30, [4]) == 4
-    assert stored_after(31, [1, 4]) == 5
+    assert stored_after("early", {1: 0, 2: 300}) == 2
+    assert stored_after("late", {1: 0, 3: 0}) == 3
+
+
+def test_the_copies_of_one_mail_are_thinned_out_before_they_are_shuffled(spark, tmp_path):
+    copies = [topic_mail(1, PAYLOAD)] * 30_000
+    records = write_parquet(tmp_path / "mails.parquet", "topic_mails", copies)
+    job = record_store_job(spark, records, str(tmp_path / "out"))
+    assert job.wait().first().stored_rows == 1
+    (state,) = job.queries[0].lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 5
 
 
 @pytest.mark.parametrize("chosen", [2, None])
