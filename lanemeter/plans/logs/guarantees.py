@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from lanemeter.functions.numbers import not_below_zero
 from lanemeter.functions.text import trimmed
 from lanemeter.operators.frames import union_all
-from lanemeter.operators.joins import broadcast_if_small
 from lanemeter.parsing import consumer_log
 from lanemeter.parsing.mails import each_valid_mail
-from lanemeter.session import checkpointed
 from lanemeter.sources.deliveries import read_topic_deliveries
 from lanemeter.sources.tables import read_tables
 
@@ -20,21 +18,20 @@ MAIL_IDENTITY = ("run_id", "topic", "recipient", "created_ms")
 def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:
     """Mails with several delivery lines. A single send time means only the line was doubled.
 
-    Few mails have copies, and counting distinct values triples the rows that are shuffled. So the
-    lines are first counted by a hash of their mail, and only those that share one are grouped.
+    The lines are counted by mail and send time, and by mail and consumer, in one aggregation, which
+    is then rolled up to the mail.
     """
-    sends = checkpointed(deliveries.select(*MAIL_IDENTITY, "sent_ms", "consumer"))
-    hashed = sends.withColumn("hash", F.xxhash64(*MAIL_IDENTITY))
-    shared = checkpointed(hashed.groupBy("hash").count().where(F.col("count") > 1))
+    by_time, by_consumer = ([*MAIL_IDENTITY, name] for name in ("sent_ms", "consumer"))
     return (
-        hashed.join(broadcast_if_small(shared), "hash", "left_semi")
+        deliveries.groupingSets([by_time, by_consumer], *by_time, "consumer")
+        .agg(F.count("*").alias("lines"))
         .groupBy(*MAIL_IDENTITY)
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("sent_ms").alias("send_times"),
+            F.sum(F.when(F.col("sent_ms").isNotNull(), F.col("lines"))).alias("copies"),
+            F.count("sent_ms").alias("send_times"),
             F.min("sent_ms").alias("first_sent_ms"),
             F.max("sent_ms").alias("last_sent_ms"),
-            F.count_distinct("consumer").alias("consumers"),
+            F.count("consumer").alias("consumers"),
         )
         .where(F.col("copies") > 1)
     )
