@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from lanemeter import catalog
+from lanemeter.conflicts import ConflictError
 from lanemeter.session import build_session
 from lanemeter.streaming.runner import StreamingJob
 
@@ -37,8 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
                 result = spark.read.parquet(arguments["output"])
         else:
             result = catalog.jobs()[command.replace("-", "_")](spark, **arguments)
-    except FileNotFoundError as missing:
-        print(missing, file=sys.stderr)
+    except (FileNotFoundError, ConflictError) as refusal:
+        print(refusal, file=sys.stderr)
         return 1
     except AnalysisException as failure:
         if failure.getCondition() not in _LOCATION_ERRORS:
@@ -93,7 +94,7 @@ def _option(parameter: inspect.Parameter) -> dict:
         return _mapping_option(typing.get_args(kind)[1].parse) | {"default": parameter.default}
     return {
         "type": int if int in (kind, *typing.get_args(kind)) else str,
-        "nargs": "+" if kind == Sequence[str] else None,
+        "nargs": "+" if typing.get_origin(kind) is Sequence else None,
         "required": parameter.default is parameter.empty,
         "default": parameter.default,
     }

@@ -10,7 +10,12 @@ from pyspark.sql import SparkSession
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that a path or glob stands for."""
     system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(path) or []]
+    statuses = system.globStatus(path)
+    if not statuses:
+        return []
+    # The paths cross from the JVM as one text, since every call costs a round trip.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
@@ -19,12 +24,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def uri(spark: SparkSession, location: str) -> str:
-    """The location as an escaped URI, spelled as in a scan's `_metadata.file_path`."""
-    system, path = _resolve(spark, location)
-    return _resolve(spark, system.makeQualified(path).toString())[1].toUri().toString()
-
-
 @contextmanager
 def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Give a hidden folder to write to, and rename it to `folder` once the writing is done.

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanemeter.conflicts import refuse
 from lanemeter.functions.latency import TALLY_SCHEMA, mean_ms, merged_tally, tally
 from lanemeter.functions.numbers import DAY_MS, floor_to
+from lanemeter.operators.joins import broadcast_if_small
 from lanemeter.parsing import consumer_log
+from lanemeter.session import checkpointed
 from lanemeter.sinks.tables import Table
 from lanemeter.sinks.upserts import UpsertTable
 from lanemeter.sources.logs import read_log
@@ -13,28 +16,31 @@ from lanemeter.sources.logs import read_log
 _FILE = ["run_id", "log_file"]
 _DAY = ["day_start_ms", "topic"]
 _SUMMARY = f"day_start_ms BIGINT, topic STRING, min_ms BIGINT, {TALLY_SCHEMA}"
+_LEDGER = f"run_id BIGINT, log_file STRING, last_line BIGINT, digest BIGINT, {_SUMMARY}"
 
 
 class DailyLatency:
     """The stored summary, with a ledger of what each file has added to it.
 
     A load enters the ledger in one step and is then folded into the summary under the same
-    number. A file in the ledger is never counted again, and a load that was cut off between the
+    number. A line in the ledger is never counted again, and a load that was cut off between the
     two steps is completed by the next.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._ledger = Table(spark, f"{path}/files", f"run_id BIGINT, log_file STRING, {_SUMMARY}")
+        self._ledger = Table(spark, f"{path}/files", _LEDGER)
         self._summary = UpsertTable(spark, f"{path}/summary", _SUMMARY, _DAY, merge=_merged())
 
     def load(self, lines: DataFrame) -> None:
-        """Merge in the lines of complete log files."""
-        per_file = (
-            consumer_log.deliveries(lines)
-            .groupBy(*_FILE, floor_to("sent_ms", DAY_MS).alias("day_start_ms"), "topic")
-            .agg(F.min("latency_ms").alias("min_ms"), *tally())
+        """Merge in new files, and the new lines of those that have grown.
+
+        Raises:
+            ConflictError: If the deliveries that a file had before are no longer the same.
+        """
+        deliveries = consumer_log.deliveries(lines)
+        self._ledger.append(
+            self._new_entries(deliveries) if self._ledger.numbers() else _entries(deliveries)
         )
-        self._ledger.append_new(per_file, _FILE)
         for load in range(self._summary.next_batch(), self._ledger.numbers()[-1] + 1):
             self._summary.upsert(self._ledger.read([load]).groupBy(*_DAY).agg(*_merged()), load)
 
@@ -42,13 +48,37 @@ class DailyLatency:
         """Each day's and topic's mails with their smallest, largest and mean latency."""
         return self._summary.read().select(*_DAY, "mails", "min_ms", "max_ms", mean_ms())
 
+    def _new_entries(self, deliveries: DataFrame) -> DataFrame:
+        known = checkpointed(
+            self._ledger.read()
+            .groupBy(*_FILE)
+            .agg(F.max("last_line").alias("known_line"), F.bit_xor("digest").alias("known_digest"))
+        )
+        is_known = F.coalesce(F.col("line_no") <= F.col("known_line"), F.lit(False))
+        compared = deliveries.join(broadcast_if_small(known), _FILE, "left")
+        entries = checkpointed(_entries(compared, "known_digest", is_known.alias("is_known")))
+        reread = entries.where("is_known").groupBy(*_FILE, "known_digest")
+        changed = reread.agg(F.bit_xor("digest").alias("digest")).where("digest != known_digest")
+        refuse(changed.select(*_FILE), "These files were replaced after they had been counted")
+        return entries.where("NOT is_known")
+
 
 def daily_latency_job(spark: SparkSession, log: str, summary: str, run_id: int = 0) -> DataFrame:
-    """Merge new consumer log files into the stored daily summary, and return the summary."""
+    """Merge new and grown consumer log files into the stored daily summary, and return it."""
     stored = DailyLatency(spark, summary)
-    stored.load(read_log(spark, log, run_id, numbered=False))
+    stored.load(read_log(spark, log, run_id))
     return stored.read()
 
 
+def _entries(deliveries: DataFrame, *finer: Column | str) -> DataFrame:
+    day = floor_to("sent_ms", DAY_MS).alias("day_start_ms")
+    return deliveries.groupBy(*_FILE, day, "topic", *finer).agg(
+        F.max("line_no").alias("last_line"),
+        F.bit_xor(F.xxhash64("line_no", "topic", "created_ms", "sent_ms")).alias("digest"),
+        F.min("latency_ms").alias("min_ms"),
+        *tally(),
+    )
+
+
 def _merged() -> list[Column]:
     return [F.min("min_ms").alias("min_ms"), *merged_tally()]

@@ -1,4 +1,8 @@
-"""Load raw input into typed tables. Loading the same input again adds no rows."""
+"""Load raw input into typed tables.
+
+Loading the same input again adds no rows. If a file was replaced by one with other rows in the same
+places, the load raises `ConflictError` and names them.
+"""
 
 from collections.abc import Sequence
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lanemeter import files
+from lanemeter.conflicts import refuse
 from lanemeter.operators.frames import no_rows
 from lanemeter.operators.joins import restrict
+from lanemeter.session import checkpointed, staged
 
 
 class Parts:
@@ -76,11 +78,20 @@ class Table(Parts):
 
         `scope` holds all values that the rows have in some key columns, and is cheap to read.
         Only that part of the table is then searched, so a load does not cost more as it grows.
+
+        Raises:
+            ConflictError: If a key is stored with other values.
         """
-        stored = self.read()
-        if scope is not None and self.numbers():
-            stored = restrict(stored, scope.distinct())
-        self.append(rows.join(stored, list(keys), "left_anti"))
+        if self.numbers():
+            rows, stored = rows.to(self.schema), self.read()
+            if scope is not None:
+                stored = restrict(stored, checkpointed(scope.distinct()))
+            values, stored_values = F.xxhash64(*self.schema.names), F.col("_stored_values")
+            known = stored.select(*keys, values.alias("_stored_values"))
+            rows = staged(rows.join(known, list(keys), "left").where(~values.eqNullSafe(stored_values)))
+            changed = rows.where(stored_values.isNotNull()).select(*keys)
+            refuse(changed, f"The input has changed since it was loaded into {self.path}")
+        self.append(rows)
         return self.read()
 
     def read(self, parts: Sequence[int] | None = None, with_part: bool = False) -> DataFrame:

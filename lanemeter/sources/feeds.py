@@ -1,16 +1,19 @@
 """Feeds: the streams that the streaming jobs read, always from the earliest record."""
 
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanemeter import files
-from lanemeter.functions.lanes import lane_of
+from lanemeter.config import TOPIC_LANES
+from lanemeter.functions.lanes import lane_of, topic_lane
+from lanemeter.functions.partitioning import key_hash
+from lanemeter.functions.text import piece
 from lanemeter.sources.logs import text_to_lines
 from lanemeter.sources.tables import SCHEMAS, is_table
 from lanemeter.sources.text import with_origin
@@ -30,15 +33,12 @@ class Feed(Protocol):
     """A stream of rows that arrives in bounded batches."""
 
     def open(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
-        """The stream, in batches as close to `max_records` as the source can cut them."""
+        """The stream. A broker cuts its batches at `max_records`; files are always taken whole."""
 
 
 @dataclass(frozen=True)
 class FileFeed:
-    """Files with the rows of one of the input tables, picked up as they land in a location.
-
-    A file is never split over batches, so a limit on records can only limit the files.
-    """
+    """Files with the rows of one of the input tables, picked up as they land in a location."""
 
     path: str
     table: str
@@ -46,11 +46,10 @@ class FileFeed:
     files_per_batch: int = FILES_PER_BATCH
 
     def open(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
-        limit = min(self.files_per_batch, max_records or self.files_per_batch)
         return (
             spark.readStream.format(self.file_format)
             .schema(SCHEMAS[self.table])
-            .options(**file_stream_options(limit))
+            .options(**file_stream_options(self.files_per_batch))
             .load(_watchable(spark, self.path))
         )
 
@@ -59,23 +58,31 @@ class FileFeed:
 class ProducedFeed:
     """The folder of a producer job as rows of `topic_mails` or `queue_mails`.
 
-    A `mail_id` packs the request and the mail's number together, and serves as its offset in the
-    only partition. A mail counts as published when its file was written.
+    A `mail_id` stands for the publication, the request and the mail's number, and also serves as
+    its offset. Keys place the mails on their lane's number of `partitions`, as a broker would. A
+    mail counts as published when its file was written.
     """
 
     path: str
     table: str
     run_id: int = 0
+    partitions: Mapping[str, int] = field(
+        default_factory=lambda: {name: lane.consumers for name, lane in TOPIC_LANES.items()}
+    )
 
     def open(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
-        options = file_stream_options(min(FILES_PER_BATCH, max_records or FILES_PER_BATCH))
+        options = file_stream_options(FILES_PER_BATCH)
         produced = spark.readStream.schema(_PRODUCED).options(**options).parquet(self.path)
-        mail_id = F.col("request_id") * 2**31 + F.col("mail_no")
+        publication = piece(piece("_metadata.file_path", "/part=", -1), "/", 1)
+        mail_id = _mail_id([publication, "request_id"], "mail_no")
+        partitions = F.coalesce(
+            *(F.when(topic_lane("topic") == lane, n) for lane, n in self.partitions.items()), F.lit(1)
+        )
         written_at = F.col("_metadata.file_modification_time")
         columns = {
             "mail_id": mail_id,
             "run_id": F.lit(self.run_id),
-            "partition_no": F.lit(0),
+            "partition_no": (key_hash(F.col("mail_key")) % partitions).cast("int"),
             "offset_no": mail_id,
             "created_at": F.timestamp_millis("created_ms"),
             "published_at": written_at,
@@ -103,7 +110,7 @@ class LogFeed:
         """Log lines. Those of text files have a `line_no` only within a batch."""
         if is_table(self.path):
             return raw
-        return text_to_lines(raw, self.path, self.run_id, numbered=False)
+        return text_to_lines(raw, self.run_id, numbered=False)
 
 
 @dataclass(frozen=True)
@@ -133,12 +140,9 @@ class KafkaFeed:
         }
 
     def to_mails(self, records: DataFrame) -> DataFrame:
-        """Map the connector's columns. A `mail_id` packs topic, partition and offset together."""
-        topic_no = F.array_position(F.lit(list(self.topics)), F.col("topic"))
-        partition = F.col("partition").cast("bigint")
-        mail_id = F.shiftleft(topic_no, 56) + F.shiftleft(partition, 42) + F.col("offset")
+        """Map the connector's columns. A `mail_id` stands for topic name, partition and offset."""
         return records.select(
-            mail_id.alias("mail_id"),
+            _mail_id(["topic", "partition"], "offset").alias("mail_id"),
             F.lit(self.run_id).cast("bigint").alias("run_id"),
             "topic",
             F.col("partition").alias("partition_no"),
@@ -190,6 +194,11 @@ def file_stream_options(files_per_batch: int) -> dict[str, object]:
     }
 
 
+def _mail_id(series: Sequence[Column | str], number: str) -> Column:
+    """The mails of a series get consecutive ids, from a 62-bit hash of what names the series."""
+    return F.shiftrightunsigned(F.xxhash64(*series), 2) + F.col(number)
+
+
 def _watchable(spark: SparkSession, path: str) -> str:
     """File streams watch folders and globs, so a single file is named by a glob for it alone."""
     return re.sub(r"([^/]+)$", r"{\1}", path) if files.is_file(spark, path) else path

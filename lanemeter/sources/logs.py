@@ -1,11 +1,10 @@
 """Log files as rows of `run_id`, `log_file`, `line_no` and `line_text`.
 
 A line's run is named by a `[run 7] ` tag at its start, as in logs that many runs share, or by a
-`run_id=7` folder on its path, or else by the caller.
+`run_id=7` folder on its path, or else by the caller. A file is named by its path below its run
+folder, or else by its whole URI, so the name does not depend on the location it was read through.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from lanemeter.sources.text import with_line_numbers, with_line_order, with_orig
 
 _TAG_START, _TAG_END = "[run ", "] "
 _RUN_FOLDER = "/run_id="
+_IN_PART_FOLDER = r"/part=(\d+)/[^/]+$"
 
 
 def read_log(
@@ -27,8 +27,9 @@ def read_log(
         location: A file, a folder that is searched recursively, or a glob. Compressed files
             are unpacked, and large plain files are read by many tasks.
         run_id: The run of lines that name none.
-        numbered: Whether `line_no` must count a text file's lines 1, 2, 3. That takes a stored
-            copy of the lines. Without it, `line_no` only increases, which is all a report needs.
+        numbered: Whether `line_no` must count a text file's lines 1, 2, 3, which takes a second
+            scan. A log that was appended to in `part=N` folders is then one file. Otherwise
+            `line_no` only increases within each stored file, which is all a report needs.
 
     Raises:
         FileNotFoundError: If nothing lies at the location.
@@ -38,21 +39,19 @@ def read_log(
     if is_table(location):
         return spark.read.schema(LOG_LINES).parquet(location)
     text = with_origin(spark.read.option("recursiveFileLookup", True).text(location))
-    return text_to_lines(text, location, run_id, numbered)
+    return text_to_lines(text, run_id, numbered)
 
 
-def text_to_lines(text: DataFrame, location: str, run_id: int, numbered: bool) -> DataFrame:
+def text_to_lines(text: DataFrame, run_id: int, numbered: bool) -> DataFrame:
     """Turn the output of `with_origin`, not yet shuffled, into log lines.
 
-    A file is named by its path below its run folder or, without one, below the folder that was
-    read. Paths and tags are taken apart for every line, so this uses no regular expression.
+    Paths and tags are taken apart for every line, so this uses no regular expression.
     """
-    root = _root(text.sparkSession, location)
-    value, path, in_run, name = map(F.col, ("value", "path", "in_run", "name"))
-    tag = F.when(value.startswith(_TAG_START), piece(value, _TAG_END, 1))
+    value, path, in_run, name = map(F.col, ("value", "uri", "in_run", "name"))
+    below_run = without_start(in_run, F.instr(in_run, "/"))
     return (
-        (with_line_numbers(text) if numbered else with_line_order(text))
-        .withColumns({"path": without_start("uri", len(root)), "tag": tag})
+        (with_line_numbers(text, _log_and_part) if numbered else with_line_order(text))
+        .withColumn("tag", F.when(value.startswith(_TAG_START), piece(value, _TAG_END, 1)))
         .withColumn("in_run", piece(path, _RUN_FOLDER, -1))
         .withColumns(
             {
@@ -60,8 +59,7 @@ def text_to_lines(text: DataFrame, location: str, run_id: int, numbered: bool) -
                 "folder_run": F.when(in_run != path, piece(in_run, "/", 1).try_cast("bigint")),
             }
         )
-        .withColumn("name", F.when(F.col("folder_run").isNull(), path).otherwise(in_run))
-        .withColumn("name", without_start(name, F.instr(name, "/")))
+        .withColumn("name", F.when(F.col("folder_run").isNull(), path).otherwise(below_run))
         .select(
             F.coalesce("tag_run", "folder_run", F.lit(run_id)).alias("run_id"),
             _unescaped(name).alias("log_file"),
@@ -78,13 +76,9 @@ def tagged_line() -> Column:
     return fill(f"{_TAG_START}{{}}{_TAG_END}{{}}", "run_id", "line_text")
 
 
-def _root(spark: SparkSession, location: str) -> str:
-    """The URI of the deepest folder that holds all of the location and lies in no run folder."""
-    fixed_start = re.split(r"[*?\[{]", location)[0]
-    root = files.uri(spark, location if fixed_start == location else f"{fixed_start}*")
-    if fixed_start != location or files.is_file(spark, location):
-        root = root.rpartition("/")[0]
-    return root.partition(_RUN_FOLDER)[0]
+def _log_and_part(uri: Column) -> tuple[Column, Column]:
+    part = F.regexp_extract(uri, _IN_PART_FOLDER, 1).try_cast("bigint")
+    return F.regexp_replace(uri, _IN_PART_FOLDER, ""), F.zeroifnull(part)
 
 
 def _unescaped(path: Column) -> Column:

@@ -4,7 +4,9 @@ Spark reads a large file in splits, each in a task of its own, and has no line n
 place is therefore made of its split's byte offset and its position within the task.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemeter.operators.joins import broadcast_if_small
@@ -38,27 +40,40 @@ def with_line_order(text: DataFrame) -> DataFrame:
     return _placed(text).withColumn("line_no", split_base + F.col("place"))
 
 
-def with_line_numbers(text: DataFrame) -> DataFrame:
+def with_line_numbers(
+    text: DataFrame, piece_of: Callable[[Column], tuple[Column, Column]] | None = None
+) -> DataFrame:
     """Add a `line_no` that counts 1, 2, 3 along each file, to unshuffled rows of `with_origin`.
 
-    The lines are stored once, and each split is shifted by the sizes of its file's earlier splits.
+    A first scan counts the lines of each split, and the second shifts them by the sizes of the
+    earlier splits. `piece_of` may map a `uri` to that of a whole and to the piece's number in it;
+    the lines then take the whole's `uri` and are counted through all its pieces.
     """
-    placed = checkpointed(_placed(text))
+    placed = _with_fixed_tasks(_placed(text))
+    whole, number = piece_of(F.col("uri")) if piece_of else (F.col("uri"), F.lit(0))
     splits = placed.groupBy("uri", "split_start").agg(
         F.count("*").alias("lines"), F.min("place").alias("first_place")
     )
     counted = running(
-        splits,
-        ["uri"],
-        ["split_start"],
+        splits.withColumns({"whole": whole, "piece": number}),
+        ["whole"],
+        ["piece", "uri", "split_start"],
         {"earlier_lines": sum_of("lines")},
+        position="split_start",
         exclusive=True,
         block_bits=_BYTES_PER_BLOCK_BITS,
     )
     shift = F.col("earlier_lines") - F.col("first_place") + 1
-    shifts = checkpointed(counted.select("uri", "split_start", shift.alias("shift")))
+    shifts = checkpointed(counted.select("uri", "split_start", "whole", shift.alias("shift")))
     shifted = placed.join(broadcast_if_small(shifts), ["uri", "split_start"])
-    return shifted.withColumn("line_no", F.col("place") + F.col("shift"))
+    return shifted.withColumns({"uri": F.col("whole"), "line_no": F.col("place") + F.col("shift")})
+
+
+def _with_fixed_tasks(scan: DataFrame) -> DataFrame:
+    """Plan a scan once for all its uses; Spark would cut it anew when executors come or go."""
+    spark = scan.sparkSession
+    planned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    return DataFrame(planned, spark)
 
 
 def _placed(text: DataFrame) -> DataFrame:

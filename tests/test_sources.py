@@ -2,11 +2,12 @@
 
 import gzip
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from lanemeter.parsing.report_rows import CONSUMER, OLD_CONSUMER, bad_rows, good_rows
-from lanemeter.session import configured, shared_folder, workspace
+from lanemeter.session import checkpointed, configured, shared_folder, workspace
 from lanemeter.sources.feeds import KafkaFeed, as_feed, feeds_by_lane
 from lanemeter.sources.logs import read_log
 from lanemeter.sources.report_files import read_report_lines
@@ -36,7 +37,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, long_lo
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
         found = rows_of(read_log(spark, str(tmp_path), run_id=7))
     assert found == [
-        (7, name, line_no, line)
+        (7, f"file:{tmp_path}/{name}", line_no, line)
         for name, lines in long_logs.items()
         for line_no, line in enumerate(lines, start=1)
     ]
@@ -55,24 +56,36 @@ def test_a_tag_names_the_run_before_a_folder_and_a_folder_before_the_caller(spar
     assert rows_of(read_log(spark, str(root), run_id=9)) == [
         (5, "host 1/mail.log", 1, "plain"),
         (6, "host 1/mail.log", 2, "tagged"),
-        (9, "loose/old+%20.log.gz", 1, "packed �"),
+        (9, f"file:{root}/loose/old+%20.log.gz", 1, "packed �"),
     ]
 
 
-@pytest.mark.parametrize(
-    ("location", "name"),
-    [("host/mail.log", "mail.log"), ("host/", "mail.log"), ("ho*/*.log", "host/mail.log")],
-)
-def test_files_are_named_from_the_location_that_was_read(spark, tmp_path, location, name):
-    write(tmp_path / "host" / "mail.log", b"line")
-    assert rows_of(read_log(spark, f"{tmp_path}/{location}"), "log_file") == [(name,)]
+@pytest.mark.parametrize("location", ["host/mail.log", "host/", "ho*/*.log", "", "host/../host"])
+def test_a_file_has_one_name_through_whatever_location_it_is_read(spark, tmp_path, location):
+    path = write(tmp_path / "host" / "mail.log", b"line")
+    assert rows_of(read_log(spark, f"{tmp_path}/{location}"), "log_file") == [(f"file:{path}",)]
+
+
+def test_a_log_written_in_parts_is_one_file(spark, tmp_path):
+    for name, content in {"part=10/a": b"4", "part=9/b": b"3", "part=9/a": b"1\n2"}.items():
+        write(tmp_path / name, content)
+    expected = [(0, f"file:{tmp_path}", n, str(n)) for n in (1, 2, 3, 4)]
+    assert rows_of(read_log(spark, str(tmp_path))) == expected
+
+
+def test_numbering_stores_no_lines_and_outlives_a_change_of_split_size(spark, tmp_path, long_logs):
+    with configured(spark, TINY_SPLITS), mock.patch("lanemeter.sources.text.checkpointed") as store:
+        store.side_effect = checkpointed
+        lines = read_log(spark, str(tmp_path))
+    assert all(call.args[0].count() < 50 for call in store.call_args_list)
+    assert [row[2] for row in rows_of(lines)] == [*range(1, 400)] * 2
 
 
 def test_a_run_folder_counts_above_the_location_but_not_without_a_number(spark, tmp_path):
     inside = write(tmp_path / "run_id=5" / "host" / "mail.log", b"[run x] a")
-    write(tmp_path / "other" / "run_id=old" / "mail.log", b"b")
+    other = write(tmp_path / "other" / "run_id=old" / "mail.log", b"b")
     assert rows_of(read_log(spark, inside)) == [(5, "host/mail.log", 1, "[run x] a")]
-    assert rows_of(read_log(spark, str(tmp_path / "other"))) == [(0, "run_id=old/mail.log", 1, "b")]
+    assert rows_of(read_log(spark, str(tmp_path / "other"))) == [(0, f"file:{other}", 1, "b")]
 
 
 def test_report_files_of_both_generations_are_combined(spark, tmp_path):
@@ -132,6 +145,8 @@ def test_kafka_records_become_mails_with_distinct_ids(spark):
     assert mails.dtypes == frame(spark, SCHEMAS["topic_mails"], []).dtypes
     assert len(set(rows_of(mails, "mail_id"))) == len(places)
     assert set(rows_of(mails, "mail_key", "payload")) == {(None, "é")}
+    reordered = KafkaFeed("broker:9092", ["new", "low", "high"]).to_mails(records)
+    assert rows_of(reordered) == rows_of(mails)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
