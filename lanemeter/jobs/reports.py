@@ -3,7 +3,8 @@
 `log` is anything that `read_log` takes: text files or a table of lines. A missing log raises
 FileNotFoundError before anything is written. `report` is a folder of CSV files, to which each run
 is added once, under its `run_id`. Lines that name no run count as `run_id` if that is given, and
-otherwise as a new run with the report's next free number.
+otherwise as a new run with the report's next free number. Reporting a run again adds nothing; if
+its number is taken by different rows, the job raises ConflictError and writes nothing.
 """
 
 import logging
@@ -60,9 +61,10 @@ def topic_reports_job(
     """
     target = CsvReport(spark, consumers, CONSUMER)
     tallies = checkpointed(consumer_tallies(_lines(spark, log, run_id, target)))
+    by_consumer = target.unreported(consumer_report_from(tallies))
     by_priority = priority_report_from(tallies)
     CsvReport(spark, priorities, PRIORITY).append(by_priority, row_order=["priority"])
-    target.append(consumer_report_from(tallies), row_order=["row_no"])
+    target.append(by_consumer, row_order=["row_no"])
     return by_priority
 
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanemeter.functions.numbers import two_decimals
+from lanemeter.conflicts import refuse
+from lanemeter.functions.numbers import exact_sum, two_decimals
 from lanemeter.parsing.report_rows import SECONDS, Layout
+from lanemeter.session import checkpointed
 from lanemeter.sinks.tables import Parts
 
 _CSV_OPTIONS = {
@@ -39,16 +41,39 @@ class CsvReport:
         return 0 if rows is None else rows.agg(F.zeroifnull(F.max("report_no") + 1)).first()[0]
 
     def append(self, report: DataFrame, row_order: Sequence[str]) -> None:
-        """Add the runs that have no report yet, with their `run_id` as the report id."""
-        rows = report.withColumnRenamed("run_id", "report_no")
-        earlier = self.read()
-        if earlier is not None:
-            rows = rows.join(earlier.select("report_no").distinct(), "report_no", "left_anti")
-            if rows.isEmpty():
-                return
-        columns = [
-            (two_decimals(f.name) if f.type == SECONDS else F.col(f.name)).alias(f.heading)
-            for f in self._layout.fields
-        ]
-        ordered = rows.orderBy("report_no", *row_order)
-        self._parts.write(None, ordered.select(columns).write.options(**_CSV_OPTIONS).csv)
+        """Add the `unreported` runs, with their `run_id` as the report id."""
+        rows = self.unreported(report)
+        if self._parts.numbers() and rows.isEmpty():
+            return
+        printed = self._printed(rows.orderBy("report_no", *row_order))
+        self._parts.write(None, printed.write.options(**_CSV_OPTIONS).csv)
+
+    def unreported(self, report: DataFrame) -> DataFrame:
+        """The rows of the runs that have no report yet.
+
+        Raises:
+            ConflictError: If a run's id is taken by a report with other rows.
+        """
+        rows, earlier = report.withColumnRenamed("run_id", "report_no"), self.read()
+        if earlier is None:
+            return rows
+        taken = checkpointed(
+            self._digests(rows, "new").join(self._digests(earlier, "old"), "report_no")
+        )
+        differing = taken.where("new != old").select(F.col("report_no").alias("run_id"))
+        refuse(differing, f"{self._parts.path} already has different reports for these runs")
+        return rows.join(taken, "report_no", "left_anti")
+
+    def _printed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            *(
+                (two_decimals(f.name) if f.type == SECONDS else F.col(f.name)).alias(f.heading)
+                for f in self._layout.fields
+            )
+        )
+
+    def _digests(self, rows: DataFrame, name: str) -> DataFrame:
+        """A digest of each report's rows; CSV keeps neither empty texts nor line ends apart."""
+        printed = self._printed(rows).toDF(*(field.name for field in self._layout.fields))
+        fields = (F.translate(F.concat_ws("", column), "\r\n", "") for column in printed.columns)
+        return printed.groupBy("report_no").agg(exact_sum(F.xxhash64(*fields)).alias(name))
