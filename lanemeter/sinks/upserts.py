@@ -3,18 +3,23 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanemeter import files
-from lanemeter.operators.frames import union_all
+from lanemeter.operators.frames import no_rows, union_all
 from lanemeter.operators.joins import join_totals, restrict
 from lanemeter.sinks.tables import Table
 
-# The numbers of some parts by their level, oldest first.
-_PartsByLevel = dict[int, list[int]]
+
+class _Run(NamedTuple):
+    """Consecutive parts of one level, oldest first, and the table in which they lie."""
+
+    table: Table
+    parts: list[int]
 
 
 class UpsertTable:
@@ -23,7 +28,8 @@ class UpsertTable:
     Each batch is a part under `changes`, and the parts are combined on reading. To keep them few,
     every `fan_in` parts are merged into one under `merged-1`, those likewise under `merged-2`, and
     so on; a row is thus rewritten only once per level. A merged part has the number of its last
-    batch. The parts that it covers are left to the storage's retention rules.
+    batch. The parts that it covers are left to the storage's retention rules, and the smaller parts
+    that follow it go below `after/<its number>`, so finding the current ones never lists the rest.
 
     Without `merge`, the rows that a batch has for a key replace all earlier rows of that key,
     which must not be null. With it, a key's rows are aggregated by those expressions, and a batch
@@ -48,7 +54,7 @@ class UpsertTable:
 
     def next_batch(self) -> int:
         """One above the number of the newest stored batch, or 0."""
-        return max((parts[-1] + 1 for parts in self._live_parts().values()), default=0)
+        return max((run.parts[-1] + 1 for run in self._live_runs().values()), default=0)
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, remove: DataFrame | None = None
@@ -60,7 +66,8 @@ class UpsertTable:
                 raise ValueError("Keys cannot be removed from a table that merges its rows.")
             removals = remove.select(*self.keys, F.lit(True).alias("removed"))
             change = union_all([change, removals])
-        stored = self._level(0).append(change, self.next_batch() if batch is None else batch)
+        batch = self.next_batch() if batch is None else batch
+        stored = self._level(0, self._live_runs(batch)).append(change, batch)
         self._merge_full_levels()
         return self._visible(stored)
 
@@ -72,51 +79,61 @@ class UpsertTable:
                 sees what it saw the first time.
             matching: Stored rows of some of the key columns. Only these keys are read.
         """
-        return self._visible(self._combined(self._live_parts(before), matching))
+        return self._visible(self._combined([*self._live_runs(before).values()], matching))
 
     def touched_by(self, batch: int, *columns: str) -> DataFrame:
         """The current rows that agree with a row of the batch in these key columns."""
-        if self._live_parts() == {0: [batch]}:
+        earlier = self._live_runs(batch)
+        if not earlier and self.next_batch() == batch + 1:
             return self.read()
-        return self.read(matching=self._level(0).read([batch]).select(*columns))
+        return self.read(matching=self._level(0, earlier).read([batch]).select(*columns))
 
-    def _level(self, level: int) -> Table:
-        folder = f"merged-{level}" if level else "changes"
-        return Table(self._spark, f"{self._path}/{folder}", self._schema)
+    def _folder_after(self, part: int) -> str:
+        return self._path if part < 0 else f"{self._path}/after/{part}"
 
-    def _live_parts(self, before: float = math.inf) -> _PartsByLevel:
-        """The parts that no merged part covers."""
-        stored = defaultdict(list)
-        for path in files.matches(self._spark, f"{self._path}/*/part=*"):
-            *_, folder, part = path.split("/")
-            stored[int(folder.partition("-")[2] or 0)].append(int(part.partition("=")[2]))
+    def _level(self, level: int, live: dict[int, _Run]) -> Table:
+        """Where the parts of a level lie that follow the `live` ones of the levels above."""
+        covered = max((run.parts[-1] for above, run in live.items() if above > level), default=-1)
+        name = f"merged-{level}" if level else "changes"
+        return Table(self._spark, f"{self._folder_after(covered)}/{name}", self._schema)
 
+    def _live_runs(self, before: float = math.inf) -> dict[int, _Run]:
+        """The parts that no merged part covers, by level from the highest."""
         live, covered = {}, -1
-        for level in sorted(stored, reverse=True):
-            parts = sorted(part for part in stored[level] if covered < part < before)
-            if parts:
-                live[level], covered = parts, parts[-1]
+        while 0 not in live:
+            stored = defaultdict(list)
+            pattern = f"{self._folder_after(covered)}/{{changes,merged-*}}/part=*"
+            for path in files.matches(self._spark, pattern):
+                *_, folder, name = path.split("/")
+                if (part := int(name.partition("=")[2])) < before:
+                    stored[int(folder.partition("-")[2] or 0)].append(part)
+            if not stored:
+                break
+            level = max(stored)
+            live[level] = _Run(self._level(level, live), sorted(stored[level]))
+            covered = live[level].parts[-1]
         return live
 
     def _merge_full_levels(self) -> None:
         while True:
-            live = self._live_parts()
-            level = next((level for level in live if len(live[level]) >= self._fan_in), None)
+            live = self._live_runs()
+            level = next((n for n, run in live.items() if len(run.parts) >= self._fan_in), None)
             if level is None:
                 return
-            rows = self._combined({level: live[level]})
+            rows = self._combined([live[level]])
             if level == max(live):
                 rows = rows.where(~F.col("removed"))
-            self._level(level + 1).append(rows.sortWithinPartitions(*self.keys), live[level][-1])
+            merged = self._level(level + 1, live)
+            merged.append(rows.sortWithinPartitions(*self.keys), live[level].parts[-1])
 
-    def _combined(self, parts: _PartsByLevel, matching: DataFrame | None = None) -> DataFrame:
+    def _combined(self, runs: list[_Run], matching: DataFrame | None = None) -> DataFrame:
         """What the parts say of each key, removals included."""
-        if not parts:
-            return self._level(0).read([])
-        rows = union_all(self._level(level).read(parts[level], with_part=True) for level in parts)
+        if not runs:
+            return no_rows(self._spark, self._schema)
+        rows = union_all(run.table.read(run.parts, with_part=True) for run in runs)
         if matching is not None:
             rows = restrict(rows, matching.distinct())
-        oldest, *later = (part for numbers in parts.values() for part in numbers)
+        oldest, *later = (part for run in runs for part in run.parts)
         if not later:
             return rows
         if self._merge:

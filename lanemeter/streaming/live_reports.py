@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lanemeter.functions.latency import TALLY_SCHEMA, mean_ms, merged_tally, printed_times, tally
 from lanemeter.functions.numbers import MINUTE_MS, floor_to
+from lanemeter.operators.frames import union_all
 from lanemeter.parsing import consumer_log
 from lanemeter.plans.logs.reports import (
     SUBJECT_TALLY_KEYS,
@@ -19,19 +20,18 @@ from lanemeter.sinks.upserts import UpsertTable
 from lanemeter.sources.feeds import LogFeed, as_log_feed
 from lanemeter.sources.tables import table_path
 from lanemeter.streaming.runner import StreamingJob
+from lanemeter.streaming.state import computed_once
 
 _SLICE_MS = 10 * MINUTE_MS
-_NO_SLICE = -1
 
 # Mails are merged by sorting, which is fastest if the first key column seldom repeats.
 _MAIL_KEY = ("created_ms", "run_id", "slice", "topic", "recipient")
 
 _MAILS = """
     run_id BIGINT, slice BIGINT, topic STRING, recipient STRING, created_ms BIGINT,
-    first_send STRUCT<sent_ms: BIGINT, consumer: STRING>, error_lines BIGINT"""
-_SLICES = f"""
-    run_id BIGINT, slice BIGINT, topic STRING, consumer STRING, {TALLY_SCHEMA},
-    error_lines BIGINT"""
+    first_send STRUCT<sent_ms: BIGINT, consumer: STRING>"""
+_SLICES = f"run_id BIGINT, slice BIGINT, topic STRING, consumer STRING, {TALLY_SCHEMA}"
+_ERRORS = "run_id BIGINT, error_lines BIGINT"
 _CONSUMER_REPORT = """
     run_id BIGINT, topic STRING, consumer STRING, total_mails BIGINT, avg_s DOUBLE, max_s DOUBLE,
     grand_total_mails BIGINT, total_errors BIGINT"""
@@ -48,32 +48,39 @@ def live_consumer_report_job(
 
     A late line can take a mail away from the consumer it was counted for, and a maximum cannot be
     taken back. But all copies of a mail share their creation time. So runs are cut into slices of
-    creation time, and a batch tallies again only the slices in which it has lines.
+    creation time, and a batch tallies again only the slices in which it has deliveries.
     """
     feed = as_log_feed(log)
-    errors = F.sum("error_lines").alias("error_lines")
-    per_mail = [F.min("first_send").alias("first_send"), errors]
-    mails = UpsertTable(spark, f"{output}/mails", _MAILS, _MAIL_KEY, merge=per_mail)
+    first_send = F.min("first_send").alias("first_send")
+    error_lines = F.sum("error_lines").alias("error_lines")
+    mails = UpsertTable(spark, f"{output}/mails", _MAILS, _MAIL_KEY, merge=[first_send])
+    errors = UpsertTable(spark, f"{output}/errors", _ERRORS, ["run_id"], merge=[error_lines])
     slices = UpsertTable(spark, f"{output}/slices", _SLICES, ["run_id", "slice"])
     report = UpsertTable(spark, f"{output}/report", _CONSUMER_REPORT, ["run_id"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sends = consumer_log.parse(feed.lines(batch)).withColumns(
-            {
-                "slice": F.coalesce(floor_to("created_ms", _SLICE_MS), F.lit(_NO_SLICE)),
-                "first_send": F.struct("sent_ms", "consumer"),
-                "error_lines": F.col("is_error").cast("int"),
-            }
-        )
-        mails.upsert(sends.groupBy(*_MAIL_KEY).agg(*per_mail), batch_id)
+    @computed_once
+    def store(sends: DataFrame, batch_id: int) -> None:
+        mails.upsert(sends.dropna(subset="slice"), batch_id)
+        runs = errors.upsert(sends.groupBy("run_id").agg(error_lines), batch_id).select("run_id")
         slices.upsert(
             mails.touched_by(batch_id, *slices.keys)
             .withColumn("latency_ms", F.col("first_send.sent_ms") - F.col("created_ms"))
             .groupBy(*slices.keys, "topic", "first_send.consumer")
-            .agg(*tally(), errors),
+            .agg(*tally()),
             batch_id,
         )
-        report.upsert(_report_from(slices.touched_by(batch_id, "run_id")), batch_id)
+        of_runs = union_all(table.read(matching=runs) for table in (slices, errors))
+        report.upsert(_report_from(of_runs), batch_id)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = consumer_log.parse(feed.lines(batch)).withColumns(
+            {
+                "slice": floor_to("created_ms", _SLICE_MS),
+                "first_send": F.struct("sent_ms", "consumer"),
+                "error_lines": F.col("is_error").cast("int"),
+            }
+        )
+        store(lines.groupBy(*_MAIL_KEY).agg(first_send, error_lines), batch_id)
 
     job = StreamingJob(spark, output, follow, report.read)
     return job.for_each_batch("report", feed.open(spark), handle)

@@ -2,11 +2,13 @@
 
 import random
 import shutil
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from lanemeter import files
 from lanemeter.sinks.logs import append_log
 from lanemeter.sinks.tables import Table
 from lanemeter.sinks.topics import kafka_records
@@ -75,6 +77,11 @@ def test_removals_outlive_merging_and_few_parts_are_read(spark, tmp_path):
     read = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
     assert read == {"merged-3/part=7", "merged-1/part=9", "changes/part=10"}
 
+    with mock.patch.object(files, "matches", wraps=files.matches) as listing:
+        table.read()
+    listed = [files.matches(*call.args) for call in listing.call_args_list]
+    assert len(listed) == 3 and len(max(listed, key=len)) < 2 * 4
+
 
 def test_merged_parts_make_their_batches_dispensable(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path / "whole"), SCHEMA, ["key"], fan_in=2)
