@@ -4,10 +4,12 @@ from dataclasses import dataclass
 
 from lanemeter.functions.lanes import DESTINATION_SUFFIX, HIGH, LOW, OTHER
 
+POLLS_PER_MICRO_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class TopicLane:
-    """A lane's consumers, the mails each takes at once, and how long they wait for more."""
+    """A lane's consumers, the mails each takes at once, and their wait on an empty topic."""
 
     consumers: int
     batch: int
@@ -20,8 +22,8 @@ class TopicLane:
 
     @property
     def records_per_batch(self) -> int:
-        """A micro-batch stands for one poll by every consumer of the lane."""
-        return self.consumers * self.batch
+        """A micro-batch holds many polls by every consumer, since starting one takes time."""
+        return self.consumers * self.batch * POLLS_PER_MICRO_BATCH
 
 
 @dataclass(frozen=True)

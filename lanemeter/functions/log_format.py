@@ -16,6 +16,8 @@ CONSUMER_DELIVERED = "Topic: {} | Consumer: {} | Sent to: {} | Created: {} | Sen
 CONSUMER_FAILED = "Failed: {} | Status: {}"
 CONSUMER_NETWORK_ERROR = "Error sending to {}: {}"
 CONSUMER_BAD_PAYLOAD = "Skipping bad JSON"
+CONSUMER_STARTED = "Started Consumer {} | Topic: {} | Batch: {} | Wait: {}ms"
+CONSUMER_STOPPED = ("Shutting down...", "Shutdown complete.")
 
 # Line layout and messages of the queue workers.
 QUEUE_LAYOUT = "{} {} - {}"

@@ -23,6 +23,9 @@ class Provider(Protocol):
     Requests have one row per `mail_id`, with a `form_body` and, if some of them have been tried
     before, a `last_attempt_no`. Answers add the `ANSWER` columns to a request's own; they are null
     for a request that got no answer. The jobs compute the answers once and store them.
+
+    Topic requests also have a `poll_id`. The mails of one poll are from one partition and no more
+    than their lane's batch, and may be sent at the same time.
     """
 
     def send_once(self, requests: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The queue workers: send each mail until it is delivered, and log every attempt."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +12,16 @@ from lanemeter.functions import log_format
 from lanemeter.functions.sending import DELIVERED, delivery_latency, is_delivered, queue_form_body
 from lanemeter.operators.frames import union_all
 from lanemeter.parsing.mails import decode_queue_mails
-from lanemeter.session import workspace
+from lanemeter.session import checkpointed, workspace
 from lanemeter.sinks.logs import append_log
 from lanemeter.sinks.tables import Table
+from lanemeter.sinks.upserts import UpsertTable
 from lanemeter.sources.feeds import Feed, as_feed
 from lanemeter.sources.tables import table_path
 from lanemeter.streaming.provider import ANSWER, ANSWER_SCHEMA, Provider, as_provider
 from lanemeter.streaming.runner import StreamingJob
 from lanemeter.streaming.state import computed_once, each_once
+from lanemeter.streaming.steps import batch_step, is_batch_step
 
 RETRYING, WAITING = "retrying", "waiting"
 
@@ -27,7 +31,11 @@ _MAIL = """
 
 
 class _Listener:
-    """The stored work of one lane. Each batch holds the new mails and all undelivered ones."""
+    """The stored work of one lane, in steps: a batch of new mails, or a retry of the backlog.
+
+    A step stores its sends first. The backlog and the log are made from those, so a step that was
+    cut off is completed without sending anything again.
+    """
 
     def __init__(
         self, spark: SparkSession, provider: Provider, output: str, lane: str, concurrency: str
@@ -37,28 +45,60 @@ class _Listener:
         self._setting = log_format.QUEUE_STARTED.format(lane.capitalize(), concurrency)
         self._log = f"{output}/log/{lane}"
         self._sends = Table(spark, f"{output}/sends/{lane}", f"{_MAIL}, {ANSWER_SCHEMA}")
-        self._mails = Table(
-            spark, f"{output}/mails/{lane}", f"{_MAIL}, lag_ms BIGINT, status STRING", ["status"]
+        self._backlog = UpsertTable(
+            spark, f"{output}/backlog/{lane}", f"{_MAIL}, status STRING", ["mail_id"]
         )
+        self._last_step = max(self._sends.numbers(), default=-1)
+        self._is_complete = self._last_step < 0
+        self._one_step_at_a_time = threading.Lock()
 
-    def log_launch(self) -> None:
+    def launch(self) -> None:
         line = self._setting_line(F.unix_millis(F.current_timestamp()))
         append_log(self._spark.range(1, numPartitions=1).select(line), f"{self._log}/launches")
+        if self._last_step >= 0:
+            self.retry()
+
+    def take_in(self, new_mails: DataFrame, batch_id: int) -> None:
+        with self._next_step():
+            answers = self._send(new_mails.withColumn("attempts_used", F.lit(0)))
+            self._store(answers, batch_step(batch_id))
 
-    def work_off(self, new_mails: DataFrame, batch_id: int) -> None:
-        due = new_mails.withColumn("attempts_used", F.lit(0))
-        if self._mails.has(batch_id - 1):
-            undelivered = self._mails.read([batch_id - 1]).where(F.col("status") != DELIVERED)
-            due = union_all([due, undelivered])
-        requests = due.withColumn("form_body", queue_form_body())
-        # All else is made from the stored sends, so a batch that is redone sends nothing again.
-        sends = self._sends.append(self._provider.send_until_delivered(requests), batch_id)
-        self._mails.append(_mail_status(sends), batch_id)
-        append_log(self._log_lines(sends), f"{self._log}/sends", batch_id, tag_runs=True)
+    def retry(self) -> None:
+        """Offer the backlog again. Only the mails that get an answer are written."""
+        with self._next_step():
+            answers = checkpointed(self._send(self._backlog.read()).dropna(subset="attempt_no"))
+            if not answers.isEmpty():
+                self._store(answers, self._last_step + 1)
 
     def current(self) -> DataFrame:
-        is_done = F.col("status") == DELIVERED
-        return union_all([self._mails.read().where(is_done), self._mails.latest().where(~is_done)])
+        delivered = _mail_status(self._sends.read()).where(F.col("status") == DELIVERED)
+        return union_all([delivered, self._backlog.read()])
+
+    def _send(self, mails: DataFrame) -> DataFrame:
+        return self._provider.send_until_delivered(mails.withColumn("form_body", queue_form_body()))
+
+    @contextmanager
+    def _next_step(self) -> Iterator[None]:
+        """Let one step run at a time, and only once the one before it is complete."""
+        with self._one_step_at_a_time:
+            self._complete_last_step()
+            yield
+            self._complete_last_step()
+
+    def _store(self, answers: DataFrame, step: int) -> None:
+        if step > self._last_step:
+            self._sends.append(answers, step)
+            self._last_step, self._is_complete = step, False
+
+    def _complete_last_step(self) -> None:
+        if self._is_complete:
+            return
+        step, sends = self._last_step, self._sends.read([self._last_step])
+        undelivered = _mail_status(sends).where(F.col("status") != DELIVERED)
+        recovered = None if is_batch_step(step) else sends.where(is_delivered())
+        self._backlog.upsert(undelivered, step, remove=recovered)
+        append_log(self._log_lines(sends), f"{self._log}/sends", step, tag_runs=True)
+        self._is_complete = True
 
     def _log_lines(self, sends: DataFrame) -> DataFrame:
         """The attempts' lines, and the setting again for each run, whose report needs it."""
@@ -81,15 +121,16 @@ def queue_consumer_job(
     output: str,
     follow: bool = False,
     lanes: Mapping[str, QueueLane] = QUEUE_LANES,
+    retry_ms: int = 30_000,
 ) -> StreamingJob:
     """Work off the queues with one listener, and one record of progress, per lane.
 
     `lanes` gives each lane its queue and concurrency, on the command line as in
     `high=high-priority-mails/5-10`.
 
-    A mail that is still `retrying`, or `waiting` for its first answer, is kept and sent again with
-    the lane's next batch. `sends/<lane>` holds every attempt, `mails/<lane>` the status of each
-    batch's mails, and `log/<lane>` the delivery log. The result has one row per mail.
+    A mail that is still `retrying`, or `waiting` for its first answer, is kept in `backlog/<lane>`.
+    The backlog is offered again at every start and, with `follow`, every `retry_ms`. `sends/<lane>`
+    holds every attempt and `log/<lane>` the delivery log. The result has one row per mail.
     """
     feed, sender = as_feed(records, "queue_mails"), as_provider(provider)
     listeners = {
@@ -102,13 +143,16 @@ def queue_consumer_job(
         mails = union_all(listener.current() for listener in listeners.values())
         return mails.select(*mail, "status", "attempts_used", "lag_ms")
 
+    for listener in listeners.values():
+        listener.launch()
     job = StreamingJob(spark, output, follow, result)
     for lane, listener in listeners.items():
-        listener.log_launch()
         queued = feed.open(spark).where(F.col("queue_name") == lanes[lane].queue_name)
         # Queue workers send a fixed text, so the mail's own body need not be shuffled.
         mails = each_once(queued.drop("body"), ["mail_id"])
-        job.for_each_batch(lane, decode_queue_mails(mails), computed_once(listener.work_off))
+        job.for_each_batch(lane, decode_queue_mails(mails), computed_once(listener.take_in))
+        if follow:
+            job.every(f"{lane}-retries", retry_ms, listener.retry)
     return job
 
 

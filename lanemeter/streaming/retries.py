@@ -83,11 +83,11 @@ def exhausted_mails(spark: SparkSession, output: str) -> DataFrame:
     return _history(spark, output).where(F.col("status") == DEAD_LETTER)
 
 
-def requeue_waiting(spark: SparkSession, output: str) -> None:
-    """Put the mails that got no answer back on the retry lane."""
+def requeue_waiting_job(spark: SparkSession, output: str) -> DataFrame:
+    """Put the mails that got no answer back on a retry job's lane, and return them."""
     waiting = _current(spark, output).where(F.col("status") == AWAITING_RETRY)
     moved = waiting.withColumns({"moves": F.col("moves") + 1, "status": F.lit(RETRY)})
-    _stage(spark, output, "requeued").append(moved)
+    return _stage(spark, output, "requeued").append(moved)
 
 
 def _drain(job: StreamingJob) -> None:

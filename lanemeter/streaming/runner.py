@@ -29,6 +29,7 @@ _WITHIN_BATCH = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _FEWEST_CLUSTER_PARTITIONS = 200
+_IDLE_WAIT = "spark.sql.streaming.pollingDelay"
 _POOL_PROPERTY = "spark.scheduler.pool"
 _POLL_SECONDS = 0.05
 _ONE_START_AT_A_TIME = threading.Lock()
@@ -43,11 +44,17 @@ class StreamingJob:
 
     Every query has a name. It records its progress under `progress/<name>`, always after a batch's
     output is written, and runs in the fair scheduler's pool of that name, so that one lane need
-    not queue behind another.
+    not queue behind another. `on_graceful_stop` is called once all queries have stopped, unless one
+    of them failed or was cut off.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, follow: bool, result: Callable[[], DataFrame]
+        self,
+        spark: SparkSession,
+        output: str,
+        follow: bool,
+        result: Callable[[], DataFrame],
+        on_graceful_stop: Callable[[], object] | None = None,
     ):
         self.result = result
         self.queries: list[StreamingQuery] = []
@@ -55,18 +62,19 @@ class StreamingJob:
         self._output = output
         self._follow = follow
         self._stopping = threading.Event()
+        self._on_graceful_stop = on_graceful_stop
 
     def for_each_batch(
         self,
         name: str,
         stream: DataFrame,
         handle: BatchHandler,
-        wait_ms: int = 0,
+        wait_ms: int = 10,
         always_follow: bool = False,
     ) -> "StreamingJob":
         """Start a query that hands each batch's new or changed rows to `handle`.
 
-        A query that follows its stream starts a batch every `wait_ms`.
+        A query that follows its stream pauses for `wait_ms` only when it finds nothing new.
         """
         may_be_stored = bool(files.matches(self._spark, self._progress(name)))
 
@@ -83,12 +91,23 @@ class StreamingJob:
                 handle(batch, batch_id)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_unless_stopping)
-        return self._start(name, writer, wait_ms, self._follow or always_follow)
+        return self._start(name, _triggered(writer, self._follow or always_follow), wait_ms)
 
     def to_parquet(self, name: str, stream: DataFrame, path: str) -> "StreamingJob":
         """Start a query that appends the stream's rows to a Parquet table, exactly once."""
         writer = stream.writeStream.format("parquet").option("path", path)
-        return self._start(name, writer, 0, self._follow)
+        return self._start(name, _triggered(writer, self._follow))
+
+    def every(self, name: str, interval_ms: int, action: Callable[[], object]) -> "StreamingJob":
+        """Start a query that calls `action` at an interval, for as long as the job runs."""
+
+        def tick(batch: DataFrame, batch_id: int) -> None:
+            if not self._stopping.is_set():
+                action()
+
+        ticks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.foreachBatch(tick)
+        return self._start(name, writer.trigger(processingTime=f"{interval_ms} milliseconds"))
 
     def wait(self) -> DataFrame:
         """Wait until the job has ended or is asked to stop, and return its result.
@@ -115,43 +134,53 @@ class StreamingJob:
         for query in self.queries:
             while _is_working(query) and time.monotonic() < deadline:
                 time.sleep(_POLL_SECONDS)
+            if _is_working(query):
+                self._on_graceful_stop = None
             query.stop()
+        farewell, self._on_graceful_stop = self._on_graceful_stop, None
+        if farewell and not any(_is_failure(query.exception()) for query in self.queries):
+            farewell()
 
     def _progress(self, name: str) -> str:
         return f"{self._output}/progress/{name}"
 
-    def _start(
-        self, name: str, writer: DataStreamWriter, wait_ms: int, follow: bool
-    ) -> "StreamingJob":
-        every = {"processingTime": f"{wait_ms} milliseconds"}
-        writer = writer.trigger(**(every if follow else {"availableNow": True}))
+    def _start(self, name: str, writer: DataStreamWriter, wait_ms: int = 10) -> "StreamingJob":
         try:
-            with _ONE_START_AT_A_TIME, _start_settings(self._spark, pool=name):
+            with _ONE_START_AT_A_TIME, _start_settings(self._spark, name, wait_ms):
                 self.queries.append(writer.start(checkpointLocation=self._progress(name)))
         except Exception:
+            self._on_graceful_stop = None
             self.stop()
             raise
         return self
 
 
+def _triggered(writer: DataStreamWriter, follow: bool) -> DataStreamWriter:
+    return writer if follow else writer.trigger(availableNow=True)
+
+
 def _has_ended(query: StreamingQuery) -> bool:
     """Wait a moment for the query to end, and raise its error if it failed."""
     try:
         return query.awaitTermination(_POLL_SECONDS)
     except StreamingQueryException as failure:
-        # An error in a handler comes back from the JVM as text only.
-        if f"{__name__}.{BatchDeclined.__name__}" not in str(failure):
+        if _is_failure(failure):
             raise
         return True
 
 
+def _is_failure(error: StreamingQueryException | None) -> bool:
+    # An error in a handler comes back from the JVM as text only.
+    return error is not None and f"{__name__}.{BatchDeclined.__name__}" not in str(error)
+
+
 def _is_working(query: StreamingQuery) -> bool:
     status = query.status
     return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
 
 
 @contextmanager
-def _start_settings(spark: SparkSession, pool: str) -> Iterator[None]:
+def _start_settings(spark: SparkSession, pool: str, wait_ms: int) -> Iterator[None]:
     """A query copies these settings when it starts, so the session can have its own back."""
     context = spark.sparkContext
     earlier_pool = context.getLocalProperty(_POOL_PROPERTY)
@@ -159,7 +188,7 @@ def _start_settings(spark: SparkSession, pool: str) -> Iterator[None]:
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     context.setLocalProperty(_POOL_PROPERTY, pool)
     try:
-        with configured(spark, unset):
+        with configured(spark, {**unset, _IDLE_WAIT: f"{wait_ms}ms"}):
             yield
     finally:
         context.setLocalProperty(_POOL_PROPERTY, earlier_pool)

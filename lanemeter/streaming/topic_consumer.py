@@ -1,14 +1,22 @@
 """The topic consumers: validate each mail, send it once, and log the outcome."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanemeter.config import TOPIC_LANES, TopicLane
 from lanemeter.functions import log_format
-from lanemeter.functions.lanes import LANES, is_in_lane
+from lanemeter.functions.lanes import (
+    DESTINATION_SUFFIX,
+    LANES,
+    PRIORITY_LANES,
+    is_in_lane,
+    lane_of,
+)
+from lanemeter.functions.numbers import quotient
 from lanemeter.functions.sending import (
     FAILED,
     NETWORK_ERROR,
@@ -18,17 +26,21 @@ from lanemeter.functions.sending import (
 )
 from lanemeter.operators.frames import union_all
 from lanemeter.parsing.payloads import decode_payloads, is_valid
+from lanemeter.plans.mails.partitions import PARTITION
 from lanemeter.plans.mails.requests import DEAD_LETTER_COLUMNS
 from lanemeter.session import workspace
-from lanemeter.sinks.logs import append_log
 from lanemeter.sinks.tables import Table
 from lanemeter.sources.feeds import Feed, as_feed, feeds_by_lane
+from lanemeter.sources.logs import read_log
 from lanemeter.sources.tables import table_path
+from lanemeter.streaming.lifecycle import LaneLog, lifecycle_messages, start_message
 from lanemeter.streaming.provider import ANSWER, ANSWER_SCHEMA, Provider, as_provider
 from lanemeter.streaming.runner import StreamingJob
 from lanemeter.streaming.state import computed_once, each_once
 
 DEAD_LETTER, UNANSWERED = "dead_letter", "unanswered"
+PRIORITY_TOPICS = tuple(lane + DESTINATION_SUFFIX for lane in PRIORITY_LANES)
+_POLLS_PER_BLOCK = 256
 
 _SENDS = f"""
     mail_id BIGINT, run_id BIGINT, topic STRING, lane STRING, partition_no INT, offset_no BIGINT,
@@ -43,22 +55,38 @@ def topic_consumer_job(
     output: str,
     follow: bool = False,
     lanes: Mapping[str, TopicLane] = TOPIC_LANES,
+    topics: Sequence[str] = (),
 ) -> StreamingJob:
     """Consume the topics with one query per lane, each with its own batch, wait and progress.
 
     `lanes` gives each lane to consume its consumers, batch per consumer and wait, on the command
-    line as in `high=6/50/5 low=1/200/10000`.
+    line as in `high=6/50/5 low=1/200/10000`. The provider gets the mails in polls of that batch
+    size, and a lane waits only while it has no backlog. With `topics`, only those are consumed.
 
     A failed send is recorded and not retried. `sends/<lane>` has a folder for each outcome: dead
-    letters keep their payload and reason there, and undelivered mails their request. The
-    delivery log goes to `log/<lane>`. The result has one row per mail.
+    letters keep their payload and reason there, and undelivered mails their request. The delivery
+    log goes to `log/<lane>`; it has the consumers' start lines, and shutdown lines after a graceful
+    stop. The result has one row per mail.
     """
     sender = as_provider(provider)
+    feeds = feeds_by_lane(as_feed(records, "topic_mails"), lanes)
+
+    def lane_log(lane: str) -> LaneLog:
+        own_topics = [topic for topic in topics or PRIORITY_TOPICS if lane_of(topic) == lane]
+        return LaneLog(spark, f"{output}/log/{lane}", lanes[lane], own_topics)
+
+    logs = {lane: lane_log(lane) for lane in feeds}
 
     def handle(lane: str, batch: DataFrame, batch_id: int) -> None:
         # The log is made from the stored sends, so a batch that is redone sends nothing again.
-        stored = _sends(spark, output, lane).append(_send(batch, sender), batch_id)
-        append_log(_log_lines(stored), f"{output}/log/{lane}", batch_id, tag_runs=True)
+        sends = _send(batch, sender, lanes[lane].batch)
+        stored = _sends(spark, output, lane).append(sends, batch_id)
+        logs[lane].append(stored, _log_lines(stored), batch_id)
+
+    def close_logs() -> None:
+        runs = union_all(log.runs() for log in logs.values())
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda log: log.close(runs), logs.values()))
 
     def result() -> DataFrame:
         return _all_sends(spark, output).select(
@@ -71,10 +99,11 @@ def topic_consumer_job(
             delivery_latency().alias("latency_ms"),
         )
 
-    job = StreamingJob(spark, output, follow, result)
-    for lane, feed in feeds_by_lane(as_feed(records, "topic_mails"), lanes).items():
-        stream = feed.open(spark, lanes[lane].records_per_batch).where(is_in_lane("topic", lane))
-        mails = each_once(stream, ["mail_id"])
+    job = StreamingJob(spark, output, follow, result, on_graceful_stop=close_logs)
+    is_wanted = F.col("topic").isin(*topics) if topics else F.lit(True)
+    for lane, feed in feeds.items():
+        stream = feed.open(spark, lanes[lane].records_per_batch)
+        mails = each_once(stream.where(is_in_lane("topic", lane) & is_wanted), ["mail_id"])
         handler = computed_once(partial(handle, lane))
         job.for_each_batch(lane, _requests(mails), handler, lanes[lane].wait_ms)
     return job
@@ -110,9 +139,16 @@ def _requests(mails: DataFrame) -> DataFrame:
     return decoded.withColumns(kept).drop("mail_key", "subject", "body", "time_defaulted")
 
 
-def _send(requests: DataFrame, provider: Provider) -> DataFrame:
+def _in_polls(mails: DataFrame, size: int) -> DataFrame:
+    """Cut each partition into polls, within blocks of offsets so that no task gets all of it."""
+    block = [*PARTITION, quotient("offset_no", size * _POLLS_PER_BLOCK)]
+    ahead = F.row_number().over(Window.partitionBy(*block).orderBy("offset_no", "mail_id")) - 1
+    return mails.withColumn("poll_id", F.xxhash64(*block, quotient(ahead, size)))
+
+
+def _send(requests: DataFrame, provider: Provider, poll_size: int) -> DataFrame:
     sent = (
-        provider.send_once(requests.where(is_valid()))
+        provider.send_once(_in_polls(requests, poll_size).where(is_valid()))
         .fillna({"outcome": UNANSWERED})
         .withColumn("form_body", F.when(~is_delivered(), F.col("form_body")))
     )
@@ -127,10 +163,29 @@ def _log_lines(sends: DataFrame) -> DataFrame:
         F.lit(log_format.CONSUMER_BAD_PAYLOAD),
     )
     line = F.when(is_valid(), log_format.topic_attempt_line()).otherwise(skipped)
-    return sends.where(F.col("outcome") != UNANSWERED).withColumn("line_text", line)
+    return sends.where(F.col("outcome") != UNANSWERED).select("run_id", line.alias("line_text"))
 
 
 def topic_consumer_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topics by lane: validate each mail, send it once and log the outcome."""
     inputs = (table_path(data_dir, table) for table in ("topic_mails", "send_attempts"))
     return topic_consumer_job(spark, *inputs, workspace(spark, "topic-consumer")).wait()
+
+
+def consumer_lifecycle_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the starts and shutdowns that the priority consumers log, with what they delivered."""
+    inputs = (table_path(data_dir, table) for table in ("topic_mails", "send_attempts"))
+    output, lanes = workspace(spark, "lifecycle"), {n: TOPIC_LANES[n] for n in PRIORITY_LANES}
+    topic_consumer_job(spark, *inputs, output, lanes=lanes, topics=PRIORITY_TOPICS).wait()
+
+    start = F.coalesce(*(F.when(F.col("lane") == n, start_message(s)) for n, s in lanes.items()))
+    around = F.array(start, *map(F.lit, log_format.CONSUMER_STOPPED))
+    delivered = (
+        _all_sends(spark, output)
+        .where(is_delivered())
+        .select("run_id", F.explode(around).alias("message"))
+        .groupBy("run_id", "message")
+        .agg(F.count("*").alias("delivered"))
+    )
+    messages = lifecycle_messages(read_log(spark, f"{output}/log", numbered=False))
+    return messages.join(delivered, ["run_id", "message"], "left").fillna({"delivered": 0})

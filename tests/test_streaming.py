@@ -1,6 +1,7 @@
 """Streaming jobs end with the batch result, whatever the arrival order and wherever they stop."""
 
 import os
+import re
 import time
 from collections import Counter
 from pathlib import Path
@@ -14,8 +15,11 @@ from lanemeter import catalog
 from lanemeter.config import TopicLane
 from lanemeter.jobs.producers import queue_producer_job, topic_producer_job
 from lanemeter.jobs.reports import subject_report_job
+from lanemeter.plans.logs.consumers import consumer_sessions
 from lanemeter.session import configured
+from lanemeter.sinks.upserts import UpsertTable
 from lanemeter.sources.feeds import FileFeed, LogFeed
+from lanemeter.sources.logs import read_log
 from lanemeter.sources.tables import read_table, table_path
 from lanemeter.streaming.live_reports import (
     live_consumer_report_job,
@@ -25,8 +29,9 @@ from lanemeter.streaming.live_reports import (
 from lanemeter.streaming.monitors import failure_bursts_job, mail_status_job, overdue_mails_job
 from lanemeter.streaming.provider import RecordedProvider
 from lanemeter.streaming.queue_consumer import queue_consumer_job
-from lanemeter.streaming.retries import exhausted_mails, requeue_waiting, retry_job
+from lanemeter.streaming.retries import exhausted_mails, requeue_waiting_job, retry_job
 from lanemeter.streaming.routing import lane_routing_job, record_store_job
+from lanemeter.streaming.steps import batch_step
 from lanemeter.streaming.topic_consumer import failed_sends, quarantined_mails, topic_consumer_job
 from tests.awkward_tables import HIGH_TOPIC, LOW_TOPIC, at
 from tests.support import (
@@ -41,7 +46,12 @@ from tests.support import (
 # For each query: its job, the tables it streams, whether it sends, and a write after which to die.
 JOBS = {
     "topic_consumer_job": (topic_consumer_job, ["topic_mails"], True, "sends/low/part=1"),
-    "queue_consumer_job": (queue_consumer_job, ["queue_mails"], True, "sends/high/part=1"),
+    "queue_consumer_job": (
+        queue_consumer_job,
+        ["queue_mails"],
+        True,
+        f"sends/high/part={batch_step(1)}",
+    ),
     "stream_retry_dead_letters": (retry_job, ["queue_mails"], True, "retries/part=0"),
     "stream_mail_status": (mail_status_job, ["send_attempts"], False, "status/changes/part=1"),
     "stream_overdue_mails": (
@@ -108,6 +118,30 @@ def topic_mail(mail_id: int, payload: str, topic: str = HIGH_TOPIC) -> tuple:
     return mail_id, 1, topic, 0, mail_id, None, payload, at(0)
 
 
+class Obliging:
+    """A provider that delivers every mail after 345 ms, and notes each poll's start and size."""
+
+    def __init__(self):
+        self.polls = []
+
+    def send_once(self, requests):
+        polls = requests.groupBy("poll_id").agg(F.min("offset_no"), F.count("*"))
+        self.polls.extend(rows_of(polls.drop("poll_id")))
+        return self.send_until_delivered(requests)
+
+    def send_until_delivered(self, requests):
+        answer = {"attempt_no": 1, "consumer_no": 0, "outcome": "delivered", "http_status": 200}
+        timed = requests.withColumn("finished_ms", F.col("created_ms") + 345)
+        return timed.withColumns({name: F.lit(value) for name, value in answer.items()})
+
+
+def stop_when(job, is_done) -> None:
+    deadline = time.monotonic() + 120
+    while job.queries[0].isActive and not is_done() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    job.stop(grace_seconds=60)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_crash_and_late_arrivals_change_nothing(spark, awkward_dir, tmp_path, name):
     job, tables, sends, last_write = JOBS[name]
@@ -154,13 +188,15 @@ def test_the_topic_consumer_survives_a_wholly_bad_batch_and_logs_every_outcome(s
     provider = write_parquet(tmp_path / "attempts.parquet", "send_attempts", answers)
     feed = FileFeed(str(tmp_path / "in"), "topic_mails", files_per_batch=1)
     output = tmp_path / "out"
-    with dying_after_write("log/high/part=1"), pytest.raises(StreamingQueryException):
+    last_write = f"log/high/part={batch_step(1)}"
+    with dying_after_write(last_write), pytest.raises(StreamingQueryException):
         topic_consumer_job(spark, feed, provider, str(output)).wait()
     topic_consumer_job(spark, feed, provider, str(output)).wait()
 
     assert sorted(line.partition(" - ")[2] for line in text_lines(output / "log")) == [
         "Failed: a@x.test | Status: 500",
         "Skipping bad JSON",
+        *(f"Started Consumer {n} | Topic: {HIGH_TOPIC} | Batch: 50 | Wait: 5ms" for n in range(6)),
         f"Topic: {HIGH_TOPIC} | Consumer: 0 | Sent to: a@x.test"
         " | Created: 1772947800000 | Sent: 1772947800345",
     ]
@@ -189,7 +225,8 @@ def test_a_graceful_stop_finishes_the_batch_in_progress(spark, tmp_path):
     for i in range(4):
         write_parquet(tmp_path / "in" / f"{i}.parquet", "topic_mails", [topic_mail(i, PAYLOAD)])
     provider = SlowProvider(write_parquet(tmp_path / "attempts.parquet", "send_attempts", []))
-    arguments = spark, str(tmp_path / "in"), provider, str(tmp_path / "out")
+    feed = FileFeed(str(tmp_path / "in"), "topic_mails", files_per_batch=1)
+    arguments = spark, feed, provider, str(tmp_path / "out")
     lanes = {"high": TopicLane(consumers=1, batch=1, wait_ms=5)}
 
     job = topic_consumer_job(*arguments, follow=True, lanes=lanes)
@@ -218,14 +255,65 @@ def test_each_lane_has_its_own_progress(spark, tmp_path):
         ("queue", queue_producer_job, queue_consumer_job),
     ],
 )
-def test_consumers_take_what_the_producers_wrote(spark, tmp_path, transport, produce, consume):
-    orders = [(request_id, transport, HIGH_TOPIC, "VIP", 2, at(0)) for request_id in (0, 1)]
+def test_a_load_is_consumed_as_often_as_it_is_published(spark, tmp_path, transport, produce, consume):
+    orders = [(request_id, transport, HIGH_TOPIC, "VIP", 2, at(0)) for request_id in (0, 2**62)]
     requests = write_parquet(tmp_path / "requests.parquet", "publish_requests", orders)
-    answers = write_parquet(tmp_path / "sends.parquet", "send_attempts", [attempt(1, 1, 200, 345)])
-    produce(spark, requests, str(tmp_path / "mails"))
-    result = consume(spark, f"produced:{tmp_path}/mails", answers, str(tmp_path / "out")).wait()
-    latencies = dict(rows_of(result, "mail_id", result.columns[-1]))
-    assert latencies == {0: None, 1: 345, 2**31: None, 2**31 + 1: None}
+    for _ in range(11):
+        produce(spark, requests, str(tmp_path / "mails"))
+    job = consume(spark, f"produced:{tmp_path}/mails", Obliging(), str(tmp_path / "out"))
+    result = job.wait()
+    assert [*dict(rows_of(result, "mail_id", result.columns[-1])).values()] == [345] * 44
+
+
+def test_produced_mails_are_placed_by_their_keys(spark, tmp_path):
+    orders = [(1, "topic", HIGH_TOPIC, None, 1000, at(0))]
+    requests = write_parquet(tmp_path / "requests.parquet", "publish_requests", orders)
+    topic_producer_job(spark, requests, str(tmp_path / "mails"))
+    stored = record_store_job(spark, f"produced:{tmp_path}/mails", str(tmp_path / "out")).wait()
+    assert [n for (n,) in rows_of(stored, "stored_rows")] == [154, 161, 167, 169, 170, 179]
+
+
+def test_the_provider_gets_one_large_file_in_polls_of_the_lanes_size(spark, tmp_path):
+    mails = [topic_mail(i, PAYLOAD, HIGH_TOPIC if i < 120 else LOW_TOPIC) for i in range(550)]
+    records, provider = write_parquet(tmp_path / "in.parquet", "topic_mails", mails), Obliging()
+    topic_consumer_job(spark, records, provider, str(tmp_path / "out")).wait()
+    high, low = [(0, 50), (50, 50), (100, 20)], [(120, 200), (320, 200), (520, 30)]
+    assert sorted(provider.polls) == high + low
+
+
+def test_a_backlog_is_drained_without_the_wait_of_an_empty_topic(spark, tmp_path):
+    for i in range(3):
+        mails = [topic_mail(i, PAYLOAD, LOW_TOPIC)]
+        write_parquet(tmp_path / "in" / f"{i}.parquet", "topic_mails", mails)
+    feed, provider = FileFeed(str(tmp_path / "in"), "topic_mails", files_per_batch=1), Obliging()
+    lanes = {"low": TopicLane(1, 200, wait_ms=3_600_000)}
+    job = topic_consumer_job(spark, feed, provider, str(tmp_path / "out"), True, lanes)
+    stop_when(job, lambda: len(provider.polls) == 3)
+    assert job.result().count() == 3
+
+
+def test_sessions_in_the_consumers_own_log_show_a_crash_and_a_graceful_stop(spark, tmp_path):
+    def run(mail_ids: range):
+        mails = [topic_mail(i, PAYLOAD) for i in mail_ids]
+        write_parquet(tmp_path / "in" / f"{mail_ids[0]}.parquet", "topic_mails", mails)
+        lanes = {"high": TopicLane(2, 7, 9), "low": TopicLane(1, 200, 9)}
+        arguments = str(tmp_path / "in"), Obliging(), str(tmp_path / "out")
+        topic_consumer_job(spark, *arguments, lanes=lanes).wait()
+
+    with dying_after_write(f"log/high/part={batch_step(0)}"), pytest.raises(StreamingQueryException):
+        run(range(3))
+    assert not any("Shut" in line for line in text_lines(tmp_path / "out" / "log"))
+    run(range(3, 5))
+
+    sessions = consumer_sessions(read_log(spark, str(tmp_path / "out" / "log")))
+    assert rows_of(sessions.where(F.col("topic") == HIGH_TOPIC), "consumer", "ending", "mails") == [
+        ("0", "graceful", 2),
+        ("0", "restarted", 3),
+        ("1", "graceful", 0),
+        ("1", "restarted", 0),
+    ]
+    assert sessions.where("ending = 'open'").isEmpty()
+    assert text_lines(tmp_path / "out" / "log" / "high")[0].endswith("| Batch: 7 | Wait: 9ms")
 
 
 def test_a_late_mail_is_kept_and_a_late_copy_is_not(spark, tmp_path):
@@ -270,8 +358,7 @@ def test_the_queue_workers_log_feeds_the_subject_report(spark, tmp_path):
     assert rows_of(report) == [(1, "VIP", "5-10", 0.34, 0.34, 1, 4, 1)]
     (launch,) = text_lines(tmp_path / "out" / "log" / "low")
     assert launch.endswith(" INFO  - Starting LowConsumers. Concurrency range: 1-2")
-    mails = spark.read.parquet(str(tmp_path / "out" / "mails" / "high"))
-    kept = mails.where("status != 'delivered'")
+    kept = spark.read.parquet(str(tmp_path / "out" / "backlog" / "high" / "changes"))
     assert rows_of(kept, "mail_id", "status") == [(2, "retrying"), (3, "waiting")]
 
 
@@ -289,6 +376,31 @@ def test_undelivered_queue_mails_go_out_again_with_the_next_batch(spark, tmp_pat
     assert sum("Will retry" in line for line in text_lines(tmp_path / "out" / "log")) == 2
 
 
+@pytest.mark.parametrize("follow", [False, True])
+def test_a_late_answer_is_used_without_new_mail_and_only_changes_are_written(spark, tmp_path, follow):
+    def start(follow: bool):
+        locations = (str(tmp_path / folder) for folder in ("in", "answers", "out"))
+        return queue_consumer_job(spark, *locations, follow, retry_ms=200)
+
+    def written_rows() -> int:
+        stored = (path for path in tmp_path.glob("out/**/*.parquet") if "_staging" not in str(path))
+        return sum(pq.read_metadata(path).num_rows for path in stored)
+
+    write_parquet(tmp_path / "in" / "0.parquet", "queue_mails", map(queue_mail, range(100)))
+    write_parquet(tmp_path / "answers" / "0.parquet", "send_attempts", [attempt(1, 1, 500)])
+    start(follow=False).wait()
+    before = written_rows()
+
+    job = start(follow=True) if follow else None
+    late = write_parquet(tmp_path / "late.parquet", "send_attempts", [attempt(1, 2, 200)])
+    os.rename(late, tmp_path / "answers" / "1.parquet")
+    if follow:
+        stop_when(job, lambda: any("200 OK" in line for line in text_lines(tmp_path / "out/log")))
+    result = job.result() if follow else start(follow=False).wait()
+    assert rows_of(result.where("attempts_used > 0"), "status", "attempts_used") == [("delivered", 2)]
+    assert written_rows() == before + 2
+
+
 def test_mails_without_an_answer_can_be_put_back_on_the_retry_lane(spark, tmp_path):
     records = write_parquet(tmp_path / "mails.parquet", "queue_mails", map(queue_mail, (1, 2)))
     first = [attempt(1, 1, 500), *(attempt(2, n, 500) for n in (1, 2, 7)), attempt(2, 8, 200)]
@@ -301,8 +413,8 @@ def test_mails_without_an_answer_can_be_put_back_on_the_retry_lane(spark, tmp_pa
 
     assert statuses() == [(1, 1, "awaiting_retry"), (2, 3, "dead_letter")]
     write_parquet(tmp_path / "attempts" / "1.parquet", "send_attempts", [attempt(1, 2, 200)])
-    requeue_waiting(spark, output)
-    requeue_waiting(spark, output)
+    requeue_waiting_job(spark, output)
+    requeue_waiting_job(spark, output)
     assert statuses() == [(1, 2, "recovered"), (2, 3, "dead_letter")]
     assert rows_of(exhausted_mails(spark, output), "mail_id") == [(2,)]
     moves = Counter(rows_of(spark.read.parquet(f"{output}/mails/retries"), "mail_id", "status"))
@@ -338,6 +450,30 @@ def test_live_reports_pick_up_rolled_text_files(spark, tmp_path, job):
     assert after_rolling("0.log", consumer=2, sent_ms=1000) == [expected[job]]
 
 
+def test_a_live_batch_asks_for_no_slice_that_it_does_not_touch(spark, tmp_path, monkeypatch):
+    def report_after(name: str, hours: list[int]):
+        # The lines are made up for the test.
+        line = "Topic: high | Consumer: 1 | Sent to: {} | Created: {} | Sent: 999999999\n".format
+        lines = [line(name, hour * 3_600_000) for hour in hours]
+        (tmp_path / "logs" / name).write_text("".join([*lines, "WARN slow\n", "ERROR lost\n"]))
+        job = live_consumer_report_job(spark, str(tmp_path / "logs"), str(tmp_path / "out"))
+        return rows_of(job.wait(), "total_mails", "total_errors")
+
+    def watched(*arguments):
+        reads.append(touched_by(*arguments))
+        return reads[-1]
+
+    reads, touched_by = [], UpsertTable.touched_by
+    monkeypatch.setattr(UpsertTable, "touched_by", watched)
+    (tmp_path / "logs").mkdir()
+    assert report_after("a.log", [1, 2, 3, 4, 5]) == [(5, 1)]
+    assert report_after("b.log", [2, 5]) == [(7, 2)]
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = reads[-1]._jdf.queryExecution().executedPlan().toString()
+    bounds = re.findall(r"ThanOrEqual\(slice,(-?\d+)\)", plan)
+    assert bounds[:4] == ["7200000", "7200000", "18000000", "18000000"]
+
+
 def test_a_text_file_without_deliveries_updates_the_live_subject_report(spark, tmp_path):
     def after_rolling(name: str, text: str):
         (tmp_path / "logs" / name).write_text(text)
