@@ -16,23 +16,31 @@ _SERIES = [*SCENARIO, "topic"]
 
 def compare_scenarios(scenarios: DataFrame, reports: DataFrame) -> DataFrame:
     """The percent change of each topic's mean average and mean maximum; negative is faster."""
-    return _compare(_in_both_roles(results_by_report(scenarios, reports, "topic")), _SERIES)
+    arms = _in_both_roles(results_by_report(scenarios, reports, "topic"))
+    return arms.groupBy(*_SERIES).agg(*_changes()).dropna(subset=["base_avg_s", "cand_avg_s"])
 
 
 def compare_reports(
     reports: DataFrame, baseline: Sequence[int], candidate: Sequence[int]
 ) -> DataFrame:
-    """The same comparison for two lists of report numbers, where there is no scenario sheet."""
+    """The same comparison for two lists of report numbers, where there is no scenario sheet.
+
+    Each test's topic has the number of reports found on each side; a side without any has no means.
+    """
     roles = F.array(
         F.when(F.col("report_no").isin(*baseline), True),
         F.when(F.col("report_no").isin(*candidate), False),
     )
     arms = (
         reports.withColumn("is_base", F.explode(F.array_compact(roles)))
-        .groupBy("test_id", "topic", "is_base")
+        .groupBy("test_id", "topic", "is_base", "report_no")
         .agg(*time_totals())
     )
-    return _compare(arms, ["test_id", "topic"])
+    return arms.groupBy("test_id", "topic").agg(
+        F.count_if("is_base").alias("base_reports"),
+        F.count_if(~F.col("is_base")).alias("cand_reports"),
+        *_changes(),
+    )
 
 
 def warmup_trend(scenarios: DataFrame, reports: DataFrame) -> DataFrame:
@@ -84,8 +92,8 @@ def _in_both_roles(rows: DataFrame) -> DataFrame:
     return roles.withColumn("scenario_no", number)
 
 
-def _compare(arms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Compare the time totals of the rows with and without `is_base`, where there are both."""
+def _changes() -> list[Column]:
+    """Aggregates that compare the time totals of the rows with and without `is_base`."""
     is_base = F.col("is_base")
 
     def mean(time: str, in_arm: Column) -> Column:
@@ -100,7 +108,7 @@ def _compare(arms: DataFrame, keys: Sequence[str]) -> DataFrame:
             candidate.alias(f"cand_{time}_s"),
             percent_change(base, candidate).alias(f"{time}_change_pct"),
         ]
-    return arms.groupBy(*keys).agg(*figures).dropna(subset=["base_avg_s", "cand_avg_s"])
+    return figures
 
 
 def compare_scenarios_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The command line. The log line is made up for the tests."""
 
+import inspect
+import re
+
 import pytest
 
 from lanemeter import catalog
@@ -26,7 +29,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_every_job_explains_its_options(capsys, name):
     with pytest.raises(SystemExit, match="0"):
         main([name.replace("_", "-"), "--help"])
-    assert capsys.readouterr().out.count("\n  --") >= 2
+    _, *parameters = inspect.signature(catalog.jobs()[name]).parameters.values()
+    options = [p.name.replace("_", "-") for p in parameters if p.kind is not p.KEYWORD_ONLY]
+    assert re.findall(r"\n  --([\w-]+)", capsys.readouterr().out) == options != []
 
 
 def test_a_batch_job_runs_between_locations(tmp_path, capsys):
@@ -67,3 +72,9 @@ def test_a_missing_input_or_an_occupied_output_is_reported(awkward_dir, tmp_path
     assert "nowhere" in capsys.readouterr().err
     assert main([*query, awkward_dir]) == 1
     assert "already exists" in capsys.readouterr().err
+
+
+def test_lists_of_report_numbers_can_be_compared(awkward_dir, tmp_path, capsys):
+    locations = ["--reports", table_path(awkward_dir, "consumer_reports"), "--output", str(tmp_path)]
+    assert main(["compare-reports", *locations, "--baseline", "0", "1", "--candidate", "2"]) == 0
+    assert "avg_change_pct" in capsys.readouterr().out

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanemeter import catalog
+from lanemeter.conflicts import ConflictError
 from lanemeter.jobs.archive import (
     ReportArchive,
     report_archive_merge_job,
@@ -301,4 +302,70 @@ def test_two_lists_of_reports_are_compared_by_their_unweighted_means(spark):
     rows = [(1, n, "high", "0", m, Decimal(a), Decimal(b), m) for n, (m, a, b) in times.items()]
     rows.append((1, 0, "only in the baseline", "0", 1, Decimal(1), Decimal(1), 1))
     result = compare_reports(frame(spark, "consumer_reports", rows), baseline=[0, 1], candidate=[2])
-    assert rows_of(result) == [(1, "high", 3.0, 1.5, -50.0, 5.0, 5.0, 0.0)]
+    assert rows_of(result) == [
+        (1, "high", 2, 1, 3.0, 1.5, -50.0, 5.0, 5.0, 0.0),
+        (1, "only in the baseline", 1, 0, 1.0, None, None, 1.0, None, None),
+    ]
+
+
+def test_doubling_the_threads_gives_the_known_change(spark):
+    # The high lane's four consumers in three runs with four threads and three with eight.
+    runs = [
+        "3.62/5.46 3.50/5.14 2.33/4.50 3.75/5.73",
+        "2.46/3.67 2.30/3.49 2.51/3.90 2.25/3.49",
+        "1.28/2.02 1.40/2.24 1.34/2.16 1.48/2.34",
+        "2.38/4.03 2.16/3.59 2.38/4.00 2.51/4.12",
+        "1.93/2.89 2.07/3.15 2.10/3.15 1.85/2.89",
+        "1.51/2.32 1.33/2.13 1.44/2.34 1.40/2.13",
+    ]
+    rows = [
+        (1, report_no, "high", str(consumer), 250, *map(Decimal, times.split("/")), 11_000)
+        for report_no, run in enumerate(runs)
+        for consumer, times in enumerate(run.split())
+    ]
+    (row,) = rows_of(compare_reports(frame(spark, "consumer_reports", rows), [0, 1, 2], [3, 4, 5]))
+    assert [round(figure, 2) for figure in row[4:]] == [2.35, 1.92, -18.28, 3.68, 3.06, -16.76]
+
+
+def in_both_formats(latency_ms: int) -> str:
+    return f"{delivery('high', 0, latency_ms)} | Subject: VIP | Lag: {latency_ms}ms"
+
+
+def stored_mails(spark, job, log: Path, output: Path) -> int:
+    stored = job(spark, str(log), str(output))
+    return stored.first().mails if job is daily_latency_job else stored.count()
+
+
+@pytest.mark.parametrize("job", [consumer_deliveries_job, queue_deliveries_job, daily_latency_job])
+@pytest.mark.parametrize("loads", [("a/mail.log", "b/mail.log"), ("a", ""), ("", "a/mail.log")])
+def test_equally_named_files_of_two_hosts_count_once_each(spark, tmp_path, job, loads):
+    for host in "ab":
+        write_log(tmp_path / "logs" / host / "mail.log", [in_both_formats(5)] * 3)
+    counts = [stored_mails(spark, job, tmp_path / "logs" / at, tmp_path / "out") for at in loads]
+    assert counts[-1] == 6
+
+
+@pytest.mark.parametrize("job", [consumer_deliveries_job, daily_latency_job])
+def test_a_grown_file_is_taken_in_and_a_replaced_one_is_reported(spark, tmp_path, job):
+    def load(*latencies: int) -> int:
+        write_log(tmp_path / "mail.log", list(map(in_both_formats, latencies)))
+        return stored_mails(spark, job, tmp_path / "mail.log", tmp_path / "out")
+
+    assert (load(5), load(5, 5, 6)) == (1, 3)
+    with pytest.raises(ConflictError, match="mail.log"):
+        load(9, 5, 6, 7)
+    assert load(5, 5, 6) == 3
+
+
+@pytest.mark.parametrize("job", [consumer_report_job, priority_report_job, subject_report_job])
+def test_a_rerun_adds_nothing_and_other_rows_under_a_taken_id_are_refused(spark, tmp_path, job):
+    def report(name: str, latency_ms: int) -> list[tuple]:
+        log = write_log(tmp_path / name / "mail.log", [in_both_formats(latency_ms)])
+        return rows_of(job(spark, log, str(tmp_path / "report")), "run_id", "avg_s")
+
+    assert report("run_id=4", 345) + report("plain", 200) == [(4, 0.34), (5, 0.2)]
+    written = text_lines(tmp_path / "report", "*.csv")
+    assert report("run_id=4", 345) == [(4, 0.34)]
+    with pytest.raises(ConflictError, match="run_id=5"):
+        report("run_id=5", 9000)
+    assert text_lines(tmp_path / "report", "*.csv") == written
