@@ -7,7 +7,7 @@ report jobs can tell apart the runs that share a log.
 from pyspark.sql import DataFrame, SparkSession
 
 from lanemeter.plans.mails.requests import consumer_log_lines, queue_log_lines
-from lanemeter.session import checkpointed, workspace
+from lanemeter.session import staged, workspace
 from lanemeter.sinks.logs import append_log
 from lanemeter.sources.tables import read_as, table_path
 
@@ -22,7 +22,7 @@ def consumer_log_job(
 ) -> DataFrame:
     """Append a line for each topic send to a consumer log."""
     sends = read_as(spark, records, "topic_mails"), read_as(spark, attempts, "send_attempts")
-    lines = checkpointed(consumer_log_lines(*sends))
+    lines = staged(consumer_log_lines(*sends))
     append_log(lines, log, batch, tag_runs)
     return lines
 
@@ -37,7 +37,7 @@ def queue_log_job(
 ) -> DataFrame:
     """Append the lines of each queue send to a queue log."""
     sends = read_as(spark, records, "queue_mails"), read_as(spark, attempts, "send_attempts")
-    lines = checkpointed(queue_log_lines(*sends))
+    lines = staged(queue_log_lines(*sends))
     append_log(lines, log, batch, tag_runs)
     return lines.drop("run_id")
 

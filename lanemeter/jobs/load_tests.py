@@ -24,7 +24,7 @@ from lanemeter.parsing.mails import (
 )
 from lanemeter.parsing.payloads import decode_payloads, is_valid
 from lanemeter.plans.mails.requests import DEAD_LETTER_COLUMNS
-from lanemeter.session import checkpointed, workspace
+from lanemeter.session import staged, workspace
 from lanemeter.sinks.logs import append_log
 from lanemeter.sinks.tables import Table
 from lanemeter.sources.logs import read_log
@@ -35,7 +35,7 @@ def topic_benchmark_job(spark: SparkSession, records: str, attempts: str, output
     """Run a topic load test, and follow each lane's mails from publishing to the report."""
     decoded = decode_payloads(read_as(spark, records, "topic_mails"))
     slim = decoded.withColumn("payload", F.when(~is_valid(), F.col("payload")))
-    mails = checkpointed(each_mail(slim, *DEAD_LETTER_COLUMNS, "lane", "recipient", "created_ms"))
+    mails = staged(each_mail(slim, *DEAD_LETTER_COLUMNS, "lane", "recipient", "created_ms"))
 
     rejected = mails.where(~is_valid()).select("mail_id", *DEAD_LETTER_COLUMNS)
     Table.like(rejected, f"{output}/dead_letters").append_new(rejected, ["mail_id"])

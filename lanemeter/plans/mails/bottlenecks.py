@@ -64,6 +64,9 @@ def poll_fill(
 
     Polls that are nearly empty mean that the lane is polled too often; full ones, that the batch
     size holds it back. Without a scenario, `batch_size`, `fill` and `full_polls` are null.
+
+    A poll is known only by its requests to the provider. Bad payloads make none, so a full poll
+    with a bad payload in it does not count as full.
     """
     by_size = (
         batch_latency(records, attempts)

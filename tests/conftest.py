@@ -23,6 +23,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -32,6 +34,8 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward"])
-def data_dir(request, data_root, awkward_dir) -> str:
+def data_dir(request, awkward_dir) -> str:
     """A data folder: once the sample tables, and once those made of edge cases."""
-    return str(data_root / "sf0.01") if request.param == "sample" else awkward_dir
+    if request.param == "awkward":
+        return awkward_dir
+    return str(request.getfixturevalue("data_root") / "sf0.01")
