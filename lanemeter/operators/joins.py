@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 BROADCAST_ROWS = 200_000
+_SALTS = 64
 _BUCKETS = 1024
 _RANGES = 8
 
@@ -33,6 +34,19 @@ def join_totals(
     return rows.join(totals.hint("rebalance"), list(keys), how)
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join in which the pairs of one key are formed by many tasks.
+
+    The stored `left` rows are salted by `spread_by`, and `right` is copied for the salts in use.
+    """
+    salted = left.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
+    in_use = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    partners = join_totals(right, in_use, keys).withColumn("_salt", F.explode("_salt"))
+    return salted.join(partners.repartition(*keys, "_salt"), [*keys, "_salt"]).drop("_salt")
+
+
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Keep the rows that agree with a row of `wanted`, which is cheap to read, in all its columns.
 

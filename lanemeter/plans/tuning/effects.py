@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from lanemeter.functions.numbers import ratio
 from lanemeter.functions.report_times import order_of
 from lanemeter.functions.settings import FIVE_SETTINGS, all_known, single_settings
-from lanemeter.operators.joins import join_totals
+from lanemeter.operators.joins import salted_join
 from lanemeter.operators.running import running, sum_of
 from lanemeter.plans.tuning.results import LOAD, measured_rows, read_tests
 from lanemeter.session import checkpointed
 
-_SALTS = 64
 _STEPS_PER_LOG_UNIT = 2**20
 
 
@@ -33,10 +32,7 @@ def burst_versus_sequential(scenarios: DataFrame, reports: DataFrame) -> DataFra
         .toDF(*setup, f"{mode}_no", f"{mode}_avg_s", f"{mode}_max_s")
         for mode in ("burst", "sequential")
     )
-    salted = bursts.withColumn("salt", F.pmod(F.hash("burst_no"), F.lit(_SALTS)))
-    salts_in_use = salted.groupBy(*setup).agg(F.collect_set("salt").alias("salts"))
-    partners = join_totals(sequentials, salts_in_use, setup).withColumn("salt", F.explode("salts"))
-    return salted.join(partners, [*setup, "salt"]).select(
+    return salted_join(bursts, sequentials, setup, ["burst_no"]).select(
         "test_id",
         "lane",
         "burst_no",
@@ -65,7 +61,7 @@ def setting_effects(scenarios: DataFrame, reports: DataFrame) -> DataFrame:
     )
     values = members.select(*family, F.col("value").alias("other_value")).distinct()
     sides = (
-        members.join(values, family)
+        salted_join(members, values, family, ["value", "time"])
         .where(F.col("value") != F.col("other_value"))
         .groupBy(
             *family,
