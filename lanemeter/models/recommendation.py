@@ -2,8 +2,8 @@
 
 Tests differ in machine and moment, so only differences within a test say anything about settings.
 A response surface is fitted to those differences for each lane. It is trusted only near what has
-been measured: a candidate is a measured scenario with one setting moved to the next value that
-some test has used.
+been measured: a candidate is a measured scenario with one high-lane setting moved to the next value
+that some test has used. Every suggestion has high-lane settings of its own that were never measured.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +16,7 @@ from lanemeter.operators.regression import least_squares
 from lanemeter.plans.tuning.results import both_lanes, measured_rows, read_tests
 from lanemeter.session import checkpointed
 
-_RIDGE_PENALTY = 1.0
+_RIDGE_PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
 
 
 def fit_response(measured: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def fit_response(measured: DataFrame) -> DataFrame:
     averages = rows.groupBy("lane").agg(
         F.array(*map(F.avg, features)).alias("centre"), F.avg("y").alias("level")
     )
-    surfaces = least_squares(differences, ["lane"], features, "y", _RIDGE_PENALTY)
+    surfaces = least_squares(differences, ["lane"], features, "y", _RIDGE_PENALTIES)
     return surfaces.join(averages, "lane")
 
 
@@ -59,7 +59,7 @@ def settings_recommendation(
     high_weight: float = 0.9,
     budget: int = SOCKET_BUDGET,
 ) -> DataFrame:
-    """The most promising unmeasured pairs of lane settings that stay below the socket budget.
+    """The most promising untried high-lane settings, each with the best low lane that fits the budget.
 
     They are ranked by the geometric mean of the two expected latencies, in which the high lane
     has `high_weight`. `change` names a step that leads to the pair from a measured scenario.
@@ -72,10 +72,11 @@ def settings_recommendation(
         .select(*(F.col(f"{lane}.settings").alias(lane) for lane in PRIORITY_LANES))
         .distinct()
     )
+    tried_high = measured.where(F.col("lane") == HIGH).select(F.array(*FIVE_SETTINGS).alias(HIGH))
     high, low = F.col(HIGH), F.col(LOW)
     candidates = (
-        _neighbours(tried, measured)
-        .join(tried, list(PRIORITY_LANES), "left_anti")
+        _neighbours(tried, tried_high)
+        .join(tried_high.distinct(), HIGH, "left_anti")
         .select(
             F.concat_ws("/", high.cast("array<string>")).alias("high_settings"),
             F.concat_ws("/", low.cast("array<string>")).alias("low_settings"),
@@ -87,9 +88,11 @@ def settings_recommendation(
         .where(F.col("sockets") < budget)
     )
     cost = high_weight * F.ln("expected_high_s") + (1 - high_weight) * F.ln("expected_low_s")
-    order = [cost, F.col("high_settings"), F.col("low_settings")]
-    best = candidates.orderBy(*order).limit(places)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    cheapest = F.min(F.struct(cost.alias("cost"), *candidates.columns)).alias("pair")
+    pairs = candidates.groupBy("high_settings").agg(cheapest).select("pair.*")
+    order = ["cost", "high_settings"]
+    place = F.row_number().over(Window.orderBy(*order)).alias("place")
+    return pairs.orderBy(*order).limit(places).select(place, *candidates.columns)
 
 
 def _features(settings: Column) -> list[Column]:
@@ -105,33 +108,24 @@ def _sockets(settings: Column) -> Column:
     return consumers.cast("bigint") * batch
 
 
-def _neighbours(tried: DataFrame, measured: DataFrame) -> DataFrame:
-    """The distinct pairs of lane settings that are one step away from a tried pair."""
-    ladder = Window.partitionBy("lane", "index").orderBy("value")
+def _neighbours(tried: DataFrame, tried_high: DataFrame) -> DataFrame:
+    """The distinct pairs of lane settings that are one high-lane step away from a tried pair."""
+    each_setting = F.posexplode(HIGH).alias("index", "value")
+    ladder = Window.partitionBy("index").orderBy("value")
     adjacent = F.array_compact(F.array(F.lag("value").over(ladder), F.lead("value").over(ladder)))
     steps = checkpointed(
-        measured.select("lane", F.posexplode(F.array(*FIVE_SETTINGS)).alias("index", "value"))
+        tried_high.select(each_setting)
         .distinct()
         .withColumn("new_value", adjacent)
         .withColumn("new_value", F.explode("new_value"))
     )
-    by_lane = F.create_map(F.lit(HIGH), HIGH, F.lit(LOW), LOW)
-    moves = (
-        tried.select("*", F.explode(by_lane).alias("lane", "settings"))
-        .select("*", F.posexplode("settings").alias("index", "value"))
-        .join(broadcast_if_small(steps), ["lane", "index", "value"])
+    moves = tried.select("*", each_setting).join(broadcast_if_small(steps), ["index", "value"])
+    moved = F.transform(
+        HIGH, lambda value, at: F.when(F.col("index") == at, F.col("new_value")).otherwise(value)
     )
-
-    def after_move(lane: str) -> Column:
-        def setting(value: Column, index: Column) -> Column:
-            is_moved = (F.col("lane") == lane) & (F.col("index") == index)
-            return F.when(is_moved, F.col("new_value")).otherwise(value)
-
-        return F.transform(lane, setting).alias(lane)
-
     name = F.get(F.lit(list(FIVE_SETTINGS)), "index")
-    change = F.format_string("%s %s from %d to %d", "lane", name, "value", "new_value")
-    return moves.groupBy(*map(after_move, PRIORITY_LANES)).agg(F.min(change).alias("change"))
+    change = F.format_string("%s %s from %d to %d", F.lit(HIGH), name, "value", "new_value")
+    return moves.groupBy(moved.alias(HIGH), LOW).agg(F.min(change).alias("change"))
 
 
 def settings_recommendation_query(spark: SparkSession, data_dir: str) -> DataFrame:

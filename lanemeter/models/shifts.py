@@ -17,6 +17,8 @@ from lanemeter.sources.deliveries import read_queue_deliveries, read_topic_deliv
 
 _SERIES = ["transport", "run_id", "lane"]
 _SIGMAS_PER_MEDIAN_DEVIATION = 1.4826
+# The standard error of a median of normal values, in units of that of their mean.
+_MEDIAN_ERROR = math.sqrt(math.pi / 2)
 _SMOOTHING_REACH = 2
 _STEPS_PER_LOG_UNIT = 50
 
@@ -37,6 +39,7 @@ def latency_shifts(
     min_hours: int = 4,
     min_factor: float = 1.3,
     sigmas: float = 1.5,
+    false_alarm_rate: float = 0.01,
 ) -> DataFrame:
     """Cut each lane of a long run into periods that were normal, lastingly slower or faster.
 
@@ -47,6 +50,8 @@ def latency_shifts(
         min_hours: How many hours with deliveries a shift must last. Idle hours do not end it.
         min_factor: The smallest change that counts as a shift, however steady the lane.
         sigmas: How far the smoothed level must leave the normal one, in units of hourly noise.
+        false_alarm_rate: A bound on the chance that a lane whose hours are in random order shows
+            any shift, if their noise is about normal.
 
     Returns:
         One row per `period`: its `direction`, `start_ms` and `end_ms`, the `hours` and `mails` in
@@ -61,7 +66,9 @@ def latency_shifts(
         .withColumn("span_ms", F.max("end_ms").over(series) - F.min("start_ms").over(series))
         .where(F.col("span_ms") >= min_run_ms)
         .withColumn("normal", F.median(level).over(series))
-        .withColumn("margin", F.greatest(sigmas * noise, F.lit(math.log(min_factor))))
+        .withColumn("noise", noise)
+        .withColumn("margin", F.greatest(sigmas * F.col("noise"), F.lit(math.log(min_factor))))
+        .withColumn("all_hours", F.count("*").over(series))
         .withColumn("nearby", F.sort_array(F.collect_list(level).over(around)))
     )
 
@@ -73,7 +80,12 @@ def latency_shifts(
         .when(normal - upper_middle > F.col("margin"), FASTER)
         .otherwise(NORMAL)
     )
-    lasts = F.count("*").over(Window.partitionBy(*_SERIES, "stretch")) >= min_hours
+    stretch = Window.partitionBy(*_SERIES, "stretch")
+    hours, distance = F.count("*").over(stretch), F.abs(F.median(level).over(stretch) - normal)
+    # The rate is shared out among all lengths, starts and both directions.
+    allowed = false_alarm_rate * min_hours / (hours * (hours + 1)) / (2 * F.col("all_hours"))
+    by_chance = _MEDIAN_ERROR * F.col("noise") * F.sqrt(-2 * F.ln(allowed) / hours)
+    lasts = (hours >= min_hours) & (distance > by_chance)
     return (
         learned.withColumn("leaning", leaning)
         .withColumn("stretch", _changes_so_far("leaning"))

@@ -16,34 +16,47 @@ _NEWTON_TOLERANCE = 1e-7
 
 
 def least_squares(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, penalty: float = 0.0
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    penalties: Sequence[float] = (0.0,),
 ) -> DataFrame:
     """Each group's `training_rows` and least-squares `coefficients`, in one aggregation.
 
-    Of equally good fits the one with the smallest coefficients is taken. `penalty` is a ridge
-    penalty on all of them. For an intercept, pass a constant feature.
+    Of equally good fits the one with the smallest coefficients is taken. Each group gets the one of
+    the ridge `penalties` that generalised cross-validation prefers. For an intercept, pass a
+    constant feature.
     """
     columns = [*features, target]
     upper_half = np.triu_indices(len(columns))
 
     @F.pandas_udf("array<double>")
-    def solve(groups: pd.Series) -> pd.Series:
-        def coefficients(products: np.ndarray) -> np.ndarray:
+    def solve(groups: pd.Series, sizes: pd.Series) -> pd.Series:
+        def coefficients(products: np.ndarray, size: int) -> np.ndarray:
             gram = np.zeros((len(columns), len(columns)))
             gram[upper_half] = gram.T[upper_half] = products
-            system = gram[:-1, :-1] + penalty * np.eye(len(features))
-            return np.linalg.pinv(system, _RANK_CUTOFF, hermitian=True) @ gram[:-1, -1]
+            return min((_ridge_fit(gram, size, p) for p in penalties), key=lambda fit: fit[0])[1]
 
-        return groups.map(coefficients)
+        return pd.Series(map(coefficients, groups, sizes))
 
     sums = (f"sum(`{a}` * `{b}`)" for a, b in combinations_with_replacement(columns, 2))
     return (
         rows.groupBy(*keys)
         .agg(F.count("*").alias("training_rows"), F.expr(f"array({', '.join(sums)})").alias("sums"))
-        .select(*keys, "training_rows", solve("sums").alias("coefficients"))
+        .select(*keys, "training_rows", solve("sums", "training_rows").alias("coefficients"))
     )
 
 
+def _ridge_fit(gram: np.ndarray, size: int, penalty: float) -> tuple[float, np.ndarray]:
+    """The cross-validation error and the coefficients, from the products of features and target."""
+    products, moments = gram[:-1, :-1], gram[:-1, -1]
+    inverse = np.linalg.pinv(products + penalty * np.eye(len(moments)), _RANK_CUTOFF, hermitian=True)
+    weights = np.append(inverse @ moments, -1)
+    freedom = max(size - np.trace(inverse @ products), _RANK_CUTOFF)
+    return weights @ gram @ weights / freedom**2, weights[:-1]
+
+
 def linear_score(features: Sequence[str]) -> Column:
     """The features weighted by the `coefficients` column."""
     return sum(F.col(name) * F.col("coefficients")[i] for i, name in enumerate(features))

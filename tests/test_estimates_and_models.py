@@ -8,18 +8,27 @@ from collections import Counter
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lanemeter import catalog
 from lanemeter.functions.numbers import DAY_MS, HOUR_MS
-from lanemeter.functions.settings import FIVE_SETTINGS
+from lanemeter.functions.settings import FIVE_SETTINGS, all_positive
 from lanemeter.models.latency import latency_model_job, load_latency_model, predict_latency
 from lanemeter.models.rate_limits import rate_limit_model_job
-from lanemeter.models.recommendation import settings_recommendation
+from lanemeter.models.recommendation import (
+    expected_seconds,
+    fit_response,
+    settings_recommendation,
+)
 from lanemeter.models.shifts import latency_shifts, timed_latencies
 from lanemeter.parsing import consumer_log, queue_log
 from lanemeter.plans.logs.estimates import distinct_mails_approx, latency_percentiles_approx
+from lanemeter.plans.tuning.results import measured_rows, read_tests
+from lanemeter.session import checkpointed
+from lanemeter.sources.deliveries import read_queue_deliveries, read_topic_deliveries
 from lanemeter.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.support import assert_close, frame, rows_of, run_sql
@@ -206,6 +215,52 @@ def test_recommendations_are_untried_affordable_and_really_fast(spark):
     assert max(error) / min(error) < 1.05
 
 
+def test_the_response_beats_each_tests_own_mean_on_held_out_tests(spark, data_root):
+    measured = checkpointed(
+        measured_rows(*read_tests(spark, str(data_root / "sf0.1"))).where(
+            all_positive("num_mail", "mean_avg_s", *FIVE_SETTINGS)
+        )
+    )
+    is_held_out = F.pmod(F.hash("test_id"), F.lit(4)) == 0
+    expected = expected_seconds(
+        fit_response(measured.where(~is_held_out)), "high", F.array(*FIVE_SETTINGS)
+    )
+    held_out = measured.where(is_held_out & (F.col("lane") == "high"))
+    spreads = held_out.groupBy("test_id", "num_mail", "load_mode").agg(
+        F.count("*") * F.var_pop(F.ln("mean_avg_s")),
+        F.count("*") * F.var_pop(F.ln(F.col("mean_avg_s") / expected)),
+    )
+    plain_error, model_error = np.array([row[3:] for row in spreads.collect()]).sum(axis=0)
+    assert model_error < 0.5 * plain_error
+
+
+def test_each_recommendation_for_the_sample_has_new_high_lane_settings(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    suggested = {row[1] for row in query(spark, "settings_recommendation", data_dir)}
+    measured = measured_rows(*read_tests(spark, data_dir)).where("lane = 'high'")
+    tried = {"/".join(map(str, row)) for row in rows_of(measured, *FIVE_SETTINGS)}
+    assert len(suggested - tried) == 10
+
+
+def test_the_sample_has_shifts_that_vanish_when_its_latencies_are_shuffled(spark, data_root):
+    data_dir, shuffles = str(data_root / "sf0.1"), 20
+    periods = query(spark, "latency_shift_detection", data_dir)
+    assert any(row[4] != "normal" for row in periods)
+
+    timed = timed_latencies(read_topic_deliveries(spark, data_dir), read_queue_deliveries(spark, data_dir))
+    long_runs = timed.where(F.col("run_id").isin({row[1] for row in periods})).dropna().toPandas()
+    lanes, chance = long_runs.groupby(["transport", "run_id", "lane"]), np.random.default_rng(0)
+    shuffled = pd.concat(
+        long_runs.assign(
+            run_id=long_runs.run_id * shuffles + n,
+            latency_ms=lanes.latency_ms.transform(chance.permutation),
+        )
+        for n in range(shuffles)
+    )
+    found = latency_shifts(spark.createDataFrame(pa.Table.from_pandas(shuffled)))
+    assert found.where("direction != 'normal'").count() <= 0.01 * shuffles * lanes.ngroups
+
+
 def test_lasting_shifts_are_found_and_passing_ones_are_not(spark):
     dice = random.Random(5)
 
