@@ -31,10 +31,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
+    """Change session settings for the length of a block.
+
+    One that has its value already is left alone, so blocks of several threads may overlap.
+    """
+    current = {key: spark.conf.get(key, None) for key in conf}
+    earlier = {key: value for key, value in current.items() if value != conf[key]}
+    for key in earlier:
+        spark.conf.set(key, conf[key])
     try:
         yield
     finally:
