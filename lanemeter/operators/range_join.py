@@ -18,9 +18,7 @@ def range_join(
     each range is covered by at most 17 cells of the power of 16 that suits its width, and each
     point is looked up once per cell size in use, of which there are at most 16.
     """
-    width_digits = F.length(F.hex(F.try_subtract(high, low)))
-    level = F.coalesce((width_digits - 1) * _BITS_PER_LEVEL, F.lit(_WIDEST_LEVEL))
-    levelled = ranges.where(F.col(low) <= F.col(high)).withColumn("_level", level)
+    levelled = _levelled(ranges, low, high)
     covers = levelled.withColumn("_cell", F.explode(F.sequence(_cell(low), _cell(high))))
     lookups = (
         points.withColumn("_levels", levelled.agg(F.collect_set("_level")).scalar())
@@ -36,5 +34,56 @@ def range_join(
     )
 
 
+def range_parts(
+    ranges: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    low: str,
+    high: str,
+    point: str,
+    totals: Sequence[Column],
+) -> DataFrame:
+    """Each range with the `totals` of the points in each of the aligned cells that make it up.
+
+    Merging a range's rows gives its totals without pairing it with every point: it has at most 30
+    cells of each power of 16, however many points it holds and however many ranges overlap it.
+    """
+
+    def levels_up_to(top: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), top, F.lit(_BITS_PER_LEVEL)))
+
+    def is_inside(cell: Column, level: Column) -> Column:
+        first = F.call_function("shiftleft", cell, level)
+        low_bits = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), level))
+        return (first >= F.col(low)) & (first.bitwiseOR(low_bits) <= F.col(high))
+
+    levelled = _levelled(ranges, low, high).withColumnRenamed("_level", "_top")
+    cell, level = F.col("_cell"), F.col("_level")
+    reach = F.least(F.try_subtract(_cell(high), _cell(low)), F.lit(1 << _BITS_PER_LEVEL))
+    near_ends = F.array_union(
+        F.sequence(_cell(low), _cell(low) + reach), F.sequence(_cell(high) - reach, _cell(high))
+    )
+    has_parent = is_inside(F.shiftright(cell, _BITS_PER_LEVEL), level + _BITS_PER_LEVEL)
+    parts = (
+        levelled.withColumn("_level", levels_up_to(F.col("_top")))
+        .withColumn("_cell", F.explode(near_ends))
+        .where(is_inside(cell, level) & ((level == F.col("_top")) | ~has_parent))
+    )
+    cells = (
+        points.withColumn("_top", levelled.agg(F.max("_top")).scalar())
+        .withColumn("_level", levels_up_to(F.col("_top")))
+        .groupBy(*keys, "_level", _cell(point).alias("_cell"))
+        .agg(*totals)
+    )
+    joined = parts.hint("merge").join(cells, [*keys, "_level", "_cell"])
+    return joined.drop("_top", "_level", "_cell")
+
+
+def _levelled(ranges: DataFrame, low: str, high: str) -> DataFrame:
+    width_digits = F.length(F.hex(F.try_subtract(high, low)))
+    level = F.coalesce((width_digits - 1) * _BITS_PER_LEVEL, F.lit(_WIDEST_LEVEL))
+    return ranges.where(F.col(low) <= F.col(high)).withColumn("_level", level)
+
+
 def _cell(value: str) -> Column:
     return F.call_function("shiftright", F.col(value).cast("bigint"), F.col("_level"))

@@ -11,7 +11,7 @@ from lanemeter.functions.lanes import PRIORITY_LANES, topic_lane
 from lanemeter.functions.numbers import not_below_zero
 from lanemeter.functions.report_times import mean_of, merged_time_totals, time_totals
 from lanemeter.functions.settings import FIVE_SETTINGS, settings_text
-from lanemeter.operators.range_join import range_join
+from lanemeter.operators.range_join import range_join, range_parts
 from lanemeter.plans.tuning.sheet import SCENARIO, SCENARIO_ROW
 from lanemeter.sources.tables import read_tables
 
@@ -27,27 +27,33 @@ def read_tests(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def results_by_report(scenarios: DataFrame, reports: DataFrame, *finer: str) -> DataFrame:
     """Each scenario row with the time totals of each of its reports, split by `finer` columns."""
-    totals = reports.groupBy("test_id", "report_no", topic_lane("topic").alias("lane"), *finer).agg(
-        *time_totals(), F.sum("total_mails").alias("mails"), F.max("max_s").alias("worst_s")
-    )
+    totals = _report_totals(reports, *finer)
     return range_join(scenarios, totals, ["test_id", "lane"], *_REPORT_RANGE)
 
 
 def measured_rows(scenarios: DataFrame, reports: DataFrame) -> DataFrame:
     """The scenario rows that have results, with their load, settings, time totals and means."""
+    merged = [
+        F.sum("reports").alias("reports"),
+        F.sum("mails").alias("mails"),
+        F.max("worst_s").alias("worst_s"),
+        *merged_time_totals(),
+    ]
+    totals = _report_totals(reports).withColumn("reports", F.lit(1))
     return (
-        results_by_report(scenarios, reports)
+        range_parts(scenarios, totals, ["test_id", "lane"], *_REPORT_RANGE, merged)
         .groupBy(*SCENARIO_ROW, *LOAD, *FIVE_SETTINGS)
-        .agg(
-            F.count("*").alias("reports"),
-            F.sum("mails").alias("mails"),
-            F.max("worst_s").alias("worst_s"),
-            *merged_time_totals(),
-        )
+        .agg(*merged)
         .select("*", mean_of("avg_s"), mean_of("max_s"))
     )
 
 
+def _report_totals(reports: DataFrame, *finer: str) -> DataFrame:
+    return reports.groupBy("test_id", "report_no", topic_lane("topic").alias("lane"), *finer).agg(
+        *time_totals(), F.sum("total_mails").alias("mails"), F.max("max_s").alias("worst_s")
+    )
+
+
 def both_lanes(measured: DataFrame, **figures: Column) -> DataFrame:
     """One row per scenario measured in both lanes, with the figures in `high` and `low`."""
     row = F.struct(*(figure.alias(name) for name, figure in figures.items()))

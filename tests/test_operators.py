@@ -14,7 +14,7 @@ from lanemeter.operators.bootstrap import bootstrap_mean
 from lanemeter.operators.chains import follow_to_end
 from lanemeter.operators.clipping import sigma_clip
 from lanemeter.operators.inversions import count_inversions
-from lanemeter.operators.range_join import range_join
+from lanemeter.operators.range_join import range_join, range_parts
 from lanemeter.operators.regression import least_squares, logistic_curve
 from lanemeter.operators.ridge import two_way_effects
 from lanemeter.operators.running import max_of, row_count, running, sum_of
@@ -124,6 +124,28 @@ def test_range_join_handles_ranges_of_every_width(spark, dice):
     )
 
 
+def test_range_parts_add_up_to_each_range_in_few_rows(spark, dice):
+    def number() -> int:
+        return dice.choice([-1, 1]) * dice.getrandbits(dice.choice([3, 5, 9, 11, 30, 63]))
+
+    ranges = {(0, number(), number()) for _ in range(150)}
+    ranges |= {(0, SHORTEST, LONGEST), (0, LONGEST - 1, LONGEST), (0, 5, 5), (0, 0, 15), (0, 0, 16)}
+    points = [SHORTEST, LONGEST, *range(-1500, 1500), *(number() for _ in range(100))]
+    parts = range_parts(
+        frame(spark, "key INT, low BIGINT, high BIGINT", ranges),
+        frame(spark, "key INT, point BIGINT", [(0, point) for point in points]),
+        ["key"],
+        "low",
+        "high",
+        "point",
+        [F.count("*").alias("points")],
+    )
+    found = rows_of(parts.groupBy("low", "high").agg(F.sum("points"), F.count("*")))
+    inside = [(low, high, sum(low <= p <= high for p in points)) for _, low, high in sorted(ranges)]
+    assert [row[:3] for row in found] == [row for row in inside if row[2]]
+    assert max(row[3] for row in found) < 100
+
+
 @pytest.mark.parametrize("points_per_task", [10_000, 40])
 def test_inversions_equal_the_count_over_all_pairs(spark, dice, points_per_task):
     keys = [0, 0, 0, 1, 2]
