@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from lanemeter.functions.lanes import OTHER, PRIORITY_LANES, subject_lane, topic_lane
 from lanemeter.functions.latency import TALLY_SCHEMA, merged_tally, printed_times, tally
-from lanemeter.functions.numbers import ratio
+from lanemeter.functions.numbers import floor_to, ratio
 from lanemeter.functions.settings import UNKNOWN, lower_bound, upper_bound
+from lanemeter.operators.joins import broadcast_if_small
 from lanemeter.operators.running import max_of, running, sum_of
 from lanemeter.parsing import consumer_log, queue_log
 from lanemeter.parsing.transports import by_transport
 from lanemeter.session import checkpointed
 from lanemeter.sources.tables import read_table, read_tables
 
+_LINES_PER_BLOCK = 4096
+
 SUBJECT_TALLY_KEYS = ("run_id", "log_file", "subject", "setting_lane", "concurrency")
 SUBJECT_TALLY_SCHEMA = f"""
     run_id BIGINT, log_file STRING, subject STRING, setting_lane STRING, concurrency STRING,
@@ -141,21 +144,32 @@ def subject_report_asof(lines: DataFrame) -> DataFrame:
     """Lag of each subject under the concurrency in force when the mail was logged.
 
     A log that spans restarts holds several settings. Each applies from its line onwards, within
-    its own file.
+    its own file. A first scan finds where the settings stand, so that the deliveries between two of
+    them can be tallied on the map side.
     """
-    parsed = queue_log.with_settings(queue_log.parse(lines))
-    setting = F.struct("line_no", "concurrency")
+    block, line_no = ["run_id", "log_file", "block"], F.col("line_no")
+    in_blocks = lines.withColumn("block", floor_to(line_no, _LINES_PER_BLOCK))
+    settings = queue_log.with_settings(in_blocks).where(F.col("setting_lane").isNotNull())
+    cuts = checkpointed(settings.groupBy(*block).agg(F.collect_set(line_no).alias("cuts")))
+    cut_count = cuts.agg(F.zeroifnull(F.sum(F.size("cuts")))).first()[0]
+    since = F.coalesce(F.array_max(F.filter("cuts", lambda cut: cut <= line_no)), "block")
+    stretches = (
+        queue_log.with_settings(queue_log.parse(in_blocks))
+        .join(broadcast_if_small(cuts, cut_count), block, "left")
+        .withColumns({"since": since, "sets_nothing": F.col("setting_lane").isNull()})
+        .groupBy(*SUBJECT_TALLY_KEYS, "since", "sets_nothing")
+        .agg(*tally())
+    )
+    setting = F.struct("since", "concurrency")
     in_force = running(
-        parsed.where(F.col("latency_ms").isNotNull() | F.col("setting_lane").isNotNull()).select(
-            "run_id", "log_file", "line_no", "subject", "latency_ms", "setting_lane", "concurrency"
-        ),
+        stretches,
         ["run_id", "log_file"],
-        ["line_no"],
+        ["since", "sets_nothing"],
         {lane: max_of(F.when(F.col("setting_lane") == lane, setting)) for lane in PRIORITY_LANES},
     )
     return (
         in_force.groupBy("run_id", "subject", _concurrency_of_subject())
-        .agg(*tally())
+        .agg(*merged_tally())
         .where(F.col("mails") > 0)
         .withColumn("total_mails", F.col("mails"))
         .select("run_id", "subject", "concurrency", "total_mails", *printed_times())

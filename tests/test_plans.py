@@ -21,7 +21,6 @@ SCANS = {
     "open_sockets_peak": 1,
     "poll_batches": 1,
     "retry_funnel": 2,
-    "subject_report_asof": 1,
 }
 
 
@@ -69,3 +68,9 @@ def test_decoding_does_not_make_the_mails_look_small_enough_to_broadcast(spark,
 def test_the_slowest_deliveries_are_picked_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(spark, "slowest_deliveries", awkward_dir)
     assert re.search("WindowGroupLimit .*Partial", plan)
+
+
+def test_deliveries_are_tallied_before_they_meet_their_settings(spark, awkward_dir):
+    plan = final_plan(spark, "subject_report_asof", awkward_dir)
+    above_scan, _ = plan.split("FileScan")
+    assert "partial_count(latency_ms" in above_scan.rpartition("Exchange hashpartitioning")[2]
