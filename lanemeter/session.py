@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Stored steps ask for this themselves, since the session may be the caller's own.
+_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,7 +18,7 @@ _DEFAULTS = {
     "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **_SPLIT_HOT_KEYS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -80,11 +82,13 @@ def workspace(spark: SparkSession, label: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with configured(rows.sparkSession, _SPLIT_HOT_KEYS):
+        return rows.checkpoint()
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as a Parquet table: smaller, and later reads can skip columns."""
     location = workspace(rows.sparkSession, "staged")
-    rows.write.parquet(location, compression="zstd")
+    with configured(rows.sparkSession, _SPLIT_HOT_KEYS):
+        rows.write.parquet(location, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
