@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 SLAB_BYTES = 1 << 19
 BLANK = 0x20
@@ -40,6 +41,12 @@ class Ragged(NamedTuple):
         """The rows as a list column."""
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """The bytes of the rows as a binary column."""
+        offsets = pa.array(self.bounds * self.values.itemsize, pa.int32()).buffers()[1]
+        buffers = [None, offsets, pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self.bounds) - 1, buffers)
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where rows of these sizes start, followed by where the last one ends."""
@@ -89,6 +96,12 @@ def utf8(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def padded_rows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """A matrix with `sizes` bytes from each start, and zeros after them."""
+    windows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)
+    return windows[starts] * np.tri(width + 1, width, -1, np.uint8).take(sizes, axis=0)
+
+
 def eight_bytes_at(data: bytes | np.ndarray) -> np.ndarray:
     """A view with the little-endian number that starts at each byte, but for the last seven."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=1)

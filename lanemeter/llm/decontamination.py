@@ -16,11 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanemeter.llm import arrays, corpus
 from lanemeter.llm.arrays import Ragged
 from lanemeter.llm.wand import InvertedIndex
-from lanemeter.operators.frames import union_all
+from lanemeter.operators.frames import no_rows, union_all
 from lanemeter.operators.joins import join_totals
 from lanemeter.session import staged
 
@@ -72,7 +73,7 @@ def find_leaks(
     spark, texts = documents.sparkSession, corpus.texts_of(documents)
     items = staged(_hashed_items(benchmark, answer, rule))
     words, parts = items.agg(F.sum("n_terms"), F.sum("n_parts")).first()
-    matches = [spark.createDataFrame([], _MATCHES)]
+    matches = [no_rows(spark, StructType.fromDDL(_MATCHES))]
     if words:
         postings, shards = staged(_postings(items, parts, words / parts)), -(-words // shard_words)
         for shard in range(shards):
@@ -185,7 +186,8 @@ class _Shard:
         self._ids, self._n_question = items["item_id"].to_numpy(), items["n_question"].to_numpy()
         self._grams = Ragged(grams.values.to_numpy().view(np.uint64), grams.offsets.to_numpy())
         item, part, term, impact = (column.to_numpy() for column in postings.columns)
-        parts, entries = np.unique(np.searchsorted(self._ids, item) << 32 | part, return_inverse=True)
+        item_no = np.searchsorted(self._ids, item)
+        parts, entries = np.unique(item_no << 32 | part, return_inverse=True)
         self._item_of = parts >> 32
         self._index = InvertedIndex(term.view(np.uint64), entries, impact)
 
@@ -197,7 +199,8 @@ class _Shard:
             own = words.row(document[first])
             strides = np.unique(passage[first:stop, None] + np.arange(-1, 3))
             near = arrays.ranges(strides * stride, np.full(len(strides), stride))
-            question, answer = self._overlaps(item[first], own[near[(near >= 0) & (near < len(own))]])
+            near = near[(near >= 0) & (near < len(own))]
+            question, answer = self._overlaps(item[first], own[near])
             yield {
                 "doc_id": slab["doc_id"][document[first]].as_py(),
                 "item_id": self._ids[item[first]],
@@ -217,13 +220,15 @@ class _Shard:
         threshold = max(round(self._rule.min_score * _FULL_SCORE), 1)
         hits = self._index.search(both.ravel(), np.tile(numbers, 2), threshold)
 
-        document, item = np.searchsorted(passages, hits.query, "right") - 1, self._item_of[hits.entry]
+        document = np.searchsorted(passages, hits.query, side="right") - 1
+        item = self._item_of[hits.entry]
         found = np.stack([document, item, hits.query - passages[document], hits.score])
         return found[:, np.lexsort((item, document))]
 
     def _overlaps(self, item: int, words: np.ndarray) -> tuple[float, float]:
         """The shares of the question and of the answer found; one too short takes the whole's."""
-        present = arrays.ngram_hashes(Ragged(words, np.array([0, len(words)])), self._rule.overlap_words)
+        passages = Ragged(words, np.array([0, len(words)]))
+        present = arrays.ngram_hashes(passages, self._rule.overlap_words)
         found = np.isin(self._grams.row(item), present.values)
         sides = np.split(found, [self._n_question[item]])
         return tuple(float((side if len(side) else found).mean()) for side in sides)

@@ -1,12 +1,12 @@
 """Pack documents into as few training sequences as possible, cutting only those that are too long.
 
 Only the lengths of the pieces take part in the search. They are dealt by hash into cohorts of
-bounded size, which all have the mix of lengths of the whole corpus. Each cohort is solved on several
-islands of a grouping genetic algorithm. Every island is a task, and between two epochs a shuffle
-takes a copy of its best packing to the next island of the ring.
+bounded size, which all have the mix of lengths of the whole corpus. Each cohort is solved on
+several islands of a grouping genetic algorithm. Every island is a task, and between two epochs a
+shuffle takes a copy of its best packing to the next island of the ring.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,15 +53,13 @@ def token_pieces(
             counts = -(-sizes // length)
             owner, piece = arrays.owners(counts), arrays.ranges(0, counts)
             lengths = np.minimum(sizes[owner] - piece * length, length)
-            offsets = (4 * arrays.bounds_of(lengths)).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": slab["doc_id"].take(owner),
                     "piece": piece.astype(np.int32),
                     "start": piece * length,
                     "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(piece), buffers),
+                    "ids": arrays.Ragged(ids, arrays.bounds_of(lengths)).to_binary(),
                 }
             )
 
@@ -111,7 +109,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
     )
@@ -140,14 +138,17 @@ def _fittest_packings(members: DataFrame, capacity: int, evolution: Evolution) -
     return individuals.groupBy("cohort").agg(fewest["bins"].alias("bins"))
 
 
-def _epoch(epoch: int, capacity: int, evolution: Evolution):
+def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[[pa.Table], pa.Table]:
+    """An island's life in one epoch. Its survivors stay, and a copy of the best moves on."""
+
     def live(rows: pa.Table) -> pa.Table:
         cohort, number = rows["cohort"][0].as_py(), rows["island"][0].as_py()
         sizes = rows["sizes"][0].values.to_numpy()
         random = np.random.default_rng([evolution.seed, cohort, number, epoch])
         island = Island(sizes, capacity, random)
         arrived = (bins.values.to_numpy() for bins in rows["bins"].drop_null())
-        population = sorted(arrived, key=np.ndarray.tobytes) or island.founders(evolution.population)
+        population = sorted(arrived, key=np.ndarray.tobytes)
+        population = population or island.founders(evolution.population)
         survivors = island.evolve(population, evolution.population, evolution.generations)
         leaving = [*survivors, survivors[0]]
         return pa.table(

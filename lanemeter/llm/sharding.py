@@ -146,10 +146,10 @@ def _place_largest_first(heavy: DataFrame, shards: int) -> tuple[DataFrame, list
     for node in sorted(heavy.collect(), key=lambda row: (-row.size, row.node)):
         load, shard = emptiest[0]
         heapq.heapreplace(emptiest, (load + node.size, shard))
-        placed.append(F.struct(F.lit(node.node).cast("bigint"), F.lit(shard)))
-    shard_of = F.map_from_entries(F.array(*placed))[F.col("node")] if placed else F.lit(0)
+        placed.append((*node, shard))
     loads = [load for load, _ in sorted(emptiest, key=lambda entry: entry[1])]
-    return heavy.withColumn("shard", shard_of), loads
+    schema = heavy.withColumn("shard", F.lit(0)).schema
+    return heavy.sparkSession.createDataFrame(placed, schema), loads
 
 
 def _pour(nodes: DataFrame, loads: list[int]) -> DataFrame:

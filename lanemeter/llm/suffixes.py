@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from lanemeter.llm import arrays
 from lanemeter.llm.multikey import as_words, common_prefixes, multikey_order
@@ -134,9 +133,6 @@ class SuffixFormat:
             "behind": (stretch[::-1], len(stretch) - anchor, n_behind),
         }
         for name, (source, start, size) in sides.items():
-            width = self.record[name].shape[0]
-            padded = np.concatenate([source, np.zeros(width, np.uint8)])
-            wanted = np.tri(width + 1, width, -1, np.uint8).take(size, axis=0)
-            suffixes[name] = sliding_window_view(padded, width)[start] * wanted
+            suffixes[name] = arrays.padded_rows(source, start, size, *self.record[name].shape)
             suffixes[f"n_{name}"] = size
         return suffixes

@@ -1,8 +1,8 @@
 """Keep token counts current while documents are edited, without tokenising them again.
 
-Each document has a segment tree. Its leaves are short runs of whole pre-tokens, and every node holds
-the characters and the tokens below it. An edit finds its leaves by descending the character sums,
-has just those encoded again, and corrects the sums on their paths to the root.
+Each document has a segment tree. Its leaves are short runs of whole pre-tokens, and every node
+holds the characters and the tokens below it. An edit finds its leaves by descending the character
+sums, has just those encoded again, and corrects the sums on their paths to the root.
 """
 
 from collections.abc import Iterator

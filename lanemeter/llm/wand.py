@@ -74,7 +74,7 @@ class InvertedIndex:
     def _pivots(
         self, query: np.ndarray, term: np.ndarray, cursor: np.ndarray, threshold: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The first entry at which a query's list maxima reach the bar; its cursors if there is one."""
+        """The cursors of the queries whose list maxima reach the bar, and where they first do."""
         bounds = arrays.run_bounds(query)
         total = arrays.bounds_of(self._list_max[term])
         reached = np.searchsorted(total, total[bounds[:-1]] + threshold) - 1

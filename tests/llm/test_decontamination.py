@@ -17,7 +17,8 @@ ITEMS = "item_id BIGINT, text STRING, answer STRING"
 def test_wand_finds_what_scoring_everything_finds(block_size, threshold):
     chance = np.random.default_rng(block_size)
     density = 1 / np.arange(1, 61)[:, None]
-    impacts = (chance.pareto(1.5, (60, 300)) * 20 + 1).astype(int) * (chance.random((60, 300)) < density)
+    impacts = (chance.pareto(1.5, (60, 300)) * 20 + 1).astype(int)
+    impacts *= chance.random((60, 300)) < density
     hashes = chance.integers(2**64, size=80, dtype=np.uint64)
     term, entry = np.nonzero(impacts)
     index = InvertedIndex(hashes[term], entry, impacts[term, entry], block_size)

@@ -20,16 +20,14 @@ def test_presentation_does_not_matter_but_every_word_does(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
     commented = textwrap.fill(mit.upper(), 50, initial_indent=" * ", subsequent_indent=" * ")
     respelled = re.sub(r"\d\. ", "- ", bsd).replace("HOLDER", "OWNER").replace('"', "”")
+    notices = "# SPDX-License-Identifier: MIT\nAll rights reserved\nall rights reserved"
     cases = {
         f"/* Copyright (c) 2020 A. Body\r\n{commented} */": (["MIT"], "document"),
         f"The MIT Licence\n© Somebody\n{mit.replace(' and ', ' & ')}": (["MIT"], "document"),
         f"Copyright 1999 X\nAll rights reserved.\n\n{respelled}": (["BSD-3-Clause"], "document"),
         TEXTS["Apache-2.0"].replace("http", "https"): (["Apache-2.0"], "document"),
         f"{prose(0, 20)}\n \n{TEXTS['MPL-2.0']}\n\n{prose(1, 20)}": (["MPL-2.0"], "paragraph"),
-        f"{ODD_TEXTS[-1]}\n# SPDX-License-Identifier: MIT\nAll rights reserved\nall rights reserved": (
-            [ALL_RIGHTS_RESERVED, "MIT"],
-            "line",
-        ),
+        f"{ODD_TEXTS[-1]}\n{notices}": ([ALL_RIGHTS_RESERVED, "MIT"], "line"),
         mit.replace("hereby granted", "not granted"): ([], None),
         f"{mit} The Software shall be used for Good.": ([], None),
         "It was never released under the MIT License.": ([], None),

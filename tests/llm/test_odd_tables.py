@@ -22,8 +22,9 @@ from tests.llm.support import prose
 from tests.support import frame, rows_of
 
 # Names that the operators give to columns of their own.
-CLASHING = """_block band block content digest document end first_id found host ids kept kind length
-    line lines node order piece row score sequence_id shard size slot spans start tree words""".split()
+CLASHING = """
+    _block band block content digest document end first_id found host ids kept kind length line
+    lines node order piece row score sequence_id shard size slot spans start tree words""".split()
 
 
 def edited_trees(spark, docs, data_dir):
@@ -60,7 +61,13 @@ PLAIN = [
     (4, None, "en", "a", None),
     (5, "", "en", "a", 0),
 ]
-SURPLUS = [PLAIN[0], PLAIN[3], (2, None, "fr", "a", 0), (3, "😀", "fr", "a", 1), (None, *PLAIN[1][1:])]
+SURPLUS = [
+    PLAIN[0],
+    PLAIN[3],
+    (2, None, "fr", "a", 0),
+    (3, "😀", "fr", "a", 1),
+    (None, prose(2, 40), "en", "a", 2),
+]
 
 
 @pytest.mark.parametrize("name", STEPS)

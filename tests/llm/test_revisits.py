@@ -10,7 +10,7 @@ from lanemeter.llm.revisits import resolve_revisits
 from lanemeter.llm.urls import canonical_url
 from lanemeter.llm.warc import parse_records, read_warc
 from tests.llm.support import by_id
-from tests.support import frame, rows_of
+from tests.support import frame
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
@@ -27,7 +27,8 @@ def record(name, url, second, status, *headers, body=b"", **warc_fields) -> byte
     } | {key.replace("_", "-"): value for key, value in warc_fields.items()}
     block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode("latin-1") + body
     lines = [f"WARC-{key}: {value}" for key, value in fields.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
+    return head.encode() + block
 
 
 def parsed(spark, records: list):
@@ -77,7 +78,7 @@ def test_each_revisit_gets_its_outcome(spark):
         "digest": ("resolved", record("digest", url, 12, 304, Payload_Digest="SHA1:AAA")),
         "md5": ("resolved", record("md5", url, 12, 304, TAG, Payload_Digest="md5:b")),
         "stale": ("validator_mismatch", record("stale", url, 12, 304, 'ETag: "v0"', DATE)),
-        "other": ("validator_mismatch", record("other", url, 12, 304, TAG, Payload_Digest="sha1:b")),
+        "new": ("validator_mismatch", record("new", url, 12, 304, TAG, Payload_Digest="sha1:b")),
         "bare": ("unverified", record("bare", url, 12, 304)),
         "tied": ("no_earlier_response", record("tied", url, 5, 304, TAG)),
         "alone": ("no_earlier_response", record("alone", f"{url}b", 12, 304, TAG)),
@@ -121,10 +122,11 @@ def test_the_as_of_join_equals_brute_force(spark):
     ]
     responses, revisits = visits[:100], visits[100:]
     records = [record(*v, 200, TAG) for v in responses] + [record(*v, 304, TAG) for v in revisits]
-    assert by_id(resolve_revisits(parsed(spark, records)), "refers_to", key="record_id") == {
-        name: max(((s, n) for n, u, s in responses if u == url and s < second), default=(0, None))[1]
-        for name, url, second in revisits
-    }
+    found = by_id(resolve_revisits(parsed(spark, records)), "refers_to", key="record_id")
+    assert len(found) == len(revisits)
+    for name, url, second in revisits:
+        earlier = [(s, n) for n, u, s in responses if u == url and s < second]
+        assert found[name] == (max(earlier)[1] if earlier else None)
 
 
 def test_no_records_give_no_rows(spark):

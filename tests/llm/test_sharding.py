@@ -44,7 +44,8 @@ def test_propagation_cuts_few_links_of_a_graph_in_which_everything_is_linked(spa
     texts = [prose(n, 10) for n in range(2400)]
     links = [(n, m, 1) for n in range(2400) for m in range(n - n % 4, n)]
     ignored = [(None, 1, 9), (1, None, 9), (1, 999, None), (1, 999, -5), (1, -1, 9), (7, 7, 9)]
-    assigned = assign_shards(documents(spark, texts), frame(spark, LINKS, links + ignored), Balance(4))
+    graph = frame(spark, LINKS, links + ignored)
+    assigned = assign_shards(documents(spark, texts), graph, Balance(4))
     rows = assigned.toArrow().to_pylist()
     shard = {row["doc_id"]: row["shard"] for row in rows}
     # Dealing at random would cut three links in four.
@@ -82,6 +83,6 @@ def test_quotas_allow_exchanges_and_never_break_a_limit():
         lots = [lot(*chance.sample(range(4), 2), n, chance.randint(1, 9)) for n in range(30)]
         loads = [100] * 4
         granted = grant_moves(lots, loads, 90, 110)
-        change = [sum(g.size * ((g.wanted == s) - (g.shard == s)) for g in granted) for s in range(4)]
-        assert loads == [100 + bytes_in for bytes_in in change]
-        assert all(90 <= load <= 110 for load in loads)
+        for shard, load in enumerate(loads):
+            gained = sum(g.size * ((g.wanted == shard) - (g.shard == shard)) for g in granted)
+            assert 90 <= load == 100 + gained <= 110

@@ -35,10 +35,11 @@ def test_multikey_quicksort_sorts_and_measures_common_prefixes(count):
 )
 def test_removal_equals_brute_force_wherever_the_buckets_are_cut(spark, length, plan):
     chance, passage = random.Random(length), prose("passage", 40)
+    near_the_length = [passage.encode()[n : n + 45 + n % 10] for n in range(60)]
     texts = [
         *ODD_TEXTS,
         edited(ODD_TEXTS[-1], 300, 0),
-        *(f"<{n}>{passage.encode()[n : n + 45 + n % 10].decode(errors='ignore')}|" for n in range(60)),
+        *(f"<{n}>{quote.decode(errors='ignore')}|" for n, quote in enumerate(near_the_length)),
         *(f"{prose(n, 3)} {passage} {prose(-n, 3)}" for n in range(400)),
         *("".join(chance.choices("\0a", [9, 1], k=200)) for _ in range(40)),
         *["x" * 25] * 4,

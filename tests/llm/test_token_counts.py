@@ -23,7 +23,8 @@ def jumble(chance: random.Random, most: int) -> str:
 def test_encoding_by_pre_tokens_gives_the_ids_of_whole_texts(request, name):
     path, chance = request.getfixturevalue(name), random.Random(0)
     encoder, plain = Encoder(path, capacity=500), Tokenizer.from_file(path)
-    for texts in [[text or "" for text in ODD_TEXTS], [""], *[[jumble(chance, 30) for _ in range(3000)]] * 2]:
+    jumbles = [jumble(chance, 30) for _ in range(3000)]
+    for texts in [[text or "" for text in ODD_TEXTS], [""], jumbles, jumbles]:
         encoded = encoder.encode(pa.array(texts)).by_text()
         expected = [each.ids for each in plain.encode_batch(texts, add_special_tokens=False)]
         assert [encoded.row(n).tolist() for n in range(len(texts))] == expected
@@ -78,4 +79,5 @@ def test_odd_edits_have_defined_results(spark, byte_bpe):
     log = [(doc_id, *edit) for doc_id, edits in enumerate(cases.values()) for edit in edits]
     log += [(None, 1, 0, 1, "X"), (99, 1, 0, 1, "X")]
     trees = build_trees(documents(spark, ["abc"] * len(cases)), byte_bpe)
-    assert by_id(apply_edits(trees, frame(spark, EDITS, log), byte_bpe), "text") == dict(enumerate(cases))
+    edited = apply_edits(trees, frame(spark, EDITS, log), byte_bpe)
+    assert by_id(edited, "text") == dict(enumerate(cases))
