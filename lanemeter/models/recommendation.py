@@ -3,7 +3,7 @@
 Tests differ in machine and moment, so only differences within a test say anything about settings.
 A response surface is fitted to those differences for each lane. It is trusted only near what has
 been measured: a candidate is a measured scenario with one high-lane setting moved to the next value
-that some test has used. Every suggestion has high-lane settings of its own that were never measured.
+that some test has used. Each suggestion has high-lane settings of its own that were never measured.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -59,7 +59,7 @@ def settings_recommendation(
     high_weight: float = 0.9,
     budget: int = SOCKET_BUDGET,
 ) -> DataFrame:
-    """The most promising untried high-lane settings, each with the best low lane that fits the budget.
+    """The most promising untried high-lane settings, each with the best low lane within budget.
 
     They are ranked by the geometric mean of the two expected latencies, in which the high lane
     has `high_weight`. `change` names a step that leads to the pair from a measured scenario.

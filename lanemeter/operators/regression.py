@@ -51,7 +51,8 @@ def least_squares(
 def _ridge_fit(gram: np.ndarray, size: int, penalty: float) -> tuple[float, np.ndarray]:
     """The cross-validation error and the coefficients, from the products of features and target."""
     products, moments = gram[:-1, :-1], gram[:-1, -1]
-    inverse = np.linalg.pinv(products + penalty * np.eye(len(moments)), _RANK_CUTOFF, hermitian=True)
+    system = products + penalty * np.eye(len(moments))
+    inverse = np.linalg.pinv(system, _RANK_CUTOFF, hermitian=True)
     weights = np.append(inverse @ moments, -1)
     freedom = max(size - np.trace(inverse @ products), _RANK_CUTOFF)
     return weights @ gram @ weights / freedom**2, weights[:-1]

@@ -85,7 +85,7 @@ def two_way_effects(
 def _centred_cells(
     rows: DataFrame, keys: Sequence[str], nuisance: str, factor: str, target: str
 ) -> DataFrame:
-    """Each cell's `weight`, its `share` in its offset, and what mean and offset leave unexplained."""
+    """Each cell's `weight`, its `share` in its offset, and what is `unexplained` by the offset."""
     cells = checkpointed(
         rows.groupBy(*keys, nuisance, factor).agg(
             F.count("*").alias("weight"), F.sum(target).alias("total")
@@ -93,7 +93,9 @@ def _centred_cells(
     )
     weight = F.col("weight")
     means = cells.groupBy(*keys).agg((F.sum("total") / F.sum(weight)).alias("mean"))
-    offsets = cells.groupBy(*keys, nuisance).agg(F.sum(weight).alias("n"), F.sum("total").alias("t"))
+    offsets = cells.groupBy(*keys, nuisance).agg(
+        F.sum(weight).alias("n"), F.sum("total").alias("t")
+    )
     joined = join_totals(join_totals(cells, means, keys), offsets, [*keys, nuisance])
     return joined.selectExpr(
         *cells.drop("total").columns,

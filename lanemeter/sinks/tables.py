@@ -8,6 +8,7 @@ batch exactly once. A location has one writer at a time.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lanemeter import files
@@ -88,7 +89,8 @@ class Table(Parts):
                 stored = restrict(stored, checkpointed(scope.distinct()))
             values, stored_values = F.xxhash64(*self.schema.names), F.col("_stored_values")
             known = stored.select(*keys, values.alias("_stored_values"))
-            rows = staged(rows.join(known, list(keys), "left").where(~values.eqNullSafe(stored_values)))
+            compared = rows.join(known, list(keys), "left")
+            rows = staged(compared.where(~values.eqNullSafe(stored_values)))
             changed = rows.where(stored_values.isNotNull()).select(*keys)
             refuse(changed, f"The input has changed since it was loaded into {self.path}")
         self.append(rows)

@@ -75,9 +75,8 @@ class ProducedFeed:
         produced = spark.readStream.schema(_PRODUCED).options(**options).parquet(self.path)
         publication = piece(piece("_metadata.file_path", "/part=", -1), "/", 1)
         mail_id = _mail_id([publication, "request_id"], "mail_no")
-        partitions = F.coalesce(
-            *(F.when(topic_lane("topic") == lane, n) for lane, n in self.partitions.items()), F.lit(1)
-        )
+        by_lane = (F.when(topic_lane("topic") == lane, n) for lane, n in self.partitions.items())
+        partitions = F.coalesce(*by_lane, F.lit(1))
         written_at = F.col("_metadata.file_modification_time")
         columns = {
             "mail_id": mail_id,

@@ -51,7 +51,8 @@ class LaneLog:
         idle = self._unstarted(self._standing(runs)).select(
             "run_id", F.lit(-1).alias("place"), start_message(self._lane).alias("message")
         )
-        stops = runs.distinct().select("run_id", F.posexplode(F.lit([*log_format.CONSUMER_STOPPED])))
+        farewells = F.posexplode(F.lit(list(log_format.CONSUMER_STOPPED)))
+        stops = runs.distinct().select("run_id", farewells)
         ordered = idle.union(stops).repartition("run_id").sortWithinPartitions("place")
         append_log(_stamped(ordered, F.col("message")), self._log.path, tag_runs=True)
 

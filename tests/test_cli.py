@@ -75,6 +75,7 @@ def test_a_missing_input_or_an_occupied_output_is_reported(awkward_dir, tmp_path
 
 
 def test_lists_of_report_numbers_can_be_compared(awkward_dir, tmp_path, capsys):
-    locations = ["--reports", table_path(awkward_dir, "consumer_reports"), "--output", str(tmp_path)]
+    reports = table_path(awkward_dir, "consumer_reports")
+    locations = ["--reports", reports, "--output", str(tmp_path)]
     assert main(["compare-reports", *locations, "--baseline", "0", "1", "--candidate", "2"]) == 0
     assert "avg_change_pct" in capsys.readouterr().out

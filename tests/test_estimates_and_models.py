@@ -247,7 +247,8 @@ def test_the_sample_has_shifts_that_vanish_when_its_latencies_are_shuffled(spark
     periods = query(spark, "latency_shift_detection", data_dir)
     assert any(row[4] != "normal" for row in periods)
 
-    timed = timed_latencies(read_topic_deliveries(spark, data_dir), read_queue_deliveries(spark, data_dir))
+    deliveries = read_topic_deliveries(spark, data_dir), read_queue_deliveries(spark, data_dir)
+    timed = timed_latencies(*deliveries)
     long_runs = timed.where(F.col("run_id").isin({row[1] for row in periods})).dropna().toPandas()
     lanes, chance = long_runs.groupby(["transport", "run_id", "lane"]), np.random.default_rng(0)
     shuffled = pd.concat(

@@ -255,7 +255,7 @@ def test_each_lane_has_its_own_progress(spark, tmp_path):
         ("queue", queue_producer_job, queue_consumer_job),
     ],
 )
-def test_a_load_is_consumed_as_often_as_it_is_published(spark, tmp_path, transport, produce, consume):
+def test_every_publication_of_a_load_is_consumed(spark, tmp_path, transport, produce, consume):
     orders = [(request_id, transport, HIGH_TOPIC, "VIP", 2, at(0)) for request_id in (0, 2**62)]
     requests = write_parquet(tmp_path / "requests.parquet", "publish_requests", orders)
     for _ in range(11):
@@ -300,7 +300,8 @@ def test_sessions_in_the_consumers_own_log_show_a_crash_and_a_graceful_stop(spar
         arguments = str(tmp_path / "in"), Obliging(), str(tmp_path / "out")
         topic_consumer_job(spark, *arguments, lanes=lanes).wait()
 
-    with dying_after_write(f"log/high/part={batch_step(0)}"), pytest.raises(StreamingQueryException):
+    last_write = f"log/high/part={batch_step(0)}"
+    with dying_after_write(last_write), pytest.raises(StreamingQueryException):
         run(range(3))
     assert not any("Shut" in line for line in text_lines(tmp_path / "out" / "log"))
     run(range(3, 5))
@@ -377,7 +378,7 @@ def test_undelivered_queue_mails_go_out_again_with_the_next_batch(spark, tmp_pat
 
 
 @pytest.mark.parametrize("follow", [False, True])
-def test_a_late_answer_is_used_without_new_mail_and_only_changes_are_written(spark, tmp_path, follow):
+def test_retries_need_no_new_mail_and_write_only_what_changes(spark, tmp_path, follow):
     def start(follow: bool):
         locations = (str(tmp_path / folder) for folder in ("in", "answers", "out"))
         return queue_consumer_job(spark, *locations, follow, retry_ms=200)
@@ -397,7 +398,8 @@ def test_a_late_answer_is_used_without_new_mail_and_only_changes_are_written(spa
     if follow:
         stop_when(job, lambda: any("200 OK" in line for line in text_lines(tmp_path / "out/log")))
     result = job.result() if follow else start(follow=False).wait()
-    assert rows_of(result.where("attempts_used > 0"), "status", "attempts_used") == [("delivered", 2)]
+    tried = result.where("attempts_used > 0")
+    assert rows_of(tried, "status", "attempts_used") == [("delivered", 2)]
     assert written_rows() == before + 2
 
 

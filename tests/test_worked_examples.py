@@ -44,8 +44,8 @@ def test_latency_is_split_into_waiting_retrying_and_sending(spark):
         (2, 1, 1, 0, 0, at(100), at(110), 429),
         (9, 1, 2, 0, None, at(25), at(28), 200),
     ]
-    result = latency_breakdown(topic_mails(spark, 3), queued, frame(spark, "send_attempts", attempts))
-    assert rows_of(result) == [
+    sends = frame(spark, "send_attempts", attempts)
+    assert rows_of(latency_breakdown(topic_mails(spark, 3), queued, sends)) == [
         ("queue", 2, "low", 1, 20.0, 0.0, 3.0, 23.0),
         ("topic", 1, "high", 2, 200.0, 200.0, 20.0, 420.0),
     ]
@@ -53,11 +53,12 @@ def test_latency_is_split_into_waiting_retrying_and_sending(spark):
 
 def test_polls_of_four_and_two_fill_three_quarters_of_a_batch_of_four(spark):
     attempts = [(n, 1, 1, 0, n // 4, at(0), at(1), 200) for n in range(6)]
+    scenario = {"test_id": 7, "scenario_no": 1, "lane": "high", "batch_size": 4}
     result = poll_fill(
         topic_mails(spark, 6),
         frame(spark, "send_attempts", attempts),
         frame(spark, "test_runs", [(1, 7, 1, "topic", at(0))]),
-        frame(spark, "scenarios", [{"test_id": 7, "scenario_no": 1, "lane": "high", "batch_size": 4}]),
+        frame(spark, "scenarios", [scenario]),
     )
     assert rows_of(result) == [(1, "high", 4, 2, 1, 3.0, 4, 0.75)]
 
@@ -71,7 +72,8 @@ def test_one_refused_send_leaves_three_error_lines(spark):
         "2026-03-01 10:00:02 INFO  - | Subject: VIP | HTTP: 200 OK | Lag: 5ms",
     ]
     causes = ["delivered", "retry", "stack_trace", "status_429"]
-    assert rows_of(queue_error_breakdown(queue_log(spark, lines))) == [(1, c, 1, 0.25) for c in causes]
+    result = queue_error_breakdown(queue_log(spark, lines))
+    assert rows_of(result) == [(1, cause, 1, 0.25) for cause in causes]
 
 
 def test_a_priority_report_is_loaded_without_its_bad_row(spark, tmp_path):
