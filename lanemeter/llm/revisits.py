@@ -9,16 +9,17 @@ cut into blocks of time, so a URL that is crawled without pause still spreads ov
 Payloads are shuffled once, by record id.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanemeter.llm.corpus import let
+from lanemeter.llm.corpus import let, settled
 from lanemeter.llm.urls import canonical_url
 from lanemeter.llm.warc import header, header_values
 from lanemeter.operators.frames import evaluate_once
-from lanemeter.operators.joins import join_totals
+from lanemeter.operators.joins import broadcast_if_small
 from lanemeter.operators.running import max_of, running
-from lanemeter.session import staged
 
 # Fields that a 304 may not pass on: those of one connection, and those of the stored bytes.
 UNMERGED_HEADERS = (
@@ -47,7 +48,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     The `outcome` is one of:
 
     - `resolved`: the row has the original's `payload` and the merged `http_headers`.
-    - `validator_mismatch`: the payload digests, else the ETags, else the Last-Modified dates differ.
+    - `validator_mismatch`: payload digests, else ETags, else Last-Modified dates differ.
     - `unverified`: the two records have no validator in common.
     - `no_earlier_response`: no response with status 200 came strictly before it.
     - `invalid`: it has no HTTP URL or no date.
@@ -59,14 +60,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     length, and an empty table gives no rows.
     """
     captures = _captures(records)
-    heads = staged(_first_per_id(captures.drop("payload")).withColumn("url", canonical_url("uri")))
+    heads = settled(captures.drop("payload").withColumn("url", canonical_url("uri")))
+    repeated = settled(heads.groupBy("record_id").count().where("count > 1").drop("count"))
+    heads = _one_per_id(heads, repeated)
     revisits = heads.where("is_revisit").withColumn("instant", F.unix_micros("warc_date"))
-    matched = join_totals(revisits, _latest_earlier(heads), ["url", "instant"], "left")
+    matched = settled(revisits.join(_latest_earlier(heads), ["url", "instant"], "left"))
 
-    originals = _first_per_id(captures.where("NOT is_revisit")).select(
+    originals = _one_per_id(captures.where("NOT is_revisit"), repeated).select(
         F.col("record_id").alias("refers_to"), F.struct("*").alias("original")
     )
-    paired = join_totals(matched.where("refers_to IS NOT NULL"), originals, ["refers_to"])
+    paired = matched.join(originals.hint("merge"), "refers_to")
     everyone = paired.unionByName(matched.where("refers_to IS NULL"), allowMissingColumns=True)
 
     resolved, own_headers = F.col("outcome") == "resolved", F.col("http_headers")
@@ -118,10 +121,17 @@ def _captures(records: DataFrame) -> DataFrame:
     )
 
 
-def _first_per_id(captures: DataFrame) -> DataFrame:
-    others = captures.drop("record_id", "warc_date").columns
-    first = F.min(F.struct("warc_date", *others)).alias("first")
-    return captures.groupBy("record_id").agg(first).select("record_id", "first.*")
+def _one_per_id(captures: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """The earliest capture of each id. Only those whose id repeats are shuffled to find it."""
+    repeated = broadcast_if_small(repeated_ids)
+    first = F.min(F.struct("warc_date", *captures.drop("record_id", "warc_date").columns))
+    chosen = (
+        captures.join(repeated, "record_id", "left_semi")
+        .groupBy("record_id")
+        .agg(first.alias("first"))
+        .select("record_id", "first.*")
+    )
+    return captures.join(repeated, "record_id", "left_anti").unionByName(chosen)
 
 
 def _latest_earlier(heads: DataFrame) -> DataFrame:
@@ -134,13 +144,13 @@ def _latest_earlier(heads: DataFrame) -> DataFrame:
     timeline = running(
         instants, ["url"], ["instant"], {"latest": latest}, exclusive=True, block_bits=_BLOCK_BITS
     )
-    return staged(
+    return settled(
         timeline.where("revisited").select("url", "instant", F.expr("latest.response AS refers_to"))
     )
 
 
 def _outcome() -> Column:
-    def agree(validator) -> Column:
+    def agree(validator: Callable[[Column], Column]) -> Column:
         return validator(F.col("http_headers")) == validator(F.col("original.http_headers"))
 
     validated = F.coalesce(_same_digest(), agree(_etag), agree(_last_modified))

@@ -20,10 +20,17 @@ def canonical_url(url: Column | str) -> Column:
     The scheme, user, `www.`, default port, fragment and tracking parameters go. The host is put in
     lower case, dot segments are resolved, escapes are normalised and the parameters are sorted.
     """
-    scheme, host, port, path, query = (F.regexp_extract(url, _URL, n) for n in range(1, 6))
+    # No part can hold a `#`, so one match yields them all.
+    parts = F.split(F.regexp_replace(url, f"{_URL}(?s:.*)|^(?s:.*)", "$1#$2#$3#$4#$5"), "#")
+    return let(parts, _from_parts)
+
+
+def _from_parts(url: Column) -> Column:
+    scheme, host, port, path, query = (url[n] for n in range(5))
     site = F.regexp_replace(F.lower(host), r"^www\d*\.|\.$", "")
     default_port = F.when(F.lower(scheme) == "http", "80").otherwise("443")
-    parameters = F.filter(F.split(_normal_escapes(query), "&"), lambda p: ~p.rlike(f"^$|{_TRACKING}"))
+    given = F.array_remove(F.split(_normal_escapes(query), "&"), "")
+    parameters = F.filter(given, lambda parameter: ~parameter.rlike(_TRACKING))
     parts = [
         site,
         _prefixed(":", F.nullif(port, default_port)),
@@ -47,7 +54,8 @@ def _normal_escapes(text: Column) -> Column:
         head = F.when(needless, F.unhex(F.substring(piece, 2, 2)).cast("string")).otherwise(escape)
         return F.when(piece.rlike(r"^%\p{XDigit}{2}"), F.concat(head, rest)).otherwise(piece)
 
-    return F.array_join(F.transform(F.split(text, "(?=%)"), normal), "")
+    pieces = F.transform(F.split(text, "(?=%)"), normal)
+    return F.when(text.contains("%"), F.array_join(pieces, "")).otherwise(text)
 
 
 def _without_dot_segments(path: Column) -> Column:
@@ -62,4 +70,5 @@ def _without_dot_segments(path: Column) -> Column:
 
     relative = F.substr(F.regexp_replace(path, r"/\.\.?$", "$0/"), F.lit(2))
     nothing = F.array().cast("array<string>")
-    return F.array_join(F.aggregate(F.split(relative, "/"), nothing, step), "/")
+    resolved = F.array_join(F.aggregate(F.split(relative, "/"), nothing, step), "/")
+    return F.when(path.contains("/."), resolved).otherwise(F.substr(path, F.lit(2)))
