@@ -66,7 +66,7 @@ class DailyLatency:
 def daily_latency_job(spark: SparkSession, log: str, summary: str, run_id: int = 0) -> DataFrame:
     """Merge new and grown consumer log files into the stored daily summary, and return it."""
     stored = DailyLatency(spark, summary)
-    stored.load(read_log(spark, log, run_id))
+    stored.load(read_log(spark, log, run_id, join_parts=False))
     return stored.read()
 
 

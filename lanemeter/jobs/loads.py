@@ -28,7 +28,7 @@ def consumer_deliveries_job(
     spark: SparkSession, log: str, table: str, run_id: int = 0
 ) -> DataFrame:
     """Parse a consumer log once into a table of deliveries. A grown file adds its new lines."""
-    lines = read_log(spark, log, run_id)
+    lines = read_log(spark, log, run_id, join_parts=False)
     rows = consumer_log.deliveries(lines).select(
         *_LOG_LINE,
         "topic",
@@ -44,7 +44,7 @@ def consumer_deliveries_job(
 
 def queue_deliveries_job(spark: SparkSession, log: str, table: str, run_id: int = 0) -> DataFrame:
     """Parse a queue log once into a table of deliveries. A grown file adds its new lines."""
-    lines = read_log(spark, log, run_id)
+    lines = read_log(spark, log, run_id, join_parts=False)
     rows = queue_log.deliveries(lines).select(
         *_LOG_LINE,
         queue_log.labelled_field("From").alias("sender"),

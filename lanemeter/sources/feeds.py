@@ -16,7 +16,7 @@ from lanemeter.functions.partitioning import key_hash
 from lanemeter.functions.text import piece
 from lanemeter.sources.logs import text_to_lines
 from lanemeter.sources.tables import SCHEMAS, is_table
-from lanemeter.sources.text import with_origin
+from lanemeter.sources.text import with_line_order, with_origin
 
 FILES_PER_BATCH = 1000
 KAFKA_SCHEME = "kafka://"
@@ -109,7 +109,7 @@ class LogFeed:
         """Log lines. Those of text files have a `line_no` only within a batch."""
         if is_table(self.path):
             return raw
-        return text_to_lines(raw, self.run_id, numbered=False)
+        return text_to_lines(with_line_order(raw), self.run_id)
 
 
 @dataclass(frozen=True)

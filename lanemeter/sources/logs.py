@@ -19,7 +19,11 @@ _IN_PART_FOLDER = r"/part=(\d+)/[^/]+$"
 
 
 def read_log(
-    spark: SparkSession, location: str, run_id: int = 0, numbered: bool = True
+    spark: SparkSession,
+    location: str,
+    run_id: int = 0,
+    numbered: bool = True,
+    join_parts: bool = True,
 ) -> DataFrame:
     """Read UTF-8 log files, or a table of lines if the location ends in `.parquet`.
 
@@ -28,8 +32,9 @@ def read_log(
             are unpacked, and large plain files are read by many tasks.
         run_id: The run of lines that name none.
         numbered: Whether `line_no` must count a text file's lines 1, 2, 3, which takes a second
-            scan. A log that was appended to in `part=N` folders is then one file. Otherwise
-            `line_no` only increases within each stored file, which is all a report needs.
+            scan. Without it, `line_no` only increases, which is all a report needs.
+        join_parts: Whether a log that was appended to in `part=N` folders is numbered as one file.
+            A line's number then depends on which parts are read, so loads leave them apart.
 
     Raises:
         FileNotFoundError: If nothing lies at the location.
@@ -39,19 +44,20 @@ def read_log(
     if is_table(location):
         return spark.read.schema(LOG_LINES).parquet(location)
     text = with_origin(spark.read.option("recursiveFileLookup", True).text(location))
-    return text_to_lines(text, run_id, numbered)
+    if not numbered:
+        return text_to_lines(with_line_order(text), run_id)
+    return text_to_lines(with_line_numbers(text, _log_and_part if join_parts else None), run_id)
 
 
-def text_to_lines(text: DataFrame, run_id: int, numbered: bool) -> DataFrame:
-    """Turn the output of `with_origin`, not yet shuffled, into log lines.
+def text_to_lines(text: DataFrame, run_id: int) -> DataFrame:
+    """Turn rows of `with_origin` that have a `line_no` into log lines.
 
     Paths and tags are taken apart for every line, so this uses no regular expression.
     """
     value, path, in_run, name = map(F.col, ("value", "uri", "in_run", "name"))
     below_run = without_start(in_run, F.instr(in_run, "/"))
     return (
-        (with_line_numbers(text, _log_and_part) if numbered else with_line_order(text))
-        .withColumn("tag", F.when(value.startswith(_TAG_START), piece(value, _TAG_END, 1)))
+        text.withColumn("tag", F.when(value.startswith(_TAG_START), piece(value, _TAG_END, 1)))
         .withColumn("in_run", piece(path, _RUN_FOLDER, -1))
         .withColumns(
             {

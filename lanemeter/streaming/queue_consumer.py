@@ -60,8 +60,9 @@ class _Listener:
 
     def take_in(self, new_mails: DataFrame, batch_id: int) -> None:
         with self._next_step():
-            answers = self._send(new_mails.withColumn("attempts_used", F.lit(0)))
-            self._store(answers, batch_step(batch_id))
+            if batch_step(batch_id) > self._last_step:
+                answers = self._send(new_mails.withColumn("attempts_used", F.lit(0)))
+                self._store(answers, batch_step(batch_id))
 
     def retry(self) -> None:
         """Offer the backlog again. Only the mails that get an answer are written."""
@@ -86,9 +87,8 @@ class _Listener:
             self._complete_last_step()
 
     def _store(self, answers: DataFrame, step: int) -> None:
-        if step > self._last_step:
-            self._sends.append(answers, step)
-            self._last_step, self._is_complete = step, False
+        self._sends.append(answers, step)
+        self._last_step, self._is_complete = step, False
 
     def _complete_last_step(self) -> None:
         if self._is_complete:

@@ -345,6 +345,14 @@ def test_equally_named_files_of_two_hosts_count_once_each(spark, tmp_path, job,
     assert counts[-1] == 6
 
 
+def test_the_parts_of_a_log_can_be_loaded_in_any_order(spark, tmp_path):
+    for part in range(2):
+        write_log(tmp_path / "log" / f"part={part}" / "0.txt", [in_both_formats(5)] * 3)
+    loads = [tmp_path / "log" / at for at in ("part=1", "part=0", "")]
+    counts = [stored_mails(spark, consumer_deliveries_job, log, tmp_path / "out") for log in loads]
+    assert counts == [3, 6, 6]
+
+
 @pytest.mark.parametrize("job", [consumer_deliveries_job, daily_latency_job])
 def test_a_grown_file_is_taken_in_and_a_replaced_one_is_reported(spark, tmp_path, job):
     def load(*latencies: int) -> int:
