@@ -132,6 +132,9 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame
     an edit inserts; without a `replacement` it deletes; without a `start` or a known document it is
     ignored. Repeated edits count once, and those with equal numbers go by start, end and
     replacement, after those without a number. Further columns are ignored.
+
+    A document's edits depend on each other, so one task applies them all and holds them beside the
+    text. A history too long for that can be applied in several calls.
     """
     encoder = corpus.broadcast_with_code(trees.sparkSession, tokens.Encoder(tokenizer))
     described = F.struct(
