@@ -5,11 +5,14 @@ costs part of one stage at most. Nulls, empty and long texts, ties, repeated row
 further columns are treated as the stage's operator and `lanemeter.llm` describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanemeter.llm import decontamination, jaccard_join, line_frequency, packing, personal_data
 from lanemeter.llm.corpus import read_corpus, settled
 from lanemeter.llm.tokens import tokenizer_file
+from lanemeter.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +55,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settled(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline between the two locations on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new location for the sequences")
+    arguments = parser.parse_args()
+    pieces = run(build_session(), arguments.data)
+    packing.assemble_sequences(pieces).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
