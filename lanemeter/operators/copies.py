@@ -1,20 +1,26 @@
 """A map-side step for removing copies from a stream, where Spark has none of its own."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
 def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key of every Arrow batch, by default of every 10,000 rows of a task."""
+    """Keep one row per key of every Arrow batch, by default of every 10,000 rows of a task.
+
+    Rows with a null in their key are all kept.
+    """
     keys = list(keys)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table([*batch.select(keys).columns, np.arange(len(batch))], [*keys, "_n"])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_n", "min")])
-            yield batch.take(np.sort(firsts["_n_min"]))
+            order = pc.sort_indices(batch, [(key, "ascending") for key in keys])
+            columns = batch.select(keys).take(order).columns
+            differs = reduce(pc.or_, (pc.not_equal(column[1:], column[:-1]) for column in columns))
+            later_firsts = order[1:].filter(pc.or_kleene(differs, differs.is_null()))
+            yield batch.take(pa.concat_arrays([order[:1], later_firsts]))
 
     return rows.mapInArrow(thin_out, rows.schema)

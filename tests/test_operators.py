@@ -13,6 +13,7 @@ from lanemeter.operators import joins
 from lanemeter.operators.bootstrap import bootstrap_mean
 from lanemeter.operators.chains import follow_to_end
 from lanemeter.operators.clipping import sigma_clip
+from lanemeter.operators.copies import thin_out_copies
 from lanemeter.operators.inversions import count_inversions
 from lanemeter.operators.range_join import range_join, range_parts
 from lanemeter.operators.regression import least_squares, logistic_curve
@@ -277,3 +278,10 @@ def test_restrict_is_exact_whether_or_not_the_keys_are_broadcast(spark, dice, mo
     for chosen in ([], [2, 5], dice.sample(values, 40), values[:50]):
         wanted = frame(spark, "id BIGINT", [(value,) for value in [None, *chosen]])
         assert rows_of(joins.restrict(rows, wanted)) == [(value,) for value in sorted(chosen)]
+
+
+def test_thinning_out_keeps_every_key_and_every_row_with_a_null_in_it(spark):
+    keys = [("a", 1), ("b", 1), ("a", 2)]
+    unkeyed = [("a", None), ("a", None), (None, 1)]
+    rows = frame(spark, "kind STRING, id BIGINT", keys * 3 + unkeyed).coalesce(1)
+    assert Counter(rows_of(thin_out_copies(rows, ["kind", "id"]))) == Counter(keys + unkeyed)
