@@ -13,12 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemeter.llm import arrays, corpus
 from lanemeter.llm.suffixes import SuffixFormat
 from lanemeter.operators.frames import union_all
+from lanemeter.operators.joins import join_totals
 from lanemeter.session import staged
 
 _SAMPLES_PER_BUCKET = 100
@@ -70,27 +71,28 @@ def remove_repeats(
 
 def repeated_spans(texts: DataFrame, layout: SuffixFormat, plan: SortPlan) -> DataFrame:
     """Spans, which may overlap, that cover exactly the windows held by a smaller id."""
-    splitters = texts.sparkSession.sparkContext.broadcast(choose_splitters(texts, layout, plan))
+    keys = choose_splitters(texts, layout, plan)
+    splitters = texts.sparkSession.sparkContext.broadcast(keys)
 
-    def search(bucket: pa.Table) -> pa.Table:
-        parcels = zip(bucket["parcel"].to_pylist(), bucket["size"].to_pylist())
-        records = b"".join(pa.decompress(parcel, size, "zstd") for parcel, size in parcels)
-        return _search_bucket(np.frombuffer(records, layout.record), layout)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = bytearray()
+        for batch in batches:
+            for parcel, size in zip(batch["parcel"], batch["size"].to_pylist()):
+                records += pa.decompress(parcel.as_buffer(), size, "zstd")
+        if records:
+            yield from _search_bucket(np.frombuffer(records, layout.record), layout).to_batches()
 
     found = union_all(
         corpus.settled(
             _parcels(texts, layout, splitters, turn, plan.passes)
-            .groupBy("bucket")
-            .applyInArrow(search, "doc_id BIGINT, start BIGINT, end BIGINT, window BINARY")
+            .repartitionById(len(keys) // plan.passes + 1, F.col("task").cast("int"))
+            .mapInArrow(search, "doc_id BIGINT, start BIGINT, end BIGINT, window BINARY")
         )
         for turn in range(plan.passes)
     )
-    # Each bucket reports a window for one document only, which bounds the rows of a window.
-    across_buckets = (
-        found.where(F.col("window").isNotNull())
-        .withColumn("first_id", F.min("doc_id").over(Window.partitionBy("window")))
-        .where(F.col("doc_id") > F.col("first_id"))
-    )
+    undecided = found.where(F.col("window").isNotNull())
+    firsts = undecided.groupBy("window").agg(F.min("doc_id").alias("first_id"))
+    across_buckets = join_totals(undecided, firsts, ["window"]).where("doc_id > first_id")
     spans = union_all([found.where(F.col("window").isNull()), across_buckets])
     return spans.select("doc_id", "start", "end")
 
@@ -126,7 +128,7 @@ def suffix_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def _parcels(
     texts: DataFrame, layout: SuffixFormat, splitters: Broadcast, turn: int, passes: int
 ) -> DataFrame:
-    """The suffixes of this turn's buckets. Those bound for one bucket travel compressed together."""
+    """The suffixes of this turn's buckets, in compressed parcels for the `task` of each bucket."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -142,13 +144,13 @@ def _parcels(
             parcels = [keys.take(rows).tobytes() for rows in np.split(order, runs[1:-1])]
             yield pa.record_batch(
                 {
-                    "bucket": buckets[order[runs[:-1]]],
+                    "task": buckets[order[runs[:-1]]] // passes,
                     "size": [len(parcel) for parcel in parcels],
                     "parcel": [pa.compress(parcel, "zstd", asbytes=True) for parcel in parcels],
                 }
             )
 
-    return texts.mapInArrow(wrap, "bucket BIGINT, size BIGINT, parcel BINARY")
+    return texts.mapInArrow(wrap, "task BIGINT, size BIGINT, parcel BINARY")
 
 
 def _gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
@@ -210,8 +212,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner = arrays.owners(np.diff(run_bounds))
 
         kept = np.delete(data, arrays.ranges(starts - owner, ends - starts))
-        kept_bounds = (bounds - arrays.bounds_of(ends - starts)[run_bounds]).astype(np.int32)
-        buffers = [None, pa.py_buffer(kept_bounds), pa.py_buffer(kept)]
+        kept_bounds = bounds - arrays.bounds_of(ends - starts)[run_bounds]
         runs = pa.StructArray.from_arrays(
             [starts - origin[owner], ends - origin[owner]], ["start", "end"]
         )
@@ -220,6 +221,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": slab["doc_id"],
                 "n_bytes": np.diff(bounds),
                 "removed": pa.ListArray.from_arrays(run_bounds.astype(np.int32), runs),
-                "kept": pa.Array.from_buffers(pa.binary(), len(slab), buffers),
+                "kept": arrays.Ragged(kept, kept_bounds).to_binary(),
             }
         )
