@@ -5,7 +5,9 @@ where such patterns are certain to cut too, and the ids of the pieces are rememb
 """
 
 import os
-from array import array
+from collections.abc import Callable
+from functools import reduce
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,6 +16,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from lanemeter.llm import arrays
+from lanemeter.llm.arrays import Ragged
 
 # A cut depends on the character before it and on the two after it.
 CONTEXT_BEFORE, CONTEXT_AFTER = 1, 2
@@ -23,7 +26,9 @@ SLAB_BYTES = 1 << 21
 # lead bytes of the Unicode spaces.
 _UNSAFE_STARTS = [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]
 _PROBE = "It's 1,234.5  km,\n\n  naïve  ΟΔΟΣ. 東京\t x <b> é ́end.\r\nnext \n"
-_MAX_REMEMBERED_BYTES = 48
+_KEY_BYTES = 24
+_SLOT_IDS = 8
+_PIECES_PER_CALL = 128
 
 
 class Encoded(NamedTuple):
@@ -34,25 +39,53 @@ class Encoded(NamedTuple):
     byte_bounds: np.ndarray
     text_bounds: np.ndarray
 
-    def by_text(self) -> arrays.Ragged:
+    def by_text(self) -> Ragged:
         """The ids of each text."""
-        return arrays.Ragged(self.ids, self.id_bounds[self.text_bounds])
+        return Ragged(self.ids, self.id_bounds[self.text_bounds])
+
+
+class _Memory:
+    """A table of short pre-tokens and their ids, in which a newcomer takes over its hash's slot."""
+
+    def __init__(self, slots: int) -> None:
+        self._keys = np.zeros((slots, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((slots, _SLOT_IDS), np.uint32)
+        self._counts = np.zeros(slots, np.int8)
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+        """The ids of non-empty pieces. Those that are not in the table are left to `encode`."""
+        keys, has_key = _keys(arrays.utf8(pieces))
+        hashes = reduce(lambda so_far, word: arrays.mix(so_far + word), keys.T, 0)
+        slots = (hashes % len(self._keys)).astype(np.int64)
+        is_known = has_key & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        new = np.flatnonzero(~is_known)
+        fresh = encode(pieces.take(new))
+
+        pool = np.concatenate([fresh.values, self._ids.take(slots, axis=0).ravel()])
+        starts = len(fresh.values) + np.arange(len(slots)) * _SLOT_IDS
+        counts = self._counts[slots].astype(np.int64)
+        starts[new], counts[new] = fresh.bounds[:-1], fresh.sizes
+
+        fitting = new[has_key[new] & (fresh.sizes <= _SLOT_IDS)]
+        taken, first = np.unique(slots[fitting], return_index=True)
+        stored = fitting[first]
+        self._keys[taken], self._counts[taken] = keys[stored], counts[stored]
+        self._ids[taken] = pool[starts[stored, None] + np.arange(_SLOT_IDS)]
+        return Ragged(pool[arrays.ranges(starts, counts)], arrays.bounds_of(counts))
 
 
 class Encoder:
-    """A `tokenizers` BPE file with a memory of at most twice `capacity` pre-tokens.
+    """A `tokenizers` BPE file with a memory of `capacity` pre-tokens, at 57 bytes each.
 
     Broadcast it: the file is then read on the submitting machine only, and each Python worker
     keeps its memory from task to task.
     """
 
-    def __init__(self, path: str, capacity: int = 400_000) -> None:
+    def __init__(self, path: str, capacity: int = 2_000_000) -> None:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._capacity = capacity
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._capacity, self._memory = capacity, _Memory(capacity)
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE])).ids.tolist() != whole:
             raise ValueError(f"{path} does not split at white space and punctuation.")
@@ -61,35 +94,28 @@ class Encoder:
         """The ids that the tokenizer gives each whole text, without special tokens added."""
         data, bounds = arrays.utf8(texts)
         cuts = _cuts(data, bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        distinct = pieces.dictionary_encode()
-        packed = self._packed_ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = arrays.utf8(pa.array(packed, pa.large_binary()).take(distinct.indices))
+        pieces = Ragged(data, cuts).to_binary().dictionary_encode()
+        distinct_ids = self._memory.ids_of(pieces.dictionary, self._encode_each)
+        ids, id_bounds = arrays.utf8(distinct_ids.to_binary().take(pieces.indices))
         return Encoded(ids.view("<u4"), id_bounds // 4, cuts, np.searchsorted(cuts, bounds))
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        packed = list(map(self._recent.get, pieces))
-        absent = [place for place, ids in enumerate(packed) if ids is None]
-        for place in absent:
-            packed[place] = self._older.get(pieces[place])
-        unseen = [place for place in absent if packed[place] is None]
-        for first in range(0, len(unseen), 1024):
-            places = unseen[first : first + 1024]
-            texts = [pieces[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = array("I", encoding.ids).tobytes()
-        if len(self._recent) + len(absent) > self._capacity:
-            self._older, self._recent = self._recent, {}
-        short = (p for p in absent[: self._capacity] if len(pieces[p]) <= _MAX_REMEMBERED_BYTES)
-        self._recent.update((pieces[place], packed[place]) for place in short)
-        return packed
-
-    def __setstate__(self, state: dict) -> None:
+    def _encode_each(self, pieces: pa.Array) -> Ragged:
+        texts, ids = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
+        for first in range(0, len(texts), _PIECES_PER_CALL):
+            some = texts[first : first + _PIECES_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [encoding.ids for encoding in encodings]
+        sizes = np.fromiter(map(len, ids), np.int64)
+        return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), arrays.bounds_of(sizes))
+
+    def __getstate__(self) -> tuple:
+        return self._tokenizer, self._capacity
+
+    def __setstate__(self, state: tuple) -> None:
         # A task has one core, so the tokenizer must not start a thread pool of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.__dict__.update(state)
+        self._tokenizer, self._capacity = state
+        self._memory = _Memory(self._capacity)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -101,7 +127,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut before a word's leading blank, at a line's end, and before a `.` or `,` after a letter."""
+    """Cut before a word's leading blank, at a line's end, and between a letter and `.` or `,`."""
     cut = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero(data[:-1] == arrays.BLANK)
     cut[blanks] = ~np.isin(np.arange(256), _UNSAFE_STARTS)[data[blanks + 1]]
@@ -110,3 +136,11 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & ((before | 0x20) - ord("a") < 26)
     cut[bounds] = True
     return np.flatnonzero(cut)
+
+
+def _keys(pieces: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's bytes and length as a row of numbers, and whether all its bytes fit in."""
+    fits = pieces.sizes < _KEY_BYTES
+    rows = arrays.padded_rows(pieces.values, pieces.bounds[:-1], pieces.sizes * fits, _KEY_BYTES)
+    rows[:, -1] = pieces.sizes * fits
+    return rows.view(np.uint64), fits
