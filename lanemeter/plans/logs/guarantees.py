@@ -15,6 +15,12 @@ from lanemeter.sources.tables import read_tables
 MAIL_IDENTITY = ("run_id", "topic", "recipient", "created_ms")
 
 
+def mails_as_logged(records: DataFrame) -> DataFrame:
+    """Each valid mail's id with the `MAIL_IDENTITY` under which its delivery would be logged."""
+    names = (trimmed(name).alias(name) for name in ("topic", "recipient"))
+    return each_valid_mail(records, "run_id", *names, "created_ms")
+
+
 def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:
     """Mails with several delivery lines. A single send time means only the line was doubled.
 
@@ -42,16 +48,9 @@ def delivery_reconciliation(records: DataFrame, lines: DataFrame) -> DataFrame:
 
     The two sides are stacked and counted together, so copies on both never multiply.
     """
-    mails = each_valid_mail(
-        records,
-        "run_id",
-        trimmed("topic").alias("topic"),
-        trimmed("recipient").alias("recipient"),
-        "created_ms",
-    )
     deliveries = consumer_log.deliveries(lines).select(*MAIL_IDENTITY, "sent_ms")
     counted = (
-        union_all([mails, deliveries])
+        union_all([mails_as_logged(records), deliveries])
         .groupBy(*MAIL_IDENTITY)
         .agg(F.count("mail_id").alias("published"), F.count("sent_ms").alias("logged"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanemeter.operators.joins import restrict
 from lanemeter.sinks.tables import Table
 
 _LONGEST_FOLDER_NAME = 80
@@ -20,6 +21,15 @@ def publish_to_folders(mails: DataFrame, path: str, name: str, batch: int | None
     return Table.like(routed, path, ["destination"]).append(routed, batch).drop("destination")
 
 
+def publish_once(mails: DataFrame, path: str, name: str) -> DataFrame:
+    """Like `publish_to_folders`, for those of the stored mails whose `mail_id` is not there yet."""
+    published = Table(mails.sparkSession, path, "mail_id BIGINT")
+    if published.numbers():
+        known = restrict(published.read(), mails.select("mail_id"))
+        mails = mails.join(known, "mail_id", "left_anti")
+    return publish_to_folders(mails, path, name, batch=None)
+
+
 def kafka_records(mails: DataFrame) -> DataFrame:
     """Topic mails in the columns that Spark's Kafka connector writes."""
     return mails.select("topic", F.col("mail_key").alias("key"), F.col("payload").alias("value"))
