@@ -6,7 +6,7 @@ _NAMED = 20
 
 
 class ConflictError(Exception):
-    """New input has the name or number of different stored data. Nothing was written."""
+    """New input has the name or number of different stored data. None of it was written."""
 
 
 def refuse(conflicts: DataFrame, problem: str) -> None:

@@ -54,26 +54,41 @@ def text_to_lines(text: DataFrame, run_id: int) -> DataFrame:
 
     Paths and tags are taken apart for every line, so this uses no regular expression.
     """
-    value, path, in_run, name = map(F.col, ("value", "uri", "in_run", "name"))
+    lines = with_line_text(with_file_names(text, run_id))
+    return lines.select("run_id", "log_file", "line_no", "line_text")
+
+
+def with_file_names(rows: DataFrame, run_id: int) -> DataFrame:
+    """Add the `run_id` and `log_file` that each row's `uri` stands for."""
+    path, in_run, folder_run = map(F.col, ("uri", "in_run", "folder_run"))
+    number = F.when(in_run != path, piece(in_run, "/", 1).try_cast("bigint"))
     below_run = without_start(in_run, F.instr(in_run, "/"))
+    return (
+        rows.withColumn("in_run", piece(path, _RUN_FOLDER, -1))
+        .withColumn("folder_run", number)
+        .withColumn("name", F.when(folder_run.isNull(), path).otherwise(below_run))
+        .select(
+            *rows.columns,
+            F.coalesce(folder_run, F.lit(run_id)).alias("run_id"),
+            _unescaped(F.col("name")).alias("log_file"),
+        )
+    )
+
+
+def with_line_text(text: DataFrame) -> DataFrame:
+    """Add `line_text`, which is `value` without its run tag. A tag's run replaces `run_id`."""
+    value, tag_run = F.col("value"), F.col("tag_run")
+    untagged = without_start(value, F.length("tag") + len(_TAG_END))
     return (
         text.withColumn("tag", F.when(value.startswith(_TAG_START), piece(value, _TAG_END, 1)))
-        .withColumn("in_run", piece(path, _RUN_FOLDER, -1))
+        .withColumn("tag_run", without_start("tag", len(_TAG_START)).try_cast("bigint"))
         .withColumns(
             {
-                "tag_run": without_start("tag", len(_TAG_START)).try_cast("bigint"),
-                "folder_run": F.when(in_run != path, piece(in_run, "/", 1).try_cast("bigint")),
+                "run_id": F.coalesce(tag_run, "run_id"),
+                "line_text": F.when(tag_run.isNull(), value).otherwise(untagged),
             }
         )
-        .withColumn("name", F.when(F.col("folder_run").isNull(), path).otherwise(below_run))
-        .select(
-            F.coalesce("tag_run", "folder_run", F.lit(run_id)).alias("run_id"),
-            _unescaped(name).alias("log_file"),
-            "line_no",
-            F.when(F.col("tag_run").isNull(), value)
-            .otherwise(without_start(value, F.length("tag") + len(_TAG_END)))
-            .alias("line_text"),
-        )
+        .drop("tag", "tag_run")
     )
 
 
