@@ -5,8 +5,9 @@ holds the characters and the tokens below it. An edit finds its leaves by descen
 sums, has just those encoded again, and corrects the sums on their paths to the root.
 """
 
+from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
@@ -84,22 +85,24 @@ class SumTree:
 
 @dataclass
 class _Draft:
-    """A document on its way through its edits, which are taken from the end of the list."""
+    """A document on its way through its edits, each a start, an end and a replacement."""
 
+    doc_id: int
     text: str
     tree: SumTree
-    edits: list[dict]
+    n_tokens_before: int
+    edits: deque[tuple[int, int, str]] = field(default_factory=deque)
     reencoded: int = 0
 
     def splice(self) -> tuple[int, int, str]:
         """Apply the next edit to the text; return the leaves it unsettles and their new text."""
-        edit = self.edits.pop()
-        start = min(max(edit["start"], 0), len(self.text))
-        end = min(max(edit["end"], start), len(self.text))
+        start, end, replacement = self.edits.popleft()
+        start = min(max(start, 0), len(self.text))
+        end = min(max(end, start), len(self.text))
         first, low = self.tree.locate(start - tokens.CONTEXT_AFTER)
         last, high = self.tree.locate(end + tokens.CONTEXT_BEFORE - 1)
         high += self.tree.leaves.item(last, _CHARS)
-        region = self.text[low:start] + edit["replacement"] + self.text[end:high]
+        region = self.text[low:start] + replacement + self.text[end:high]
         self.text = self.text[:low] + region + self.text[high:]
         self.reencoded += len(region)
         return first, last, region
@@ -133,48 +136,67 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame
     ignored. Repeated edits count once, and those with equal numbers go by start, end and
     replacement, after those without a number. Further columns are ignored.
 
-    A document's edits depend on each other, so one task applies them all and holds them beside the
-    text. A history too long for that can be applied in several calls.
+    A document's edits depend on each other, so one task applies them. They are sorted behind their
+    document and stream past it, so a history of any length takes bounded memory.
     """
     encoder = corpus.broadcast_with_code(trees.sparkSession, tokens.Encoder(tokenizer))
-    described = F.struct(
+    changes = edits.dropna(subset=["doc_id", "start"]).select(
+        F.col("doc_id").cast("bigint"),
         "edit_no",
         "start",
         F.coalesce("end", "start").alias("end"),
-        corpus.text_or_empty("replacement").alias("replacement"),
+        corpus.text_or_empty("replacement").alias("text"),
     )
-    lists = (
-        edits.where(F.col("start").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(described), asc=False).alias("edits"))
+    in_order = (
+        trees.select("doc_id", "text", "tree", "n_tokens")
+        .unionByName(changes.distinct(), allowMissingColumns=True)
+        .repartition("doc_id")
+        .sortWithinPartitions("doc_id", "edit_no", "start", "end", "text")
     )
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drafts: list[_Draft] = []
         for slab in arrays.slabs(batches, tokens.SLAB_BYTES):
-            yield _edit_slab(slab, encoder.value)
+            _take_in(slab, drafts)
+            _work_off(drafts, encoder.value)
+            # The edits of the last document may go on in the next slab.
+            if finished := drafts[:-1]:
+                yield _edited_rows(finished)
+            del drafts[:-1]
+        if drafts:
+            yield _edited_rows(drafts)
 
-    stored = trees.select("doc_id", "text", "tree", "n_tokens")
-    return stored.join(lists.hint("merge"), "doc_id", "left").mapInArrow(
-        edit, f"{_TREES}, n_tokens_before BIGINT, n_chars_reencoded BIGINT"
-    )
+    return in_order.mapInArrow(edit, f"{_TREES}, n_tokens_before BIGINT, n_chars_reencoded BIGINT")
+
+
+def _take_in(slab: pa.RecordBatch, drafts: list[_Draft]) -> None:
+    """Open a draft for each document, and queue each edit with its document if that is known."""
+    names = ("doc_id", "text", "tree", "n_tokens", "start", "end")
+    for doc_id, text, tree, n_tokens, start, end in zip(*(slab[n].to_pylist() for n in names)):
+        if start is None:
+            drafts.append(_Draft(doc_id, text, SumTree.load(tree), n_tokens))
+        elif drafts and drafts[-1].doc_id == doc_id:
+            drafts[-1].edits.append((start, end, text))
 
 
-def _edit_slab(slab: pa.RecordBatch, encoder: tokens.Encoder) -> pa.RecordBatch:
+def _work_off(drafts: list[_Draft], encoder: tokens.Encoder) -> None:
     """Take the documents through their edits in step, so that each step is encoded at once."""
-    rows = zip(*(slab[name].to_pylist() for name in ("text", "tree", "edits")))
-    drafts = [_Draft(text, SumTree.load(tree), edits or []) for text, tree, edits in rows]
     waiting = drafts
     while waiting := [draft for draft in waiting if draft.edits]:
         firsts, lasts, regions = zip(*(draft.splice() for draft in waiting))
         encoded = _leaves(pa.array(regions, pa.large_string()), encoder)
         for draft, first, last, leaves in zip(waiting, firsts, lasts, encoded):
             draft.tree.replace(first, last, leaves)
-    texts, trees = [draft.text for draft in drafts], [draft.tree for draft in drafts]
+
+
+def _edited_rows(drafts: list[_Draft]) -> pa.RecordBatch:
+    ids = pa.array([draft.doc_id for draft in drafts], pa.int64())
+    texts, trees = pa.array([draft.text for draft in drafts]), [draft.tree for draft in drafts]
     changes = {
-        "n_tokens_before": slab["n_tokens"],
+        "n_tokens_before": [draft.n_tokens_before for draft in drafts],
         "n_chars_reencoded": [draft.reencoded for draft in drafts],
     }
-    return pa.record_batch(_tree_columns(slab["doc_id"], pa.array(texts), trees) | changes)
+    return pa.record_batch(_tree_columns(ids, texts, trees) | changes)
 
 
 def _leaves(texts: pa.Array, encoder: tokens.Encoder) -> list[np.ndarray]:

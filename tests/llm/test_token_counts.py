@@ -8,6 +8,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from lanemeter.llm.token_counts import apply_edits, build_trees
 from lanemeter.llm.tokens import Encoder
+from lanemeter.session import configured
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
 
@@ -64,6 +65,18 @@ def test_an_edit_encodes_only_its_surroundings_again(spark, byte_bpe):
     assert 0 < reencoded[0] < 300 and reencoded[1] == 0
 
 
+def test_a_long_history_streams_through_many_batches(spark, byte_bpe):
+    words = prose(0, 300).split()
+    log = [(doc_id, n, 0, 0, f"{word} ") for doc_id in (1, 2) for n, word in enumerate(words)]
+    trees = build_trees(documents(spark, {0: "before", 1: "hot", 3: "after"}), byte_bpe)
+    edited = apply_edits(trees, frame(spark, EDITS, log), byte_bpe)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = by_id(edited, "text", "n_tokens")
+    texts = {0: "before", 1: " ".join([*reversed(words), "hot"]), 3: "after"}
+    plain = Tokenizer.from_file(byte_bpe)
+    assert found == {doc_id: (text, len(plain.encode(text))) for doc_id, text in texts.items()}
+
+
 def test_odd_edits_have_defined_results(spark, byte_bpe):
     cases = {
         "Xabc": [(1, -5, -2, "X")],
