@@ -1,4 +1,4 @@
-"""The licences that are known without a catalogue: short ones in full, and the usual notices."""
+"""The licences known without a catalogue: short ones in full, long ones by digest, and notices."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -78,6 +78,30 @@ TEXTS = {
     "MPL-2.0": _MOZILLA_HEADER,
 }
 
+# What `licenses.catalogue_digests` gives for the published texts of the long licences. Where there
+# are two, the second is without the appendix after "END OF TERMS AND CONDITIONS".
+DIGESTS = (
+    ("Apache-2.0", "2e395a8c89bc57e58e61b5f397a762ee419e61392201c30407f9347a02bfe64f"),
+    ("Apache-2.0", "416d4a6acf40abac0d9fa18d09e28e47b226da55dc44df53ca3ea2ca49392a50"),
+    ("Artistic-1.0-Perl", "0ce87c1a2f9de8bd07685d372028374149e71fffb4eab93598a4cdc00ed86780"),
+    ("CC0-1.0", "adf75bc38a3fbbdcbadda90b262623acbb176db40d4de0538e4bddaa4c7f8d2a"),
+    ("GFDL-1.2", "f48e356f25fcd212122463ee8f7893f9f8067df767a6755dba15c164d5912553"),
+    ("GFDL-1.3", "ca2db07a967fc8904a4a401a9b58a59b85088e0f7a9ab76d4e4fe2717f98a570"),
+    ("GPL-1.0", "326887d99ec6863c22943838377f4db9152b391ed921a413f5ce7ea526cf3318"),
+    ("GPL-1.0", "3bbb9a83821360a045b8734b716b851f9bea25d1e5465802c237803f26777784"),
+    ("GPL-2.0", "a328eeed5257be8b8d896cfb41593b11b3a265312e5e404ee74c0c0754fed03a"),
+    ("GPL-2.0", "ae6b656119af8904c47e325e1701ec09c17b7f73bd8c4cafe31a9064406d2f5c"),
+    ("GPL-3.0", "8120b7556c73e6e75184a57ea74b3f166062c7ee43122bbd4f5c0026815b89b3"),
+    ("GPL-3.0", "773e74a23850919c8f8664d82f4304139dcfee26541fb8c20113a4d422320b9c"),
+    ("LGPL-2.0", "c968541311331ff53922466dfb8e570ed4bb18726864d4a955471b882ebe7daf"),
+    ("LGPL-2.0", "fc8b3972eb565af08a6df704bb31f2e253c60367eb242e242af910a701a1bbd0"),
+    ("LGPL-2.1", "3d5a385b197c25b664665cacf077febc64baf893b1a3f72d3b7c5f46e0192481"),
+    ("LGPL-2.1", "d0e90193886bb93ac606af464fb7236524cd1d72b5a470d0f77598dcb70fe843"),
+    ("LGPL-3.0", "828c3944cde1fc14c68737c9be14d8d0f4f13ab980f8a72364a0e64f72965525"),
+    ("MPL-1.1", "3f91a6d3cc2d2838ffd49bb7f76001d91a192ddae78af59f067ed8b1845c3cf7"),
+    ("MPL-2.0", "adf1a53404c10ffeccea9d6ff48c48b851618d74ab1b2263ff94a06ae3b7c46e"),
+)
+
 # SPDX identifiers with the names under which the licences are cited.
 NAMES = {
     "0BSD": "BSD Zero Clause License",
@@ -107,6 +131,12 @@ _NOTICE_PARTS = (
     ("under", "under a", "under the", "under the terms of the"),
 )
 
+# The paragraph with which source files state a GNU licence, and the name and version in it.
+_GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the
+terms of the {name} as published by the Free Software Foundation, either {version} of the License,
+or (at your option) any later version."""
+_GNU = {key: name.split(", ") for key, name in NAMES.items() if name.startswith("GNU ")}
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Pairs of a licence identifier and one text that states that licence."""
@@ -115,6 +145,9 @@ def known_texts() -> Iterator[tuple[str, str]]:
         name = NAMES[license_id]
         for title in ("", name, f"The {name}", f"The {name} ({license_id})"):
             yield license_id, f"{title}\n\n{text}"
+    for license_id, (name, version) in _GNU.items():
+        for work in ("program", "library", "file"):
+            yield license_id, _GNU_GRANT.format(work=work, name=name, version=version)
     for license_id, name in NAMES.items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for words in product(*_NOTICE_PARTS, (name, license_id)):

@@ -6,8 +6,9 @@ joined on its SHA-256. A match is thus always of an entire text: one changed wor
 up as a text of its own, which finds the notices within other writing.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,50 +56,67 @@ _COPYRIGHT_LINE = (
     rf"(?md)^{_DECORATION}(?:copyright:?\h*+(?:©|\(c\)|\d{{4}}|[\[<{{])|©|\(c\)\h*+\d{{4}}).*+"
     rf"(?:\n{_DECORATION}all rights reserved{_DECORATION}$)?"
 )
-_LIST_NUMBER = r"^[^\n\p{L}\p{N}]*+\d{1,2}[.)]\h"
+# A list number is a "1." that begins a line, or a "1)" anywhere, unless cited as in "section 7."
+_NOT_CITED = r"(?<!(?:article|clause|paragraph|section|version)\s{1,3})"
+_LIST_NUMBER = (
+    rf"^(?=[^\n\p{{L}}]*?\d){_NOT_CITED}[^\n\p{{L}}\p{{N}}]*+\d\d?\.\h"
+    rf"|(?=\d\d?\))(?<![\p{{L}}\p{{N}}.-]){_NOT_CITED}\d+"
+)
 
 
 def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """One row per document with its canonical `digest`, its `licenses` and their widest `scope`.
 
-    `catalogue` has `license_id` and `text`, for example from the SPDX list, and defaults to
-    `license_texts.known_texts`. Case, punctuation, white space, comment marks, list numbers,
+    `catalogue` has `license_id` and `text`, for example from the SPDX list, and defaults to the
+    licences in `license_texts`. Case, punctuation, white space, comment marks, list numbers,
     copyright lines and `EQUIVALENT_SPELLINGS` do not matter. Licences with the same canonical text
-    are all reported, each once and in order. Catalogue rows with a null or no words are ignored.
+    are all reported, each once and in order. A document that is a licence has that one alone,
+    whatever sample notices it holds. Catalogue rows with a null or no words are ignored.
 
     A null or empty text has the digest of the empty string, no licences and a null scope. The
     package's rules for ids and further columns apply, and an empty table gives no rows.
     """
-    if catalogue is None:
-        catalogue = documents.sparkSession.createDataFrame(
-            list(license_texts.known_texts()), "license_id STRING, text STRING"
-        )
-    entries = catalogue.select(
-        "license_id", _unbroken(_canonical_lines(corpus.text_or_empty())).alias("canonical")
-    )
-    known = entries.where("license_id IS NOT NULL AND canonical != ''").select(
-        "license_id", F.sha2("canonical", 256).alias("digest")
-    )
+    known = _built_in(documents.sparkSession) if catalogue is None else catalogue_digests(catalogue)
     looked_up = _digests(corpus.texts_of(documents)).join(
         broadcast_if_small(staged(known.distinct())), "digest", "left"
     )
     is_whole, is_known = F.col("scope") == 0, F.col("license_id").isNotNull()
+    widest = F.min(F.when(is_known, F.col("scope")))
+    of_whole = F.when(widest == 0, F.collect_set(F.when(is_whole, F.col("license_id"))))
     return (
         looked_up.where(is_whole | is_known)
         .groupBy("doc_id")
         .agg(
             F.max(F.when(is_whole, F.col("digest"))).alias("digest"),
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
-            F.get(F.lit(list(SCOPES)), F.min(F.when(is_known, F.col("scope")))).alias("scope"),
+            F.sort_array(of_whole.otherwise(F.collect_set("license_id"))).alias("licenses"),
+            F.get(F.lit(list(SCOPES)), widest).alias("scope"),
         )
     )
 
 
+def catalogue_digests(catalogue: DataFrame) -> DataFrame:
+    """The `license_id` and canonical `digest` of each catalogue row that has both."""
+    entries = catalogue.select(
+        "license_id", _unbroken(_canonical_lines(corpus.text_or_empty())).alias("canonical")
+    )
+    return entries.where("license_id IS NOT NULL AND canonical != ''").select(
+        "license_id", F.sha2("canonical", 256).alias("digest")
+    )
+
+
 def license_digests_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document is, or states in a paragraph or line of its own."""
     return scan_licenses(corpus.read_corpus(spark, data_dir))
 
 
+def _built_in(spark: SparkSession) -> DataFrame:
+    def table(pairs: Iterable[tuple[str, str]], name: str) -> DataFrame:
+        return spark.createDataFrame(pa.table([*map(list, zip(*pairs))], ["license_id", name]))
+
+    spelled_out = catalogue_digests(table(license_texts.known_texts(), "text"))
+    return spelled_out.union(table(license_texts.DIGESTS, "digest"))
+
+
 def _digests(texts: DataFrame) -> DataFrame:
     """The `digest` of each text, paragraph and line, with its `scope` as a place in `SCOPES`."""
     lines = F.col("lines")

@@ -2,13 +2,31 @@
 
 import re
 import textwrap
+from pathlib import Path
 
-from lanemeter.llm.license_texts import ALL_RIGHTS_RESERVED, TEXTS, known_texts
+import pytest
+
+from lanemeter.llm.license_texts import ALL_RIGHTS_RESERVED, DIGESTS, TEXTS, known_texts
 from lanemeter.llm.licenses import license_digests_query, scan_licenses
 from tests.llm.brute_force import sha256
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_texts
 from tests.support import frame
 
+INSTALLED = Path("/usr/share/common-licenses")
+
+
+def installed_text(licence: str) -> str:
+    names = (licence, licence.removesuffix(".0"), licence.partition("-")[0])
+    return next(INSTALLED / name for name in names if (INSTALLED / name).exists()).read_text()
+
+
+def rewrapped(text: str, width: int) -> str:
+    """Fill the paragraphs anew, but for those with a copyright line."""
+    return "\n\n".join(
+        paragraph if "Copyright" in paragraph else textwrap.fill(" ".join(paragraph.split()), width)
+        for paragraph in re.split(r"\n[\s*]*\n", text)
+    )
+
 
 def test_every_known_text_is_recognised_as_its_licence_alone(spark):
     licences, texts = zip(*known_texts())
@@ -37,6 +55,22 @@ def test_presentation_does_not_matter_but_every_word_does(spark):
     assert found == dict(enumerate([*cases.values(), *[([], None)] * len(ODD_TEXTS)]))
 
 
+@pytest.mark.skipif(not INSTALLED.is_dir(), reason="This system keeps no licence texts.")
+def test_published_licences_are_recognised_however_they_are_wrapped(spark):
+    cases = {}
+    for licence, _ in DIGESTS:
+        whole = installed_text(licence)
+        terms = "".join(whole.partition("END OF TERMS AND CONDITIONS")[:2])
+        for text in (whole, terms, *(rewrapped(terms, width) for width in range(60, 101, 5))):
+            cases[text] = ([licence], "document")
+    for licence in ("GPL-2.0", "GPL-3.0", "LGPL-2.1"):
+        cases[installed_text(licence).partition("How to Apply")[2]] = ([licence], "paragraph")
+    apache_header = installed_text("Apache-2.0").partition("third-party archives.")[2]
+    cases[apache_header] = (["Apache-2.0"], "document")
+    found = by_id(scan_licenses(documents(spark, list(cases))), "licenses", "scope")
+    assert found == dict(enumerate(cases.values()))
+
+
 def test_a_catalogue_can_be_given(spark):
     rows = [("B", "Do as you like."), ("A", "do as you like"), ("A", "DO AS YOU LIKE")]
     odd_rows = [("C", None), ("D", "..."), (None, "Nothing")]
