@@ -43,8 +43,8 @@ def test_the_lines_are_the_same_wherever_a_load_falls(spark, log, store):
     for cut, path in enumerate(paths):
         append(path, whole[:cut])
     store.load(str(log), range_bytes=50)
-    ends = list(accumulate(map(len, lines)))
-    assert store.lines.read().count() == sum(end <= cut for end in ends for cut in range(len(paths)))
+    finished = sum(end <= cut for end in accumulate(map(len, lines)) for cut in range(len(paths)))
+    assert store.lines.read().count() == finished
 
     for cut, path in enumerate(paths):
         append(path, whole[cut:])
