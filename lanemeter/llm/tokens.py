@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from lanemeter.llm import arrays
+from lanemeter.llm import arrays, plain_words
 from lanemeter.llm.arrays import Ragged
 
 # A cut depends on the character before it and on the two after it.
@@ -85,6 +85,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._ends_word = plain_words.word_end_ids(self._tokenizer)
         self._capacity, self._memory = capacity, _Memory(capacity)
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE])).ids.tolist() != whole:
@@ -95,12 +96,26 @@ class Encoder:
         data, bounds = arrays.utf8(texts)
         cuts = _cuts(data, bounds)
         pieces = Ragged(data, cuts).to_binary().dictionary_encode()
-        distinct_ids = self._memory.ids_of(pieces.dictionary, self._encode_each)
+        distinct_ids = self._memory.ids_of(pieces.dictionary, self._encode_new)
         ids, id_bounds = arrays.utf8(distinct_ids.to_binary().take(pieces.indices))
         return Encoded(ids.view("<u4"), id_bounds // 4, cuts, np.searchsorted(cuts, bounds))
 
+    def _encode_new(self, pieces: pa.Array) -> Ragged:
+        """Plain pieces in bulk where the tokenizer allows it, and all others one by one."""
+        pieces = pieces.cast(pa.string())
+        if self._ends_word is None:
+            return self._encode_each(pieces)
+        is_plain = plain_words.is_plain(pieces)
+        plain = plain_words.encode(pieces.filter(is_plain), self._tokenizer, self._ends_word)
+        others = self._encode_each(pieces.filter(~is_plain))
+        sizes = np.empty(len(pieces), np.int64)
+        sizes[is_plain], sizes[~is_plain] = plain.sizes, others.sizes
+        ids, of_plain = np.empty(sizes.sum(), np.uint32), np.repeat(is_plain, sizes)
+        ids[of_plain], ids[~of_plain] = plain.values, others.values
+        return Ragged(ids, arrays.bounds_of(sizes))
+
     def _encode_each(self, pieces: pa.Array) -> Ragged:
-        texts, ids = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
+        texts, ids = pieces.to_numpy(zero_copy_only=False).tolist(), []
         for first in range(0, len(texts), _PIECES_PER_CALL):
             some = texts[first : first + _PIECES_PER_CALL]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
@@ -109,12 +124,12 @@ class Encoder:
         return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), arrays.bounds_of(sizes))
 
     def __getstate__(self) -> tuple:
-        return self._tokenizer, self._capacity
+        return self._tokenizer, self._ends_word, self._capacity
 
     def __setstate__(self, state: tuple) -> None:
         # A task has one core, so the tokenizer must not start a thread pool of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._capacity = state
+        self._tokenizer, self._ends_word, self._capacity = state
         self._memory = _Memory(self._capacity)
 
 
