Compute each batch of topic_consumer_job once

Symptom: topic_consumer_job deduplicated and decoded every batch three times, although the batch was persisted.
Evidence: The plan that stores the sends uses the batch three times, and Spark found the cache only for the first use. On 718,125 mails the job wrote 55 MB of shuffle and read 150 MB.
Fix: computed_once gives its handler a DataFrame that starts at the existing cache and keeps the batch's partitioning, so self-joins and unions read the cache too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1508 -> 1029 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 11.83 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 4442 -> 2641 s, shuffle 5.23 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 45.49 -> 70.76 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 339 -> 339 MB; with hot keys, at 1 GB of input CPU 1530 -> 1029 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 11.66 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -22,8 +22,20 @@ def computed_once(handle: BatchHandler) -> BatchHandler:
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            handle(batch, batch_id)
+            handle(_from_cache(batch), batch_id)
         finally:
             batch.unpersist()
 
     return run
+
+
+def _from_cache(batch: DataFrame) -> DataFrame:
+    """A persisted batch whose plan starts at the cache, with the batch's partitioning.
+
+    Where one query uses a partitioned batch several times, as in a self-join or a union, Spark
+    finds the cache only for the first use. The others would run the stateful step again.
+    """
+    spark = batch.sparkSession
+    plan = batch._jdf.queryExecution().withCachedData()
+    cached = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan)
+    return DataFrame(cached, spark)

@@ -15,6 +15,7 @@ from lanemeter import catalog
 from lanemeter.config import TopicLane
 from lanemeter.jobs.producers import queue_producer_job, topic_producer_job
 from lanemeter.jobs.reports import subject_report_job
+from lanemeter.operators import joins
 from lanemeter.plans.logs.consumers import consumer_sessions
 from lanemeter.session import configured
 from lanemeter.sinks.upserts import UpsertTable
@@ -212,6 +213,28 @@ def test_the_topic_consumer_survives_a_wholly_bad_batch_and_logs_every_outcome(s
     assert rows_of(failed_sends(spark, str(output)), "mail_id", "http_status") == [(2, 500)]
 
 
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_ROWS])
+def test_the_topic_consumer_computes_each_batch_once(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+    # The broken payloads are made up for the test.
+    mails = [topic_mail(i, payload) for i, payload in enumerate([PAYLOAD, PAYLOAD, "{", "", None])]
+    mails.append(topic_mail(None, PAYLOAD))
+    records = write_parquet(tmp_path / "mails.parquet", "topic_mails", mails * 2)
+    answers = [attempt(mail_id, 1, 200) for mail_id in (0, 0, 2, None)]
+    provider = write_parquet(tmp_path / "attempts.parquet", "send_attempts", answers)
+    lanes = {"high": TopicLane(6, 50, 5)}
+    job = topic_consumer_job(spark, records, provider, str(tmp_path / "out"), lanes=lanes)
+
+    assert rows_of(job.wait(), "mail_id", "outcome") == [
+        (0, "delivered"),
+        (1, "unanswered"),
+        *((mail_id, "dead_letter") for mail_id in (2, 3, 4)),
+        (None, "unanswered"),
+    ]
+    (state,) = job.queries[0].lastProgress.stateOperators
+    assert state.numRowsUpdated == len(mails)
+
+
 def test_a_graceful_stop_finishes_the_batch_in_progress(spark, tmp_path):
     calls = []
 
