Shuffle less in topic_replay_job by merging copies late

Symptom: topic_replay_job shuffled 211 MB for 54 MB of input.
Evidence: Copies were merged before the joins, in shuffles that the joins did not reuse. The logged deliveries crossed three exchanges (119 MB), and so did the mails (74 MB).
Fix: Deliveries are thinned out on the map side, and copies of a mail are merged only among the mails without proof of delivery. The joins keep their order, hot keys are still split, and nothing new is broadcast.
Effect: at 1 GB of input CPU 467 -> 386 s, shuffle 2.25 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 1688 -> 1248 s, shuffle 13.78 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.28 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 422 -> 419 s, shuffle 2.33 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemeter.functions.sending import is_delivered
+from lanemeter.operators.copies import thin_out_copies
 from lanemeter.operators.joins import broadcast_if_small, join_totals
 from lanemeter.parsing import consumer_log
-from lanemeter.parsing.mails import each_attempt
+from lanemeter.parsing.mails import each_attempt, each_mail
 from lanemeter.plans.logs.guarantees import MAIL_IDENTITY, mails_as_logged
 from lanemeter.session import staged, workspace
 from lanemeter.sinks.topics import publish_once
@@ -28,9 +29,11 @@ def unconfirmed_mails(records: DataFrame, attempts: DataFrame, lines: DataFrame)
         .groupBy("mail_id")
         .agg(F.count("*").alias("tries"), F.max(is_delivered()).alias("done"), last.alias("last"))
     )
-    mails = join_totals(mails_as_logged(records), histories, ["mail_id"], "left")
-    logged = consumer_log.deliveries(lines).select(*MAIL_IDENTITY).distinct()
-    unproven = join_totals(mails.where("done IS NOT TRUE"), logged, MAIL_IDENTITY, "left_anti")
+    mails = join_totals(mails_as_logged(records, with_copies=True), histories, ["mail_id"], "left")
+    # Copies of a delivery are merged on the map side only. Both sides then come straight from the
+    # join's own shuffles, which lets adaptive execution split an identity that many mails share.
+    logged = thin_out_copies(consumer_log.deliveries(lines).select(*MAIL_IDENTITY), MAIL_IDENTITY)
+    unproven = mails.where("done IS NOT TRUE").join(logged, list(MAIL_IDENTITY), "left_anti")
     findings = staged(
         unproven.select(
             "mail_id",
@@ -39,7 +42,8 @@ def unconfirmed_mails(records: DataFrame, attempts: DataFrame, lines: DataFrame)
             F.col("last.http_status").alias("last_http_status"),
         )
     )
-    return records.join(broadcast_if_small(findings), "mail_id").distinct()
+    per_mail = staged(each_mail(findings, "attempts", "reason", "last_http_status"))
+    return records.join(broadcast_if_small(per_mail), "mail_id").distinct()
 
 
 def topic_replay_job(

@@ -36,9 +36,16 @@ def each_mail(mails: DataFrame, *columns: Column | str) -> DataFrame:
     return mails.select("mail_id", *columns).distinct()
 
 
-def each_valid_mail(records: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per valid topic mail, with `mail_id` and columns of `decode_payloads`."""
-    return each_mail(decode_payloads(records).where(is_valid()), *columns)
+def each_valid_mail(
+    records: DataFrame, *columns: Column | str, with_copies: bool = False
+) -> DataFrame:
+    """One row per valid topic mail, with `mail_id` and columns of `decode_payloads`.
+
+    `with_copies` leaves the merging of copies, and its shuffle, to a caller that first drops most
+    of the mails.
+    """
+    valid = decode_payloads(records).where(is_valid())
+    return valid.select("mail_id", *columns) if with_copies else each_mail(valid, *columns)
 
 
 def each_attempt(attempts: DataFrame, *columns: Column | str) -> DataFrame:

@@ -15,10 +15,10 @@ from lanemeter.sources.tables import read_tables
 MAIL_IDENTITY = ("run_id", "topic", "recipient", "created_ms")
 
 
-def mails_as_logged(records: DataFrame) -> DataFrame:
+def mails_as_logged(records: DataFrame, with_copies: bool = False) -> DataFrame:
     """Each valid mail's id with the `MAIL_IDENTITY` under which its delivery would be logged."""
     names = (trimmed(name).alias(name) for name in ("topic", "recipient"))
-    return each_valid_mail(records, "run_id", *names, "created_ms")
+    return each_valid_mail(records, "run_id", *names, "created_ms", with_copies=with_copies)
 
 
 def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """Replays and partition handovers on hand-worked rows. The mails and log lines are made up."""
 
 import json
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from lanemeter.jobs.replay import topic_replay_job
+from lanemeter.jobs import replay
+from lanemeter.jobs.replay import topic_replay_job, unconfirmed_mails
 from lanemeter.plans.mails.handovers import partition_handovers
+from lanemeter.session import configured, staged
 from lanemeter.streaming.topic_consumer import topic_consumer_job
 from tests.support import Interrupted, dying_after_write, frame, rows_of, write_parquet
 
@@ -33,6 +37,27 @@ def attempt(mail_id: int, attempt_no=1, start=0, end=1, **answer: object) -> dic
     return {"mail_id": mail_id, "attempt_no": attempt_no, "consumer_no": 0} | times | answer
 
 
+def delivery(mail_id: int, **changes: object) -> dict:
+    line = f"Topic: high | Consumer: 0 | Sent to: m{mail_id}@example.com | Created: 5 | Sent: 9"
+    return {"run_id": 0, "line_text": line} | changes
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of a replay's stored steps as they were run, with no table counting as small."""
+
+    def watched(rows):
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        seen.append(plan.split("== Initial Plan ==")[0])
+        return staged(rows)
+
+    seen = []
+    monkeypatch.setattr(replay, "staged", watched)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield seen
+
+
 @pytest.fixture
 def inputs(tmp_path) -> list[str]:
     """Mail 1 has a delivered attempt, 2 and its twin 3 a log line, and 4 is not valid."""
@@ -78,6 +103,49 @@ def test_no_mail_is_published_twice(spark, tmp_path, inputs):
     assert published == [(5, "high"), (6, "low"), (7, "high"), (8, "high")]
 
 
+def test_nulls_confirm_nothing_and_repeated_ids_keep_their_records(spark):
+    mails = [mail(1, run_id=None), mail(2, topic=None), mail(3, payload=None), mail(None)]
+    mails += [mail(4), mail(5) | {"mail_id": 4}, mail(6, topic=" high ")]
+    lines = [delivery(1, run_id=None), delivery(3, line_text=None), *map(delivery, (2, 4, 6))]
+    attempts = [attempt(None, http_status=200), attempt(4), attempt(4, http_status=500)]
+    tables = {"topic_mails": mails, "send_attempts": attempts, "consumer_log": lines}
+    found = unconfirmed_mails(*(frame(spark, name, rows * 2) for name, rows in tables.items()))
+    assert rows_of(found, "mail_id", "offset_no", "attempts", "reason", "last_http_status") == [
+        (1, 1, 0, "unconfirmed", None),
+        (2, 2, 0, "unconfirmed", None),
+        (4, 4, 2, "failed", 500),
+        (4, 5, 2, "failed", 500),
+    ]
+
+
+def test_mails_and_deliveries_are_shuffled_by_recipient_once_each(spark, tmp_path, inputs, plans):
+    topic_replay_job(spark, *inputs, str(tmp_path / "replay"))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*recipient", plans[0])) == 2
+
+
+def test_a_mail_with_very_many_twins_and_lines_burdens_no_task(spark, plans):
+    def repeated(table: str, row: dict, text: str):
+        """Half of the rows are as given, and each of the others has a recipient of its own."""
+        name = F.expr("concat('m', if(id % 2 = 0, 0, id), '@')")
+        rows = spark.range(30_000, numPartitions=8).join(F.broadcast(frame(spark, table, [row])))
+        return rows.withColumn(text, F.replace(text, F.lit("m0@"), name))
+
+    mails = repeated("topic_mails", mail(0), "payload").withColumn("mail_id", F.col("id"))
+    lines = repeated("consumer_log", delivery(0), "line_text").where("id != 7")
+    attempts = frame(spark, "send_attempts", [attempt(7, http_status=500)])
+    low_limits = {
+        # So few rows would come from one map task, whose output cannot be split.
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 20_000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 20_000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with configured(spark, low_limits):
+        assert rows_of(unconfirmed_mails(mails, attempts, lines), "mail_id") == [(7,)]
+    assert re.search(r"skew=true.*LeftAnti", plans[0])
+    assert "MapInArrow" in plans[0]
+
+
 def test_spells_run_across_long_gaps_and_end_at_every_change(spark):
     hour = 3_600_000
     mails = [mail(1), mail(1), mail(2), mail(3, offset_no=9), mail(4), mail(5, partition_no=1)]
