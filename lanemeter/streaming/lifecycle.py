@@ -36,8 +36,9 @@ class LaneLog:
     def append(self, sends: DataFrame, lines: DataFrame, batch_id: int) -> None:
         """Log the `lines` of a batch's `sends`, after the starts that are still missing."""
         if not self._log.has(batch_step(batch_id)):
-            answered = sends.select(*_CONSUMER).dropna()
-            starting = self._started.upsert(self._unstarted(self._standing(sends).union(answered)))
+            seen = sends.select(*_CONSUMER).distinct()
+            answered = F.when(F.col("run_id").isNotNull(), F.struct("topic", "consumer_no"))
+            starting = self._started.upsert(self._unstarted(self._standing(seen, answered)))
             # The files of a union keep its order, which is the order in which the log is read.
             logged = _stamped(starting, start_message(self._lane)).union(lines)
             append_log(logged, self._log.path, batch_step(batch_id), tag_runs=True)
@@ -48,21 +49,24 @@ class LaneLog:
 
     def close(self, runs: DataFrame) -> None:
         """Log the shutdown of these runs, after the starts of consumers that never got a mail."""
+        runs = runs.distinct()
         idle = self._unstarted(self._standing(runs)).select(
             "run_id", F.lit(-1).alias("place"), start_message(self._lane).alias("message")
         )
         farewells = F.posexplode(F.lit(list(log_format.CONSUMER_STOPPED)))
-        stops = runs.distinct().select("run_id", farewells)
+        stops = runs.select("run_id", farewells)
         ordered = idle.union(stops).repartition("run_id").sortWithinPartitions("place")
         append_log(_stamped(ordered, F.col("message")), self._log.path, tag_runs=True)
 
-    def _standing(self, runs: DataFrame) -> DataFrame:
-        return (
-            runs.select("run_id")
-            .distinct()
-            .withColumn("topic", F.explode(F.lit(self._topics).cast("array<string>")))
-            .withColumn("consumer_no", F.explode(F.lit([*range(self._lane.consumers)])))
+    def _standing(self, runs: DataFrame, *others: Column) -> DataFrame:
+        """The lane's own consumers in each row's run, and any `others` that the row names."""
+        own = (
+            F.struct(F.lit(topic).alias("topic"), F.lit(number).alias("consumer_no"))
+            for topic in self._topics
+            for number in range(self._lane.consumers)
         )
+        consumers = F.array(*own, *others).cast("array<struct<topic string, consumer_no int>>")
+        return runs.select("run_id", F.inline(consumers)).dropna(subset=["topic", "consumer_no"])
 
     def _unstarted(self, consumers: DataFrame) -> DataFrame:
         return consumers.distinct().join(self._started.read(), _CONSUMER, "left_anti")

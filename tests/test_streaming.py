@@ -22,6 +22,7 @@ from lanemeter.sinks.upserts import UpsertTable
 from lanemeter.sources.feeds import FileFeed, LogFeed
 from lanemeter.sources.logs import read_log
 from lanemeter.sources.tables import read_table, table_path
+from lanemeter.streaming.lifecycle import LaneLog
 from lanemeter.streaming.live_reports import (
     live_consumer_report_job,
     live_subject_report_job,
@@ -340,6 +341,27 @@ def test_sessions_in_the_consumers_own_log_show_a_crash_and_a_graceful_stop(spar
     assert text_lines(tmp_path / "out" / "log" / "high")[0].endswith("| Batch: 7 | Wait: 9ms")
 
 
+@pytest.mark.parametrize("topics", [["a"], []])
+def test_one_scan_of_the_sends_finds_the_starting_consumers(spark, tmp_path, monkeypatch, topics):
+    def watched(table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return upsert(table, rows)
+
+    plans, upsert = [], UpsertTable.upsert
+    monkeypatch.setattr(UpsertTable, "upsert", watched)
+    rows = [(1, "a", 0), (1, "b", 7), (2, "a", None), (2, None, 8), (None, "a", 9)] * 2
+    schema = "run_id BIGINT, topic STRING, consumer_no INT"
+    sends = spark.read.parquet(write_parquet(tmp_path / "sends.parquet", schema, rows))
+    log = LaneLog(spark, str(tmp_path / "log"), TopicLane(2, 50, 5), topics)
+    log.append(sends, sends.select("run_id", F.col("topic").alias("line_text")).limit(0), 0)
+
+    start = re.compile(r"\[run (\w+)\] .* Started Consumer (\d+) \| Topic: (\w+)")
+    logged = [start.match(line).groups() for line in text_lines(tmp_path / "log")]
+    own = [(run, n, topic) for run in ("1", "2", "null") for n in "01" for topic in topics]
+    assert sorted(logged) == sorted({*own, ("1", "0", "a"), ("1", "7", "b")})
+    assert [plan.count("FileScan") for plan in plans] == [1]
+
+
 def test_a_late_mail_is_kept_and_a_late_copy_is_not(spark, tmp_path):
     def stored_after(name: str, days: dict[int, int]):
         mails = [(*topic_mail(i, PAYLOAD)[:-1], at(day * 86_400_000)) for i, day in days.items()]
