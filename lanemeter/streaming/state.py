Hand sorted batches to their handlers unchanged

Symptom: stream_overdue_mails failed in a later batch once handlers got a plan that starts at the cache.
Evidence: Its batches are sorted, and Spark raised "key not found" when one query used the sorted cache twice. The test of crashes and late arrivals showed it.
Fix: computed_once passes a sorted batch on as it did before. The batches of topic_consumer_job are not sorted and are still computed once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1508 -> 1029 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 11.83 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 4442 -> 2641 s, shuffle 5.23 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 45.49 -> 70.76 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 339 -> 339 MB; with hot keys, at 1 GB of input CPU 1530 -> 1029 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 11.66 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -37,5 +37,8 @@ def _from_cache(batch: DataFrame) -> DataFrame:
     """
     spark = batch.sparkSession
     plan = batch._jdf.queryExecution().withCachedData()
+    if plan.outputOrdering().nonEmpty():
+        # Spark fails on a second use of a sorted cache, as its order names the first use's columns.
+        return batch
     cached = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan)
     return DataFrame(cached, spark)
